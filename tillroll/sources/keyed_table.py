@@ -1,0 +1,132 @@
+"""Upserts on plain Parquet, for the tables that incremental jobs and streams keep current."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
+
+from tillroll.functions.columns import differs
+from tillroll.operators.latest import latest_by_key
+from tillroll.operators.skew import HotKeys, salted_join
+from tillroll.operators.stacking import stack
+from tillroll.sources import files
+
+
+class Commit(NamedTuple):
+    version: int
+    is_full: bool
+    folder: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null key, changed by one writer at a time.
+
+    Every change writes only the rows that it touches, into a new numbered folder that counts once Spark has
+    marked it successful. Nothing is overwritten, so a writer that stops leaves the last complete version
+    readable. After ``max_changes`` folders the table is written out in full again, which keeps reads short.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    keys: Sequence[str]
+    max_changes: int = 16
+
+    def version(self) -> int:
+        """The number of the last complete change; 0 for a new table."""
+        return max((commit.version for commit in self._commits()), default=0)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the last."""
+        commits = self._commits_behind(version)
+        rows = self._scan(commits[:1])
+        if commits[1:]:
+            changes = self._scan(commits[1:])
+            rows = stack([rows.join(changes.select(*self.keys), list(self.keys), "left_anti"), self._last(changes)])
+        return self._live(rows)
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
+        stored = self._scan(self._commits_behind(version))
+        if len(wanted.columns) == len(self.keys):
+            return self._live(self._last(stored.join(wanted, wanted.columns, "left_semi")))
+        hot = HotKeys.find(stored, *wanted.columns)
+        matches = salted_join(stored, wanted, wanted.columns, "left_semi", hot=hot, spread_by=self.keys)
+        return self._live(self._last(matches))
+
+    def keys_changed_after(self, version: int) -> DataFrame:
+        """The keys written by later versions, once for each version that wrote them."""
+        later = [commit for commit in self._commits() if commit.version > version and not commit.is_full]
+        return self._scan(later).select(*self.keys)
+
+    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key once, and return them as stored.
+
+        Rows that meet ``delete_where`` remove their key instead. Tables that change together can be kept in
+        step by naming the ``version``.
+        """
+        version = version or self.version() + 1
+        deleted = F.lit(False) if delete_where is None else delete_where
+        commit = self._write(rows.withColumn("_deleted", deleted), version, is_full=False)
+        if len(self._commits_behind(version)) > self.max_changes:
+            self._write(self.read().withColumn("_deleted", F.lit(False)), version, is_full=True)
+        return self._scan([commit]).select(*self.schema.names)
+
+    def merge_newest(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
+        """Keep per key whichever of the stored and the given rows is greatest by ``precedence``.
+
+        Only real changes are written, so batches may be repeated or arrive in any order.
+        """
+        offered = latest_by_key(rows, self.keys, precedence)
+        if self.version():
+            rank = F.struct(*precedence)
+            stored = self.lookup(offered.select(*self.keys)).select(*self.keys, rank.alias("_stored"))
+            is_newer = F.col("_stored").isNull() | (rank > F.col("_stored"))
+            offered = offered.join(stored, list(self.keys), "left").where(is_newer)
+        self.upsert(offered, version=version)
+
+    def replace_matching(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows that match ``scope`` (see ``lookup``), writing just the differences."""
+        whole_row = F.struct(*self.schema.names)
+        old = self.lookup(scope).select(*self.keys, whole_row.alias("old"))
+        new = rows.select(*self.keys, whole_row.alias("new"))
+        changed = old.join(new, list(self.keys), "full").where(differs("old", "new"))
+        marked = changed.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("_gone"))
+        self.upsert(marked.select("row.*", "_gone"), delete_where=F.col("_gone"))
+
+    def _commits(self) -> list[Commit]:
+        commits = []
+        for marker in files.find(self.spark, self.location, "*/_SUCCESS"):
+            folder = marker.split("/")[0]
+            version, kind, _ = folder.split("-")
+            commits.append(Commit(int(version), kind == "full", f"{self.location}/{folder}"))
+        return sorted(commits)
+
+    def _commits_behind(self, version: int | None) -> list[Commit]:
+        """The last full copy up to ``version``, if there is one, and the changes since."""
+        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
+        last_full = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
+        return commits[last_full:]
+
+    def _write(self, rows: DataFrame, version: int, is_full: bool) -> Commit:
+        folder = f"{self.location}/{version:010d}-{'full' if is_full else 'change'}-{uuid.uuid4().hex[:12]}"
+        stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("_version"), "_deleted")
+        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return Commit(version, is_full, folder)
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", LongType()).add("_deleted", BooleanType())
+        return self.spark.read.schema(schema).parquet(*[commit.folder for commit in commits])
+
+    def _last(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self.keys, ["_version", "_deleted", *self.schema.names])
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
