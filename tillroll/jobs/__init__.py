@@ -1 +1,5 @@
-"""Batch jobs that write tables. Each can be run again after a failure without doubling anything."""
+"""Batch jobs that write tables.
+
+None of them deletes stored data. A job that keeps a table up to date can be run again without doubling
+anything; a job that makes a copy refuses a folder that exists.
+"""

@@ -60,20 +60,21 @@ class LiveGmv:
         version = 1 + max(state.rows.version() for state in self.states.values())
         side_by_side(self.spark, lambda state: state.apply(events.sources[state.table], version), self.states.values())
 
-        purchases, items, extras = (self.states[table].rows.read() for table in (PURCHASE, PRODUCT_ITEM, EXTRA_INFO))
-        hot = hot_items(purchases)
+        hot = hot_items(self.states[PURCHASE].rows.unmerged())
         if settled:
-            changed_groups = self._revised_totals(self._affected_since(settled, purchases, hot), settled, hot)
+            changed_groups = self._revised_totals(self._affected_since(settled, hot), settled, hot)
         else:
+            purchases, items, extras = (state.rows.read() for state in self.states.values())
             changed_groups = _add_up(_contributions(link_states(purchases, items, extras, hot), 1))
         self.totals.upsert(changed_groups, delete_where=F.col("purchases") == 0, version=version)
         return version
 
-    def _affected_since(self, version: int, purchases: DataFrame, hot: HotKeys) -> DataFrame:
+    def _affected_since(self, version: int, hot: HotKeys) -> DataFrame:
         """The purchases whose own state, subsidiary or item has changed."""
         changed = {table: state.rows.keys_changed_after(version) for table, state in self.states.items()}
-        repriced = join_items(purchases, changed[PRODUCT_ITEM], hot, "left_semi").select("purchase_id")
-        return materialize(stack([changed[PURCHASE], changed[EXTRA_INFO], repriced]).distinct(), "affected-purchases")
+        repriced = join_items(self.states[PURCHASE].rows.unmerged(version), changed[PRODUCT_ITEM], hot, "left_semi")
+        affected = stack([changed[PURCHASE], changed[EXTRA_INFO], repriced.select("purchase_id")])
+        return materialize(affected.distinct(), "affected-purchases")
 
     def _revised_totals(self, affected: DataFrame, settled: int, hot: HotKeys) -> DataFrame:
         def linked_at(version: int | None) -> DataFrame:

@@ -60,7 +60,7 @@ def run_monitored(folders: EventFolders, history: HistoryTable, log: RunLog, run
         snapshot = materialize(build_snapshot(events, snapshot_date), "snapshot")
         computed = _output_figures(snapshot)
         history.declare().publish(snapshot, snapshot_date)
-        stored = _output_figures(history.snapshot(snapshot_date))
+        stored = _output_figures(history.snapshots(snapshot_date))
         record.update(stored.asDict())
         if stored != computed:
             raise WriteCheckError(f"snapshot {snapshot_date}: computed {computed}, but the table holds {stored}")

@@ -11,7 +11,7 @@ from tillroll.functions.dates import dates_between
 from tillroll.plans.history import run_dates
 from tillroll.plans.states import as_snapshot, counts_as_gmv, rebuild_snapshot
 from tillroll.plans.timeline import in_force_on, state_periods
-from tillroll.sources.history_table import HistoryTable
+from tillroll.sources.history_table import HistoryTable, Layout, LayoutError
 from tillroll.sources.lake import Events
 
 
@@ -37,4 +37,6 @@ def backfill(
 
 def reprocess(events: Events, history: HistoryTable, snapshot_date: date) -> None:
     """Replace one stored snapshot by its rebuild from the events known at the end of its day."""
+    if history.layout is Layout.DAY:
+        raise LayoutError(f"{history.name} mixes all snapshots in its files; compact it into another layout first")
     history.declare().publish(rebuild_snapshot(events, snapshot_date), snapshot_date)

@@ -83,7 +83,7 @@ def settled_estimate(events: Events, last_day: date, settles_after: int) -> Data
     of_settled_day = record(age_days=age_at_movement, settled="cents", young=F.lit(0))
     of_young_day = record(age_days=age_now, settled=F.lit(0), young="cents")
     movements = (
-        gmv_movements(events.known_on(last_day))
+        gmv_movements(events.known_on(last_day), by="order_date")
         .select(F.when(age_now >= settles_after, of_settled_day).otherwise(of_young_day).alias("movement"))
         .select("movement.*")
         .where(F.col("age_days").between(0, settles_after))

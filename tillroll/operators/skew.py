@@ -62,11 +62,12 @@ class HotKeys:
 
     def matches(self) -> Column:
         """True for rows of a hot key; null keys can be hot too."""
-        return F.xxhash64(*self.columns).isin(list(self.lanes))
+        digests = ", ".join(f"{digest}L" for digest in self.lanes)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({digests})")
 
     def lane_count(self) -> Column:
-        by_digest = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
-        return F.when(self.matches(), by_digest[F.xxhash64(*self.columns)]).otherwise(1)
+        entries = ", ".join(f"{digest}L, {lanes}" for digest, lanes in self.lanes.items())
+        return F.when(self.matches(), F.expr(f"map({entries})")[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def salted_join(
@@ -92,13 +93,16 @@ def salted_join(
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
-def reduce_and_cluster(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_and_cluster(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
     """Apply a grouping that leaves few rows per key, and leave the result partitioned by ``key``.
 
     Windows over the key then share the grouping's one shuffle. Rows of hot keys are reduced beforehand as
     well, so ``reduce`` must accept its own output.
     """
-    hot = HotKeys.find(rows, key)
+    if hot is None:
+        hot = HotKeys.find(rows, key)
     if hot:
         reduced = reduce(rows.where(hot.matches()))
         rows = rows.where(~hot.matches()).select(*reduced.columns).unionByName(reduced)

@@ -1,7 +1,8 @@
 """Every state that each purchase has had at the end of a day, from one pass over the events.
 
-Whatever needs many past days at once reads these periods instead of rebuilding a snapshot for each day.
-Events are first reduced to one per id and day, so the calendar bounds every window and array here.
+Whatever needs many past days at once reads these periods instead of rebuilding a snapshot for each day. A
+period runs from day ``starts`` until just before day ``ends``, which is null for the last. Events are first
+reduced to one per id and day, so the calendar bounds every window here.
 """
 
 from __future__ import annotations
@@ -15,24 +16,23 @@ from tillroll.functions.columns import differs, record
 from tillroll.functions.dates import day_of
 from tillroll.functions.money import to_cents
 from tillroll.operators.latest import latest_by_key
-from tillroll.operators.skew import reduce_and_cluster
+from tillroll.operators.skew import HotKeys, reduce_and_cluster, salted_join
 from tillroll.operators.stacking import stack
-from tillroll.plans.states import counts_as_gmv, hot_items, join_items
+from tillroll.plans.states import counts_as_gmv, hot_items
 from tillroll.plans.validation import valid_events
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE, STORED_AT
 
 
-def state_periods(events: Events, since: date = date.min) -> DataFrame:
-    """Per purchase, gapless periods of one linked state, from day ``starts`` until just before day ``ends``.
+def state_periods(events: Events, since: date | None = None) -> DataFrame:
+    """Per purchase, gapless periods of one state, one subsidiary and one item value in ``cents``.
 
-    The last period has no end. Neighbouring periods can look alike, as when a purchase moves to another item
-    of the same value. What happened before ``since`` is collapsed into the state of that day.
+    Neighbouring periods can look alike, as when a purchase moves to another item of the same value. What
+    happened before ``since`` is collapsed into the state of that day.
     """
-    day = day_of(STORED_AT) if since == date.min else F.greatest(day_of(STORED_AT), F.lit(since))
-    priced = join_items(_purchase_periods(events, day), _price_lists(events.items, day), hot_items(events.purchases))
-    state = ["order_date", "release_date", "purchase_status", "subsidiary"]
-    return priced.select("purchase_id", *state, F.inline(_split_at_price_changes()))
+    day = F.greatest(day_of(STORED_AT), F.lit(since)) if since else day_of(STORED_AT)
+    periods, prices = _purchase_periods(events, day), _price_periods(events.items, day)
+    return _cut_at_price_changes(periods, prices, hot_items(events.purchases))
 
 
 def in_force_on(day: date | Column) -> Column:
@@ -40,19 +40,38 @@ def in_force_on(day: date | Column) -> Column:
     return (F.col("starts") <= day) & (F.col("ends").isNull() | (F.col("ends") > day))
 
 
-def gmv_movements(events: Events) -> DataFrame:
-    """Signed ``cents`` and ``purchases`` by the ``day`` on which they entered or left GMV.
+def gmv_movements(events: Events, by: str) -> DataFrame:
+    """Signed ``cents`` and ``purchases`` per ``by`` column, on the ``day`` on which they entered or left GMV.
 
-    Summing the movements through a day gives GMV as it was known at the end of that day.
+    Summing the movements through a day gives GMV as known at the end of that day. An item's purchases are
+    counted before they are priced, so repricing an item that millions share takes two rows, not millions.
     """
-    entering = record(day="starts", cents="cents", purchases=F.lit(1))
-    leaving = record(day="ends", cents=-F.col("cents"), purchases=F.lit(-1))
-    return (
-        state_periods(events)
-        .where(counts_as_gmv())
-        .select("order_date", "subsidiary", F.inline(F.array(entering, leaving)))
-        .where(F.col("day").isNotNull())
+    hot = hot_items(events.purchases)
+    in_gmv = _purchase_periods(events, day_of(STORED_AT)).where(counts_as_gmv())
+    net_changes = reduce_and_cluster(
+        _movements(in_gmv, ["prod_item_id", by], purchases=F.lit(1)),
+        "prod_item_id",
+        lambda rows: rows.groupBy("prod_item_id", by, "day").agg(F.sum("purchases").alias("purchases")),
+        hot,
+    )
+    by_day = Window.partitionBy("prod_item_id", by).orderBy("day")
+    holdings = net_changes.select(
+        "prod_item_id",
+        by,
+        F.col("day").alias("starts"),
+        F.lead("day").over(by_day).alias("ends"),
+        F.sum("purchases").over(by_day).alias("held"),
     )
+    held = F.col("held")
+    priced = _cut_at_price_changes(holdings.where(held > 0), _price_periods(events.items, day_of(STORED_AT)), hot)
+    return _movements(priced, [by], purchases=held, cents=held * F.col("cents"))
+
+
+def _movements(periods: DataFrame, keep: list[str], **figures: Column) -> DataFrame:
+    """Each period's figures on the day it starts, and their negatives on the day it ends."""
+    entering = record(day="starts", **figures)
+    leaving = record(day="ends", **{name: -figure for name, figure in figures.items()})
+    return periods.select(*keep, F.inline(F.array(entering, leaving))).where(F.col("day").isNotNull())
 
 
 def _purchase_periods(events: Events, day: Column) -> DataFrame:
@@ -82,30 +101,36 @@ def _purchase_periods(events: Events, day: Column) -> DataFrame:
     )
 
 
-def _price_lists(item_events: DataFrame, day: Column) -> DataFrame:
-    """Per item, ``prices``: the days on which its value changed, in order, each with the new ``cents``."""
+def _price_periods(item_events: DataFrame, day: Column) -> DataFrame:
+    """Per item, each ``price`` and its period. They cover all time: the first has no start and no value."""
     daily = reduce_and_cluster(
         valid_events(item_events, PRODUCT_ITEM).withColumn("day", day),
         "prod_item_id",
         lambda rows: latest_by_key(rows, ["prod_item_id", "day"], PRODUCT_ITEM.precedence("purchase_value")),
     )
     by_day = Window.partitionBy("prod_item_id").orderBy("day")
+    known = record(starts="day", ends="next_day", cents="cents")
+    not_yet_known = record(starts=F.lit(None), ends="day", cents=F.lit(None))
+    prices = F.when(F.col("previous_day").isNull(), F.array(not_yet_known, known)).otherwise(F.array(known))
     return (
         daily.select("prod_item_id", "day", to_cents("purchase_value").alias("cents"))
         .withColumn("changed", differs("cents", F.lag("cents").over(by_day)))
         .where("changed")
-        .groupBy("prod_item_id")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "cents"))).alias("prices"))
+        .withColumns({"previous_day": F.lag("day").over(by_day), "next_day": F.lead("day").over(by_day)})
+        .select("prod_item_id", F.explode(prices).alias("price"))
     )
 
 
-def _split_at_price_changes() -> Column:
-    """The pieces into which its item's ``prices`` cut a period, each with the value then in force."""
-    starts, ends = F.col("starts"), F.col("ends")
-    prices = F.coalesce("prices", F.array())
-    opening = F.try_element_at(F.filter(prices, lambda price: price.day <= starts), F.lit(-1))
-    later = F.filter(prices, lambda price: (price.day > starts) & (ends.isNull() | (price.day < ends)))
-    steps = F.concat(F.array(record(day=starts, cents=opening.cents)), later)
-    return F.zip_with(
-        steps, later, lambda step, after: record(starts=step.day, ends=F.coalesce(after.day, ends), cents=step.cents)
+def _cut_at_price_changes(periods: DataFrame, prices: DataFrame, hot: HotKeys) -> DataFrame:
+    """The overlaps of the periods with their item's prices, of which there is at most one a day."""
+    overlap = {
+        "starts": F.greatest("starts", "price.starts"),
+        "ends": F.least("ends", "price.ends"),
+        "cents": F.col("price.cents"),
+    }
+    return (
+        salted_join(periods, prices, ["prod_item_id"], "left", hot=hot, spread_by=periods.columns)
+        .withColumns(overlap)
+        .where(F.col("ends").isNull() | (F.col("starts") < F.col("ends")))
+        .drop("price")
     )

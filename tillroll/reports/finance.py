@@ -21,7 +21,7 @@ def known_each_day(events: Events) -> DataFrame:
     known_dates = event_days.distinct()
     by_day = Window.partitionBy("subsidiary").orderBy("day")
     balances = (
-        gmv_movements(events)
+        gmv_movements(events, by="subsidiary")
         .groupBy("subsidiary", "day")
         .agg(or_zero(F.sum("cents")).alias("cents"), F.sum("purchases").alias("purchases"))
         .select(

@@ -1,7 +1,8 @@
-SELECT order_date AS transaction_date, subsidiary, sum(amount)::DOUBLE AS gmv, count(*) AS purchase_count
+SELECT order_date AS transaction_date, subsidiary, sum(purchase_value::DECIMAL(18, 2))::DOUBLE AS gmv,
+       count(*) AS purchase_count
 FROM (
-    SELECT * FROM history_row
+    SELECT DISTINCT ON (purchase_id) * FROM gmv_purchase_snapshot
     WHERE snapshot_date <= DATE '2023-01-31' AND transaction_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'
-    QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY purchase_id)
+    ORDER BY ALL DESC NULLS LAST
 )
 GROUP BY ALL

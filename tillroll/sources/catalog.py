@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.sources import files
+
 
 def declare_table(
     spark: SparkSession,
@@ -20,21 +23,34 @@ def declare_table(
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"""
-        CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()})
+        CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
         USING parquet OPTIONS (compression 'snappy')
         {partitioning}
         LOCATION :location
         COMMENT :comment
         """,
-        args={"name": name, "location": location, "comment": comment},
+        args={"location": files.absolute(spark, location), "comment": comment},
     )
 
 
-def publish_table(
-    rows: DataFrame, name: str, location: str, comment: str, schema: StructType | None = None
-) -> DataFrame:
-    """Make ``rows`` the content of an unpartitioned table, creating it if absent, and return the table."""
+def storage_of(spark: SparkSession, name: str) -> tuple[str, tuple[str, ...]]:
+    """The location and the partition columns that the catalog has for a table."""
+    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    return files.absolute(spark, description["location"]), tuple(description.get("partition_columns", ()))
+
+
+def publish_table(rows: DataFrame, name: str, folder: str, comment: str, schema: StructType | None = None) -> DataFrame:
+    """Make ``rows`` the content of an unpartitioned table, creating it if absent, and return the table.
+
+    They are written as a new edition inside ``folder``, and the table is then pointed at that. Readers see
+    the old rows or the new ones, never a mix, and earlier editions stay where they are.
+    """
     spark = rows.sparkSession
-    declare_table(spark, name, schema or rows.schema, location, comment)
-    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    schema = schema or rows.schema
+    edition = files.absolute(spark, f"{folder}/{files.new_folder_name()}")
+    rows.select(*schema.names).write.parquet(edition, compression="snappy")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :edition", args={"edition": edition})
+    else:
+        declare_table(spark, name, schema, edition, comment)
     return spark.table(name)

@@ -1,17 +1,52 @@
-"""Looking at folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def new_folder_name() -> str:
+    """A name that no other run uses, and that sorts by when it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``. A catalog would look for a relative one inside its warehouse."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, relative to it. A missing folder has none."""
-    context = spark.sparkContext
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    glob = context._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or []
+    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    matches = (match.getPath().toString() for match in file_system.globStatus(glob) or [])
+    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+
+
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder. The target must not exist."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if not file_system.exists(old):
+        return
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located

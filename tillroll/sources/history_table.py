@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_width
 from tillroll.sources import files
-from tillroll.sources.catalog import declare_table
+from tillroll.sources.catalog import declare_table, storage_of
 from tillroll.sources.schemas import HISTORY
 
 MAX_ROWS_PER_FILE = 10_000_000
+COMMENT = "Purchases that counted towards GMV, as known on each snapshot date"
+
+# Readers skip folders whose names begin with an underscore.
+STAGING_FOLDER = "_staging"
+SUPERSEDED_FOLDER = "_superseded"
 
 
 class Layout(Enum):
@@ -25,13 +30,17 @@ class Layout(Enum):
     SNAPSHOT_AND_DAY = ("snapshot_date", "transaction_date")
     # A folder per snapshot, sorted by order day: far fewer files, and days are skipped by file statistics.
     SNAPSHOT = ("snapshot_date",)
-    # A folder per order day, shared by all snapshots: an archive that can only grow.
+    # A folder per order day, shared by all snapshots: these can be added and completed, but not replaced.
     DAY = ("transaction_date",)
 
 
+class LayoutError(ValueError):
+    """The stored table is not laid out, or not located, as the job needs it."""
+
+
 @dataclass(frozen=True)
 class HistoryTable:
-    """One row per snapshot date and purchase. Expects one writer at a time."""
+    """One row per snapshot date and purchase. Expects one writer at a time, and never deletes a file."""
 
     spark: SparkSession
     name: str
@@ -40,17 +49,21 @@ class HistoryTable:
 
     def declare(self) -> HistoryTable:
         """Create the table if it is absent, over whatever its folder already holds."""
-        if not self.spark.catalog.tableExists(self.name):
-            comment = "Purchases that counted towards GMV, as known on each snapshot date"
-            declare_table(self.spark, self.name, HISTORY.schema, self.location, comment, self.layout.value)
+        if self.spark.catalog.tableExists(self.name):
+            stored = storage_of(self.spark, self.name)
+            if stored != (files.absolute(self.spark, self.location), self.layout.value):
+                raise LayoutError(f"{self.name} is already declared with location and partitions {stored}")
+        else:
+            self._check_folder()
+            declare_table(self.spark, self.name, HISTORY.schema, self.location, COMMENT, self.layout.value)
             self.register_all()
         return self
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*HISTORY.columns)
 
-    def snapshot(self, snapshot_date: date) -> DataFrame:
-        return self.read().where(F.col("snapshot_date") == snapshot_date)
+    def snapshots(self, *snapshot_dates: date) -> DataFrame:
+        return self.read().where(F.col("snapshot_date").isin(*snapshot_dates))
 
     def create_from(self, rows: DataFrame) -> HistoryTable:
         """Write ``rows`` into the table's folder, which must not exist yet, and declare the table over it."""
@@ -59,7 +72,7 @@ class HistoryTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Append ``rows`` through the catalog, which registers their partitions."""
-        self._writer(rows, column_order=self.spark.table(self.name).columns).insertInto(self.name)
+        self._writer(rows).insertInto(self.name)
 
     def publish(self, rows: DataFrame, *snapshot_dates: date) -> None:
         """Store and register the snapshots of the given dates. Doing so again leaves one copy of each."""
@@ -67,61 +80,74 @@ class HistoryTable:
         self.register_snapshots(*snapshot_dates)
 
     def write_snapshots(self, rows: DataFrame, *snapshot_dates: date) -> None:
-        """Make ``rows`` the files of the given snapshots, in place of any they had. No other is touched.
+        """Store the given snapshots, in place of any earlier attempt at them. No other snapshot is touched.
 
-        A dynamic overwrite writes into a hidden folder of its own and moves the files in when all tasks have
-        succeeded. An attempt that stops earlier therefore shows no rows, harms none, and leaves nothing that
-        a later attempt could commit by mistake. Partitions that get no new rows are emptied afterwards.
+        Each attempt writes into a hidden folder of its own and is moved into place only when complete, so one
+        that stops shows no rows and harms none. A snapshot that is replaced is kept, for audit and for going
+        back, under ``_superseded``. In the day layout only the purchases not yet listed are appended.
         """
+        rows = rows.where(F.col("snapshot_date").isin(*snapshot_dates))
         if self.layout is Layout.DAY:
-            raise ValueError(f"{self.name} mixes all snapshots in its folders, so none can be replaced; use insert")
-        old_files = set(self._find(snapshot_dates, "/*.parquet"))
-        writer = self._writer(rows.where(F.col("snapshot_date").isin(*snapshot_dates)))
-        replacing = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        replacing.partitionBy(*self.layout.value).parquet(self.location)
-        if old_files:
-            left_over = old_files.intersection(self._find(snapshot_dates, "/*.parquet"))
-            for folder in sorted({path.rpartition("/")[0] for path in left_over}):
-                self._empty_partition(folder)
+            self.register_all()
+            self.insert(rows.join(self.snapshots(*snapshot_dates), ["snapshot_date", "purchase_id"], "left_anti"))
+            return
+        attempt = files.new_folder_name()
+        staged, superseded = (f"{self.location}/{area}/{attempt}" for area in (STAGING_FOLDER, SUPERSEDED_FOLDER))
+        self._writer(rows).partitionBy(*self.layout.value).parquet(staged)
+        for snapshot_date in snapshot_dates:
+            folder = f"snapshot_date={snapshot_date}"
+            files.move_if_present(self.spark, f"{self.location}/{folder}", f"{superseded}/{folder}")
+            files.move_if_present(self.spark, f"{staged}/{folder}", f"{self.location}/{folder}")
 
     def register_snapshots(self, *snapshot_dates: date) -> None:
-        """Add the partitions of the given snapshots to the catalog, without listing the rest of the history."""
-        partitions = " ".join(_partition_clause(folder) for folder in self._find(snapshot_dates))
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        """Make the catalog agree with the folders of the given snapshots, without listing all the others."""
+        if self.layout is Layout.DAY:
+            return
+        stored, registered = set(), set()
+        below = "".join(f"/{column}=*" for column in self.layout.value[1:])
+        for folder in (f"snapshot_date={snapshot_date}" for snapshot_date in snapshot_dates):
+            stored.update(files.find(self.spark, self.location, folder + below))
+            listing = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clauses([folder])}")
+            registered.update(partition for (partition,) in listing.collect())
+        if stored - registered:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition_clauses(stored - registered)}")
+        if registered - stored:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {_partition_clauses(registered - stored, ', ')}")
         self.spark.catalog.refreshTable(self.name)
 
     def register_all(self) -> None:
         """Add every partition found in the table's folder to the catalog."""
-        if files.find(self.spark, self.location, "*=*"):
+        if files.exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _find(self, snapshot_dates: Sequence[date], suffix: str = "") -> list[str]:
-        """The partition folders of the snapshots, or what matches ``suffix`` inside them."""
-        values = {"snapshot_date": "{" + ",".join(map(str, snapshot_dates)) + "}", "transaction_date": "*"}
-        folders = "/".join(f"{column}={values[column]}" for column in self.layout.value)
-        return files.find(self.spark, self.location, folders + suffix)
-
-    def _empty_partition(self, folder: str) -> None:
-        columns = ", ".join(name for name in HISTORY.columns if name not in self.layout.value)
-        nothing = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY.schema])
-        statement = f"INSERT OVERWRITE TABLE {self.name} {_partition_clause(folder)} SELECT {columns} FROM {{nothing}}"
-        self.spark.sql(statement, nothing=nothing)
+    def _check_folder(self) -> None:
+        """Follow one branch of the folder down, to see that it is partitioned as the layout says."""
+        branch: list[str] = []
+        while below := files.find(self.spark, "/".join([self.location, *branch]), "*=*"):
+            branch.append(below[0])
+        columns = tuple(level.split("=")[0] for level in branch)
+        if columns and columns != self.layout.value:
+            raise LayoutError(f"{self.location} is partitioned by {columns}, not by {self.layout.value}")
 
-    def _writer(self, rows: DataFrame, column_order: list[str] = HISTORY.columns) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer whose tasks get equal shares of consecutive rows.
 
         A quiet day becomes one file, while a day with a third of all purchases is split among a third of the
         tasks. Day folders keep the full number of tasks, since there the files cost more than the bytes.
         """
-        order = list(dict.fromkeys([*self.layout.value, "transaction_date", "snapshot_date", "purchase_id"]))
+        partitions = self.layout.value
+        table_columns = [*(name for name in HISTORY.columns if name not in partitions), *partitions]
+        order = list(dict.fromkeys([*partitions, "transaction_date", "snapshot_date", "purchase_id"]))
         tasks = [] if self.layout is Layout.SNAPSHOT else [shuffle_width(self.spark)]
-        arranged = rows.select(*column_order).repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+        arranged = rows.select(*table_columns).repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
         return arranged.write.options(compression="snappy", maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
-def _partition_clause(folder: str) -> str:
-    """``a=2023-01-31/b=2023-01-02`` as ``PARTITION (a = '2023-01-31', b = '2023-01-02')``."""
-    levels = (level.split("=") for level in folder.split("/"))
-    values = ", ".join(f"{column} = '{date.fromisoformat(value)}'" for column, value in levels)
-    return f"PARTITION ({values})"
+def _partition_clauses(folders: Iterable[str], separator: str = " ") -> str:
+    """Folders such as ``a=2023-01-31/b=2023-01-02`` as ``PARTITION (a = '2023-01-31', b = '2023-01-02')``."""
+
+    def values(folder: str) -> str:
+        levels = (level.split("=") for level in folder.split("/"))
+        return ", ".join(f"{column} = '{date.fromisoformat(value)}'" for column, value in levels)
+
+    return separator.join(f"PARTITION ({values(folder)})" for folder in sorted(folders))

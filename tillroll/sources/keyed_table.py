@@ -52,6 +52,10 @@ class KeyedTable:
             rows = stack([rows.join(changes.select(*self.keys), list(self.keys), "left_anti"), self._last(changes)])
         return self._live(rows)
 
+    def unmerged(self, version: int | None = None) -> DataFrame:
+        """The rows together with some that they replaced: a plain scan, for when a superset will do."""
+        return self._live(self._scan(self._commits_behind(version)))
+
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
         stored = self._scan(self._commits_behind(version))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -62,11 +62,9 @@ class LateSubsidiaryAlerts(StreamJob):
         """The clock is stored last, so a batch that is run again revisits the same deadlines."""
         deadline = F.col("approved_at") + F.lit(self.grace)
         is_watched = F.col("approved_at").isNotNull() & ~is_true(F.col("subsidiary_at") <= deadline)
+        before = _last_event_at(self.clock.unmerged())
         with cached(milestones):
-            last_event_at = F.max("last_event_at").cast("string")
-            moments = stack([self.clock.read(), milestones.select("last_event_at")])
-            readings = moments.agg(F.max(F.when(F.col("id") == 0, F.col("last_event_at"))).cast("string"), last_event_at)
-            before, now = (F.lit(moment).cast("timestamp_ntz") for moment in readings.first())
+            now = F.greatest(before, _last_event_at(milestones))
             touched = self.watch_list.upsert(milestones.dropna(subset=["purchase_id"]), delete_where=~is_watched)
 
         fell_due = self.watch_list.read().where((deadline >= before) & (deadline < now))
@@ -142,10 +140,11 @@ class ResendBursts(StreamJob):
         self.bursts = self.keyed_table("bursts", f"purchase_id bigint, {span}", "purchase_id", "first_event_at")
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
+        slot = F.floor(epoch_seconds(STORED_AT) / int(self.max_pause.total_seconds()))
         slots = (
             streams[PURCHASE]
             .where(F.col("purchase_id").isNotNull())
-            .groupBy("purchase_id", F.floor(epoch_seconds(STORED_AT) / int(self.max_pause.total_seconds())).alias("slot"))
+            .groupBy("purchase_id", slot.alias("slot"))
             .agg(
                 F.min(STORED_AT).alias("first_event_at"),
                 F.max(STORED_AT).alias("last_event_at"),
@@ -173,3 +172,8 @@ class ResendBursts(StreamJob):
             )
         )
         self.bursts.replace_matching(touched, bursts.where(F.col("event_count") >= self.min_events))
+
+
+def _last_event_at(rows: DataFrame) -> Column:
+    """The greatest ``last_event_at`` as a constant. It travels as text, which no time zone can shift."""
+    return F.lit(rows.agg(F.max("last_event_at").cast("string")).first()[0]).cast("timestamp_ntz")

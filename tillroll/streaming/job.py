@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.functions.dates import day_of
 from tillroll.session import default_settings, shuffle_width, side_by_side
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.lake import Sources
+from tillroll.sources.lake import Sources, per_source
 from tillroll.sources.schemas import Table
 
-# State grows with the number of ids, so it is kept on disk and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_STORE = "spark.sql.streaming.stateStore"
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -59,8 +57,7 @@ class StreamJob(ABC):
             for table in self.tables
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        with default_settings(self.spark, STATE_SETTINGS | state_partitions):
+        with default_settings(self.spark, _state_settings(self.spark, keeps_running=bool(every))):
             return [
                 writer.option("checkpointLocation", f"{self.location}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(streams).items()
@@ -71,19 +68,21 @@ class StreamJob(ABC):
         wait_for(self.start(inboxes, files_per_batch=files_per_batch))
 
     def replay(self, sources: Sources, deliveries: int = 3) -> DataFrame:
-        """Feed stored tables through the job and return its result.
+        """Feed stored tables through the job, oldest rows first, and return its result.
 
-        All rows are dealt into deliveries without regard to time. The job stops after each delivery and
-        resumes from its checkpoint for the next, as it does when a scheduler runs it.
+        The job stops after each delivery and resumes from its checkpoint for the next, as it does when a
+        scheduler runs it.
         """
         inboxes = {table: f"{self.location}/inbox/{table.name}" for table in self.tables}
-        for delivery in range(deliveries):
 
-            def deliver(table: Table, delivery: int = delivery) -> None:
-                is_due = F.pmod(F.hash(*table.columns), F.lit(deliveries)) == delivery
-                sources[table].where(is_due).write.mode("append").parquet(inboxes[table])
+        def deliver(table: Table, since: date | None, until: date | None) -> None:
+            rows = sources[table]
+            rows = rows.where(F.col(table.clock) >= since) if since else rows
+            rows = rows.where(F.col(table.clock) < until) if until else rows
+            rows.write.mode("append").parquet(inboxes[table])
 
-            side_by_side(self.spark, deliver, self.tables)
+        for since, until in pairwise([None, *_dividing_days(sources, deliveries), None]):
+            side_by_side(self.spark, partial(deliver, since=since, until=until), self.tables)
             self.catch_up(inboxes)
         return self.result()
 
@@ -109,3 +108,26 @@ def wait_for(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    """State grows with the number of ids, so it is kept on disk.
+
+    A job that keeps running checkpoints only its changes. One that stops when caught up would have to replay
+    those at every start, so it checkpoints the store's files.
+    """
+    return {
+        f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+    }
+
+
+def _dividing_days(sources: Sources, parts: int) -> list[date]:
+    """The days at whose start the rows divide into about equal parts."""
+    days = per_source(sources, lambda rows, table: rows.select(day_of(table.clock).alias("day")))
+    rows_per_day = days.groupBy(F.unix_date("day").alias("day")).count()
+    quantiles = [F.ceil(F.percentile("day", part / parts, F.col("count"))).cast("int") for part in range(parts)]
+    _, *dividers = rows_per_day.agg(*map(F.date_from_unix_date, quantiles)).first()
+    return sorted({day for day in dividers if day})
