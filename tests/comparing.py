@@ -8,14 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillroll.sources.schemas import EVENT_TABLES, HISTORY
+from tillroll.sources.schemas import ALL_TABLES
 
 DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
 
 def connect(lake_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in (*EVENT_TABLES, HISTORY):
+    for table in ALL_TABLES:
         connection.read_parquet(str(Path(lake_dir, f"{table.name}.parquet"))).create_view(table.name)
     return connection
 

@@ -1,11 +1,13 @@
-"""Each stored snapshot beside the one before it."""
+"""Each daily run beside the one before it, by the snapshot that it stored or by its log record."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_true, or_zero
+from tillroll.functions.columns import is_true, names_that_hold, or_zero
 from tillroll.functions.money import to_amount, to_cents, total_or_null
 from tillroll.plans.history import with_adjacent_runs, without_repeats
 
@@ -79,3 +81,21 @@ def missing_partitions(history: DataFrame) -> DataFrame:
         "expected_purchases",
         "expected_gmv",
     )
+
+
+def run_alerts(run_log: DataFrame, threshold: float = 0.1, time_limit: timedelta = timedelta(hours=2)) -> DataFrame:
+    """The run log with each run's ``alerts``, judged against the last successful run before it."""
+    succeeded = F.col("status") == "SUCCESS"
+    earlier_runs = Window.orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
+
+    def usual(figure: str) -> Column:
+        return F.last(F.when(succeeded, F.col(figure)), ignorenulls=True).over(earlier_runs)
+
+    conditions = {
+        "failed": ~succeeded,
+        "too_slow": F.col("duration_seconds") > time_limit.total_seconds(),
+        "volume_drop": F.col("rows_written") < (1 - threshold) * usual("rows_written"),
+        "reject_growth": F.col("rows_discarded") > (1 + threshold) * usual("rows_discarded"),
+        "gmv_swing": F.abs(F.col("gmv") - usual("gmv")) > threshold * usual("gmv"),
+    }
+    return run_log.withColumn("alerts", names_that_hold(conditions))

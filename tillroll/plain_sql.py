@@ -15,6 +15,12 @@ def statement(package: str, name: str) -> str:
     return with_definitions(_read(package, name))
 
 
+def stated_queries(package: str) -> list[str]:
+    """The names of the package's queries that have a statement."""
+    folder = files(f"tillroll.{package}") / "sql"
+    return sorted(path.name.removesuffix(".sql") for path in folder.iterdir()) if folder.is_dir() else []
+
+
 def with_definitions(query: str) -> str:
     """``query``, preceded by the shared definitions that it needs."""
     needed: list[str] = []

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import ONE_DAY, midnight
 from tillroll.operators.stacking import stack
 from tillroll.session import side_by_side
-from tillroll.sources.schemas import EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
+from tillroll.sources import files
+from tillroll.sources.schemas import ALL_TABLES, EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
 
 Sources = Mapping[Table, DataFrame]
 
@@ -98,3 +99,9 @@ class Lake:
 
     def events(self) -> Events:
         return self.event_folders().read(self.spark)
+
+    def create_views(self) -> None:
+        """Let SQL in this session use the tables that the folder holds by their names."""
+        for table in ALL_TABLES:
+            if files.exists(self.spark, self.path(table)):
+                self.read(table).createOrReplaceTempView(table.name)

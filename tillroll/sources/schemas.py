@@ -169,3 +169,4 @@ HISTORY = Table(
 # Parents come before the tables that refer to them.
 EVENT_TABLES = (PRODUCT_ITEM, PURCHASE, EXTRA_INFO, COSTS)
 GMV_SOURCES = (PURCHASE, PRODUCT_ITEM, EXTRA_INFO)
+ALL_TABLES = (*EVENT_TABLES, HISTORY)
