@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import any_of, differs, or_zero
-from tillroll.functions.money import to_amount
-from tillroll.operators.skew import HotKeys
+from tillroll.functions.columns import any_of, differs, or_zero, record
+from tillroll.functions.money import to_amount, to_cents
 from tillroll.operators.stacking import stack
-from tillroll.plans.states import counts_as_gmv, hot_items, join_items, link_states
+from tillroll.plans.states import counts_as_gmv
 from tillroll.plans.validation import valid_events
 from tillroll.session import side_by_side
-from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.keyed_table import FEW_BUCKETS, KeyedTable
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
-from tillroll.workspace import materialize
 
 GROUP = ["order_date", "subsidiary"]
+# Purchases that name no item are counted under item 0, told apart from that item's own by the flag.
+HOLDING = ["prod_item_id", "names_item", *GROUP]
+HOLDINGS_COLUMNS = "prod_item_id bigint, names_item boolean, order_date date, subsidiary string, purchases bigint"
 # Additive figures of a group: its value, its purchases, and those of them that have a value.
-MEASURES = ["cents", "purchases", "valued"]
 TOTALS_COLUMNS = "order_date date, subsidiary string, cents bigint, purchases bigint, valued bigint"
 
 
@@ -37,58 +36,64 @@ class StateTable:
 
 
 class LiveGmv:
-    """Daily GMV per subsidiary, stored together with the states that it is made of.
+    """Daily GMV per subsidiary, stored together with what it is made of.
 
-    A batch is merged into the states first. The totals then catch up with every state change since their own
-    version, by taking out what the affected purchases contributed then and putting in what they contribute
-    now. A repeated batch changes no state, hence no total, and a stop at any point is made good by the next
-    batch.
+    A batch is merged into the three ``states``. The ``holdings``, which count GMV purchases per item and group,
+    follow the purchase and subsidiary states; the ``totals`` follow the holdings and the item states. Repricing
+    an item thus touches one row per group, however many purchases share it, and since every join is on a bucket
+    column, only what changed is shuffled.
+
+    Each table catches up with all changes since its own version. A repeated batch changes no state, hence no
+    total, and a stop at any point is made good by the next batch.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.states = {table: StateTable(spark, table, f"{location}/{table.name}") for table in GMV_SOURCES}
-        self.totals = KeyedTable(spark, f"{location}/gmv", StructType.fromDDL(TOTALS_COLUMNS), GROUP)
+        self.holdings = KeyedTable(spark, f"{location}/holdings", HOLDINGS_COLUMNS, HOLDING, bucket_by=["prod_item_id"])
+        self.totals = KeyedTable(spark, f"{location}/gmv", TOTALS_COLUMNS, GROUP, buckets=FEW_BUCKETS)
 
     def report(self, version: int | None = None) -> DataFrame:
+        """GMV and purchases per order date and subsidiary, as of ``version``, by default the last."""
         gmv = F.when(F.col("valued") > 0, to_amount("cents"))
         return self.totals.read(version).select(*GROUP, gmv.alias("gmv"), F.col("purchases").alias("purchase_count"))
 
     def apply(self, events: Events) -> int:
         """Take in a batch of events and return the version of the totals that includes it."""
-        settled = self.totals.version()
         version = 1 + max(state.rows.version() for state in self.states.values())
         side_by_side(self.spark, lambda state: state.apply(events.sources[state.table], version), self.states.values())
-
-        hot = hot_items(self.states[PURCHASE].rows.unmerged())
-        if settled:
-            changed_groups = self._revised_totals(self._affected_since(settled, hot), settled, hot)
-        else:
-            purchases, items, extras = (state.rows.read() for state in self.states.values())
-            changed_groups = _add_up(_contributions(link_states(purchases, items, extras, hot), 1))
-        self.totals.upsert(changed_groups, delete_where=F.col("purchases") == 0, version=version)
+        is_emptied = F.col("purchases") == 0
+        self.holdings.add(self._holding_movements(self.holdings.version()), delete_where=is_emptied, version=version)
+        self.totals.add(self._total_movements(self.totals.version()), delete_where=is_emptied, version=version)
         return version
 
-    def _affected_since(self, version: int, hot: HotKeys) -> DataFrame:
-        """The purchases whose own state, subsidiary or item has changed."""
-        changed = {table: state.rows.keys_changed_after(version) for table, state in self.states.items()}
-        repriced = join_items(self.states[PURCHASE].rows.unmerged(version), changed[PRODUCT_ITEM], hot, "left_semi")
-        affected = stack([changed[PURCHASE], changed[EXTRA_INFO], repriced.select("purchase_id")])
-        return materialize(affected.distinct(), "affected-purchases")
-
-    def _revised_totals(self, affected: DataFrame, settled: int, hot: HotKeys) -> DataFrame:
-        def linked_at(version: int | None) -> DataFrame:
-            purchases = self.states[PURCHASE].rows.lookup(affected, version)
-            items = self.states[PRODUCT_ITEM].rows.lookup(purchases.select("prod_item_id").distinct(), version)
-            return link_states(purchases, items, self.states[EXTRA_INFO].rows.lookup(affected, version), hot)
-
-        movements = _add_up(stack([_contributions(linked_at(settled), -1), _contributions(linked_at(None), 1)]))
-        stored = self.totals.read().select(*GROUP, F.struct(*MEASURES).alias("stored"))
-        return (
-            movements.where(any_of(F.col(name) != 0 for name in MEASURES))
-            .join(stored, GROUP, "left")
-            .withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in MEASURES})
+    def _holding_movements(self, since: int) -> DataFrame:
+        """A changed purchase leaves the holding that it was in, if any, and enters the one that it is in now."""
+        purchases, extras = self.states[PURCHASE].rows, self.states[EXTRA_INFO].rows
+        sides = [
+            record(purchases=F.lit(sign), state=side, subsidiary=f"other.{side}.subsidiary")
+            for side, sign in (("then", -1), ("now", 1))
+        ]
+        states = (
+            _changed_pairs(purchases, extras, "purchase_id", since)
+            .select(F.inline(F.array(*sides)))
+            .select("purchases", "subsidiary", "state.*")
+            .where(counts_as_gmv())
+            .withColumns({"names_item": F.isnotnull("prod_item_id"), "prod_item_id": or_zero("prod_item_id")})
         )
+        return _net_movements(states, HOLDING, purchases=F.col("purchases"))
+
+    def _total_movements(self, since: int) -> DataFrame:
+        """What the changed and the repriced holdings contribute now, less what they contributed then."""
+
+        def contribution(side: str) -> dict[str, Column]:
+            held = or_zero(f"{side}.purchases")
+            cents = F.when(F.col("names_item"), to_cents(f"other.{side}.purchase_value"))
+            return {"cents": held * or_zero(cents), "purchases": held, "valued": held * F.isnotnull(cents).cast("int")}
+
+        then, now = contribution("then"), contribution("now")
+        pairs = _changed_pairs(self.holdings, self.states[PRODUCT_ITEM].rows, "prod_item_id", since)
+        return _net_movements(pairs, GROUP, **{name: now[name] - then[name] for name in now})
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -125,14 +130,13 @@ def subsidiary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _contributions(linked: DataFrame, sign: int) -> DataFrame:
-    return linked.where(counts_as_gmv()).select(
-        *GROUP,
-        (sign * or_zero("cents")).alias("cents"),
-        F.lit(sign).alias("purchases"),
-        F.when(F.col("cents").isNull(), 0).otherwise(sign).alias("valued"),
-    )
+def _changed_pairs(own: KeyedTable, other: KeyedTable, key: str, since: int) -> DataFrame:
+    """For the ``key`` values changed in either table: the rows of ``own``, then and now, beside the ``other``'s."""
+    changed = stack(table.keys_changed_after(since).select(key) for table in (own, other))
+    others = other.then_and_now(changed, since).select(key, F.struct("then", "now").alias("other"))
+    return own.then_and_now(changed, since).join(others, key, "left")
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in MEASURES])
+def _net_movements(rows: DataFrame, keys: list[str], **figures: Column) -> DataFrame:
+    sums = rows.groupBy(*keys).agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
+    return sums.where(any_of(F.col(name) != 0 for name in figures))

@@ -76,7 +76,7 @@ def salted_join(
     on: Sequence[str],
     how: str,
     *,
-    hot: HotKeys,
+    hot: HotKeys | None,
     spread_by: Sequence[str],
 ) -> DataFrame:
     """Join a side with hot keys to a side with few rows per key.

@@ -18,14 +18,17 @@ def declare_table(
     location: str,
     comment: str,
     partition_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    buckets: int = 0,
 ) -> None:
     """Create a Snappy Parquet table over ``location`` unless the name is taken. Files stay as they are."""
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    bucketing = f"CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
     spark.sql(
         f"""
         CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
         USING parquet OPTIONS (compression 'snappy')
-        {partitioning}
+        {partitioning} {bucketing}
         LOCATION :location
         COMMENT :comment
         """,

@@ -35,6 +35,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, located = _locate(spark, path)
+    file_system.create(located, False).close()
+
+
 def move_if_present(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. The target must not exist."""
     file_system, old = _locate(spark, source)

@@ -1,74 +1,105 @@
-"""Upserts on plain Parquet, for the tables that incremental jobs and streams keep current."""
+"""Upserts into a bucketed Parquet table, for what incremental jobs and streams keep current."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import differs
 from tillroll.operators.latest import latest_by_key
 from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.operators.stacking import stack
+from tillroll.session import shuffle_width
 from tillroll.sources import files
+from tillroll.sources.catalog import declare_table
+from tillroll.workspace import cached
 
+# Enough for a table whose size the calendar bounds, such as one of daily totals.
+FEW_BUCKETS = 2
+
+
+class Change(NamedTuple):
+    """A completely written partition: the rows that one version touched, or a full copy of the table."""
 
-class Commit(NamedTuple):
     version: int
     is_full: bool
-    folder: str
+    partition: str
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, changed by one writer at a time.
+    """A table with one current row per non-null key, changed by one writer at a time.
+
+    Each change appends just the rows that it touches, as a new partition that counts once it is marked complete.
+    Nothing is overwritten, so a writer that stops leaves the last version readable. After ``max_changes``
+    partitions the current rows are written out in full, and readers skip everything before that copy.
 
-    Every change writes only the rows that it touches, into a new numbered folder that counts once Spark has
-    marked it successful. Nothing is overwritten, so a writer that stops leaves the last complete version
-    readable. After ``max_changes`` folders the table is written out in full again, which keeps reads short.
+    Files are bucketed by ``bucket_by``, by default the keys, so that a merge shuffles the batch and leaves the
+    stored rows where they are. The number of ``buckets`` is fixed by the first write, by default to the number of
+    shuffle partitions.
     """
 
-    spark: SparkSession
-    location: str
-    schema: StructType
-    keys: Sequence[str]
-    max_changes: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        *,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+        max_changes: int = 16,
+    ) -> None:
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+        self.bucket_by = list(bucket_by or keys)
+        self.max_changes = max_changes
+        stored = [int(folder.removeprefix("buckets-")) for folder in files.find(spark, location, "buckets-*")]
+        self.buckets = stored[0] if stored else buckets or shuffle_width(spark)
+        self._folder = files.absolute(spark, f"{location}/buckets-{self.buckets}")
+        self._registered: set[Change] = set()
 
     def version(self) -> int:
         """The number of the last complete change; 0 for a new table."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return max((change.version for change in self._changes()), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the last."""
-        commits = self._commits_behind(version)
-        rows = self._scan(commits[:1])
-        if commits[1:]:
-            changes = self._scan(commits[1:])
-            rows = stack([rows.join(changes.select(*self.keys), list(self.keys), "left_anti"), self._last(changes)])
-        return self._live(rows)
-
-    def unmerged(self, version: int | None = None) -> DataFrame:
-        """The rows together with some that they replaced: a plain scan, for when a superset will do."""
-        return self._live(self._scan(self._commits_behind(version)))
-
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
-        stored = self._scan(self._commits_behind(version))
-        if len(wanted.columns) == len(self.keys):
-            return self._live(self._last(stored.join(wanted, wanted.columns, "left_semi")))
-        hot = HotKeys.find(stored, *wanted.columns)
-        matches = salted_join(stored, wanted, wanted.columns, "left_semi", hot=hot, spread_by=self.keys)
+        changes = self._changes_behind(version)
+        rows = self._scan(changes)
+        return self._live(self._last(rows) if len(changes) > 1 else rows)
+
+    def unmerged(self) -> DataFrame:
+        """The current rows together with some that they replaced: a plain scan, for when a superset will do."""
+        return self._live(self._scan(self._changes_behind()))
+
+    def lookup(self, wanted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        Unless these are the bucket columns, stored rows may have to be shuffled; name the ``hot`` values then.
+        """
+        stored = self._scan(self._changes_behind())
+        matches = salted_join(stored, wanted.distinct(), wanted.columns, "left_semi", hot=hot, spread_by=self.keys)
         return self._live(self._last(matches))
 
     def keys_changed_after(self, version: int) -> DataFrame:
         """The keys written by later versions, once for each version that wrote them."""
-        later = [commit for commit in self._commits() if commit.version > version and not commit.is_full]
-        return self._scan(later).select(*self.keys)
+        return self._scan(self._changes_after(version)).select(*self.keys)
+
+    def then_and_now(self, wanted: DataFrame, version: int) -> DataFrame:
+        """The keys that match ``wanted``, each with its row ``then``, at ``version``, and ``now``; null if absent."""
+        stored = self._scan(self._changes_behind(version) + self._changes_after(version))
+        row = F.struct("_version", F.when(~F.col("_deleted"), F.struct(*self.schema.names)).alias("row"))
+        then, now = F.max(F.when(F.col("_version") <= version, row)), F.max(row)
+        matches = stored.join(wanted.distinct(), wanted.columns, "left_semi")
+        return matches.groupBy(*self.keys).agg(then["row"].alias("then"), now["row"].alias("now"))
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored.
@@ -78,10 +109,10 @@ class KeyedTable:
         """
         version = version or self.version() + 1
         deleted = F.lit(False) if delete_where is None else delete_where
-        commit = self._write(rows.withColumn("_deleted", deleted), version, is_full=False)
-        if len(self._commits_behind(version)) > self.max_changes:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), version, is_full=True)
-        return self._scan([commit]).select(*self.schema.names)
+        change = self._append(rows.withColumn("_deleted", deleted), version, is_full=False)
+        if len(self._changes_behind()) > self.max_changes:
+            self._append(self.read().withColumn("_deleted", F.lit(False)), version, is_full=True)
+        return self._scan([change]).select(*self.schema.names)
 
     def merge_newest(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
         """Keep per key whichever of the stored and the given rows is greatest by ``precedence``.
@@ -91,43 +122,71 @@ class KeyedTable:
         offered = latest_by_key(rows, self.keys, precedence)
         if self.version():
             rank = F.struct(*precedence)
-            stored = self.lookup(offered.select(*self.keys)).select(*self.keys, rank.alias("_stored"))
-            is_newer = F.col("_stored").isNull() | (rank > F.col("_stored"))
-            offered = offered.join(stored, list(self.keys), "left").where(is_newer)
+            stored = self.lookup(rows.select(*self.keys)).select(*self.keys, rank.alias("_stored"))
+            offered = offered.join(stored, self.keys, "left").where(F.isnull("_stored") | (rank > F.col("_stored")))
         self.upsert(offered, version=version)
 
-    def replace_matching(self, scope: DataFrame, rows: DataFrame) -> None:
+    def add(self, movements: DataFrame, *, delete_where: Column, version: int | None = None) -> None:
+        """Add signed ``movements``, one per key, to the stored figures. Unlike the others, never repeat this."""
+        if not self.version():
+            self.upsert(movements, delete_where=delete_where, version=version)
+            return
+        figures = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        with cached(movements):
+            both = stack([self.lookup(movements.select(*self.bucket_by)), movements.withColumn("_moved", F.lit(True))])
+            sums = both.groupBy(*self.keys).agg(*figures, F.max("_moved").alias("_moved"))
+            self.upsert(sums.where("_moved"), delete_where=delete_where, version=version)
+
+    def replace_matching(self, scope: DataFrame, rows: DataFrame, hot: HotKeys | None = None) -> None:
         """Make ``rows`` the only rows that match ``scope`` (see ``lookup``), writing just the differences."""
         whole_row = F.struct(*self.schema.names)
-        old = self.lookup(scope).select(*self.keys, whole_row.alias("old"))
+        old = self.lookup(scope, hot).select(*self.keys, whole_row.alias("old"))
         new = rows.select(*self.keys, whole_row.alias("new"))
-        changed = old.join(new, list(self.keys), "full").where(differs("old", "new"))
-        marked = changed.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("_gone"))
+        changed = old.join(new, self.keys, "full").where(differs("old", "new"))
+        marked = changed.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_gone"))
         self.upsert(marked.select("row.*", "_gone"), delete_where=F.col("_gone"))
 
-    def _commits(self) -> list[Commit]:
-        commits = []
-        for marker in files.find(self.spark, self.location, "*/_SUCCESS"):
-            folder = marker.split("/")[0]
-            version, kind, _ = folder.split("-")
-            commits.append(Commit(int(version), kind == "full", f"{self.location}/{folder}"))
-        return sorted(commits)
-
-    def _commits_behind(self, version: int | None) -> list[Commit]:
+    @cached_property
+    def _name(self) -> str:
+        """Spark reads buckets only through the catalog, so the folder is declared there on first use."""
+        name = f"keyed_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
+        schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean").add("change", "string")
+        comment = "The changes of a keyed table; a key's row is that of its greatest complete version"
+        declare_table(self.spark, name, schema, self._folder, comment, ["change"], self.bucket_by, self.buckets)
+        return name
+
+    def _changes(self) -> list[Change]:
+        changes = []
+        for marker in files.find(self.spark, self._folder, "change=*/_SUCCESS"):
+            partition = marker.removeprefix("change=").removesuffix("/_SUCCESS")
+            version, kind, _ = partition.split("-")
+            changes.append(Change(int(version), kind == "full", partition))
+        return sorted(changes)
+
+    def _changes_behind(self, version: int | None = None) -> list[Change]:
         """The last full copy up to ``version``, if there is one, and the changes since."""
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
-        last_full = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[last_full:]
-
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> Commit:
-        folder = f"{self.location}/{version:010d}-{'full' if is_full else 'change'}-{uuid.uuid4().hex[:12]}"
-        stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("_version"), "_deleted")
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return Commit(version, is_full, folder)
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_version", LongType()).add("_deleted", BooleanType())
-        return self.spark.read.schema(schema).parquet(*[commit.folder for commit in commits])
+        changes = [change for change in self._changes() if version is None or change.version <= version]
+        return changes[max((index for index, change in enumerate(changes) if change.is_full), default=0) :]
+
+    def _changes_after(self, version: int) -> list[Change]:
+        return [change for change in self._changes() if change.version > version and not change.is_full]
+
+    def _append(self, rows: DataFrame, version: int, is_full: bool) -> Change:
+        change = Change(version, is_full, f"{version:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}")
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], "_deleted")
+        one_file_per_bucket = typed.repartition(self.buckets, *self.bucket_by)
+        stamped = one_file_per_bucket.select(*self.schema.names, F.lit(version), "_deleted", F.lit(change.partition))
+        stamped.write.insertInto(self._name)
+        files.touch(self.spark, f"{self._folder}/change={change.partition}/_SUCCESS")
+        self._registered.add(change)
+        return change
+
+    def _scan(self, changes: Sequence[Change]) -> DataFrame:
+        if written_elsewhere := set(changes) - self._registered:
+            partitions = " ".join(f"PARTITION (change = '{change.partition}')" for change in written_elsewhere)
+            self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
+            self._registered |= written_elsewhere
+        return self.spark.table(self._name).where(F.col("change").isin([change.partition for change in changes]))
 
     def _last(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, ["_version", "_deleted", *self.schema.names])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.functions.columns import is_true
 from tillroll.functions.dates import epoch_seconds
 from tillroll.operators.ordered import KeyOrder, in_key_order
+from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
 from tillroll.plans.states import is_approved, is_paid
 from tillroll.plans.validation import is_valid, valid_events
+from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Sources
 from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PURCHASE, REVERSALS, STORED_AT
 from tillroll.streaming.job import StreamJob, for_each_batch
-from tillroll.workspace import cached
+from tillroll.workspace import cached, materialize
 
 
 class LateSubsidiaryAlerts(StreamJob):
@@ -34,9 +37,9 @@ class LateSubsidiaryAlerts(StreamJob):
         super().__init__(spark, location)
         self.grace = grace
         milestones = "purchase_id bigint, approved_at timestamp_ntz, subsidiary_at timestamp_ntz"
-        self.watch_list = self.keyed_table("watch_list", milestones, "purchase_id")
-        self.alerts = self.keyed_table("alerts", f"{milestones}, alert string", "purchase_id")
-        self.clock = self.keyed_table("clock", "id int, last_event_at timestamp_ntz", "id")
+        self.watch_list = KeyedTable(spark, f"{location}/watch_list", milestones, ["purchase_id"])
+        self.alerts = KeyedTable(spark, f"{location}/alerts", f"{milestones}, alert string", ["purchase_id"])
+        self.clock = KeyedTable(spark, f"{location}/clock", "id int, last_event_at timestamp_ntz", ["id"], buckets=1)
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         stored_at = F.col(STORED_AT)
@@ -79,20 +82,20 @@ class LateSubsidiaryAlerts(StreamJob):
 class ReversalAlerts(StreamJob):
     """Lists every cancellation or refund that directly follows an approval.
 
-    A delayed event can fall between any two others, so all events are kept, and the purchases that a batch
-    touches are looked through again.
+    A delayed event can fall between any two others, so all events are kept. Of the purchases that a batch touches,
+    only the few that were ever cancelled or refunded are looked through again.
     """
 
     tables = (PURCHASE,)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.events = self.keyed_table("events", PURCHASE.schema.toDDL(), "purchase_id", STORED_AT)
+        self.events = KeyedTable(spark, f"{location}/events", PURCHASE.schema, ["purchase_id", STORED_AT])
         columns = """
             purchase_id bigint, reversed_at timestamp_ntz, new_status string, producer_id bigint,
             last_approved_at timestamp_ntz
         """
-        self.reversals = self.keyed_table("reversals", columns, "purchase_id", "reversed_at")
+        self.reversals = KeyedTable(spark, f"{location}/reversals", columns, ["purchase_id", "reversed_at"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         return {"reversals": for_each_batch(valid_events(streams[PURCHASE], PURCHASE), self._store)}
@@ -101,23 +104,28 @@ class ReversalAlerts(StreamJob):
         return self.reversals.read()
 
     def _store(self, batch: DataFrame) -> None:
+        is_reversed = F.col("purchase_status").isin(*REVERSALS)
         with cached(batch):
             self.events.merge_newest(batch, PURCHASE.precedence())
+            ever_reversed = self.events.unmerged().where(is_reversed).select("purchase_id").distinct()
             touched = batch.select("purchase_id").distinct()
-            followed = in_key_order(
-                self.events.lookup(touched).select("purchase_id", STORED_AT, "purchase_status", "producer_id"),
-                KeyOrder.in_time(["purchase_id"], STORED_AT),
-                lambda events, order: order.before(events, previous=order.previous_row("purchase_status")),
-            )
-            is_reversal = F.col("purchase_status").isin(*REVERSALS) & (F.col("previous.purchase_status") == APPROVED)
-            reversals = followed.where(is_reversal).select(
-                "purchase_id",
-                F.col(STORED_AT).alias("reversed_at"),
-                F.col("purchase_status").alias("new_status"),
-                "producer_id",
-                F.col("previous")[STORED_AT].alias("last_approved_at"),
-            )
-            self.reversals.replace_matching(touched, reversals)
+            suspects = materialize(touched.join(ever_reversed, "purchase_id", "left_semi"), "reversal-suspects")
+
+        hot = HotKeys.find(self.events.unmerged(), "purchase_id")
+        followed = in_key_order(
+            self.events.lookup(suspects, hot).select("purchase_id", STORED_AT, "purchase_status", "producer_id"),
+            KeyOrder.in_time(["purchase_id"], STORED_AT),
+            lambda events, order: order.before(events, previous=order.previous_row("purchase_status")),
+            hot,
+        )
+        reversals = followed.where(is_reversed & (F.col("previous.purchase_status") == APPROVED)).select(
+            "purchase_id",
+            F.col(STORED_AT).alias("reversed_at"),
+            F.col("purchase_status").alias("new_status"),
+            "producer_id",
+            F.col("previous")[STORED_AT].alias("last_approved_at"),
+        )
+        self.reversals.replace_matching(suspects, reversals, hot)
 
 
 class ResendBursts(StreamJob):
@@ -135,9 +143,10 @@ class ResendBursts(StreamJob):
         super().__init__(spark, location)
         self.max_pause = max_pause
         self.min_events = min_events
-        span = "first_event_at timestamp_ntz, last_event_at timestamp_ntz, event_count bigint"
-        self.slots = self.keyed_table("slots", f"purchase_id bigint, slot bigint, {span}", "purchase_id", "slot")
-        self.bursts = self.keyed_table("bursts", f"purchase_id bigint, {span}", "purchase_id", "first_event_at")
+        span = "purchase_id bigint, first_event_at timestamp_ntz, last_event_at timestamp_ntz, event_count bigint"
+        by_purchase = partial(KeyedTable, spark, bucket_by=["purchase_id"])
+        self.slots = by_purchase(f"{location}/slots", f"{span}, slot bigint", ["purchase_id", "slot"])
+        self.bursts = by_purchase(f"{location}/bursts", span, ["purchase_id", "first_event_at"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         slot = F.floor(epoch_seconds(STORED_AT) / int(self.max_pause.total_seconds()))

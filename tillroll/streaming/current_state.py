@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,13 +24,13 @@ class ItemState(StreamJob):
 
     tables = (PRODUCT_ITEM,)
 
-    @property
-    def items(self) -> KeyedTable:
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
         columns = """
             prod_item_id bigint, product_id bigint, item_quantity int, purchase_value double,
             transaction_datetime timestamp_ntz, event_count bigint
         """
-        return self.keyed_table("items", columns, "prod_item_id")
+        self.items = KeyedTable(spark, f"{location}/items", columns, ["prod_item_id"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         states = current_state(streams[PRODUCT_ITEM], PRODUCT_ITEM, "purchase_value", event_count=F.count("*"))
@@ -46,9 +46,10 @@ class CurrentRecords(StreamJob):
 
     tables = (HISTORY,)
 
-    @property
-    def records(self) -> KeyedTable:
-        return self.keyed_table("records", f"{HISTORY.schema.toDDL()}, first_snapshot_date date", "purchase_id")
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        columns = f"{HISTORY.schema.toDDL()}, first_snapshot_date date"
+        self.records = KeyedTable(spark, f"{location}/records", columns, ["purchase_id"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         newest = newest_rows(streams[HISTORY], first_snapshot_date=F.min("snapshot_date"))
@@ -67,13 +68,17 @@ class StreamingGmv(StreamJob):
 
     tables = GMV_SOURCES
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.gmv = LiveGmv(spark, location)
+
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         return {"gmv": for_each_batch(per_source(streams, lambda events, _: events), self._store)}
 
     def result(self) -> DataFrame:
-        return LiveGmv(self.spark, self.location).report()
+        return self.gmv.report()
 
     def _store(self, batch: DataFrame) -> None:
         with cached(batch):
             parts = (batch.where(F.col("source_table") == table.name).select(*table.columns) for table in self.tables)
-            LiveGmv(self.spark, self.location).apply(Events(*parts))
+            self.gmv.apply(Events(*parts))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +12,7 @@ from tillroll.functions.columns import percent
 from tillroll.monitoring.ingestion import verdicts
 from tillroll.operators.stacking import stack
 from tillroll.plans.validation import rejected_events, valid_events
-from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.keyed_table import FEW_BUCKETS, KeyedTable
 from tillroll.sources.lake import Sources
 from tillroll.sources.schemas import GMV_SOURCES, PURCHASE, STORED_AT
 from tillroll.streaming.job import StreamJob, for_each_batch
@@ -52,13 +52,14 @@ class QualityWindows(StreamJob):
 
     tables = GMV_SOURCES
 
-    @property
-    def hours(self) -> KeyedTable:
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
         columns = """
             source_table string, window_start timestamp_ntz,
             rows_received bigint, rows_rejected bigint, invalid_percent double
         """
-        return self.keyed_table("hours", columns, "source_table", "window_start")
+        keys = ["source_table", "window_start"]
+        self.hours = KeyedTable(spark, f"{location}/hours", columns, keys, buckets=FEW_BUCKETS)
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         hours = (

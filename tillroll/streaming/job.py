@@ -12,11 +12,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import day_of
 from tillroll.session import default_settings, shuffle_width, side_by_side
-from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Sources, per_source
 from tillroll.sources.schemas import Table
 
@@ -86,9 +84,6 @@ class StreamJob(ABC):
             self.catch_up(inboxes)
         return self.result()
 
-    def keyed_table(self, name: str, columns: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns), keys)
-
 
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Hand each batch's new or updated rows to ``store``, which must be safe to repeat with the same rows."""
