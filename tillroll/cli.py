@@ -95,7 +95,7 @@ def register(spark: SparkSession, options: Namespace) -> None:
 def compact_history(spark: SparkSession, options: Namespace) -> None:
     """Copy the history without repeated rows into a new table of the chosen layout."""
     copy = HistoryTable(spark, options.table, options.folder, Layout[options.layout.upper()])
-    compaction.compact_history(_read(spark, options, HISTORY), copy)
+    compaction.compact_history(_read(spark, options, HISTORY), copy, changes_only=options.changes_only)
 
 
 def compact_events(spark: SparkSession, options: Namespace) -> None:
@@ -183,7 +183,9 @@ def _parser() -> ArgumentParser:
     command(backfill, paths, history, *(shared(end, type=date.fromisoformat) for end in ("first_date", "last_date")))
     command(reprocess, paths, history).add_argument("snapshot_date", type=date.fromisoformat)
     command(register, paths, history)
-    command(compact_history, paths, history, folder)
+    command(compact_history, paths, history, folder).add_argument(
+        "--changes-only", action="store_true", help="also leave out rows that repeat the purchase's row before"
+    )
     command(compact_events, paths, folder).add_argument("source", choices=[table.name for table in EVENT_TABLES])
     command(validate, paths, folder)
     command(load, paths, folder, database, output)

@@ -1 +1 @@
-"""Column expressions for money, time and comparisons. All of them run inside the JVM."""
+"""Column expressions for money, time, text and comparisons. All of them run inside the JVM."""

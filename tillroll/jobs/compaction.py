@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import differs, or_zero
 from tillroll.operators.ordered import KeyOrder, in_key_order
-from tillroll.plans.history import without_repeats
+from tillroll.plans.history import purchase_tracks, without_repeats
 from tillroll.plans.states import one_event_per_moment
 from tillroll.plans.validation import valid_events
 from tillroll.sources.history_table import HistoryTable
@@ -18,13 +18,29 @@ class RepeatedKeyError(RuntimeError):
     """A table lists a purchase more than once in a snapshot."""
 
 
-def compact_history(history: DataFrame, copy: HistoryTable) -> None:
-    """Write the history, without what repeated runs added, into a new table, and check that table's key."""
-    copy.create_from(without_repeats(history))
+def compact_history(history: DataFrame, copy: HistoryTable, *, changes_only: bool = False) -> None:
+    """Write the history, without what repeated runs added, into a new table, and check that table's key.
+
+    With ``changes_only``, the copy also leaves out rows that merely repeat the purchase's row before.
+    """
+    copy.create_from(changed_rows(history) if changes_only else without_repeats(history))
     require_unique_key(copy)
 
 
+def changed_rows(history: DataFrame) -> DataFrame:
+    """Each purchase's first row, and every row that differs from the one before it.
+
+    Reports that take the newest row per purchase give the same GMV from these as from the full history, for any
+    reference date. That a purchase stopped being listed can no longer be seen.
+    """
+    state = F.struct(*HISTORY.payload, "transaction_date")
+    previous = F.lag(state).over(Window.partitionBy("purchase_id").orderBy("snapshot_date"))
+    tracks = purchase_tracks(history, through=None)
+    return tracks.withColumn("changed", differs(state, previous)).where("changed").select(*HISTORY.columns)
+
+
 def require_unique_key(history: HistoryTable) -> None:
+    """Raise ``RepeatedKeyError`` unless every snapshot lists each purchase once."""
     repeated = history.read().groupBy("snapshot_date", "purchase_id").count().where(F.col("count") > 1).count()
     if repeated:
         raise RepeatedKeyError(f"{history.name} repeats {repeated} pairs of snapshot date and purchase")

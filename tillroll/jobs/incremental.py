@@ -132,9 +132,9 @@ def subsidiary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _changed_pairs(own: KeyedTable, other: KeyedTable, key: str, since: int) -> DataFrame:
     """For the ``key`` values changed in either table: the rows of ``own``, then and now, beside the ``other``'s."""
-    changed = stack(table.keys_changed_after(since).select(key) for table in (own, other))
-    others = other.then_and_now(changed, since).select(key, F.struct("then", "now").alias("other"))
-    return own.then_and_now(changed, since).join(others, key, "left")
+    changed = stack(table.keys_changed_after(since).select(key) for table in (own, other)) if since else None
+    others = other.then_and_now(since, changed).select(key, F.struct("then", "now").alias("other"))
+    return own.then_and_now(since, changed).join(others, key, "left")
 
 
 def _net_movements(rows: DataFrame, keys: list[str], **figures: Column) -> DataFrame:

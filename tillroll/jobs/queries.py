@@ -100,6 +100,13 @@ def history_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
     return partition_totals(copy.read()).drop("purchase_count")
 
 
+def history_change_only_copy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Copy the history with only the rows in which a purchase is new or changed, and return the copy."""
+    copy = new_history_table(spark)
+    compaction.compact_history(Lake(spark, lake_dir).read(HISTORY), copy, changes_only=True)
+    return copy.read()
+
+
 def event_log_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Copy the purchase events without their resends, and list the versions that remain."""
     folder = Workspace(spark, "event-log").path(PURCHASE.name)

@@ -27,12 +27,13 @@ def without_repeats(history: DataFrame, through: str | None = None) -> DataFrame
     return latest_by_key(history, ["purchase_id", "snapshot_date"], HISTORY.precedence(through))
 
 
-def purchase_tracks(history: DataFrame) -> DataFrame:
+def purchase_tracks(history: DataFrame, through: str | None = "subsidiary") -> DataFrame:
     """``without_repeats``, partitioned for windows over a purchase, which has at most one row per run."""
-    return reduce_and_cluster(history, "purchase_id", lambda rows: without_repeats(rows, "subsidiary"))
+    return reduce_and_cluster(history, "purchase_id", lambda rows: without_repeats(rows, through))
 
 
 def known_on(history: DataFrame, day: date) -> DataFrame:
+    """The snapshots up to and including ``day``."""
     return history.where(F.col("snapshot_date") <= day)
 
 
@@ -42,6 +43,7 @@ def last_run_date(history: DataFrame) -> Column:
 
 
 def run_dates(history: DataFrame) -> set[date]:
+    """The dates that have a snapshot; at most one value per calendar day is fetched."""
     return {day for (day,) in history.select("snapshot_date").distinct().collect()}
 
 

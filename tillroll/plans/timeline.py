@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import differs, record
-from tillroll.functions.dates import day_of
+from tillroll.functions.dates import day_of, month_of
 from tillroll.functions.money import to_cents
 from tillroll.operators.latest import latest_by_key
 from tillroll.operators.skew import HotKeys, reduce_and_cluster, salted_join
@@ -43,13 +43,14 @@ def in_force_on(day: date | Column) -> Column:
 def gmv_movements(events: Events, by: str) -> DataFrame:
     """Signed ``cents`` and ``purchases`` per ``by`` column, on the ``day`` on which they entered or left GMV.
 
-    Summing the movements through a day gives GMV as known at the end of that day. An item's purchases are
-    counted before they are priced, so repricing an item that millions share takes two rows, not millions.
+    ``by`` is 'subsidiary', 'order_date' or 'order_month'. Summing the movements through a day gives GMV as known
+    at the end of that day. An item's purchases are counted before they are priced, so repricing an item that
+    millions share takes two rows, not millions.
     """
     hot = hot_items(events.purchases)
     in_gmv = _purchase_periods(events, day_of(STORED_AT)).where(counts_as_gmv())
     net_changes = reduce_and_cluster(
-        _movements(in_gmv, ["prod_item_id", by], purchases=F.lit(1)),
+        _movements(in_gmv.withColumn("order_month", month_of("order_date")), ["prod_item_id", by], purchases=F.lit(1)),
         "prod_item_id",
         lambda rows: rows.groupBy("prod_item_id", by, "day").agg(F.sum("purchases").alias("purchases")),
         hot,

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import percent, record
 from tillroll.functions.dates import day_of, month_of
+from tillroll.functions.text import value_meant
 from tillroll.operators.ordered import KeyOrder, in_key_order
 from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.operators.stacking import stack
@@ -17,7 +16,6 @@ from tillroll.sources.lake import Sources, per_source
 from tillroll.sources.schemas import STATUSES, STORED_AT, SUBSIDIARIES, Table
 
 ALLOWED_VALUES = {"purchase_status": STATUSES, "subsidiary": SUBSIDIARIES}
-PADDING = " \N{NO-BREAK SPACE}"
 
 
 def source_metrics(sources: Sources) -> DataFrame:
@@ -70,7 +68,8 @@ def conflicting_events(sources: Sources) -> DataFrame:
 
         conflicts = in_key_order(valid_events(events, table), KeyOrder.in_time([table.key], STORED_AT), per_moment)
         is_newest = (F.col(STORED_AT) == F.col("last_at")).alias("is_newest")
-        return conflicts.select(F.col(table.key).alias("entity_id"), STORED_AT, "event_count", "variant_count", is_newest)
+        entity_id = F.col(table.key).alias("entity_id")
+        return conflicts.select(entity_id, STORED_AT, "event_count", "variant_count", is_newest)
 
     return per_source(sources, find_conflicts)
 
@@ -80,13 +79,12 @@ def unknown_values(sources: Sources) -> DataFrame:
 
     def check_column(events: DataFrame, table: Table, name: str) -> DataFrame:
         allowed = ALLOWED_VALUES[name]
-        folded = F.translate(F.btrim("raw_value", F.lit(PADDING)), string.ascii_uppercase, string.ascii_lowercase)
         return (
             events.where(~F.col(name).isin(*allowed))
             .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"))
             .agg(F.count("*").alias("event_count"), F.count_distinct(table.key).alias("purchase_count"))
             .withColumn("too_long", F.length("raw_value") > table.max_lengths[name])
-            .withColumn("suggested_value", F.coalesce(*[F.when(folded == value.lower(), value) for value in allowed]))
+            .withColumn("suggested_value", value_meant("raw_value", allowed))
         )
 
     return stack(
@@ -97,6 +95,22 @@ def unknown_values(sources: Sources) -> DataFrame:
     )
 
 
+def misfiled(sources: Sources) -> DataFrame:
+    """Per source and day: the events filed under another lake date, which a read by that date would miss."""
+    days_behind = F.datediff(day_of(STORED_AT), "transaction_date").cast("bigint")
+    return (
+        per_source(sources, lambda events, _: events.select(STORED_AT, "transaction_date"))
+        .groupBy("source_table", day_of(STORED_AT).alias("event_day"))
+        .agg(
+            F.count("*").alias("rows_received"),
+            F.count_if(days_behind != 0).alias("rows_misfiled"),
+            F.greatest(F.max(days_behind), F.lit(0)).alias("most_days_behind"),
+            F.greatest(F.max(-days_behind), F.lit(0)).alias("most_days_ahead"),
+        )
+        .where(F.col("rows_misfiled") > 0)
+    )
+
+
 def masked_updates(sources: Sources) -> DataFrame:
     """Ids whose newest events were all rejected, so that reports use an older state or none."""
 

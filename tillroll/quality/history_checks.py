@@ -1,4 +1,4 @@
-"""Checks on the stored history: its key, and whether the events bear it out."""
+"""Checks on the stored history: its key, whether it stays unaltered, and whether the events bear it out."""
 
 from __future__ import annotations
 
@@ -34,6 +34,25 @@ def key_violations(history: DataFrame) -> DataFrame:
     )
 
 
+def fingerprints(history: DataFrame) -> DataFrame:
+    """A checksum of every snapshot's rows, repeats included, that no order or file layout affects.
+
+    A row's hash is the first 56 bits of the SHA-256 of its values joined by '|', the amount in cents, and the hashes
+    are added up. Any engine can therefore recompute it.
+    """
+    value = F.coalesce(to_cents("purchase_value").cast("string"), F.lit(""))
+    text = F.concat_ws("|", *[value if name == "purchase_value" else F.col(name) for name in HISTORY.columns])
+    row_hash = F.conv(F.substring(F.sha2(text, 256), 1, 14), 16, 10).cast("decimal(28,0)")
+    return history.groupBy("snapshot_date").agg(
+        F.count("*").alias("row_count"), F.sum(row_hash).cast("string").alias("fingerprint")
+    )
+
+
+def altered_snapshots(history: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Of the ``fingerprints`` recorded earlier, those of snapshots that have changed or vanished since."""
+    return recorded.join(fingerprints(history), ["snapshot_date", "row_count", "fingerprint"], "left_anti")
+
+
 def stale_purchases(history: DataFrame, purchase_events: DataFrame, extra_events: DataFrame) -> DataFrame:
     """Purchases that current GMV still counts by their last history row, although they no longer qualify."""
     states = current_state(purchase_events, PURCHASE, "purchase_status").join(

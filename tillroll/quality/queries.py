@@ -36,6 +36,11 @@ def masked_invalid_updates(spark: SparkSession, lake_dir: str) -> DataFrame:
     return event_checks.masked_updates(Lake(spark, lake_dir).sources([PURCHASE, PRODUCT_ITEM]))
 
 
+def misfiled_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Days on which events were filed under another lake date than that of their timestamp."""
+    return event_checks.misfiled(Lake(spark, lake_dir).sources(EVENT_TABLES))
+
+
 def correction_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """First sends, resends, corrections and reversions per source and month."""
     return event_checks.correction_profile(Lake(spark, lake_dir).sources(GMV_SOURCES))
@@ -57,6 +62,11 @@ def snapshot_key_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
     return history_checks.key_violations(Lake(spark, lake_dir).read(HISTORY))
 
 
+def snapshot_fingerprints(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A checksum of every stored snapshot."""
+    return history_checks.fingerprints(Lake(spark, lake_dir).read(HISTORY))
+
+
 def stale_gmv_purchases(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Purchases that current GMV still counts although their events say that they no longer qualify."""
     sources = Lake(spark, lake_dir).sources([HISTORY, PURCHASE, EXTRA_INFO])

@@ -1,0 +1,7 @@
+SELECT snapshot_date, count(*) AS row_count, sum(('0x' || sha256(row_text)[:14])::BIGINT)::VARCHAR AS fingerprint
+FROM (
+    SELECT snapshot_date, concat_ws('|', snapshot_date, purchase_id, order_date, release_date, purchase_status,
+        coalesce((purchase_value::DECIMAL(18, 2) * 100)::BIGINT::VARCHAR, ''), subsidiary, transaction_date) AS row_text
+    FROM gmv_purchase_snapshot
+)
+GROUP BY ALL

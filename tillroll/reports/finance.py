@@ -40,6 +40,21 @@ def known_each_day(events: Events) -> DataFrame:
     )
 
 
+def prior_period_adjustments(events: Events) -> DataFrame:
+    """By how much each month's events changed the GMV of each earlier order month, where they did.
+
+    Books that are not reopened carry these amounts as adjustments in ``booked_month``.
+    """
+    return (
+        gmv_movements(events, by="order_month")
+        .withColumn("booked_month", month_of("day"))
+        .where(F.col("booked_month") > F.col("order_month"))
+        .groupBy("booked_month", "order_month")
+        .agg(total("cents").alias("gmv_change"), F.sum("purchases").alias("count_change"))
+        .where((F.col("gmv_change") != 0) | (F.col("count_change") != 0))
+    )
+
+
 def after_costs(events: Events, cost_events: DataFrame) -> DataFrame:
     """Monthly GMV per subsidiary, less the VAT and instalment costs last reported for its purchases."""
     costs = current_state(cost_events, COSTS, "order_transaction_cost_installment_value").select(

@@ -1,6 +1,6 @@
 """GMV from the snapshot history: as it stands, as it was known on a past date, and by period.
 
-Subsidiaries are grouped by their exact text, so misspelt ones show up as groups of their own.
+Unless a report says otherwise, subsidiaries are grouped by their exact text, so misspelt ones form groups of their own.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import or_zero, record
 from tillroll.functions.dates import each_day, each_period, month_of
 from tillroll.functions.money import to_amount, to_cents, total_or_null
+from tillroll.functions.text import value_meant
 from tillroll.plans.history import known_on, last_run_date, newest_rows, purchase_tracks, without_repeats
-from tillroll.sources.schemas import HISTORY
+from tillroll.sources.schemas import HISTORY, SUBSIDIARIES
 
 SAME_WEEKDAY_LAST_YEAR = 364
 ROLLUP_COMMENT = "Current GMV per period. Pick a grain and a period_start; a null subsidiary is the total of all"
@@ -63,6 +64,22 @@ def daily_totals(history: DataFrame) -> DataFrame:
     )
 
 
+def by_documented_subsidiary(history: DataFrame) -> DataFrame:
+    """Current daily GMV with misspelt subsidiaries counted as the one meant; null where that is not plain."""
+    is_respelt = F.col("spelling") != F.col("subsidiary")
+    return (
+        daily_totals(history)
+        .withColumnRenamed("subsidiary", "spelling")
+        .withColumn("subsidiary", value_meant("spelling", SUBSIDIARIES))
+        .groupBy("order_date", "subsidiary")
+        .agg(
+            total_or_null("cents").alias("gmv"),
+            F.sum("purchases").alias("purchase_count"),
+            or_zero(F.sum(F.when(is_respelt, F.col("purchases")))).alias("respelt_count"),
+        )
+    )
+
+
 def period_rollup(history: DataFrame) -> DataFrame:
     """Current GMV by day, month, year and overall; a null subsidiary stands for all of them together."""
     period = ["grain", "period_start"]

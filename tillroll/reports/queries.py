@@ -82,6 +82,11 @@ def gmv_running_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     return gmv.running_totals(Lake(spark, lake_dir).read(HISTORY))
 
 
+def gmv_by_documented_subsidiary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current daily GMV with misspelt subsidiaries counted as the one that was meant."""
+    return gmv.by_documented_subsidiary(Lake(spark, lake_dir).read(HISTORY))
+
+
 def purchase_state_at(spark: SparkSession, lake_dir: str, *, reference_date: date = date(2023, 2, 5)) -> DataFrame:
     """The recorded state of every purchase on a past date, which need not have had a run."""
     return audit_trail.state_at(Lake(spark, lake_dir).read(HISTORY), reference_date)
@@ -191,6 +196,11 @@ def gmv_known_each_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     return finance.known_each_day(Lake(spark, lake_dir).events())
 
 
+def gmv_prior_period_adjustments(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How each month's late events, refunds and corrections changed the GMV of earlier months."""
+    return finance.prior_period_adjustments(Lake(spark, lake_dir).events())
+
+
 def gmv_after_costs(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Monthly GMV per subsidiary after VAT and instalment costs."""
     lake = Lake(spark, lake_dir)

@@ -93,13 +93,14 @@ class KeyedTable:
         """The keys written by later versions, once for each version that wrote them."""
         return self._scan(self._changes_after(version)).select(*self.keys)
 
-    def then_and_now(self, wanted: DataFrame, version: int) -> DataFrame:
-        """The keys that match ``wanted``, each with its row ``then``, at ``version``, and ``now``; null if absent."""
+    def then_and_now(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
+        """All keys, or the ``wanted`` ones, with their rows ``then``, at ``version``, and ``now``; null if absent."""
         stored = self._scan(self._changes_behind(version) + self._changes_after(version))
+        if wanted is not None:
+            stored = stored.join(wanted.distinct(), wanted.columns, "left_semi")
         row = F.struct("_version", F.when(~F.col("_deleted"), F.struct(*self.schema.names)).alias("row"))
         then, now = F.max(F.when(F.col("_version") <= version, row)), F.max(row)
-        matches = stored.join(wanted.distinct(), wanted.columns, "left_semi")
-        return matches.groupBy(*self.keys).agg(then["row"].alias("then"), now["row"].alias("now"))
+        return stored.groupBy(*self.keys).agg(then["row"].alias("then"), now["row"].alias("now"))
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored.
@@ -150,7 +151,7 @@ class KeyedTable:
     def _name(self) -> str:
         """Spark reads buckets only through the catalog, so the folder is declared there on first use."""
         name = f"keyed_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
-        schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean").add("change", "string")
+        schema = StructType([*self.schema, *StructType.fromDDL("_version bigint, _deleted boolean, change string")])
         comment = "The changes of a keyed table; a key's row is that of its greatest complete version"
         declare_table(self.spark, name, schema, self._folder, comment, ["change"], self.bucket_by, self.buckets)
         return name

@@ -12,6 +12,7 @@ from tillroll.functions.columns import percent
 from tillroll.monitoring.ingestion import verdicts
 from tillroll.operators.stacking import stack
 from tillroll.plans.validation import rejected_events, valid_events
+from tillroll.sources import files
 from tillroll.sources.keyed_table import FEW_BUCKETS, KeyedTable
 from tillroll.sources.lake import Sources
 from tillroll.sources.schemas import GMV_SOURCES, PURCHASE, STORED_AT
@@ -19,18 +20,28 @@ from tillroll.streaming.job import StreamJob, for_each_batch
 
 
 class EventLanding(StreamJob):
-    """Appends each distinct valid purchase event once to ``landed``, and invalid ones to ``quarantine``."""
+    """Appends each distinct valid purchase event once to ``landed``, and invalid ones to ``quarantine``.
+
+    A stream's ``dropDuplicates`` would send every copy of an event to the same task. Events are grouped instead,
+    which collapses copies before the shuffle, and each remembers the times of the batches that brought it. It
+    is new as long as there is only one such time.
+    """
 
     tables = (PURCHASE,)
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
-        outputs = {
-            "landed": valid_events(streams[PURCHASE], PURCHASE).dropDuplicates(),
-            "quarantine": rejected_events(streams[PURCHASE], PURCHASE),
-        }
+        new_events = (
+            valid_events(streams[PURCHASE], PURCHASE)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*PURCHASE.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+        rejected = rejected_events(streams[PURCHASE], PURCHASE).writeStream.format("parquet")
         return {
-            name: rows.writeStream.format("parquet").options(path=f"{self.location}/{name}", compression="snappy")
-            for name, rows in outputs.items()
+            "landed": new_events.writeStream.outputMode("update").foreachBatch(self._land),
+            "quarantine": rejected.options(path=f"{self.location}/quarantine", compression="snappy"),
         }
 
     def result(self) -> DataFrame:
@@ -46,6 +57,15 @@ class EventLanding(StreamJob):
             F.count_if(F.col("purchase_id").isNull()).alias("quarantined_rows"),
         )
 
+    def _land(self, events: DataFrame, batch: int) -> None:
+        """A batch's folder appears whole or not at all. One that is run again only has to rebuild its state."""
+        folder, staged = f"{self.location}/landed/batch={batch}", f"{self.location}/staging/{files.new_folder_name()}"
+        if files.exists(self.spark, folder):
+            events.write.format("noop").mode("append").save()
+        else:
+            events.sortWithinPartitions(STORED_AT).write.parquet(staged, compression="snappy")
+            files.move_if_present(self.spark, staged, folder)
+
 
 class QualityWindows(StreamJob):
     """Keeps the rows received and rejected per source and clock hour."""
