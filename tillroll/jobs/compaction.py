@@ -11,7 +11,7 @@ from tillroll.plans.history import purchase_tracks, without_repeats
 from tillroll.plans.states import one_event_per_moment
 from tillroll.plans.validation import valid_events
 from tillroll.sources.history_table import HistoryTable
-from tillroll.sources.schemas import STORED_AT, Table
+from tillroll.sources.schemas import HISTORY, STORED_AT, Table
 
 
 class RepeatedKeyError(RuntimeError):
