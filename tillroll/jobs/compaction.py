@@ -70,5 +70,5 @@ def real_changes(events: DataFrame, table: Table) -> DataFrame:
             F.max(STORED_AT).alias("last_sent_at"),
         )
 
-    runs = in_key_order(valid_events(events, table), KeyOrder.in_time([table.key], STORED_AT), first_of_each_run)
+    runs = in_key_order(valid_events(events, table), KeyOrder([table.key], [STORED_AT]), first_of_each_run)
     return runs.select("*", "first.*").select(*table.columns, "version", "last_sent_at")

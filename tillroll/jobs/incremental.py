@@ -11,7 +11,7 @@ from tillroll.operators.stacking import stack
 from tillroll.plans.states import counts_as_gmv
 from tillroll.plans.validation import valid_events
 from tillroll.session import side_by_side
-from tillroll.sources.keyed_table import FEW_BUCKETS, KeyedTable
+from tillroll.sources.keyed_tables import FEW_BUCKETS, CounterTable, KeyedTable, NewestEventTable, UpsertTable
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
 
@@ -23,18 +23,6 @@ HOLDINGS_COLUMNS = "prod_item_id bigint, names_item boolean, order_date date, su
 TOTALS_COLUMNS = "order_date date, subsidiary string, cents bigint, purchases bigint, valued bigint"
 
 
-class StateTable:
-    """The current state of every id of one event source."""
-
-    def __init__(self, spark: SparkSession, table: Table, location: str) -> None:
-        self.table = table
-        self.rows = KeyedTable(spark, location, table.schema, [table.key])
-
-    def apply(self, events: DataFrame, version: int | None = None) -> None:
-        """Merge in a batch of events. An older event never replaces a newer state."""
-        self.rows.merge_newest(valid_events(events, self.table), self.table.precedence(), version)
-
-
 class LiveGmv:
     """Daily GMV per subsidiary, stored together with what it is made of.
 
@@ -49,9 +37,11 @@ class LiveGmv:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.states = {table: StateTable(spark, table, f"{location}/{table.name}") for table in GMV_SOURCES}
-        self.holdings = KeyedTable(spark, f"{location}/holdings", HOLDINGS_COLUMNS, HOLDING, bucket_by=["prod_item_id"])
-        self.totals = KeyedTable(spark, f"{location}/gmv", TOTALS_COLUMNS, GROUP, buckets=FEW_BUCKETS)
+        self.states = {table: NewestEventTable(spark, f"{location}/{table.name}", table) for table in GMV_SOURCES}
+        self.holdings = CounterTable(
+            spark, f"{location}/holdings", HOLDINGS_COLUMNS, HOLDING, bucket_by=["prod_item_id"]
+        )
+        self.totals = UpsertTable(spark, f"{location}/gmv", TOTALS_COLUMNS, GROUP, buckets=FEW_BUCKETS)
 
     def report(self, version: int | None = None) -> DataFrame:
         """GMV and purchases per order date and subsidiary, as of ``version``, by default the last."""
@@ -60,16 +50,26 @@ class LiveGmv:
 
     def apply(self, events: Events) -> int:
         """Take in a batch of events and return the version of the totals that includes it."""
-        version = 1 + max(state.rows.version() for state in self.states.values())
-        side_by_side(self.spark, lambda state: state.apply(events.sources[state.table], version), self.states.values())
-        is_emptied = F.col("purchases") == 0
-        self.holdings.add(self._holding_movements(self.holdings.version()), delete_where=is_emptied, version=version)
-        self.totals.add(self._total_movements(self.totals.version()), delete_where=is_emptied, version=version)
+        version = 1 + max(state.version() for state in self.states.values())
+
+        def merge(table: Table) -> None:
+            self.states[table].upsert(valid_events(events.sources[table], table), version=version)
+
+        side_by_side(self.spark, merge, GMV_SOURCES)
+        self.holdings.add(self._holding_movements(since=self.holdings.version()), version=version)
+        self.totals.upsert(self._changed_totals(), delete_where=F.col("purchases") == 0, version=version)
         return version
 
+    def _changed_totals(self) -> DataFrame:
+        """The new figures of the groups that have moved since the totals were last written."""
+        movements = self._total_movements(since=self.totals.version()).withColumn("moved", F.lit(True))
+        sums = [F.sum(name).alias(name) for name in self.totals.values]
+        groups = stack([self.totals.read(), movements]).groupBy(*GROUP).agg(*sums, F.bool_or("moved").alias("moved"))
+        return groups.where("moved")
+
     def _holding_movements(self, since: int) -> DataFrame:
         """A changed purchase leaves the holding that it was in, if any, and enters the one that it is in now."""
-        purchases, extras = self.states[PURCHASE].rows, self.states[EXTRA_INFO].rows
+        purchases, extras = self.states[PURCHASE], self.states[EXTRA_INFO]
         sides = [
             record(purchases=F.lit(sign), state=side, subsidiary=f"other.{side}.subsidiary")
             for side, sign in (("then", -1), ("now", 1))
@@ -92,7 +92,7 @@ class LiveGmv:
             return {"cents": held * or_zero(cents), "purchases": held, "valued": held * F.isnotnull(cents).cast("int")}
 
         then, now = contribution("then"), contribution("now")
-        pairs = _changed_pairs(self.holdings, self.states[PRODUCT_ITEM].rows, "prod_item_id", since)
+        pairs = _changed_pairs(self.holdings, self.states[PRODUCT_ITEM], "prod_item_id", since)
         return _net_movements(pairs, GROUP, **{name: now[name] - then[name] for name in now})
 
 

@@ -18,7 +18,9 @@ from tillroll.jobs.monitored import RunLog, run_monitored
 from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
 from tillroll.plans.history import last_run_date, partition_totals
+from tillroll.plans.validation import valid_events
 from tillroll.sources.history_table import HistoryTable, Layout
+from tillroll.sources.keyed_tables import NewestEventTable
 from tillroll.sources.lake import Lake, per_source
 from tillroll.sources.schemas import EVENT_TABLES, EXTRA_INFO, GMV_SOURCES, HISTORY, PURCHASE, STORED_AT
 from tillroll.workspace import Workspace
@@ -138,14 +140,13 @@ def subsidiary_state_upsert(
     The table starts with the events before the gap. Those after it are merged next, then those of the gap,
     and then those after it once more.
     """
-    events = Lake(spark, lake_dir).read(EXTRA_INFO)
+    events = valid_events(Lake(spark, lake_dir).read(EXTRA_INFO), EXTRA_INFO)
     before_gap, after_gap = F.col(STORED_AT) < midnight(gap_from), F.col(STORED_AT) >= midnight(gap_until)
-    state = incremental.StateTable(spark, EXTRA_INFO, Workspace(spark, "subsidiaries").root)
-    state.apply(events.where(before_gap))
-    starting_rows = state.rows.read()
+    state = NewestEventTable(spark, Workspace(spark, "subsidiaries").root, EXTRA_INFO)
+    starting_rows = state.upsert(events.where(before_gap))
     for batch in (after_gap, ~before_gap & ~after_gap, after_gap):
-        state.apply(events.where(batch))
-    return incremental.subsidiary_changes(starting_rows, state.rows.read())
+        state.upsert(events.where(batch))
+    return incremental.subsidiary_changes(starting_rows, state.read())
 
 
 def gmv_incremental_refresh(spark: SparkSession, lake_dir: str, *, built_on: date = date(2023, 2, 12)) -> DataFrame:

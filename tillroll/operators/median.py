@@ -12,10 +12,7 @@ from tillroll.operators.ordered import KeyOrder, in_key_order
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the ``median`` of the non-null values: the middle one, or the mean of the middle two.
-
-    Big groups are sliced by the whole part of the value, which suits fixed-point numbers such as durations.
-    """
+    """Per key, the ``median`` of the non-null values: the middle one, or the mean of the middle two."""
 
     def middle_values(part: DataFrame, order: KeyOrder) -> DataFrame:
         counts = part.groupBy(*keys, value).count()
@@ -24,5 +21,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         return placed.where((2 * below <= size) & (2 * (below + F.col("count")) >= size))
 
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    middle = in_key_order(values, KeyOrder(keys, [value], F.floor(value).cast("bigint")), middle_values)
+    middle = in_key_order(values, KeyOrder(keys, [value]), middle_values)
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias("median"))

@@ -1,8 +1,8 @@
 """Running figures over each key's rows in order, however many rows a key has.
 
-A window sends all rows of a key to one task. For hot keys the order is cut into slices instead: each slice
-is summed up, the summaries are accumulated, and every slice is handed one extra row that carries what came
-before it. The same window then runs per slice, in parallel, with the same result.
+A window sends all rows of a key to one task. Hot keys are instead cut into slices of consecutive rows by a range
+partitioning: each slice is summed up, the summaries are accumulated, and every slice is handed one extra row that
+carries what came before it. The same window then runs per slice, in parallel, with the same result.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
-from tillroll.functions.dates import epoch_seconds
 from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
 from tillroll.workspace import materialize
@@ -23,39 +22,40 @@ from tillroll.workspace import materialize
 Aggregate = Callable[[ColumnOrName], Column]
 Fold = tuple[Aggregate, ColumnOrName]
 
-SLICES_PER_BLOCK = 4096
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """Rows grouped by ``keys``, ascending by the ``order`` columns, nulls first.
+    """Rows grouped by ``keys``, ascending by the ``order`` columns, nulls first. No two rows may tie.
 
-    ``slice_number`` is an integer that never falls along the order. With it, the rows of a key are spread
-    over many tasks; it is meant for a bounded number of big keys, such as hot keys or calendar years.
+    If ``sliced``, the rows of a key are spread over many tasks. That is meant for a bounded number of big keys,
+    such as hot keys or calendar years.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
-
-    @classmethod
-    def in_time(cls, keys: Sequence[str], moment: str, *ties: str) -> KeyOrder:
-        """Order by a timestamp, in slices of a second, which hold at most a million distinct moments."""
-        return cls(keys, [moment, *ties], epoch_seconds(moment))
+    sliced: bool = False
 
     def within(self, *keys: str) -> KeyOrder:
         """The same order inside finer groups."""
         return replace(self, keys=[*self.keys, *keys])
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add each fold's aggregate over the key's earlier rows; null in the key's first row."""
-        seeded = rows.withColumns({name: as_column(argument) for name, (_, argument) in folds.items()})
+        """Add each fold's aggregate over the key's earlier rows; null in the key's first row.
+
+        Sliced rows keep the number of their slice in ``SLICE``, so that a further call need not cut them again.
+        """
+        arguments = {name: as_column(argument) for name, (_, argument) in folds.items()}
         aggregates = {name: aggregate for name, (aggregate, _) in folds.items()}
-        if self.slice_number is None:
-            return _accumulate(seeded, self.keys, [], self.order, aggregates)
-        levels = {"_block": F.floor(self.slice_number / SLICES_PER_BLOCK), "_slice": self.slice_number}
-        sliced = materialize(seeded.withColumns(levels), "sliced-rows")
-        return _accumulate(sliced, self.keys, list(levels), self.order, aggregates).drop(*levels)
+        if not self.sliced:
+            return _accumulate(rows.withColumns(arguments), self.keys, self.order, aggregates)
+
+        own = self._in_slices(rows).withColumns(arguments)
+        summaries = own.groupBy(*self.keys, SLICE).agg(*[fold(name).alias(name) for name, fold in aggregates.items()])
+        carried = _accumulate(summaries, self.keys, [SLICE], aggregates)
+        both = stack([own.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))])
+        return _accumulate(both, [*self.keys, SLICE], ["_own", *self.order], aggregates).where("_own").drop("_own")
 
     def previous_row(self, *columns: str) -> Fold:
         """The fold that gives a struct of the row just before: its order columns and ``columns``."""
@@ -64,30 +64,18 @@ class KeyOrder:
     def overall(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold's aggregate over all rows of the key."""
         figures = {name: aggregate(argument) for name, (aggregate, argument) in folds.items()}
-        if self.slice_number is None:
+        if not self.sliced:
             whole_key = Window.partitionBy(*self.keys)
             return rows.withColumns({name: figure.over(whole_key) for name, figure in figures.items()})
         keyed = rows.withColumn("_key", F.struct(*self.keys))
         one_row_per_big_key = keyed.groupBy("_key").agg(*[figure.alias(name) for name, figure in figures.items()])
         return keyed.join(F.broadcast(one_row_per_big_key), "_key").drop("_key")
 
-
-def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    levels: Sequence[str],
-    order: Sequence[str],
-    aggregates: Mapping[str, Aggregate],
-) -> DataFrame:
-    """Replace each aggregate's column by its value over the earlier rows, one level of slices at a time."""
-    own_and_carried = rows.withColumn("_own", F.lit(True))
-    if levels:
-        summaries = rows.groupBy(*keys, *levels).agg(*[fold(name).alias(name) for name, fold in aggregates.items()])
-        carried = _accumulate(summaries, keys, levels[:-1], levels[-1:], aggregates)
-        own_and_carried = stack([own_and_carried, carried.withColumn("_own", F.lit(False))])
-    earlier = Window.partitionBy(*keys, *levels).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, -1)
-    running = own_and_carried.withColumns({name: fold(name).over(earlier) for name, fold in aggregates.items()})
-    return running.where("_own").drop("_own")
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        """Spark draws the borders of the ranges anew for every job, so the numbered rows are stored."""
+        if SLICE not in rows.columns:
+            rows = rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
+        return materialize(rows, "sliced-rows")
 
 
 def in_key_order(
@@ -98,12 +86,19 @@ def in_key_order(
 ) -> DataFrame:
     """Run a per-key computation: ordinary keys whole, in one shuffle, and hot keys in slices.
 
-    ``compute`` should begin by collapsing copies of a row, since no slice can part rows of one moment.
+    ``compute`` should begin by collapsing the rows that tie in the order, such as copies of one event.
     """
     if hot is None:
         hot = HotKeys.find(rows, *order.keys)
-    whole = replace(order, slice_number=None)
     if not hot:
-        return compute(rows.repartition(*order.keys), whole)
-    ordinary = compute(rows.where(~hot.matches()).repartition(*order.keys), whole)
-    return ordinary.unionByName(compute(rows.where(hot.matches()), order))
+        return compute(rows.repartition(*order.keys), order)
+    ordinary = compute(rows.where(~hot.matches()).repartition(*order.keys), order)
+    return ordinary.unionByName(compute(rows.where(hot.matches()), replace(order, sliced=True)).drop(SLICE))
+
+
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Replace each aggregate's column by its value over the key's earlier rows."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: fold(name).over(earlier) for name, fold in aggregates.items()})

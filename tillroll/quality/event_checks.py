@@ -66,7 +66,7 @@ def conflicting_events(sources: Sources) -> DataFrame:
             )
             return order.overall(moments, last_at=(F.max, STORED_AT)).where(F.col("variant_count") > 1)
 
-        conflicts = in_key_order(valid_events(events, table), KeyOrder.in_time([table.key], STORED_AT), per_moment)
+        conflicts = in_key_order(valid_events(events, table), KeyOrder([table.key], [STORED_AT]), per_moment)
         is_newest = (F.col(STORED_AT) == F.col("last_at")).alias("is_newest")
         entity_id = F.col(table.key).alias("entity_id")
         return conflicts.select(entity_id, STORED_AT, "event_count", "variant_count", is_newest)
@@ -169,4 +169,4 @@ def _event_kinds(events: DataFrame, table: Table) -> DataFrame:
             .drop(table.key)
         )
 
-    return in_key_order(valid_events(events, table), KeyOrder.in_time([table.key], STORED_AT, "payload"), classify)
+    return in_key_order(valid_events(events, table), KeyOrder([table.key], [STORED_AT, "payload"]), classify)

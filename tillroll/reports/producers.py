@@ -18,8 +18,6 @@ from tillroll.plans.states import current_state, hot_items, is_paid
 from tillroll.sources.schemas import CANCELLED, PURCHASE, REFUNDED
 from tillroll.workspace import materialize
 
-CENTS_PER_SLICE = 100_000
-
 
 def top_producers(sales: DataFrame, year: int, count: int) -> DataFrame:
     """The producers with the most revenue released in a year."""
@@ -83,18 +81,17 @@ def revenue_concentration(sales: DataFrame) -> DataFrame:
 
     Producers with equal revenue form one tier, and the tiers are accumulated from the top in slices.
     """
-    tiers = materialize(
+    tiers = (
         sales.where(F.col("producer_id").isNotNull())
         .groupBy(F.year("release_date").alias("release_year"), "producer_id")
         .agg(F.sum("cents").alias("cents"))
         .where(F.col("cents") > 0)
         .groupBy("release_year", "cents")
         .agg(F.count("*").alias("producers"))
-        .withColumn("from_top", -F.col("cents")),
-        "revenue-tiers",
+        .withColumn("from_top", -F.col("cents"))
     )
     cents, producers, year_cents = F.col("cents"), F.col("producers"), F.col("year_cents")
-    order = KeyOrder(["release_year"], ["from_top"], F.floor(F.col("from_top") / CENTS_PER_SLICE))
+    order = KeyOrder(["release_year"], ["from_top"], sliced=True)
     above = order.before(tiers, producers_above=(F.sum, producers), cents_above=(F.sum, cents * producers))
     placed = order.overall(above, year_cents=(F.sum, cents * producers))
 

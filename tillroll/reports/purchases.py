@@ -105,7 +105,7 @@ def status_transitions(purchase_events: DataFrame) -> DataFrame:
             seconds_between(F.col("stay")[STORED_AT], STORED_AT).alias("seconds"),
         )
 
-    in_time = KeyOrder.in_time(["purchase_id"], STORED_AT)
+    in_time = KeyOrder(["purchase_id"], [STORED_AT])
     moves = materialize(in_key_order(valid_events(purchase_events, PURCHASE), in_time, moves_of), "status-moves")
     pair = ["from_status", "to_status"]
     counts = moves.groupBy(*pair).agg(
@@ -134,15 +134,16 @@ def value_drift(purchase_events: DataFrame, item_events: DataFrame) -> DataFrame
     )
 
     def price_approvals(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        moments = rows.groupBy("prod_item_id", *order.order, "purchase_id").agg(F.max("price").alias("price"))
+        moments = rows.groupBy(*order.keys, *order.order).agg(F.max("price").alias("price"))
         priced = order.overall(order.before(moments, then=(F.max, "price")), now=(F.max, "price"))
         return priced.where("is_approval")
 
     hot = HotKeys.find(stack([approved.select("prod_item_id"), prices.select("prod_item_id")]), "prod_item_id")
     merged = stack([prices, approvals.where(F.col("prod_item_id").isNotNull())])
+    prices_first = KeyOrder(["prod_item_id"], [STORED_AT, "is_approval", "purchase_id"])
     then, now = to_cents("then.purchase_value"), to_cents("now.purchase_value")
     return (
-        in_key_order(merged, KeyOrder.in_time(["prod_item_id"], STORED_AT, "is_approval"), price_approvals, hot)
+        in_key_order(merged, prices_first, price_approvals, hot)
         .where(then != now)
         .select(
             "purchase_id",
@@ -160,7 +161,7 @@ def double_charge_suspects(events: Events, max_gap_seconds: int) -> DataFrame:
     bought = gmv_purchases(events).select("buyer_id", "product_id", "first_seen_at", "purchase_id", "cents")
     with_previous = in_key_order(
         bought.dropna(subset=["buyer_id", "product_id"]),
-        KeyOrder.in_time(["buyer_id", "product_id"], "first_seen_at", "purchase_id"),
+        KeyOrder(["buyer_id", "product_id"], ["first_seen_at", "purchase_id"]),
         lambda rows, order: order.before(rows, previous=order.previous_row()),
         HotKeys.find(events.purchases.dropna(subset=["buyer_id"]), "buyer_id"),
     )

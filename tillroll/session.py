@@ -13,13 +13,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Left alone, Spark starts a task for every partition folder that it lists, and a history has thousands.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size, catalog and storage are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tillroll").config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, shuffle_width(spark))
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -133,13 +133,15 @@ class HistoryTable:
         """A writer whose tasks get equal shares of consecutive rows.
 
         A quiet day becomes one file, while a day with a third of all purchases is split among a third of the
-        tasks. Day folders keep the full number of tasks, since there the files cost more than the bytes.
+        tasks. Even exact copies of one row are split, by the input partition that they come from. Day folders keep
+        the full number of tasks, since there the files cost more than the bytes.
         """
         partitions = self.layout.value
         table_columns = [*(name for name in HISTORY.columns if name not in partitions), *partitions]
         order = list(dict.fromkeys([*partitions, "transaction_date", "snapshot_date", "purchase_id"]))
         tasks = [] if self.layout is Layout.SNAPSHOT else [shuffle_width(self.spark)]
-        arranged = rows.select(*table_columns).repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+        shares = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*tasks, *order, "origin")
+        arranged = shares.select(*table_columns).sortWithinPartitions(*order)
         return arranged.write.options(compression="snappy", maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 

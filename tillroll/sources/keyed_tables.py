@@ -1,9 +1,15 @@
-"""Upserts into a bucketed Parquet table, for what incremental jobs and streams keep current."""
+"""Bucketed Parquet tables that take changes by key, for what incremental jobs and streams keep current.
+
+Plain Parquet has no MERGE. A change is therefore appended as a partition of its own, at a cost that depends only on
+the batch, and a key's changes are combined by one aggregate when they are read. The three kinds of table differ in
+that aggregate.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -12,14 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import differs
+from tillroll.functions.columns import any_of, differs, record
 from tillroll.operators.latest import latest_by_key
 from tillroll.operators.skew import HotKeys, salted_join
-from tillroll.operators.stacking import stack
 from tillroll.session import shuffle_width
 from tillroll.sources import files
 from tillroll.sources.catalog import declare_table
-from tillroll.workspace import cached
+from tillroll.sources.schemas import Table
 
 # Enough for a table whose size the calendar bounds, such as one of daily totals.
 FEW_BUCKETS = 2
@@ -33,16 +38,16 @@ class Change(NamedTuple):
     partition: str
 
 
-class KeyedTable:
+class KeyedTable(ABC):
     """A table with one current row per non-null key, changed by one writer at a time.
 
-    Each change appends just the rows that it touches, as a new partition that counts once it is marked complete.
-    Nothing is overwritten, so a writer that stops leaves the last version readable. After ``max_changes``
-    partitions the current rows are written out in full, and readers skip everything before that copy.
+    A change counts once its partition is marked complete. Nothing is overwritten, so a writer that stops leaves the
+    last version readable. After ``max_changes`` partitions the current rows are written out in full, and readers
+    skip everything before that copy.
 
-    Files are bucketed by ``bucket_by``, by default the keys, so that a merge shuffles the batch and leaves the
-    stored rows where they are. The number of ``buckets`` is fixed by the first write, by default to the number of
-    shuffle partitions.
+    Files are bucketed by ``bucket_by``, by default the keys, so that reads and lookups leave the stored rows where
+    they are. The number of ``buckets`` is fixed by the first write, by default to the number of shuffle partitions.
+    Tables that change together can be kept in step by naming the ``version`` of each change.
     """
 
     def __init__(
@@ -59,6 +64,7 @@ class KeyedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.values = [name for name in self.schema.names if name not in keys]
         self.bucket_by = list(bucket_by or keys)
         self.max_changes = max_changes
         stored = [int(folder.removeprefix("buckets-")) for folder in files.find(spark, location, "buckets-*")]
@@ -72,13 +78,11 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the last."""
-        changes = self._changes_behind(version)
-        rows = self._scan(changes)
-        return self._live(self._last(rows) if len(changes) > 1 else rows)
+        return self._combine(self._scan(self._changes_behind(version)))
 
-    def unmerged(self) -> DataFrame:
-        """The current rows together with some that they replaced: a plain scan, for when a superset will do."""
-        return self._live(self._scan(self._changes_behind()))
+    def uncombined(self) -> DataFrame:
+        """The rows of the changes that make up the table, as written: a plain scan, for when that will do."""
+        return self._scan(self._changes_behind()).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
@@ -87,27 +91,26 @@ class KeyedTable:
         """
         stored = self._scan(self._changes_behind())
         matches = salted_join(stored, wanted.distinct(), wanted.columns, "left_semi", hot=hot, spread_by=self.keys)
-        return self._live(self._last(matches))
+        return self._combine(matches)
 
     def keys_changed_after(self, version: int) -> DataFrame:
         """The keys written by later versions, once for each version that wrote them."""
         return self._scan(self._changes_after(version)).select(*self.keys)
 
     def then_and_now(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
-        """All keys, or the ``wanted`` ones, with their rows ``then``, at ``version``, and ``now``; null if absent."""
+        """All keys, or the ``wanted`` ones, with their values ``then``, at ``version``, and ``now``; null if absent."""
         stored = self._scan(self._changes_behind(version) + self._changes_after(version))
         if wanted is not None:
             stored = stored.join(wanted.distinct(), wanted.columns, "left_semi")
-        row = F.struct("_version", F.when(~F.col("_deleted"), F.struct(*self.schema.names)).alias("row"))
-        then, now = F.max(F.when(F.col("_version") <= version, row)), F.max(row)
-        return stored.groupBy(*self.keys).agg(then["row"].alias("then"), now["row"].alias("now"))
+        then, now = self._values_from(F.col("_version") <= version), self._values_from(F.lit(True))
+        return stored.groupBy(*self.keys).agg(then.alias("then"), now.alias("now"))
 
-    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as stored.
+    @abstractmethod
+    def _values_from(self, chosen: Column) -> Column:
+        """Aggregate: the struct of values that a key's ``chosen`` changes leave it with; null if they leave none."""
 
-        Rows that meet ``delete_where`` remove their key instead. Tables that change together can be kept in
-        step by naming the ``version``.
-        """
+    def _change(self, rows: DataFrame, version: int | None, delete_where: Column | None = None) -> DataFrame:
+        """Store ``rows``, which hold each key once, as a new version, and return them as stored."""
         version = version or self.version() + 1
         deleted = F.lit(False) if delete_where is None else delete_where
         change = self._append(rows.withColumn("_deleted", deleted), version, is_full=False)
@@ -115,44 +118,22 @@ class KeyedTable:
             self._append(self.read().withColumn("_deleted", F.lit(False)), version, is_full=True)
         return self._scan([change]).select(*self.schema.names)
 
-    def merge_newest(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
-        """Keep per key whichever of the stored and the given rows is greatest by ``precedence``.
-
-        Only real changes are written, so batches may be repeated or arrive in any order.
-        """
-        offered = latest_by_key(rows, self.keys, precedence)
-        if self.version():
-            rank = F.struct(*precedence)
-            stored = self.lookup(rows.select(*self.keys)).select(*self.keys, rank.alias("_stored"))
-            offered = offered.join(stored, self.keys, "left").where(F.isnull("_stored") | (rank > F.col("_stored")))
-        self.upsert(offered, version=version)
-
-    def add(self, movements: DataFrame, *, delete_where: Column, version: int | None = None) -> None:
-        """Add signed ``movements``, one per key, to the stored figures. Unlike the others, never repeat this."""
-        if not self.version():
-            self.upsert(movements, delete_where=delete_where, version=version)
-            return
-        figures = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        with cached(movements):
-            both = stack([self.lookup(movements.select(*self.bucket_by)), movements.withColumn("_moved", F.lit(True))])
-            sums = both.groupBy(*self.keys).agg(*figures, F.max("_moved").alias("_moved"))
-            self.upsert(sums.where("_moved"), delete_where=delete_where, version=version)
-
-    def replace_matching(self, scope: DataFrame, rows: DataFrame, hot: HotKeys | None = None) -> None:
-        """Make ``rows`` the only rows that match ``scope`` (see ``lookup``), writing just the differences."""
-        whole_row = F.struct(*self.schema.names)
-        old = self.lookup(scope, hot).select(*self.keys, whole_row.alias("old"))
-        new = rows.select(*self.keys, whole_row.alias("new"))
-        changed = old.join(new, self.keys, "full").where(differs("old", "new"))
-        marked = changed.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_gone"))
-        self.upsert(marked.select("row.*", "_gone"), delete_where=F.col("_gone"))
+    def _append(self, rows: DataFrame, version: int, is_full: bool) -> Change:
+        change = Change(version, is_full, f"{version:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}")
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], "_deleted")
+        one_file_per_bucket = typed.repartition(self.buckets, *self.bucket_by)
+        stamped = one_file_per_bucket.select(*self.schema.names, F.lit(version), "_deleted", F.lit(change.partition))
+        stamped.write.insertInto(self._name)
+        files.touch(self.spark, f"{self._folder}/change={change.partition}/_SUCCESS")
+        self._registered.add(change)
+        return change
 
     @cached_property
     def _name(self) -> str:
         """Spark reads buckets only through the catalog, so the folder is declared there on first use."""
         name = f"keyed_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
         schema = StructType([*self.schema, *StructType.fromDDL("_version bigint, _deleted boolean, change string")])
-        comment = "The changes of a keyed table; a key's row is that of its greatest complete version"
+        comment = "The changes of a keyed table; only partitions that are marked complete count"
         declare_table(self.spark, name, schema, self._folder, comment, ["change"], self.bucket_by, self.buckets)
         return name
 
@@ -172,16 +153,6 @@ class KeyedTable:
     def _changes_after(self, version: int) -> list[Change]:
         return [change for change in self._changes() if change.version > version and not change.is_full]
 
-    def _append(self, rows: DataFrame, version: int, is_full: bool) -> Change:
-        change = Change(version, is_full, f"{version:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}")
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], "_deleted")
-        one_file_per_bucket = typed.repartition(self.buckets, *self.bucket_by)
-        stamped = one_file_per_bucket.select(*self.schema.names, F.lit(version), "_deleted", F.lit(change.partition))
-        stamped.write.insertInto(self._name)
-        files.touch(self.spark, f"{self._folder}/change={change.partition}/_SUCCESS")
-        self._registered.add(change)
-        return change
-
     def _scan(self, changes: Sequence[Change]) -> DataFrame:
         if written_elsewhere := set(changes) - self._registered:
             partitions = " ".join(f"PARTITION (change = '{change.partition}')" for change in written_elsewhere)
@@ -189,8 +160,57 @@ class KeyedTable:
             self._registered |= written_elsewhere
         return self.spark.table(self._name).where(F.col("change").isin([change.partition for change in changes]))
 
-    def _last(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, self.keys, ["_version", "_deleted", *self.schema.names])
+    def _combine(self, stored: DataFrame) -> DataFrame:
+        combined = stored.groupBy(*self.keys).agg(self._values_from(F.lit(True)).alias("_values"))
+        return combined.where(F.isnotnull("_values")).select(*self.keys, "_values.*").select(*self.schema.names)
+
+
+class UpsertTable(KeyedTable):
+    """A key's row is the one that was written last."""
+
+    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key once, and return them as stored.
+
+        Rows that meet ``delete_where`` remove their key instead.
+        """
+        return self._change(rows, version, delete_where)
+
+    def replace_matching(self, scope: DataFrame, rows: DataFrame, hot: HotKeys | None = None) -> None:
+        """Make ``rows`` the only rows that match ``scope`` (see ``lookup``), writing just the differences."""
+        whole_row = F.struct(*self.schema.names)
+        old = self.lookup(scope, hot).select(*self.keys, whole_row.alias("old"))
+        new = rows.select(*self.keys, whole_row.alias("new"))
+        changed = old.join(new, self.keys, "full").where(differs("old", "new"))
+        marked = changed.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_gone"))
+        self.upsert(marked.select("row.*", "_gone"), delete_where=F.col("_gone"))
+
+    def _values_from(self, chosen: Column) -> Column:
+        written = record(version="_version", values=F.when(F.col("_deleted"), None).otherwise(F.struct(*self.values)))
+        return F.max(F.when(chosen, written))["values"]
+
+
+class NewestEventTable(KeyedTable):
+    """A key's row is the newest of its events, so batches may be repeated or arrive in any order."""
+
+    def __init__(self, spark: SparkSession, location: str, table: Table, keys: Sequence[str] = ()) -> None:
+        super().__init__(spark, location, table.schema, keys or [table.key])
+        self.precedence = [name for name in table.precedence() if name not in self.keys]
+
+    def upsert(self, events: DataFrame, *, version: int | None = None) -> DataFrame:
+        """Offer the newest of the ``events`` for each of their keys, and return those as stored."""
+        return self._change(latest_by_key(events, self.keys, self.precedence), version)
+
+    def _values_from(self, chosen: Column) -> Column:
+        return F.max(F.when(chosen, F.struct(*self.precedence)))
+
+
+class CounterTable(KeyedTable):
+    """A key's values are the sums of what was added to them. A key whose sums are all zero has no row."""
+
+    def add(self, movements: DataFrame, *, version: int | None = None) -> None:
+        """Add signed ``movements``, one row per key. Unlike an upsert, this must not be repeated."""
+        self._change(movements, version)
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+    def _values_from(self, chosen: Column) -> Column:
+        sums = {name: F.sum(F.when(chosen, F.col(name))) for name in self.values}
+        return F.when(any_of(total != 0 for total in sums.values()), record(**sums))

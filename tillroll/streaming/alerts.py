@@ -17,7 +17,7 @@ from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
 from tillroll.plans.states import is_approved, is_paid
 from tillroll.plans.validation import is_valid, valid_events
-from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.keyed_tables import NewestEventTable, UpsertTable
 from tillroll.sources.lake import Sources
 from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PURCHASE, REVERSALS, STORED_AT
 from tillroll.streaming.job import StreamJob, for_each_batch
@@ -37,9 +37,9 @@ class LateSubsidiaryAlerts(StreamJob):
         super().__init__(spark, location)
         self.grace = grace
         milestones = "purchase_id bigint, approved_at timestamp_ntz, subsidiary_at timestamp_ntz"
-        self.watch_list = KeyedTable(spark, f"{location}/watch_list", milestones, ["purchase_id"])
-        self.alerts = KeyedTable(spark, f"{location}/alerts", f"{milestones}, alert string", ["purchase_id"])
-        self.clock = KeyedTable(spark, f"{location}/clock", "id int, last_event_at timestamp_ntz", ["id"], buckets=1)
+        self.watch_list = UpsertTable(spark, f"{location}/watch_list", milestones, ["purchase_id"])
+        self.alerts = UpsertTable(spark, f"{location}/alerts", f"{milestones}, alert string", ["purchase_id"])
+        self.clock = UpsertTable(spark, f"{location}/clock", "id int, last_event_at timestamp_ntz", ["id"], buckets=1)
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         stored_at = F.col(STORED_AT)
@@ -65,7 +65,7 @@ class LateSubsidiaryAlerts(StreamJob):
         """The clock is stored last, so a batch that is run again revisits the same deadlines."""
         deadline = F.col("approved_at") + F.lit(self.grace)
         is_watched = F.col("approved_at").isNotNull() & ~is_true(F.col("subsidiary_at") <= deadline)
-        before = _last_event_at(self.clock.unmerged())
+        before = _last_event_at(self.clock.uncombined())
         with cached(milestones):
             now = F.greatest(before, _last_event_at(milestones))
             touched = self.watch_list.upsert(milestones.dropna(subset=["purchase_id"]), delete_where=~is_watched)
@@ -90,12 +90,12 @@ class ReversalAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.events = KeyedTable(spark, f"{location}/events", PURCHASE.schema, ["purchase_id", STORED_AT])
+        self.events = NewestEventTable(spark, f"{location}/events", PURCHASE, keys=["purchase_id", STORED_AT])
         columns = """
             purchase_id bigint, reversed_at timestamp_ntz, new_status string, producer_id bigint,
             last_approved_at timestamp_ntz
         """
-        self.reversals = KeyedTable(spark, f"{location}/reversals", columns, ["purchase_id", "reversed_at"])
+        self.reversals = UpsertTable(spark, f"{location}/reversals", columns, ["purchase_id", "reversed_at"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         return {"reversals": for_each_batch(valid_events(streams[PURCHASE], PURCHASE), self._store)}
@@ -105,16 +105,15 @@ class ReversalAlerts(StreamJob):
 
     def _store(self, batch: DataFrame) -> None:
         is_reversed = F.col("purchase_status").isin(*REVERSALS)
-        with cached(batch):
-            self.events.merge_newest(batch, PURCHASE.precedence())
-            ever_reversed = self.events.unmerged().where(is_reversed).select("purchase_id").distinct()
-            touched = batch.select("purchase_id").distinct()
-            suspects = materialize(touched.join(ever_reversed, "purchase_id", "left_semi"), "reversal-suspects")
+        touched = self.events.upsert(batch).select("purchase_id").distinct()
+        stored = self.events.uncombined()
+        ever_reversed = stored.where(is_reversed).select("purchase_id").distinct()
+        suspects = materialize(touched.join(ever_reversed, "purchase_id", "left_semi"), "reversal-suspects")
 
-        hot = HotKeys.find(self.events.unmerged(), "purchase_id")
+        hot = HotKeys.find(stored, "purchase_id")
         followed = in_key_order(
             self.events.lookup(suspects, hot).select("purchase_id", STORED_AT, "purchase_status", "producer_id"),
-            KeyOrder.in_time(["purchase_id"], STORED_AT),
+            KeyOrder(["purchase_id"], [STORED_AT]),
             lambda events, order: order.before(events, previous=order.previous_row("purchase_status")),
             hot,
         )
@@ -144,7 +143,7 @@ class ResendBursts(StreamJob):
         self.max_pause = max_pause
         self.min_events = min_events
         span = "purchase_id bigint, first_event_at timestamp_ntz, last_event_at timestamp_ntz, event_count bigint"
-        by_purchase = partial(KeyedTable, spark, bucket_by=["purchase_id"])
+        by_purchase = partial(UpsertTable, spark, bucket_by=["purchase_id"])
         self.slots = by_purchase(f"{location}/slots", f"{span}, slot bigint", ["purchase_id", "slot"])
         self.bursts = by_purchase(f"{location}/bursts", span, ["purchase_id", "first_event_at"])
 

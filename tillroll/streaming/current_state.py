@@ -12,7 +12,7 @@ from tillroll.functions.money import to_amount, to_cents
 from tillroll.jobs.incremental import LiveGmv
 from tillroll.plans.history import newest_rows
 from tillroll.plans.states import current_state
-from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.keyed_tables import UpsertTable
 from tillroll.sources.lake import Events, Sources, per_source
 from tillroll.sources.schemas import GMV_SOURCES, HISTORY, PRODUCT_ITEM
 from tillroll.streaming.job import StreamJob, for_each_batch
@@ -30,7 +30,7 @@ class ItemState(StreamJob):
             prod_item_id bigint, product_id bigint, item_quantity int, purchase_value double,
             transaction_datetime timestamp_ntz, event_count bigint
         """
-        self.items = KeyedTable(spark, f"{location}/items", columns, ["prod_item_id"])
+        self.items = UpsertTable(spark, f"{location}/items", columns, ["prod_item_id"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         states = current_state(streams[PRODUCT_ITEM], PRODUCT_ITEM, "purchase_value", event_count=F.count("*"))
@@ -49,7 +49,7 @@ class CurrentRecords(StreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         columns = f"{HISTORY.schema.toDDL()}, first_snapshot_date date"
-        self.records = KeyedTable(spark, f"{location}/records", columns, ["purchase_id"])
+        self.records = UpsertTable(spark, f"{location}/records", columns, ["purchase_id"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         newest = newest_rows(streams[HISTORY], first_snapshot_date=F.min("snapshot_date"))

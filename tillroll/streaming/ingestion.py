@@ -13,7 +13,7 @@ from tillroll.monitoring.ingestion import verdicts
 from tillroll.operators.stacking import stack
 from tillroll.plans.validation import rejected_events, valid_events
 from tillroll.sources import files
-from tillroll.sources.keyed_table import FEW_BUCKETS, KeyedTable
+from tillroll.sources.keyed_tables import FEW_BUCKETS, UpsertTable
 from tillroll.sources.lake import Sources
 from tillroll.sources.schemas import GMV_SOURCES, PURCHASE, STORED_AT
 from tillroll.streaming.job import StreamJob, for_each_batch
@@ -79,7 +79,7 @@ class QualityWindows(StreamJob):
             rows_received bigint, rows_rejected bigint, invalid_percent double
         """
         keys = ["source_table", "window_start"]
-        self.hours = KeyedTable(spark, f"{location}/hours", columns, keys, buckets=FEW_BUCKETS)
+        self.hours = UpsertTable(spark, f"{location}/hours", columns, keys, buckets=FEW_BUCKETS)
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
         hours = (
