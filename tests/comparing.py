@@ -1,8 +1,10 @@
-"""Comparing a DataFrame with the answer that DuckDB gives over the same lake folder."""
+"""Looking at rows, plans and files, and comparing a DataFrame with DuckDB's answer over the same lake folder."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(frame.select(*columns or frame.columns).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, before any adaptive change."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def stored_files(folder: str | Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def in_order(rows: list) -> list[tuple]:
     def key(row: tuple) -> list:
         exact_first = sorted(row, key=lambda value: isinstance(value, float))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,14 @@ from pyspark.sql import SparkSession
 from tests.made_up import messy_tables, write_lake
 from tillroll.operators.skew import HOT_ROWS_SETTING
 from tillroll.session import default_settings, get_session
+from tillroll.sources.history_table import HistoryTable, Layout
+
+# These run small inputs the way huge ones are run: a dozen rows make a key hot, and no side or partition is small.
+AS_IF_HUGE = {
+    HOT_ROWS_SETTING: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -20,11 +29,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = get_session("local[*]", settings)
@@ -59,6 +69,16 @@ def empty_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs the way huge ones are: a dozen rows make a key hot, and no side is small."""
-    with default_settings(spark, {HOT_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with default_settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def new_history(spark: SparkSession, tmp_path: Path) -> Callable[..., HistoryTable]:
+    """Makes history tables, not yet declared, each with a name and a folder of its own."""
+
+    def make(layout: Layout = Layout.SNAPSHOT_AND_DAY) -> HistoryTable:
+        name = f"history_{uuid.uuid4().hex}"
+        return HistoryTable(spark, name, str(tmp_path / name), layout)
+
+    return make

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from typing import NoReturn
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,7 +69,8 @@ def frame(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
 def events(
     spark: SparkSession, purchases: Sequence[dict] = (), items: Sequence[dict] = (), extras: Sequence[dict] = ()
 ) -> Events:
-    return Events(*(frame(spark, *part) for part in [(PURCHASE, purchases), (PRODUCT_ITEM, items), (EXTRA_INFO, extras)]))
+    parts = [(PURCHASE, purchases), (PRODUCT_ITEM, items), (EXTRA_INFO, extras)]
+    return Events(*(frame(spark, table, rows) for table, rows in parts))
 
 
 def write_lake(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
@@ -85,6 +87,15 @@ def deliver(inbox: Path, table: Table, rows: Sequence[dict]) -> None:
     pq.write_table(_arrow_table(table, rows), inbox / f"{uuid.uuid4().hex}.parquet")
 
 
+class MadeUpStop(Exception):
+    """Stands for a process that is killed."""
+
+
+def stop(*_arguments: object, **_options: object) -> NoReturn:
+    """Put in the place of the step at which a run is to stop."""
+    raise MadeUpStop
+
+
 def messy_tables(seed: int) -> dict[Table, list[dict]]:
     """Few ids, moments and values, so that ties, copies, nulls and shared items are everywhere.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_IF_HUGE
 from tillroll.named_queries import PACKAGES, named_queries
 from tillroll.plain_sql import stated_queries, statement
+from tillroll.session import default_settings
 
 STATEMENTS = {name: statement(package, name) for package in PACKAGES for name in stated_queries(package)}
 WITH_FIXED_ROWS_OR_WRITES = [
@@ -19,20 +23,34 @@ WITH_FIXED_ROWS_OR_WRITES = [
     "linked_purchase_groups",
     "stream_late_subsidiary_alerts",
 ]
+CASES = [
+    *[(name, "sample") for name in STATEMENTS],
+    *[(name, "messy_with_hot_keys") for name in STATEMENTS],
+    *[(name, "empty") for name in WITH_FIXED_ROWS_OR_WRITES],
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, data_dir, name):
-    lake = str(data_dir / "sf0.001")
-    assert_matches_sql(named_queries()[name](spark, lake), STATEMENTS[name], lake)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, messy_lake, empty_lake):
+    """Starts the selected cases, several at a time, since one alone leaves most cores idle."""
+    lakes = {
+        "sample": (str(data_dir / "sf0.001"), {}),
+        "messy_with_hot_keys": (messy_lake, AS_IF_HUGE),
+        "empty": (empty_lake, {}),
+    }
+    queries = named_queries()
 
+    def compare(name, lake):
+        (folder, settings), session = lakes[lake], spark.newSession()
+        with default_settings(session, settings):
+            assert_matches_sql(queries[name](session, folder), STATEMENTS[name], folder)
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_messy_tables_with_hot_keys(spark, messy_lake, name):
-    assert_matches_sql(named_queries()[name](spark, messy_lake), STATEMENTS[name], messy_lake)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["lake"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_FIXED_ROWS_OR_WRITES)
-def test_empty_tables(spark, empty_lake, name):
-    assert_matches_sql(named_queries()[name](spark, empty_lake), STATEMENTS[name], empty_lake)
+@pytest.mark.parametrize(("name", "lake"), CASES)
+def test_query_matches_its_statement(comparisons, name, lake):
+    comparisons[name, lake].result()

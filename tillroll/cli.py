@@ -16,6 +16,8 @@ from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
 from tillroll.monitoring.runs import run_alerts
 from tillroll.named_queries import default_parameters, named_queries, parse_parameters
+from tillroll.plans.history import run_dates
+from tillroll.quality.history_checks import altered_snapshots
 from tillroll.reports.gmv import ROLLUP_COMMENT, period_rollup
 from tillroll.session import get_session
 from tillroll.sources.catalog import publish_table
@@ -92,6 +94,13 @@ def register(spark: SparkSession, options: Namespace) -> None:
     _history(spark, options).declare().register_all()
 
 
+def verify_history(spark: SparkSession, options: Namespace) -> None:
+    """Fail if a snapshot has changed since the query snapshot_fingerprints was saved."""
+    altered = altered_snapshots(_read(spark, options, HISTORY), spark.read.parquet(options.fingerprints))
+    if dates := sorted(run_dates(altered)):
+        raise SystemExit(f"these snapshots have changed or vanished: {', '.join(map(str, dates))}")
+
+
 def compact_history(spark: SparkSession, options: Namespace) -> None:
     """Copy the history without repeated rows into a new table of the chosen layout."""
     copy = HistoryTable(spark, options.table, options.folder, Layout[options.layout.upper()])
@@ -183,6 +192,7 @@ def _parser() -> ArgumentParser:
     command(backfill, paths, history, *(shared(end, type=date.fromisoformat) for end in ("first_date", "last_date")))
     command(reprocess, paths, history).add_argument("snapshot_date", type=date.fromisoformat)
     command(register, paths, history)
+    command(verify_history, paths).add_argument("--fingerprints", required=True, metavar="PATH")
     command(compact_history, paths, history, folder).add_argument(
         "--changes-only", action="store_true", help="also leave out rows that repeat the purchase's row before"
     )

@@ -44,7 +44,8 @@ def daily_snapshot_job(spark: SparkSession, lake_dir: str, *, run_date: date = R
 def events_to_gmv_report(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Run the whole daily flow on a copy of the history and return current GMV."""
     lake = Lake(spark, lake_dir)
-    return daily.run_flow(lake.event_folders(), new_history_table(spark).create_from(lake.read(HISTORY)), run_date)
+    history = new_history_table(spark).create_from(lake.read(HISTORY), shuffle=False)
+    return daily.run_flow(lake.event_folders(), history, run_date)
 
 
 def monitored_snapshot_run(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -75,7 +76,7 @@ def snapshot_reprocess_replace(
 ) -> DataFrame:
     """Rebuild one snapshot inside a copy of the history and return the copy's control totals."""
     lake = Lake(spark, lake_dir)
-    history = new_history_table(spark).create_from(lake.read(HISTORY))
+    history = new_history_table(spark).create_from(lake.read(HISTORY), shuffle=False)
     repair.reprocess(lake.events(), history, snapshot_date)
     return partition_totals(history.read()).drop("null_value_count")
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType, VarcharType
 
 from tillroll.functions.columns import any_of
 from tillroll.operators.latest import latest_by_key
-from tillroll.operators.skew import HotKeys, salted_join
+from tillroll.operators.skew import HotKeys, with_listed_key
 from tillroll.sources.catalog import publish_table
 from tillroll.sources.lake import Sources, per_source
 from tillroll.sources.schemas import EVENT_TABLES, PRODUCT_ITEM, PURCHASE, Table
@@ -63,13 +63,7 @@ def _loadable_rows(events: DataFrame, table: Table, parent_rows: DataFrame | Non
     if parent_rows is None:
         return rows
     parent_key = table.parent.key
-    hot = HotKeys.find(fitting, parent_key)
-    if table in WITH_PRIMARY_KEY:
-        spread_by = [table.key]
-    else:
-        # Exact copies hash alike; the input split that a row was read from tells them apart.
-        rows, spread_by = rows.withColumn("split", F.spark_partition_id()), [table.clock, "split"]
-    return salted_join(rows, parent_rows.select(parent_key), [parent_key], "left_semi", hot=hot, spread_by=spread_by)
+    return with_listed_key(rows, parent_rows.select(parent_key), HotKeys.find(fitting, parent_key))
 
 
 def _outcomes(events: DataFrame, table: Table, loaded_rows: DataFrame) -> DataFrame:

@@ -93,6 +93,18 @@ def salted_join(
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def with_listed_key(rows: DataFrame, listed: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows whose key is ``listed``, a frame of distinct keys.
+
+    Exact copies hash alike, so no salt can part them. Rows of hot keys are not shuffled at all instead: they are
+    checked against a broadcast of the listed hot keys, of which there are at most ``MAX_HOT_KEYS``.
+    """
+    if not hot:
+        return rows.join(listed, listed.columns, "left_semi")
+    ordinary = rows.where(~hot.matches()).join(listed, listed.columns, "left_semi")
+    return ordinary.unionByName(rows.join(F.broadcast(listed.where(hot.matches())), listed.columns, "left_semi"))
+
+
 def reduce_and_cluster(
     rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -65,9 +65,13 @@ class HistoryTable:
     def snapshots(self, *snapshot_dates: date) -> DataFrame:
         return self.read().where(F.col("snapshot_date").isin(*snapshot_dates))
 
-    def create_from(self, rows: DataFrame) -> HistoryTable:
-        """Write ``rows`` into the table's folder, which must not exist yet, and declare the table over it."""
-        self._writer(rows).partitionBy(*self.layout.value).parquet(self.location)
+    def create_from(self, rows: DataFrame, *, shuffle: bool = True) -> HistoryTable:
+        """Write ``rows`` into the table's folder, which must not exist yet, and declare the table over it.
+
+        Without the ``shuffle``, every task writes the rows that it reads. That suits a copy of stored files which
+        each hold few of the table's partitions.
+        """
+        self._writer(rows, shuffle).partitionBy(*self.layout.value).parquet(self.location)
         return self.declare()
 
     def insert(self, rows: DataFrame) -> None:
@@ -129,8 +133,8 @@ class HistoryTable:
         if columns and columns != self.layout.value:
             raise LayoutError(f"{self.location} is partitioned by {columns}, not by {self.layout.value}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer whose tasks get equal shares of consecutive rows.
+    def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
+        """A writer of sorted files. The ``shuffle`` gives its tasks equal shares of consecutive rows.
 
         A quiet day becomes one file, while a day with a third of all purchases is split among a third of the
         tasks. Even exact copies of one row are split, by the input partition that they come from. Day folders keep
@@ -139,9 +143,10 @@ class HistoryTable:
         partitions = self.layout.value
         table_columns = [*(name for name in HISTORY.columns if name not in partitions), *partitions]
         order = list(dict.fromkeys([*partitions, "transaction_date", "snapshot_date", "purchase_id"]))
-        tasks = [] if self.layout is Layout.SNAPSHOT else [shuffle_width(self.spark)]
-        shares = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*tasks, *order, "origin")
-        arranged = shares.select(*table_columns).sortWithinPartitions(*order)
+        if shuffle:
+            tasks = [] if self.layout is Layout.SNAPSHOT else [shuffle_width(self.spark)]
+            rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*tasks, *order, "origin")
+        arranged = rows.select(*table_columns).sortWithinPartitions(*order)
         return arranged.write.options(compression="snappy", maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
