@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillroll.plain_sql import with_definitions
 from tillroll.sources.schemas import ALL_TABLES
 
 DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
@@ -22,6 +23,11 @@ def connect(lake_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def answer(sql: str, lake_dir: str) -> list[tuple]:
+    """DuckDB's rows for a query, which may use the shared definitions."""
+    return connect(lake_dir).sql(with_definitions(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order, nulls first."""
     return in_order(frame.select(*columns or frame.columns).collect())
@@ -54,10 +60,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, lake_dir: str) -> None:
     """Same column names, types and rows."""
-    answer = connect(lake_dir).sql(sql)
+    expected = connect(lake_dir).sql(sql)
     columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
-    assert columns == list(zip(answer.columns, map(str, answer.types)))
-    assert_same_rows(frame.collect(), answer.fetchall())
+    assert columns == list(zip(expected.columns, map(str, expected.types)))
+    assert_same_rows(frame.collect(), expected.fetchall())
 
 
 def _same_value(got: object, wanted: object) -> bool:

@@ -82,9 +82,10 @@ def write_lake(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
 
 
 def deliver(inbox: Path, table: Table, rows: Sequence[dict]) -> None:
-    """Let one more file arrive in a folder."""
+    """Let one more file arrive in a folder. It stays hidden until it is complete."""
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(table, rows), inbox / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow_table(table, rows), inbox / "_arriving")
+    (inbox / "_arriving").rename(inbox / f"{uuid.uuid4().hex}.parquet")
 
 
 class MadeUpStop(Exception):

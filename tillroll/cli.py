@@ -144,6 +144,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     wait_for(job.start({table: _path(spark, options, table) for table in job.tables}, options.every))
 
 
+def stream_result(spark: SparkSession, options: Namespace) -> None:
+    """Read what a streaming job has stored so far; the job may be running."""
+    _deliver(STREAM_JOBS[options.job](spark, options.folder).result(), options)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a lake folder."""
     function = named_queries()[options.name]
@@ -173,6 +178,7 @@ def _parser() -> ArgumentParser:
     output = shared("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     folder = shared("--folder", required=True, help="where the job keeps what it writes")
     database = shared("--database", default="default")
+    stream_job = shared("job", choices=STREAM_JOBS)
 
     parser = ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -201,7 +207,8 @@ def _parser() -> ArgumentParser:
     command(load, paths, folder, database, output)
     command(publish_rollup, paths, folder, database)
     command(refresh_gmv, paths, folder, output).add_argument("--stored-after", type=date.fromisoformat)
-    command(stream, paths, folder, shared("job", choices=STREAM_JOBS)).add_argument("--every", metavar="'1 minute'")
+    command(stream, paths, folder, stream_job).add_argument("--every", metavar="'1 minute'")
+    command(stream_result, paths, folder, stream_job, output)
     command(query, lake, output, shared("name", choices=named_queries(), metavar="name")).add_argument(
         "--set", action="append", default=[], metavar="PARAMETER=VALUE"
     )
