@@ -39,10 +39,15 @@ def stored(spark, tmp_path):
 def test_the_list_describes_every_query(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines[::2]] == list(named_queries())
+    assert [line.split()[0] for line in lines if not line.startswith(" ")] == list(named_queries())
     assert "top_producers year=2021 count=50" in lines
 
 
+def test_the_readme_names_every_query(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []
+
+
 def test_keeping_a_history(run, stored):
     run("snapshot --table {db}.history --run-date 2023-01-21")
     run("query snapshot_fingerprints --output {tmp}/fingerprints")

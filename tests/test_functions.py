@@ -35,7 +35,8 @@ def test_what_is_no_amount_has_no_cents(spark):
 
 def test_totals_are_exact_and_differ_only_without_values(spark):
     rows = spark.createDataFrame([("dimes", 0.1)] * 3 + [("unknown", None)], "name string, amount double")
-    totals = rows.groupBy("name").agg(total(to_cents("amount")).alias("a"), total_or_null(to_cents("amount")).alias("b"))
+    cents = to_cents("amount")
+    totals = rows.groupBy("name").agg(total(cents).alias("or_zero"), total_or_null(cents).alias("or_null"))
     assert rows_of(totals) == [("dimes", 0.3, 0.3), ("unknown", 0.0, None)]
 
 
@@ -47,8 +48,8 @@ def test_durations_ignore_the_hour_that_summer_time_skips(spark):
 
 
 def test_a_range_of_days_is_empty_if_it_ends_before_it_starts(spark):
-    until = each_day(F.lit(day("2023-01-31")), "x")
-    assert mapped(spark, [day("2023-02-01"), day("2023-01-30")], "date", until) == [day("2023-01-31"), day("2023-02-01")]
+    before, first, after = day("2023-01-30"), day("2023-01-31"), day("2023-02-01")
+    assert mapped(spark, [after, before], "date", each_day(F.lit(first), "x")) == [first, after]
 
 
 def test_null_equals_only_null(spark):

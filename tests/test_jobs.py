@@ -149,7 +149,8 @@ def test_a_repeated_key_is_noticed(spark, new_history):
 
 def test_a_history_of_changes_gives_the_same_gmv_on_every_date(spark, messy_lake):
     full, dates = Lake(spark, messy_lake).read(HISTORY), (day("2023-01-24"), day("2023-02-15"))
-    assert rows_of(gmv.vintage_matrix(compaction.changed_rows(full), *dates)) == rows_of(gmv.vintage_matrix(full, *dates))
+    changes = compaction.changed_rows(full)
+    assert rows_of(gmv.vintage_matrix(changes, *dates)) == rows_of(gmv.vintage_matrix(full, *dates))
 
 
 @pytest.mark.parametrize("table", EVENT_TABLES, ids=lambda table: table.name)

@@ -45,7 +45,8 @@ def test_the_last_write_wins_and_every_version_stays_readable(open_table, rows):
         [(1, None), (3, 3)],
         [(1, None), (2, 2), (3, 3)],
     ]
-    assert rows_of(reopened.then_and_now(1), "id", "then.value", "now.value") == [(1, 10, None), (2, 20, 2), (3, None, 3)]
+    since_first = rows_of(reopened.then_and_now(1), "id", "then.value", "now.value")
+    assert since_first == [(1, 10, None), (2, 20, 2), (3, None, 3)]
     assert rows_of(reopened.keys_changed_after(2)) == [(2,), (2,), (3,)]
     assert reopened.uncombined().count() == 3
 

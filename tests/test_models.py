@@ -93,17 +93,16 @@ def test_reversal_risk_ranks_as_well_as_the_producers_past_rate(spark, lake):
         rates, overall_rate = rates_by_producer(training), fmean(outcome for _, outcome in training)
         outcomes = [outcome for *_, outcome in held_out]
         baseline = area_under_roc([rates.get(producer, overall_rate) for _, _, producer, _ in held_out], outcomes)
-        print("AUC", area_under_roc([risk for *_, risk in scored], outcomes), baseline)
         assert area_under_roc([risk for *_, risk in scored], outcomes) >= baseline - 0.02
 
 
 def test_risk_does_not_look_past_the_approval(spark):
     training = [purchase(number, "2022-01-10", producer_id=number % 2) for number in range(40)]
     training += [purchase(number, "2022-01-20", "CANCELADA") for number in range(0, 40, 4)]
-    approvals = [purchase(number, "2022-11-01", producer_id=producer) for number, producer in [(50, 0), (51, 0), (52, 1)]]
-    sent = frame(spark, PURCHASE, [*training, *approvals, purchase(51, "2022-11-02", "REEMBOLSADA", producer_id=1)])
-    (kept,), (refunded,), (of_sound_producer,) = reversal_risk(sent, day("2022-10-01")).sort("purchase_id")[["risk"]].collect()
-    assert kept == refunded > of_sound_producer
+    approvals = [purchase(number, "2022-11-01", producer_id=number % 2) for number in (50, 52, 53)]
+    sent = frame(spark, PURCHASE, [*training, *approvals, purchase(52, "2022-11-02", "REEMBOLSADA", producer_id=1)])
+    risks = dict(rows_of(reversal_risk(sent, day("2022-10-01")), "purchase_id", "risk"))
+    assert risks[50] == risks[52] > risks[53]
 
 
 def test_subsidiaries_are_predicted_as_well_as_by_the_producers_majority(spark, lake):
@@ -125,7 +124,6 @@ def test_subsidiaries_are_predicted_as_well_as_by_the_producers_majority(spark,
             baseline_hits.append(SUBSIDIARIES[rates.get(producer, 0) > 0.5] == known)
     assert not others
     if len(training) >= ENOUGH_TO_LEARN_FROM:
-        print("ACC", fmean(hits), fmean(baseline_hits))
         assert fmean(hits) >= fmean(baseline_hits) - 0.02
 
 
@@ -144,7 +142,6 @@ def test_the_forecast_is_about_as_good_as_last_months_mean(spark, lake):
         december = dates_between(day("2022-12-01"), day("2022-12-31"))
         means = {name: fmean(actual[ordered, name] for ordered in december) for name in SUBSIDIARIES}
         baseline_error = median(abs(row.actual_gmv - means[row.subsidiary]) for row in rows)
-        print("MAE", median(abs(row.actual_gmv - row.expected_gmv) for row in rows), baseline_error)
         assert median(abs(row.actual_gmv - row.expected_gmv) for row in rows) <= 1.25 * baseline_error
 
 
@@ -163,9 +160,10 @@ def test_the_forecast_learns_weekends_and_flags_only_a_launch(spark):
 def test_planted_incidents_are_traced_to_their_source_and_producer(spark, tmp_path):
     outage, broken_prices, stuck_sender = day("2022-03-02"), day("2022-03-22"), day("2022-04-12")
     chance, numbers, tables = random.Random(7), count(), defaultdict(list)
-    for today in dates_between(day("2022-01-01"), day("2022-04-30")):
-        at = f"{today} 12:00"
-        for _ in range(chance.randint(55, 65)):
+    unfinished_day = day("2022-05-01")
+    for today in dates_between(day("2022-01-01"), unfinished_day):
+        at = f"{today} 06:00"
+        for _ in range(15 if today == unfinished_day else chance.randint(55, 65)):
             number, is_priced = next(numbers), today != broken_prices or chance.random() < 0.5
             tables[PURCHASE].append(purchase(number, at, producer_id=chance.randint(1, 10)))
             tables[PRODUCT_ITEM].append(item(number, at, 10.0 if is_priced else 0.0))
@@ -187,5 +185,4 @@ def test_every_day_gets_an_anomaly_score_and_few_are_abnormal(spark, lake):
     days = queries.run_anomaly_model(spark, lake).collect()
     assert [(len({row.event_day for row in days}),)] == [(len(days),)] == answer(sql, lake)
     assert all(row.anomaly_score >= 0 for row in days)
-    print("ABN", sum(row.is_abnormal for row in days), len(days))
     assert sum(row.is_abnormal for row in days) <= 0.1 * len(days)

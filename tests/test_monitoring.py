@@ -35,6 +35,7 @@ def test_a_day_is_missing_only_if_it_comes_back(spark):
 def test_fingerprints_notice_a_cent_a_repeat_and_a_loss_but_not_a_new_order(spark):
     rows = [listing(f"2023-01-{run}", number, 5.0) for run in (25, 26, 27, 28) for number in (1, 2)]
     recorded = fingerprints(frame(spark, HISTORY, rows))
-    later = [rows[1], rows[0], rows[2], {**rows[3], "purchase_value": 5.01}, *rows[4:6] * 2, listing("2023-01-29", 1, 5.0)]
+    reordered, repriced, repeated = [rows[1], rows[0]], [rows[2], {**rows[3], "purchase_value": 5.01}], rows[4:6] * 2
+    later = [*reordered, *repriced, *repeated, listing("2023-01-29", 1, 5.0)]
     altered = altered_snapshots(frame(spark, HISTORY, later), recorded)
     assert [snapshot_date.day for (snapshot_date,) in rows_of(altered, "snapshot_date")] == [26, 27, 28]

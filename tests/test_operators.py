@@ -88,7 +88,8 @@ def test_running_figures_carry_across_slices(skewed):
     expected = []
     for key in {key for key, _, _ in SKEWED_ROWS}:
         positions, values = zip(*[(position, value) for own, position, value in SKEWED_ROWS if own == key])
-        for position, value, so_far, previous in zip(positions, values, [None, *accumulate(values)], [None, *positions]):
+        sums = accumulate(values)
+        for position, value, so_far, previous in zip(positions, values, [None, *sums], [None, *positions]):
             first = positions[values.index(value)]
             expected.append((position, so_far, previous, first if first < position else None, sum(values)))
     assert rows_of(result, "position", "so_far", "previous.position", "first", "all") == in_order(expected)

@@ -30,7 +30,8 @@ SHUFFLES = {
 
 @pytest.fixture
 def plan(spark, sample_lake):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    with default_settings(spark, settings):
         yield lambda name: plan_of(named_queries()[name](spark, sample_lake))
 
 

@@ -24,7 +24,8 @@ def test_a_row_carries_the_snapshot_date_and_is_filed_under_its_order_date(spark
         spark, [purchase(1, LATE, release_date=day("2023-01-22"))], [item(1, EARLY, 19.996)], [extra(1, EARLY)]
     )
     ordered, released = day("2023-01-20"), day("2023-01-22")
-    assert rows_of(build_snapshot(sent, TODAY)) == [(TODAY, 1, ordered, released, "APROVADA", 20.0, "nacional", ordered)]
+    (row,) = rows_of(build_snapshot(sent, TODAY))
+    assert row == (TODAY, 1, ordered, released, "APROVADA", 20.0, "nacional", ordered)
 
 
 def test_only_paid_approved_purchases_with_a_subsidiary_count(spark):
@@ -50,7 +51,8 @@ def test_the_newest_event_of_each_source_counts_and_the_others_carry_forward(spa
         [*(item(number, EARLY, 10.0) for number in numbers), item(2, LATE, 8.0)],
         [*(extra(number, EARLY) for number in numbers), extra(3, LATE, "internacional")],
     )
-    assert listed(build_snapshot(sent, TODAY)) == [(2, 8.0, "nacional"), (3, 10.0, "internacional"), (4, 10.0, "nacional")]
+    snapshot = build_snapshot(sent, TODAY)
+    assert listed(snapshot) == [(2, 8.0, "nacional"), (3, 10.0, "internacional"), (4, 10.0, "nacional")]
 
 
 def test_an_invalid_event_leaves_the_valid_one_before_it_in_force(spark):

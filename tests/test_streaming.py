@@ -89,9 +89,9 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_delayed_event(spark,
 
 
 def test_a_delayed_event_between_approval_and_refund_withdraws_the_reversal(spark, tmp_path):
-    job = ReversalAlerts(spark, str(tmp_path))
-    refunded = [purchase(1, "2023-01-20"), purchase(1, "2023-01-22", "REEMBOLSADA")]
-    assert result_after(job, {PURCHASE: refunded}) == [(1, moment("2023-01-22"), "REEMBOLSADA", 1, moment("2023-01-20"))]
+    job, approved, refunded = ReversalAlerts(spark, str(tmp_path)), "2023-01-20", "2023-01-22"
+    sent = [purchase(1, approved), purchase(1, refunded, "REEMBOLSADA")]
+    assert result_after(job, {PURCHASE: sent}) == [(1, moment(refunded), "REEMBOLSADA", 1, moment(approved))]
     assert result_after(job, {PURCHASE: [purchase(1, "2023-01-21", "INICIADA")]}) == []
 
 

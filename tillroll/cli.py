@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        _print_queries()
+        _print_queries(options.containing)
     else:
         options.run(get_session(), options)
 
@@ -182,7 +183,8 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the named queries and their parameters.")
+    listing = commands.add_parser("list", help="Describe the named queries, or those whose name contains a text.")
+    listing.add_argument("containing", nargs="?", default="")
 
     def command(run: Callable[[SparkSession, Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(run.__name__.replace("_", "-"), parents=parents, help=run.__doc__)
@@ -216,10 +218,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _print_queries() -> None:
+def _print_queries(containing: str) -> None:
     for name, function in named_queries().items():
-        parameters = "".join(f" {parameter}={value}" for parameter, value in default_parameters(function).items())
-        print(f"{name}{parameters}\n    {function.__doc__.splitlines()[0]}")
+        if containing in name:
+            parameters = "".join(f" {parameter}={value}" for parameter, value in default_parameters(function).items())
+            description = textwrap.fill(" ".join(function.__doc__.split()), width=100)
+            print(f"{name}{parameters}\n{textwrap.indent(description, '    ')}")
 
 
 def _flag_of(table_name: str) -> str:

@@ -35,28 +35,42 @@ def new_history_table(spark: SparkSession, layout: Layout = Layout.SNAPSHOT) ->
 
 
 def daily_snapshot_job(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the daily job into an empty history table and return that table's rows."""
+    """Run the daily job into an empty history table and return that table's rows.
+
+    The snapshot is dated the day before the run and lists every paid, approved purchase that has a subsidiary. Keeping
+    one per day is what lets reports go back to what was known on any date.
+    """
     history = new_history_table(spark, Layout.SNAPSHOT_AND_DAY)
     daily.run_snapshot(Lake(spark, lake_dir).event_folders(), history, run_date)
     return history.read()
 
 
 def events_to_gmv_report(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the whole daily flow on a copy of the history and return current GMV."""
+    """Run the whole daily flow on a copy of the history and return current GMV.
+
+    This is what a scheduler runs each morning: snapshot, partition registration, then the report through the catalog
+    table.
+    """
     lake = Lake(spark, lake_dir)
     history = new_history_table(spark).create_from(lake.read(HISTORY), shuffle=False)
     return daily.run_flow(lake.event_folders(), history, run_date)
 
 
 def monitored_snapshot_run(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the daily job with its checks and return the run's log record."""
+    """Run the daily job with its checks and return the run's log record.
+
+    The record accounts for the events read and the rows written, so that a bad run shows before anyone reads its GMV.
+    """
     work = Workspace(spark, "run-log")
     log = RunLog(spark, work.table_name("snapshot_runs"), work.path("snapshot_runs"))
     return run_monitored(Lake(spark, lake_dir).event_folders(), new_history_table(spark), log, run_date)
 
 
 def change_only_snapshot_append(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Store and return only the purchases that are new or changed since their last history row."""
+    """Store and return only the purchases that are new or changed since their last history row.
+
+    A history kept this way grows with the changes, not with purchases times days.
+    """
     lake = Lake(spark, lake_dir)
     snapshot_date = daily.snapshot_date_of(run_date)
     return daily.append_changes(lake.events(), new_history_table(spark), snapshot_date, archive=lake.read(HISTORY))
@@ -65,7 +79,10 @@ def change_only_snapshot_append(spark: SparkSession, lake_dir: str, *, run_date:
 def snapshot_backfill(
     spark: SparkSession, lake_dir: str, *, first_date: date = date(2023, 1, 25), last_date: date = date(2023, 2, 14)
 ) -> DataFrame:
-    """Build, store and return the snapshots of the dates that the history lacks."""
+    """Build, store and return the snapshots of the dates that the history lacks.
+
+    Each is built from the events known by the end of its day, as if its run had not been missed.
+    """
     lake, history = Lake(spark, lake_dir), new_history_table(spark)
     repair.backfill(lake.events(), history, first_date, last_date, archive=lake.read(HISTORY))
     return history.read()
@@ -74,7 +91,10 @@ def snapshot_backfill(
 def snapshot_reprocess_replace(
     spark: SparkSession, lake_dir: str, *, snapshot_date: date = date(2023, 2, 7)
 ) -> DataFrame:
-    """Rebuild one snapshot inside a copy of the history and return the copy's control totals."""
+    """Rebuild one snapshot inside a copy of the history and return the copy's control totals.
+
+    This mends a run that stopped halfway or ran twice. All other snapshots keep every row.
+    """
     lake = Lake(spark, lake_dir)
     history = new_history_table(spark).create_from(lake.read(HISTORY), shuffle=False)
     repair.reprocess(lake.events(), history, snapshot_date)
@@ -82,7 +102,10 @@ def snapshot_reprocess_replace(
 
 
 def history_table_registration(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Declare a table over files of the older snapshots, insert the newest through it, and sum it up by day."""
+    """Declare a table over files of the older snapshots, insert the newest through it, and sum it up by day.
+
+    This is how files that another job wrote become a table that SQL users can query by order day.
+    """
     rows = Lake(spark, lake_dir).read(HISTORY)
     is_newest = F.col("snapshot_date") == last_run_date(rows)
     history = new_history_table(spark, Layout.DAY).create_from(rows.where(~is_newest))
@@ -97,34 +120,49 @@ def history_table_registration(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Copy the history without the rows that repeated runs added, and return the copy's control totals."""
+    """Copy the history without the rows that repeated runs added, and return the copy's control totals.
+
+    The copy has a unique key, so a plain sum over one of its snapshots is right, and it has far fewer files.
+    """
     copy = new_history_table(spark, Layout.DAY)
     compaction.compact_history(Lake(spark, lake_dir).read(HISTORY), copy)
     return partition_totals(copy.read()).drop("purchase_count")
 
 
 def history_change_only_copy(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Copy the history with only the rows in which a purchase is new or changed, and return the copy."""
+    """Copy the history with only the rows in which a purchase is new or changed, and return the copy.
+
+    Current and past GMV come out the same from it, at a fraction of the rows to store and scan.
+    """
     copy = new_history_table(spark)
     compaction.compact_history(Lake(spark, lake_dir).read(HISTORY), copy, changes_only=True)
     return copy.read()
 
 
 def event_log_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Copy the purchase events without their resends, and list the versions that remain."""
+    """Copy the purchase events without their resends, and list the versions that remain.
+
+    Every past state can still be rebuilt from the copy, and a full re-read has less to go through.
+    """
     folder = Workspace(spark, "event-log").path(PURCHASE.name)
     kept = compaction.compact_event_log(Lake(spark, lake_dir).read(PURCHASE), PURCHASE, folder)
     return kept.select("purchase_id", "version", STORED_AT, "purchase_status", "release_date", "last_sent_at")
 
 
 def source_table_load(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Load the events into four constrained tables and count what became of the input rows."""
+    """Load the events into four constrained tables and count what became of the input rows.
+
+    The lake enforces no nulls, lengths or keys. These tables keep them, so they can be joined without further care.
+    """
     work = Workspace(spark, "relational")
     return load_tables(Lake(spark, lake_dir).sources(EVENT_TABLES), work.root, work.table_name)
 
 
 def event_validation_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Split the sources into clean and rejected events, and list the rejected ones with their reasons."""
+    """Split the sources into clean and rejected events, and list the rejected ones with their reasons.
+
+    The daily job skips such events silently; the quarantine is what their senders need in order to fix them.
+    """
     work = Workspace(spark, "validation")
     sources = Lake(spark, lake_dir).sources(GMV_SOURCES)
     return per_source(
@@ -151,7 +189,10 @@ def subsidiary_state_upsert(
 
 
 def gmv_incremental_refresh(spark: SparkSession, lake_dir: str, *, built_on: date = date(2023, 2, 12)) -> DataFrame:
-    """Build the GMV table as of the end of one day, refresh it with the later events, and compare."""
+    """Build the GMV table as of the end of one day, refresh it with the later events, and compare.
+
+    The refresh reads no old event, yet its refunds and corrections reach into order days of any age.
+    """
     events = Lake(spark, lake_dir).events()
     live = incremental.LiveGmv(spark, Workspace(spark, "live-gmv").root)
     starting_version = live.apply(events.known_on(built_on))

@@ -1,5 +1,6 @@
 WITH before_refresh AS (
-    SELECT order_date, subsidiary, coalesce(sum(purchase_value::DECIMAL(18, 2)), 0)::DOUBLE AS old_gmv, count(*) AS old_count
+    SELECT order_date, subsidiary, coalesce(sum(purchase_value::DECIMAL(18, 2)), 0)::DOUBLE AS old_gmv,
+           count(*) AS old_count
     FROM rebuilt_snapshot WHERE snapshot_date = DATE '2023-02-12' GROUP BY ALL
 ), after_refresh AS (
     SELECT order_date, subsidiary, coalesce(sum(amount), 0)::DOUBLE AS new_gmv, count(*) AS new_count

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column, or_zero, record
-from tillroll.functions.dates import day_of, each_day
+from tillroll.functions.dates import ONE_DAY, day_of, each_day, seconds_between
 from tillroll.functions.money import to_amount
 from tillroll.operators.latest import latest_by_key
 from tillroll.operators.stacking import stack
@@ -78,7 +78,7 @@ def abnormal_days(events: Events, history: DataFrame, false_alarm_rate: float) -
 
 
 def _daily_signals(events: Events, history: DataFrame) -> DataFrame:
-    """Every signal on every day of the events' span: how much was ``observed``, ``out_of`` how many rows."""
+    """Every signal on every day of the events' span: how much was ``observed``, ``out_of`` how many rows or days."""
     readings = [_source_readings(rows, table) for table, rows in events.sources.items()]
     assigned = events.extras.where(F.col("subsidiary").isNotNull())
     readings.append(
@@ -92,25 +92,30 @@ def _daily_signals(events: Events, history: DataFrame) -> DataFrame:
             F.col("order_date").alias("event_day"), F.inline(F.array(_reading(ORDERED_GMV, to_amount("cents"))))
         )
     )
-    span = stack(rows.select(STORED_AT) for rows in events.sources.values()).agg(
-        day_of(F.min(STORED_AT)).alias("first"), day_of(F.max(STORED_AT)).alias("last")
-    )
-    calendar = span.select(each_day("first", "last").alias("event_day"), F.lit(True).alias("in_span"))
-    readings.append(calendar.withColumn("signal", F.explode(F.lit(SIGNALS))))
+    readings.append(_calendar(events).withColumn("signal", F.explode(F.lit(SIGNALS))))
 
     signal = F.col("signal")
-    is_total = signal.endswith(".volume") | (signal == ORDERED_GMV)
+    days = F.when(signal.endswith(".volume"), F.col("elapsed")).when(signal == ORDERED_GMV, 1.0)
     is_known = (signal != ORDERED_GMV) | (F.col("event_day") <= last_run_date(history))
     return (
         stack(readings)
         .groupBy("event_day", "signal")
-        .agg(F.sum("observed").alias("observed"), F.sum("out_of").alias("out_of"), F.max("in_span").alias("in_span"))
-        .where("in_span")
+        .agg(F.sum("observed").alias("observed"), F.sum("out_of").alias("out_of"), F.max("elapsed").alias("elapsed"))
+        .where(F.col("elapsed").isNotNull())
         .withColumn("observed", F.when(is_known, or_zero("observed")))
-        .withColumn("out_of", F.when(is_total, 1.0).otherwise(F.col("out_of")))
+        .withColumn("out_of", F.coalesce(days, "out_of"))
     )
 
 
+def _calendar(events: Events) -> DataFrame:
+    """The days from the first event to the last, with the part of each that had ``elapsed`` by the last event."""
+    moments = stack(rows.select(STORED_AT) for rows in events.sources.values())
+    span = moments.agg(F.min(STORED_AT).alias("first"), F.max(STORED_AT).alias("last"))
+    days = span.withColumn("event_day", each_day(day_of("first"), day_of("last")))
+    elapsed = seconds_between(F.col("event_day").cast("timestamp_ntz"), "last") / ONE_DAY.total_seconds()
+    return days.select("event_day", F.least(elapsed, F.lit(1.0)).alias("elapsed"))
+
+
 def _source_readings(events: DataFrame, table: Table) -> DataFrame:
     """A source's daily volume, rejects, and resends: valid events that repeat one of the same day."""
     sends = events.groupBy(day_of(STORED_AT).alias("event_day"), table.key, *table.payload).count()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import or_zero
@@ -14,8 +14,10 @@ from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.workspace import materialize
 
 FOLDS = 5
-# The weight, in purchases, that the overall rate has in a producer's or a buyer's own.
-PRIOR_WEIGHTS: Mapping[str, int] = {"producer_id": 15, "buyer_id": 4}
+GROUPS = ("producer_id", "buyer_id")
+# The weights, in purchases, that the overall rate has in a group's own. How far a few purchases can be trusted
+# depends on what is predicted, so the regression is given a light and a heavy smoothing to mix.
+PRIOR_WEIGHTS = (2, 16)
 
 
 def predict_unlabelled(purchases: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -32,11 +34,11 @@ def predict_unlabelled(purchases: DataFrame, features: Sequence[str]) -> DataFra
 
     folded = purchases.withColumn("fold", F.when(is_labelled, F.pmod(F.hash("purchase_id"), FOLDS)).otherwise(FOLDS))
     encoded = folded
-    for group, prior_weight in PRIOR_WEIGHTS.items():
-        records = _track_records(folded, group, overall_rate, prior_weight)
+    for group in GROUPS:
+        records = _track_records(folded, group, overall_rate)
         hot = HotKeys.find(purchases, group)
         encoded = salted_join(encoded, records, [group, "fold"], "left", hot=hot, spread_by=["purchase_id"])
-    inputs = [*features, *[or_zero(f"{group}_lift") for group in PRIOR_WEIGHTS]]
+    inputs = [*features, *[or_zero(f"{group}_lift_{weight}") for group in GROUPS for weight in PRIOR_WEIGHTS]]
     encoded = materialize(encoded.withColumn("inputs", F.array(*inputs)), "features")
     encoded = encoded.withColumn("features", array_to_vector(F.col("inputs")))
 
@@ -45,18 +47,21 @@ def predict_unlabelled(purchases: DataFrame, features: Sequence[str]) -> DataFra
     return scored.select(*purchases.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def _track_records(purchases: DataFrame, group: str, overall_rate: float, prior_weight: int) -> DataFrame:
+def _track_records(purchases: DataFrame, group: str, overall_rate: float) -> DataFrame:
     """Per group and fold, how far the group's log-odds in the other folds lie above the overall ones.
 
     No training purchase thus sees its own label. The unlabelled ones are a fold of their own, which sees all.
     """
     all_folds = Window.partitionBy(group)
     labelled, positive = (F.sum(name).over(all_folds) - F.col(name) for name in ("labelled", "positive"))
-    rate = (positive + prior_weight * overall_rate) / (labelled + prior_weight)
-    lift = F.log(rate / (1 - rate) * (1 - overall_rate) / overall_rate)
+
+    def lift(prior_weight: int) -> Column:
+        rate = (positive + prior_weight * overall_rate) / (labelled + prior_weight)
+        return F.log(rate / (1 - rate) * (1 - overall_rate) / overall_rate).alias(f"{group}_lift_{prior_weight}")
+
     return (
         purchases.where(F.col(group).isNotNull())
         .groupBy(group, "fold")
         .agg(F.count("label").alias("labelled"), or_zero(F.sum("label")).alias("positive"))
-        .select(group, "fold", lift.alias(f"{group}_lift"))
+        .select(group, "fold", *map(lift, PRIOR_WEIGHTS))
     )

@@ -12,17 +12,26 @@ from tillroll.sources.schemas import EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE
 
 
 def item_value_outliers(spark: SparkSession, lake_dir: str, *, deviations: float = 3.5) -> DataFrame:
-    """Item values that are implausible for their product, including those hidden behind larger ones."""
+    """Item values that are implausible for their product, including those hidden behind larger ones.
+
+    Validation accepts any positive value, so a misplaced decimal point would go straight into GMV.
+    """
     return outliers.value_outliers(Lake(spark, lake_dir).read(PRODUCT_ITEM), deviations)
 
 
 def reversal_risk_model(spark: SparkSession, lake_dir: str, *, score_from: date = date(2022, 10, 1)) -> DataFrame:
-    """The risk that each recent approval is cancelled or refunded within 30 days."""
+    """The risk that each recent approval is cancelled or refunded within 30 days.
+
+    It tells how much of fresh GMV is likely to be taken back. The outcome so far is given beside the risk.
+    """
     return purchase_scores.reversal_risk(Lake(spark, lake_dir).read(PURCHASE), score_from)
 
 
 def subsidiary_prediction(spark: SparkSession, lake_dir: str, *, train_before: date = date(2022, 12, 1)) -> DataFrame:
-    """The likely subsidiary of purchases that lack one, and of recent ones to check the model on."""
+    """The likely subsidiary of purchases that lack one, and of recent ones to check the model on.
+
+    With it, the GMV that is held back for want of a subsidiary can be assigned provisionally.
+    """
     sources = Lake(spark, lake_dir).sources([PURCHASE, EXTRA_INFO])
     return purchase_scores.likely_subsidiary(sources[PURCHASE], sources[EXTRA_INFO], train_before)
 
@@ -35,18 +44,27 @@ def gmv_daily_forecast(
     last_day: date = date(2023, 1, 31),
     band_deviations: float = 3.0,
 ) -> DataFrame:
-    """Expected daily GMV per subsidiary, and the days that diverge from it."""
+    """Expected daily GMV per subsidiary, and the days that diverge from it.
+
+    Unlike a fixed threshold, the band allows for growth and for the day of the week.
+    """
     return forecasts.daily_forecast(Lake(spark, lake_dir).read(HISTORY), first_day, last_day, band_deviations)
 
 
 def gmv_settled_estimate(
     spark: SparkSession, lake_dir: str, *, last_day: date = date(2023, 2, 14), settles_after: int = 30
 ) -> DataFrame:
-    """Where the GMV of recent days will settle once late events and refunds are in."""
+    """Where the GMV of recent days will settle once late events and refunds are in.
+
+    A young day's GMV is incomplete, so it cannot be compared with older days as it stands.
+    """
     return forecasts.settled_estimate(Lake(spark, lake_dir).events(), last_day, settles_after)
 
 
 def run_anomaly_model(spark: SparkSession, lake_dir: str, *, false_alarm_rate: float = 1e-5) -> DataFrame:
-    """How abnormal each day was over all monitored signals, and the source or producer behind it."""
+    """How abnormal each day was over all monitored signals, and the source or producer behind it.
+
+    Single thresholds miss faults that show only in how the signals move against each other.
+    """
     lake = Lake(spark, lake_dir)
     return anomalies.abnormal_days(lake.events(), lake.read(HISTORY), false_alarm_rate)

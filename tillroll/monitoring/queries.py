@@ -10,32 +10,50 @@ from tillroll.sources.schemas import GMV_SOURCES, HISTORY
 
 
 def business_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """GMV, approved purchases and exclusions by reason, per order month."""
+    """GMV, approved purchases and exclusions by reason, per order month.
+
+    A jump in one kind of exclusion points to the source that is late or broken.
+    """
     return business.monthly_metrics(Lake(spark, lake_dir).events())
 
 
 def subsidiary_distribution(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each snapshot's spread over the subsidiaries, beside that of the run before."""
+    """Each snapshot's spread over the subsidiaries, beside that of the run before.
+
+    The mix changes slowly, so a sudden shift suggests a fault in the subsidiary events.
+    """
     return runs.subsidiary_shares(Lake(spark, lake_dir).read(HISTORY))
 
 
 def run_variation(spark: SparkSession, lake_dir: str, *, threshold: float = 0.1) -> DataFrame:
-    """Missed days, volume drops and GMV swings from one run to the next."""
+    """Missed days, volume drops and GMV swings from one run to the next.
+
+    Snapshots are cumulative and differ little from day to day, so a large change suggests a faulty run.
+    """
     return runs.variation(Lake(spark, lake_dir).read(HISTORY), threshold)
 
 
 def snapshot_missing_partitions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Order days that a snapshot lacks although the runs around it have them."""
+    """Order days that a snapshot lacks although the runs around it have them.
+
+    It shows which snapshots need reprocessing, and how much GMV they are short of.
+    """
     return runs.missing_partitions(Lake(spark, lake_dir).read(HISTORY))
 
 
 def ingest_anomaly_alerts(
     spark: SparkSession, lake_dir: str, *, drop_ratio: float = 0.5, spike_ratio: float = 3.0, min_rejects: int = 5
 ) -> DataFrame:
-    """Days on which a source's volume dropped or its rejected rows shot up."""
+    """Days on which a source's volume dropped or its rejected rows shot up.
+
+    Days without any event are included, so an outage shows as a row instead of as a gap.
+    """
     return ingestion.volume_alerts(Lake(spark, lake_dir).sources(GMV_SOURCES), drop_ratio, spike_ratio, min_rejects)
 
 
 def source_arrival_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How many days before or after a purchase its item and subsidiary reach the lake."""
+    """How many days before or after a purchase its item and subsidiary reach the lake.
+
+    It tells how long to wait before a day's GMV can be taken as complete.
+    """
     return ingestion.arrival_lag(Lake(spark, lake_dir).events())

@@ -61,13 +61,15 @@ extra_state AS (
 
 -- One valid purchase event per id and timestamp.
 purchase_moment AS (
-    SELECT * EXCLUDE (seq) FROM purchase_seq QUALIFY seq = max(seq) OVER (PARTITION BY purchase_id, transaction_datetime)
+    SELECT * EXCLUDE (seq) FROM purchase_seq
+    QUALIFY seq = max(seq) OVER (PARTITION BY purchase_id, transaction_datetime)
 ),
 
 linked_purchase AS (
     SELECT p.*, i.product_id, i.item_quantity, i.amount, e.subsidiary,
            i.transaction_datetime AS item_at, e.transaction_datetime AS extra_at,
-           (SELECT min(transaction_datetime) FROM valid_purchase v WHERE v.purchase_id = p.purchase_id) AS first_seen_at,
+           (SELECT min(transaction_datetime) FROM valid_purchase v
+            WHERE v.purchase_id = p.purchase_id) AS first_seen_at,
            p.release_date IS NOT NULL AND p.purchase_status = 'APROVADA' AND e.subsidiary IS NOT NULL AS in_gmv
     FROM purchase_state p
     LEFT JOIN item_state i ON i.prod_item_id = p.prod_item_id

@@ -12,68 +12,107 @@ from tillroll.sources.schemas import EVENT_TABLES, EXTRA_INFO, GMV_SOURCES, HIST
 
 
 def source_quality_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Received, discarded, deduplicated and kept events of each source."""
+    """Received, discarded, deduplicated and kept events of each source.
+
+    The last three add up to the first, so every event that a run reads is accounted for.
+    """
     return event_checks.source_metrics(Lake(spark, lake_dir).sources(GMV_SOURCES))
 
 
 def required_field_nulls(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Nulls in every column that must be filled."""
+    """Nulls in every column that must be filled.
+
+    The time of the last null tells a past incident from one that is still going on.
+    """
     return event_checks.required_nulls(Lake(spark, lake_dir).sources(EVENT_TABLES))
 
 
 def source_key_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Ids with conflicting events at the same timestamp."""
+    """Ids with conflicting events at the same timestamp.
+
+    There the newest event is not unique, and the state rests on the tie rule instead of on the sender.
+    """
     return event_checks.conflicting_events(Lake(spark, lake_dir).sources(GMV_SOURCES))
 
 
 def domain_value_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Misspelt statuses and subsidiaries, which drop purchases from GMV or split its groups."""
+    """Misspelt statuses and subsidiaries, which drop purchases from GMV or split its groups.
+
+    Each spelling comes with its number of events and, where that is plain, the value that was meant.
+    """
     return event_checks.unknown_values(Lake(spark, lake_dir).sources([PURCHASE, EXTRA_INFO]))
 
 
 def masked_invalid_updates(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Purchases and items whose newest event was rejected."""
+    """Purchases and items whose newest event was rejected.
+
+    Reports go on using their older state, or none, and give no sign of it.
+    """
     return event_checks.masked_updates(Lake(spark, lake_dir).sources([PURCHASE, PRODUCT_ITEM]))
 
 
 def misfiled_events(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Days on which events were filed under another lake date than that of their timestamp."""
+    """Days on which events were filed under another lake date than that of their timestamp.
+
+    It shows how many neighbouring lake dates a reader must include so as not to miss events of a day.
+    """
     return event_checks.misfiled(Lake(spark, lake_dir).sources(EVENT_TABLES))
 
 
 def correction_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """First sends, resends, corrections and reversions per source and month."""
+    """First sends, resends, corrections and reversions per source and month.
+
+    Resends are harmless, but a reversion puts an outdated state back in force.
+    """
     return event_checks.correction_profile(Lake(spark, lake_dir).sources(GMV_SOURCES))
 
 
 def orphan_references(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Ids that break the declared foreign keys."""
+    """Ids that break the declared foreign keys.
+
+    The sources arrive independently, so recent orphans are normal; old ones mean that an event was lost.
+    """
     return link_checks.orphans(Lake(spark, lake_dir).sources(EVENT_TABLES))
 
 
 def purchase_item_mismatches(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Purchases that disagree with their item on its lake bucket or on the total."""
+    """Purchases that disagree with their item on its lake bucket or on the total.
+
+    A purchase with the wrong bucket still counts in GMV but is missing from the producer rankings.
+    """
     sources = Lake(spark, lake_dir).sources([PURCHASE, PRODUCT_ITEM])
     return link_checks.item_mismatches(sources[PURCHASE], sources[PRODUCT_ITEM])
 
 
 def snapshot_key_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Whether each snapshot lists every purchase once, and what repeated runs added."""
+    """Whether each snapshot lists every purchase once, and what repeated runs added.
+
+    Where the key does not hold, a plain sum over the snapshot is too high by ``surplus_value``.
+    """
     return history_checks.key_violations(Lake(spark, lake_dir).read(HISTORY))
 
 
 def snapshot_fingerprints(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """A checksum of every stored snapshot."""
+    """A checksum of every stored snapshot.
+
+    Save the result, and ``tillroll verify-history`` can later show that no past snapshot has been altered.
+    """
     return history_checks.fingerprints(Lake(spark, lake_dir).read(HISTORY))
 
 
 def stale_gmv_purchases(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Purchases that current GMV still counts although their events say that they no longer qualify."""
+    """Purchases that current GMV still counts although their events say that they no longer qualify.
+
+    A refunded purchase merely stops being listed, so its last history row lives on in ``gmv_current``.
+    """
     sources = Lake(spark, lake_dir).sources([HISTORY, PURCHASE, EXTRA_INFO])
     return history_checks.stale_purchases(sources[HISTORY], sources[PURCHASE], sources[EXTRA_INFO])
 
 
 def snapshot_replay_audit(spark: SparkSession, lake_dir: str, *, snapshot_date: date = date(2023, 1, 31)) -> DataFrame:
-    """Where a stored snapshot differs from its rebuild from the events."""
+    """Where a stored snapshot differs from its rebuild from the events.
+
+    An empty result shows that the snapshot can be reproduced.
+    """
     lake = Lake(spark, lake_dir)
     return history_checks.replay_audit(lake.read(HISTORY), lake.events(), snapshot_date)

@@ -13,7 +13,8 @@ WITH sent AS (
            lag(seq) OVER (PARTITION BY purchase_id, purchase_partition, subsidiary ORDER BY seq)
     FROM extra_seq
 ), aged AS (
-    SELECT *, transaction_datetime::DATE - min(transaction_datetime::DATE) OVER (PARTITION BY source_table, id) AS age_days
+    SELECT *, transaction_datetime::DATE
+              - min(transaction_datetime::DATE) OVER (PARTITION BY source_table, id) AS age_days
     FROM sent
 )
 SELECT source_table, date_trunc('month', transaction_datetime)::DATE AS event_month,

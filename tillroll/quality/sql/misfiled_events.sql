@@ -1,4 +1,5 @@
-SELECT source_table, event_day, count(*) AS rows_received, count(*) FILTER (event_day <> transaction_date) AS rows_misfiled,
+SELECT source_table, event_day, count(*) AS rows_received,
+       count(*) FILTER (event_day <> transaction_date) AS rows_misfiled,
        greatest(max(event_day - transaction_date), 0) AS most_days_behind,
        greatest(max(transaction_date - event_day), 0) AS most_days_ahead
 FROM (

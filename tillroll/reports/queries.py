@@ -20,17 +20,26 @@ MONTH_END = date(2023, 1, 31)
 
 
 def gmv_current(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Daily GMV per subsidiary from each purchase's newest history row."""
+    """Daily GMV per subsidiary from each purchase's newest history row.
+
+    This is the headline report. A purchase that later snapshots no longer list still counts with its last row.
+    """
     return gmv.current(Lake(spark, lake_dir).read(HISTORY))
 
 
 def gmv_current_net(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Daily GMV per subsidiary from the newest snapshot alone, without reversed purchases."""
+    """Daily GMV per subsidiary from the newest snapshot alone, without reversed purchases.
+
+    Unlike ``gmv_current`` it lets cancellations and refunds lower GMV, and it needs just one snapshot.
+    """
     return gmv.current_net(Lake(spark, lake_dir).read(HISTORY))
 
 
 def gmv_net_as_of(spark: SparkSession, lake_dir: str, *, reference_date: date = MONTH_END) -> DataFrame:
-    """Daily GMV per subsidiary as known on a date, without the purchases reversed by then."""
+    """Daily GMV per subsidiary as known on a date, without the purchases reversed by then.
+
+    It repeats what ``gmv_current_net`` showed on that date, also if the date had no run.
+    """
     return gmv.current_net(Lake(spark, lake_dir).read(HISTORY), reference_date)
 
 
@@ -42,7 +51,10 @@ def gmv_as_of(
     first_day: date = MONTH_START,
     last_day: date = MONTH_END,
 ) -> DataFrame:
-    """A period's daily GMV per subsidiary as known on a date."""
+    """A period's daily GMV per subsidiary as known on a date.
+
+    Later corrections do not alter it, so the figures of a closed month can be shown again at any time.
+    """
     return gmv.as_of(Lake(spark, lake_dir).read(HISTORY), reference_date, first_day, last_day)
 
 
@@ -54,166 +66,259 @@ def gmv_as_of_strict(
     first_day: date = MONTH_START,
     last_day: date = MONTH_END,
 ) -> DataFrame:
-    """A period's GMV as known on a date, without purchases that had been moved out of the period."""
+    """A period's GMV as known on a date, without purchases that had been moved out of the period.
+
+    Use it where periods are added up: ``gmv_as_of`` can count a moved purchase in two of them.
+    """
     return gmv.as_of_strict(Lake(spark, lake_dir).read(HISTORY), reference_date, first_day, last_day)
 
 
 def gmv_restatement(spark: SparkSession, lake_dir: str, *, close_date: date = MONTH_END) -> DataFrame:
-    """How the GMV of closed days has changed since the close."""
+    """How the GMV of closed days has changed since the close.
+
+    Days marked ``restated`` are those whose published figures no longer hold.
+    """
     return gmv.restatement(Lake(spark, lake_dir).read(HISTORY), close_date)
 
 
 def gmv_vintage_matrix(
     spark: SparkSession, lake_dir: str, *, first_date: date = date(2023, 1, 25), last_date: date = date(2023, 2, 10)
 ) -> DataFrame:
-    """Each order month's GMV as known on every date of a range."""
+    """Each order month's GMV as known on every date of a range.
+
+    Reading along one month shows how long its figure keeps moving.
+    """
     return gmv.vintage_matrix(Lake(spark, lake_dir).read(HISTORY), first_date, last_date)
 
 
 def gmv_period_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Current GMV by day, month, year and overall, published as a table that plain SQL can filter."""
+    """Current GMV by day, month, year and overall, published as a table that plain SQL can filter.
+
+    Summing the history by hand counts a purchase once per snapshot; looking a period up here cannot.
+    """
     work = Workspace(spark, "rollup")
     rollup = gmv.period_rollup(Lake(spark, lake_dir).read(HISTORY))
     return publish_table(rollup, work.table_name("gmv_by_period"), work.path("gmv_by_period"), gmv.ROLLUP_COMMENT)
 
 
 def gmv_running_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Daily GMV per subsidiary with month-to-date, trailing-week and year-ago figures."""
+    """Daily GMV per subsidiary with month-to-date, trailing-week and year-ago figures.
+
+    These are the comparisons that tell a good day from a good weekday or season.
+    """
     return gmv.running_totals(Lake(spark, lake_dir).read(HISTORY))
 
 
 def gmv_by_documented_subsidiary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Current daily GMV with misspelt subsidiaries counted as the one that was meant."""
+    """Current daily GMV with misspelt subsidiaries counted as the one that was meant.
+
+    Padding or capitals would otherwise split a subsidiary's GMV over several rows.
+    """
     return gmv.by_documented_subsidiary(Lake(spark, lake_dir).read(HISTORY))
 
 
 def purchase_state_at(spark: SparkSession, lake_dir: str, *, reference_date: date = date(2023, 2, 5)) -> DataFrame:
-    """The recorded state of every purchase on a past date, which need not have had a run."""
+    """The recorded state of every purchase on a past date, which need not have had a run.
+
+    These are the rows behind that date's reports, for looking into a figure that is questioned.
+    """
     return audit_trail.state_at(Lake(spark, lake_dir).read(HISTORY), reference_date)
 
 
 def purchase_history(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every purchase's history rows, collapsed into periods of unchanged state."""
+    """Every purchase's history rows, collapsed into periods of unchanged state.
+
+    An auditor sees each version of a purchase once, with the snapshots in which it held.
+    """
     return audit_trail.unchanged_periods(Lake(spark, lake_dir).read(HISTORY))
 
 
 def snapshot_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The purchases that each run added, removed or changed."""
+    """The purchases that each run added, removed or changed.
+
+    This is where to look when GMV moves from one run to the next.
+    """
     return audit_trail.changes_between_runs(Lake(spark, lake_dir).read(HISTORY))
 
 
 def gmv_change_bridge(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each subsidiary's GMV change between runs, split by cause."""
+    """Each subsidiary's GMV change between runs, split by cause.
+
+    Added, removed, moved and repriced purchases explain the whole change, to the cent.
+    """
     return audit_trail.change_bridge(Lake(spark, lake_dir).read(HISTORY))
 
 
 def snapshot_audit_sample(
     spark: SparkSession, lake_dir: str, *, snapshot_date: date = MONTH_END, per_stratum: int = 20
 ) -> DataFrame:
-    """A repeatable, weighted sample of a snapshot from every order month and subsidiary."""
+    """A repeatable, weighted sample of a snapshot from every order month and subsidiary.
+
+    Small strata are as well covered as large ones, and the weights add up to the snapshot's purchases.
+    """
     return audit_trail.audit_sample(Lake(spark, lake_dir).read(HISTORY), snapshot_date, per_stratum)
 
 
 def top_producers(spark: SparkSession, lake_dir: str, *, year: int = 2021, count: int = 50) -> DataFrame:
-    """The producers with the most paid revenue in a year."""
+    """The producers with the most paid revenue in a year.
+
+    Revenue goes by release date and includes purchases that were refunded later, so it is not GMV.
+    """
     return producers.top_producers(_sales(spark, lake_dir), year, count)
 
 
 def top_products_per_producer(spark: SparkSession, lake_dir: str, *, count: int = 2) -> DataFrame:
-    """Each producer's products with the most paid revenue."""
+    """Each producer's products with the most paid revenue.
+
+    It covers all years, and shows what each producer's business rests on.
+    """
     return producers.top_products(_sales(spark, lake_dir), count)
 
 
 def producer_monthly_ranking(spark: SparkSession, lake_dir: str, *, count: int = 50) -> DataFrame:
-    """Every month's leading producers, and where each stood the month before."""
+    """Every month's leading producers, and where each stood the month before.
+
+    The earlier rank is given however low it was, so that newcomers to the top stand out.
+    """
     return producers.monthly_ranking(_sales(spark, lake_dir), count)
 
 
 def producer_revenue_concentration(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How much of each year's revenue depends on few producers."""
+    """How much of each year's revenue depends on few producers.
+
+    It measures what the marketplace stands to lose if its largest producers leave.
+    """
     return producers.revenue_concentration(_sales(spark, lake_dir))
 
 
 def revenue_resend_inflation(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """By how much joining raw events would overstate each producer's revenue."""
+    """By how much joining raw events would overstate each producer's revenue.
+
+    Every resend of a purchase or an item multiplies its value in such a join, which hand-written SQL easily misses.
+    """
     return producers.resend_inflation(*_purchases_and_items(spark, lake_dir))
 
 
 def producer_payment_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Payment rate, time to payment and reversal rate of every producer."""
+    """Payment rate, time to payment and reversal rate of every producer.
+
+    It singles out producers whose buyers often abandon the checkout or ask for their money back.
+    """
     return producers.payment_outcomes(Lake(spark, lake_dir).read(PURCHASE))
 
 
 def purchase_current_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The newest valid event of every purchase."""
+    """The newest valid event of every purchase.
+
+    All columns come from that one event; its nulls are not filled from older ones.
+    """
     return current_state(Lake(spark, lake_dir).read(PURCHASE), PURCHASE).select(*PURCHASE.columns)
 
 
 def purchase_assembled_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every purchase with its current item and subsidiary, where they have arrived."""
+    """Every purchase with its current item and subsidiary, where they have arrived.
+
+    It is the step before the GMV filter, so it shows why a purchase does or does not count.
+    """
     return purchases.assembled_state(Lake(spark, lake_dir).events())
 
 
 def snapshot_rebuild_past_date(
     spark: SparkSession, lake_dir: str, *, snapshot_date: date = date(2022, 12, 31)
 ) -> DataFrame:
-    """The snapshot of a past date, from the events stored by the end of that day."""
+    """The snapshot of a past date, from the events stored by the end of that day.
+
+    Later events are ignored, so it comes out the same whenever it is built.
+    """
     return rebuild_snapshot(Lake(spark, lake_dir).events(), snapshot_date)
 
 
 def purchase_timeline(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The days on which each state of every purchase was valid, across all three sources."""
+    """The days on which each state of every purchase was valid, across all three sources.
+
+    Where one source changes, the others carry forward. It answers for any day what a snapshot answers for one.
+    """
     return purchases.timeline(Lake(spark, lake_dir).events())
 
 
 def pending_purchase_aging(spark: SparkSession, lake_dir: str, *, today: date = date(2023, 2, 15)) -> DataFrame:
-    """Paid, approved purchases that still wait for a subsidiary or an item, with their age."""
+    """Paid, approved purchases that still wait for a subsidiary or an item, with their age.
+
+    These are the sales that GMV still lacks, and the list to chase the senders with.
+    """
     return purchases.pending(Lake(spark, lake_dir).events(), today)
 
 
 def status_transitions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How purchases move between statuses, and how long they stay in them."""
+    """How purchases move between statuses, and how long they stay in them.
+
+    Moves that go backwards, such as from refunded to approved, usually come from an outdated state being sent again.
+    """
     return purchases.status_transitions(Lake(spark, lake_dir).read(PURCHASE))
 
 
 def value_drift_since_approval(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Purchases whose item has been repriced since they were approved."""
+    """Purchases whose item has been repriced since they were approved.
+
+    GMV uses an item's newest value, so such a purchase counts for another amount than it was approved at.
+    """
     return purchases.value_drift(*_purchases_and_items(spark, lake_dir))
 
 
 def double_charge_suspects(spark: SparkSession, lake_dir: str, *, max_gap_seconds: int = 3600) -> DataFrame:
-    """Purchases in which a buyer paid for the same product again moments later."""
+    """Purchases in which a buyer paid for the same product again moments later.
+
+    They have ids of their own, so no deduplication catches them, yet they may be one sale counted twice.
+    """
     return purchases.double_charge_suspects(Lake(spark, lake_dir).events(), max_gap_seconds)
 
 
 def linked_purchase_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Groups of purchases that were ever tied together by shared or swapped items."""
+    """Groups of purchases that were ever tied together by shared or swapped items.
+
+    A correction to one item can reach all of a group, so it is the unit to audit or reprocess.
+    """
     return linked_groups(Lake(spark, lake_dir).read(PURCHASE))
 
 
 def gmv_known_each_day(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Total GMV per subsidiary at the end of every day, replayed from the events."""
+    """Total GMV per subsidiary at the end of every day, replayed from the events.
+
+    It needs no stored snapshot, and so also covers the days before the first run.
+    """
     return finance.known_each_day(Lake(spark, lake_dir).events())
 
 
 def gmv_prior_period_adjustments(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How each month's late events, refunds and corrections changed the GMV of earlier months."""
+    """How each month's late events, refunds and corrections changed the GMV of earlier months.
+
+    Books that are not reopened carry these amounts as adjustments in the month they became known.
+    """
     return finance.prior_period_adjustments(Lake(spark, lake_dir).events())
 
 
 def gmv_after_costs(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Monthly GMV per subsidiary after VAT and instalment costs."""
+    """Monthly GMV per subsidiary after VAT and instalment costs.
+
+    Purchases whose costs have not arrived are counted separately, since they flatter the net value.
+    """
     lake = Lake(spark, lake_dir)
     return finance.after_costs(lake.events(), lake.read(COSTS))
 
 
 def revenue_gmv_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The causes of the gap between each month's paid value and its GMV."""
+    """The causes of the gap between each month's paid value and its GMV.
+
+    The two measures use different dates and conditions; this accounts for the difference to the cent.
+    """
     return finance.revenue_reconciliation(Lake(spark, lake_dir).events())
 
 
 def buyer_cohort_gmv(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Monthly GMV and retention by the month in which buyers first bought."""
+    """Monthly GMV and retention by the month in which buyers first bought.
+
+    It tells growth from new buyers apart from growth from returning ones.
+    """
     return finance.buyer_cohorts(Lake(spark, lake_dir).events())
 
 

@@ -1,5 +1,6 @@
 SELECT purchase_id,
-       CASE WHEN item_at IS NOT NULL THEN 'subsidiary' WHEN subsidiary IS NOT NULL THEN 'item' ELSE 'both' END AS waiting_for,
+       CASE WHEN item_at IS NOT NULL THEN 'subsidiary'
+            WHEN subsidiary IS NOT NULL THEN 'item' ELSE 'both' END AS waiting_for,
        producer_id, order_date, amount::DOUBLE AS purchase_value, first_seen_at,
        DATE '2023-02-15' - first_seen_at::DATE AS days_waiting
 FROM linked_purchase

@@ -8,7 +8,8 @@ WITH paid AS (
 SELECT month_start,
        sum(if(released = month_start, worth, 0))::DOUBLE AS paid_value,
        sum(if(released = month_start AND purchase_status <> 'APROVADA', worth, 0))::DOUBLE AS not_approved,
-       sum(if(released = month_start AND purchase_status = 'APROVADA' AND NOT in_gmv, worth, 0))::DOUBLE AS no_subsidiary,
+       sum(if(released = month_start AND purchase_status = 'APROVADA'
+              AND NOT in_gmv, worth, 0))::DOUBLE AS no_subsidiary,
        sum(if(in_gmv AND ordered <> month_start, worth, 0))::DOUBLE AS ordered_elsewhere,
        sum(if(in_gmv AND released <> month_start, worth, 0))::DOUBLE AS released_elsewhere,
        sum(if(in_gmv AND ordered = month_start, worth, 0))::DOUBLE AS gmv

@@ -1,6 +1,7 @@
 WITH stays AS (
     SELECT purchase_id, purchase_status, transaction_datetime FROM purchase_moment
-    QUALIFY purchase_status IS DISTINCT FROM lag(purchase_status) OVER (PARTITION BY purchase_id ORDER BY transaction_datetime)
+    QUALIFY purchase_status
+        IS DISTINCT FROM lag(purchase_status) OVER (PARTITION BY purchase_id ORDER BY transaction_datetime)
 ), moves AS (
     SELECT purchase_id, purchase_status AS from_status, lead(purchase_status) OVER in_time AS to_status,
            (epoch_us(lead(transaction_datetime) OVER in_time) - epoch_us(transaction_datetime)) / 1e6 AS stayed

@@ -12,7 +12,10 @@ from tillroll.workspace import Workspace
 
 
 def approx_distinct_buyers(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Distinct paying buyers per producer and for the market, from stored monthly sketches."""
+    """Distinct paying buyers per producer and for the market, from stored monthly sketches.
+
+    Distinct counts of months cannot be added up to a year's, but their sketches can be merged.
+    """
     work = Workspace(spark, "buyer-sketches")
     stored = publish_table(
         distinct_counts.buyer_summaries(Lake(spark, lake_dir).read(PURCHASE)),
@@ -24,15 +27,24 @@ def approx_distinct_buyers(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def approx_dedup_volume(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How many ids a full re-read on each day would keep, and how many events it would drop."""
+    """How many ids a full re-read on each day would keep, and how many events it would drop.
+
+    It shows how much of the daily job's input is superseded, and so when compacting the events would pay.
+    """
     return distinct_counts.dedup_volume(Lake(spark, lake_dir).sources(GMV_SOURCES))
 
 
 def approx_value_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Percentiles of purchase values per snapshot and subsidiary."""
+    """Percentiles of purchase values per snapshot and subsidiary.
+
+    A shift between snapshots reveals a fault in pricing or conversion that totals can hide.
+    """
     return distributions.value_quantiles(Lake(spark, lake_dir).read(HISTORY))
 
 
 def approx_heavy_producers(spark: SparkSession, lake_dir: str, *, min_share: float = 0.015) -> DataFrame:
-    """The producers that dominate each month's event traffic."""
+    """The producers that dominate each month's event traffic.
+
+    They are the likely source of floods, and the keys on which jobs become skewed.
+    """
     return distributions.heavy_producers(Lake(spark, lake_dir).read(PURCHASE), min_share)

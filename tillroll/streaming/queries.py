@@ -13,42 +13,66 @@ from tillroll.workspace import Workspace
 
 
 def stream_event_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Land valid purchase events once, quarantine the others, and count both per lake date."""
+    """Land valid purchase events once, quarantine the others, and count both per lake date.
+
+    Exact copies are dropped however far apart they arrive; a resend under a new timestamp is an event of its own.
+    """
     return _replay(EventLanding, spark, lake_dir)
 
 
 def stream_quality_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Hourly volume and reject rate of each event stream."""
+    """Hourly volume and reject rate of each event stream.
+
+    A broken sender shows within the hour instead of in the next morning's run.
+    """
     return _replay(QualityWindows, spark, lake_dir)
 
 
 def stream_item_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The current value of every item, kept from the stream of item events."""
+    """The current value of every item, kept from the stream of item events.
+
+    An older event that arrives late is counted, but never replaces a newer value.
+    """
     return _replay(ItemState, spark, lake_dir)
 
 
 def stream_current_records(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each purchase's newest history row, kept by following the history as it grows."""
+    """Each purchase's newest history row, kept by following the history as it grows.
+
+    Readers of the present then scan one row per purchase instead of one per purchase and snapshot.
+    """
     return _replay(CurrentRecords, spark, lake_dir)
 
 
 def stream_gmv(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Live daily GMV per subsidiary from the three event streams."""
+    """Live daily GMV per subsidiary from the three event streams.
+
+    A purchase enters when its last missing event arrives, and leaves again when it is refunded.
+    """
     return _replay(StreamingGmv, spark, lake_dir)
 
 
 def stream_late_subsidiary_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Approved purchases whose subsidiary had not arrived three days later."""
+    """Approved purchases whose subsidiary had not arrived three days later.
+
+    Until it arrives they are missing from GMV. An alert is revised when a delayed event comes in.
+    """
     return _replay(LateSubsidiaryAlerts, spark, lake_dir)
 
 
 def stream_reversal_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every time an approved purchase turned cancelled or refunded."""
+    """Every time an approved purchase turned cancelled or refunded.
+
+    These are the moments at which GMV is lost. A purchase that is approved again can be reversed again.
+    """
     return _replay(ReversalAlerts, spark, lake_dir)
 
 
 def stream_resend_bursts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Floods of events for a single purchase, the mark of a stuck sender."""
+    """Floods of events for a single purchase, the mark of a stuck sender.
+
+    A burst has six or more events, each within half an hour of the one before.
+    """
     return _replay(ResendBursts, spark, lake_dir)
 
 

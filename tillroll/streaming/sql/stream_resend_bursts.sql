@@ -1,6 +1,7 @@
 WITH paused AS (
     SELECT purchase_id, transaction_datetime,
-           transaction_datetime - lag(transaction_datetime) OVER (PARTITION BY purchase_id ORDER BY transaction_datetime)
+           transaction_datetime
+               - lag(transaction_datetime) OVER (PARTITION BY purchase_id ORDER BY transaction_datetime)
                > INTERVAL 30 MINUTE AS after_long_pause
     FROM purchase
     WHERE purchase_id IS NOT NULL
