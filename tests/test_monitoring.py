@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from tests.comparing import rows_of
+import struct
+from collections import Counter
+from datetime import date
+
+from xxhash import xxh64_intdigest
+
+from tests.comparing import answer, rows_of
 from tests.made_up import day, frame, listing
 from tillroll.monitoring.runs import missing_partitions, run_alerts
 from tillroll.quality.history_checks import altered_snapshots, fingerprints
+from tillroll.quality.queries import snapshot_fingerprints
 from tillroll.sources.schemas import HISTORY
 
 
@@ -32,6 +39,30 @@ def test_a_day_is_missing_only_if_it_comes_back(spark):
     ]
 
 
+def row_hash(row):
+    """Each value that is not null is hashed with the hash so far as its seed."""
+    encodings = {
+        date: lambda value: struct.pack("<i", (value - day("1970-01-01")).days),
+        int: struct.Struct("<q").pack,
+        float: struct.Struct("<d").pack,
+        str: str.encode,
+    }
+    digest = 42
+    for value in row:
+        if value is not None:
+            digest = xxh64_intdigest(encodings[type(value)](value), seed=digest)
+    return digest - 2**64 * (digest >= 2**63)
+
+
+def test_fingerprints_equal_brute_force(spark, messy_lake):
+    sizes, sums = Counter(), Counter()
+    for row in answer("SELECT * FROM gmv_purchase_snapshot", messy_lake):
+        sizes[row[0]] += 1
+        sums[row[0]] += row_hash(row)
+    expected = sorted((run, sizes[run], str(sums[run])) for run in sums)
+    assert rows_of(snapshot_fingerprints(spark, messy_lake)) == expected
+
+
 def test_fingerprints_notice_a_cent_a_repeat_and_a_loss_but_not_a_new_order(spark):
     rows = [listing(f"2023-01-{run}", number, 5.0) for run in (25, 26, 27, 28) for number in (1, 2)]
     recorded = fingerprints(frame(spark, HISTORY, rows))

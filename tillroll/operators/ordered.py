@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
+from tillroll.session import shuffle_width
 from tillroll.workspace import materialize
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its argument.
@@ -90,9 +91,11 @@ def in_key_order(
     """
     if hot is None:
         hot = HotKeys.find(rows, *order.keys)
+    # Windows cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
+    tasks = shuffle_width(rows.sparkSession)
     if not hot:
-        return compute(rows.repartition(*order.keys), order)
-    ordinary = compute(rows.where(~hot.matches()).repartition(*order.keys), order)
+        return compute(rows.repartition(tasks, *order.keys), order)
+    ordinary = compute(rows.where(~hot.matches()).repartition(tasks, *order.keys), order)
     return ordinary.unionByName(compute(rows.where(hot.matches()), replace(order, sliced=True)).drop(SLICE))
 
 

@@ -37,12 +37,10 @@ def key_violations(history: DataFrame) -> DataFrame:
 def fingerprints(history: DataFrame) -> DataFrame:
     """A checksum of every snapshot's rows, repeats included, that no order or file layout affects.
 
-    A row's hash is the first 56 bits of the SHA-256 of its values joined by '|', the amount in cents, and the hashes
-    are added up. Any engine can therefore recompute it.
+    It is the sum of the rows' 64-bit hashes, which costs little more than reading them. That catches accidents, not
+    someone who sets out to forge a match.
     """
-    value = F.coalesce(to_cents("purchase_value").cast("string"), F.lit(""))
-    text = F.concat_ws("|", *[value if name == "purchase_value" else F.col(name) for name in HISTORY.columns])
-    row_hash = F.conv(F.substring(F.sha2(text, 256), 1, 14), 16, 10).cast("decimal(28,0)")
+    row_hash = F.xxhash64(*HISTORY.columns).cast("decimal(28,0)")
     return history.groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"), F.sum(row_hash).cast("string").alias("fingerprint")
     )

@@ -1,7 +1,6 @@
 WITH required(source_table, column_name) AS (
     SELECT 'purchase', unnest(['purchase_id', 'buyer_id', 'prod_item_id', 'order_date', 'producer_id',
-                               'purchase_status',
-                               'transaction_datetime', 'transaction_date'])
+                               'purchase_status', 'transaction_datetime', 'transaction_date'])
     UNION ALL SELECT 'product_item', unnest(['prod_item_id', 'product_id', 'item_quantity', 'purchase_value',
                                              'transaction_datetime', 'transaction_date'])
     UNION ALL SELECT 'purchase_extra_info', unnest(['purchase_id', 'transaction_datetime', 'transaction_date'])

@@ -30,7 +30,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks to spread work over: the configured shuffle partitions, else the cluster's cores."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    return int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        or spark.sparkContext.defaultParallelism
+    )
 
 
 @contextmanager
