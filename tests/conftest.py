@@ -15,13 +15,6 @@ from tillroll.operators.skew import HOT_ROWS_SETTING
 from tillroll.session import default_settings, get_session
 from tillroll.sources.history_table import HistoryTable, Layout
 
-# These run small inputs the way huge ones are run: a dozen rows make a key hot, and no side or partition is small.
-AS_IF_HUGE = {
-    HOT_ROWS_SETTING: "12",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -67,9 +60,19 @@ def empty_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_lake(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def huge_settings() -> dict[str, str]:
+    """These run small inputs like huge ones: a dozen rows make a key hot, and no side or partition is small."""
+    return {
+        HOT_ROWS_SETTING: "12",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 @pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    with default_settings(spark, AS_IF_HUGE):
+def as_if_huge(spark: SparkSession, huge_settings: dict[str, str]) -> Iterator[None]:
+    with default_settings(spark, huge_settings):
         yield
 
 

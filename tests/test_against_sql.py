@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.conftest import AS_IF_HUGE
 from tillroll.named_queries import PACKAGES, named_queries
 from tillroll.plain_sql import stated_queries, statement
 from tillroll.session import default_settings
@@ -31,11 +30,11 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, messy_lake, empty_lake):
+def comparisons(request, spark, data_dir, messy_lake, empty_lake, huge_settings):
     """Starts the selected cases, several at a time, since one alone leaves most cores idle."""
     lakes = {
         "sample": (str(data_dir / "sf0.001"), {}),
-        "messy_with_hot_keys": (messy_lake, AS_IF_HUGE),
+        "messy_with_hot_keys": (messy_lake, huge_settings),
         "empty": (empty_lake, {}),
     }
     queries = named_queries()

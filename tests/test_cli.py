@@ -65,6 +65,10 @@ def test_keeping_a_history(run, stored):
     history = stored(f"lake/{HISTORY.name}.parquet", "snapshot_date", "purchase_value")
     assert [value for _, value in history] == [10.0, 10.0, 12.5, 12.5]
 
+    run("stream current-records --folder {tmp}/records")
+    run("stream-result current-records --folder {tmp}/records --output {tmp}/newest")
+    assert stored("newest", "first_snapshot_date", "snapshot_date") == [(day("2023-01-20"), day("2023-01-23"))]
+
     run("compact-history --table {db}.changes --folder {tmp}/changes --layout day --changes-only")
     run("register --table {db}.again")
     run("publish-rollup --database {db} --folder {tmp}/rollup")

@@ -105,6 +105,15 @@ def test_files_have_a_bounded_number_of_rows(spark, new_history, monkeypatch):
     assert max(pq.read_metadata(path).num_rows for path in stored_files(history.location)) == 10
 
 
+def test_a_table_is_not_declared_over_files_that_it_would_not_see(spark, new_history):
+    history = new_history()
+    frame(spark, HISTORY, OLD_ROWS).write.parquet(history.location)
+    with pytest.raises(LayoutError, match=r"partitioned by \(\)"):
+        history.declare()
+    with pytest.raises(LayoutError, match="single file"):
+        replace(history, location=str(min(stored_files(history.location)))).declare()
+
+
 def test_a_table_is_not_declared_against_what_is_stored(spark, new_history):
     history = new_history(Layout.DAY).create_from(frame(spark, HISTORY, OLD_ROWS))
     with pytest.raises(LayoutError, match="already declared"):

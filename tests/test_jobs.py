@@ -19,6 +19,7 @@ from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
 from tillroll.plans.states import current_state
 from tillroll.reports import gmv
+from tillroll.sources.catalog import NameTakenError, publish_table
 from tillroll.sources.history_table import HistoryTable, Layout, LayoutError
 from tillroll.sources.lake import Lake, MissingColumnsError
 from tillroll.sources.schemas import EVENT_TABLES, EXTRA_INFO, GMV_SOURCES, HISTORY, PRODUCT_ITEM, PURCHASE, STORED_AT
@@ -190,6 +191,13 @@ def test_loaded_tables_keep_their_constraints_also_after_a_second_load(spark, me
             assert set(values[table.parent.key]) <= set(columns[table.parent][table.parent.key])
 
 
+def test_a_table_over_another_folder_is_not_published_over(spark, new_history, tmp_path):
+    history = new_history().create_from(frame(spark, HISTORY, [listing("2023-01-21", 9, 1.0)]))
+    with pytest.raises(NameTakenError):
+        publish_table(spark.range(3), history.name, str(tmp_path / "published"), "Three numbers")
+    assert contents(history) == [(21, 9, 1.0)]
+
+
 def test_live_gmv_follows_corrections_and_ignores_repeats(spark, lake, tmp_path):
     live, first_day = LiveGmv(spark, str(tmp_path)), day("2023-01-20")
     live.apply(lake.events().known_on(first_day))

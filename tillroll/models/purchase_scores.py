@@ -12,9 +12,9 @@ from tillroll.functions.dates import midnight
 from tillroll.functions.money import to_cents
 from tillroll.models.classifier import predict_unlabelled
 from tillroll.operators.skew import HotKeys, salted_join
-from tillroll.plans.states import current_state, first_event, is_approved
+from tillroll.plans.states import current_state, first_event, is_approved, is_reversed
 from tillroll.plans.validation import valid_events
-from tillroll.sources.schemas import DOMESTIC, EXTRA_INFO, INTERNATIONAL, PURCHASE, REVERSALS, STORED_AT, SUBSIDIARIES
+from tillroll.sources.schemas import DOMESTIC, EXTRA_INFO, INTERNATIONAL, PURCHASE, STORED_AT, SUBSIDIARIES
 
 REVERSAL_HORIZON = timedelta(days=30)
 TYPICAL_CENTS = 10_000
@@ -25,7 +25,7 @@ def approval_outcomes(purchase_events: DataFrame) -> DataFrame:
     events = valid_events(purchase_events, PURCHASE)
     approvals = first_event(events.where(is_approved()), PURCHASE, "purchase_total_value")
     approvals = approvals.withColumnRenamed(STORED_AT, "approved_at")
-    reversals = events.where(F.col("purchase_status").isin(*REVERSALS)).select("purchase_id", STORED_AT)
+    reversals = events.where(is_reversed()).select("purchase_id", STORED_AT)
     after_approval = salted_join(
         reversals.distinct(),
         events.where(is_approved()).groupBy("purchase_id").agg(F.min(STORED_AT).alias("approved_at")),

@@ -13,7 +13,7 @@ from tillroll.operators.latest import latest_by_key
 from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.plans.validation import valid_events
 from tillroll.sources.lake import Events
-from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
+from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PRODUCT_ITEM, PURCHASE, REVERSALS, STORED_AT, Table
 
 
 def is_paid() -> Column:
@@ -24,6 +24,10 @@ def is_approved() -> Column:
     return F.col("purchase_status") == APPROVED
 
 
+def is_reversed() -> Column:
+    return F.col("purchase_status").isin(*REVERSALS)
+
+
 def counts_as_gmv() -> Column:
     """Paid, approved and assigned to a subsidiary. A purchase without an item counts, with no value."""
     return is_paid() & is_approved() & F.col("subsidiary").isNotNull()

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from tillroll.sources import files
 
 
+class NameTakenError(ValueError):
+    """The catalog has a table of this name over another folder."""
+
+
 def declare_table(
     spark: SparkSession,
     name: str,
@@ -50,9 +54,12 @@ def publish_table(rows: DataFrame, name: str, folder: str, comment: str, schema:
     """
     spark = rows.sparkSession
     schema = schema or rows.schema
-    edition = files.absolute(spark, f"{folder}/{files.new_folder_name()}")
+    folder, is_declared = files.absolute(spark, folder), spark.catalog.tableExists(name)
+    if is_declared and not storage_of(spark, name)[0].startswith(f"{folder}/"):
+        raise NameTakenError(f"{name} exists, and was not published in {folder}")
+    edition = f"{folder}/{files.new_folder_name()}"
     rows.select(*schema.names).write.parquet(edition, compression="snappy")
-    if spark.catalog.tableExists(name):
+    if is_declared:
         spark.sql(f"ALTER TABLE {name} SET LOCATION :edition", args={"edition": edition})
     else:
         declare_table(spark, name, schema, edition, comment)

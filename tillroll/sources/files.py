@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isFile()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full address of ``path``. A catalog would look for a relative one inside its warehouse."""
     file_system, located = _locate(spark, path)

@@ -126,11 +126,13 @@ class HistoryTable:
 
     def _check_folder(self) -> None:
         """Follow one branch of the folder down, to see that it is partitioned as the layout says."""
+        if files.is_file(self.spark, self.location):
+            raise LayoutError(f"{self.location} is a single file; compact it into a partitioned table first")
         branch: list[str] = []
-        while below := files.find(self.spark, "/".join([self.location, *branch]), "*=*"):
-            branch.append(below[0])
-        columns = tuple(level.split("=")[0] for level in branch)
-        if columns and columns != self.layout.value:
+        while visible := files.find(self.spark, "/".join([self.location, *branch]), "[!_.]*"):
+            branch.append(visible[0])
+        columns = tuple(level.split("=")[0] for level in branch if "=" in level)
+        if branch and columns != self.layout.value:
             raise LayoutError(f"{self.location} is partitioned by {columns}, not by {self.layout.value}")
 
     def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:

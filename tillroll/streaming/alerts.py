@@ -15,13 +15,13 @@ from tillroll.functions.dates import epoch_seconds
 from tillroll.operators.ordered import KeyOrder, in_key_order
 from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
-from tillroll.plans.states import is_approved, is_paid
+from tillroll.plans.states import is_approved, is_paid, is_reversed
 from tillroll.plans.validation import is_valid, valid_events
 from tillroll.sources.keyed_tables import NewestEventTable, UpsertTable
 from tillroll.sources.lake import Sources
-from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PURCHASE, REVERSALS, STORED_AT
+from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PURCHASE, STORED_AT
 from tillroll.streaming.job import StreamJob, for_each_batch
-from tillroll.workspace import cached, materialize
+from tillroll.workspace import cached
 
 
 class LateSubsidiaryAlerts(StreamJob):
@@ -104,27 +104,12 @@ class ReversalAlerts(StreamJob):
         return self.reversals.read()
 
     def _store(self, batch: DataFrame) -> None:
-        is_reversed = F.col("purchase_status").isin(*REVERSALS)
         touched = self.events.upsert(batch).select("purchase_id").distinct()
         stored = self.events.uncombined()
-        ever_reversed = stored.where(is_reversed).select("purchase_id").distinct()
-        suspects = materialize(touched.join(ever_reversed, "purchase_id", "left_semi"), "reversal-suspects")
-
+        ever_reversed = stored.where(is_reversed()).select("purchase_id").distinct()
         hot = HotKeys.find(stored, "purchase_id")
-        followed = in_key_order(
-            self.events.lookup(suspects, hot).select("purchase_id", STORED_AT, "purchase_status", "producer_id"),
-            KeyOrder(["purchase_id"], [STORED_AT]),
-            lambda events, order: order.before(events, previous=order.previous_row("purchase_status")),
-            hot,
-        )
-        reversals = followed.where(is_reversed & (F.col("previous.purchase_status") == APPROVED)).select(
-            "purchase_id",
-            F.col(STORED_AT).alias("reversed_at"),
-            F.col("purchase_status").alias("new_status"),
-            "producer_id",
-            F.col("previous")[STORED_AT].alias("last_approved_at"),
-        )
-        self.reversals.replace_matching(suspects, reversals, hot)
+        with cached(touched.join(ever_reversed, "purchase_id", "left_semi")) as suspects:
+            self.reversals.replace_matching(suspects, _reversals_among(self.events.lookup(suspects, hot), hot), hot)
 
 
 class ResendBursts(StreamJob):
@@ -182,6 +167,22 @@ class ResendBursts(StreamJob):
         self.bursts.replace_matching(touched, bursts.where(F.col("event_count") >= self.min_events))
 
 
+def _reversals_among(one_event_per_moment: DataFrame, hot: HotKeys) -> DataFrame:
+    followed = in_key_order(
+        one_event_per_moment.select("purchase_id", STORED_AT, "purchase_status", "producer_id"),
+        KeyOrder(["purchase_id"], [STORED_AT]),
+        lambda events, order: order.before(events, previous=order.previous_row("purchase_status")),
+        hot,
+    )
+    return followed.where(is_reversed() & (F.col("previous.purchase_status") == APPROVED)).select(
+        "purchase_id",
+        F.col(STORED_AT).alias("reversed_at"),
+        F.col("purchase_status").alias("new_status"),
+        "producer_id",
+        F.col("previous")[STORED_AT].alias("last_approved_at"),
+    )
+
+
 def _last_event_at(rows: DataFrame) -> Column:
     """The greatest ``last_event_at`` as a constant. It travels as text, which no time zone can shift."""
     return F.lit(rows.agg(F.max("last_event_at").cast("string")).first()[0]).cast("timestamp_ntz")

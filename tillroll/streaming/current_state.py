@@ -42,7 +42,10 @@ class ItemState(StreamJob):
 
 
 class CurrentRecords(StreamJob):
-    """Keeps each purchase's newest history row, so that readers need not scan every snapshot for it."""
+    """Keeps each purchase's newest history row, so that readers need not scan every snapshot for it.
+
+    A stream sees rows come but not go. After a snapshot has been reprocessed, start the job afresh in a new folder.
+    """
 
     tables = (HISTORY,)
 
