@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from datetime import timedelta
 from fractions import Fraction
 from itertools import count
 from statistics import fmean, median

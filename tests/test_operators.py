@@ -46,6 +46,11 @@ def test_hot_keys_are_found_and_null_can_be_one(skewed):
     assert not HotKeys.find(skewed, "position")
 
 
+def test_a_tiny_table_is_not_searched_for_hot_keys(spark):
+    unreadable_keys = spark.range(3).select(F.raise_error("searched").cast("bigint").alias("key"))
+    assert not HotKeys.find(unreadable_keys, "key")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
     few = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (-1, "e")], "key bigint, label string")

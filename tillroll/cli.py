@@ -52,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _print_queries(options.containing)
     else:
-        options.run(get_session(), options)
+        options.run(get_session(settings=dict(options.conf)), options)
 
 
 def snapshot(spark: SparkSession, options: Namespace) -> None:
@@ -153,8 +153,7 @@ def stream_result(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a lake folder."""
     function = named_queries()[options.name]
-    parameters = parse_parameters(function, dict(setting.partition("=")[::2] for setting in options.set))
-    _deliver(function(spark, options.lake, **parameters), options)
+    _deliver(function(spark, options.lake, **parse_parameters(function, dict(options.set))), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -182,6 +181,7 @@ def _parser() -> ArgumentParser:
     stream_job = shared("job", choices=STREAM_JOBS)
 
     parser = ArgumentParser(prog="tillroll", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], type=_pair, metavar="NAME=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     listing = commands.add_parser("list", help="Describe the named queries, or those whose name contains a text.")
     listing.add_argument("containing", nargs="?", default="")
@@ -209,15 +209,20 @@ def _parser() -> ArgumentParser:
     command(load, paths, folder, database, output)
     command(publish_rollup, paths, folder, database)
     command(refresh_gmv, paths, folder, output).add_argument("--stored-after", type=date.fromisoformat)
-    command(stream, paths, folder, stream_job).add_argument("--every", metavar="'1 minute'")
+    command(stream, paths, folder, stream_job).add_argument("--every", metavar="'1 hour'")
     command(stream_result, paths, folder, stream_job, output)
     command(query, lake, output, shared("name", choices=named_queries(), metavar="name")).add_argument(
-        "--set", action="append", default=[], metavar="PARAMETER=VALUE"
+        "--set", action="append", default=[], type=_pair, metavar="PARAMETER=VALUE"
     )
     command(sql, lake, output).add_argument("statement")
     return parser
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _print_queries(containing: str) -> None:
     for name, function in named_queries().items():
         if containing in name:

@@ -17,7 +17,7 @@ from tillroll.jobs import compaction, daily, incremental, repair
 from tillroll.jobs.monitored import RunLog, run_monitored
 from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
-from tillroll.plans.history import last_run_date, partition_totals
+from tillroll.plans.history import partition_totals, run_dates
 from tillroll.plans.validation import valid_events
 from tillroll.sources.history_table import HistoryTable, Layout
 from tillroll.sources.keyed_tables import NewestEventTable
@@ -107,7 +107,7 @@ def history_table_registration(spark: SparkSession, lake_dir: str) -> DataFrame:
     This is how files that another job wrote become a table that SQL users can query by order day.
     """
     rows = Lake(spark, lake_dir).read(HISTORY)
-    is_newest = F.col("snapshot_date") == last_run_date(rows)
+    is_newest = F.col("snapshot_date") == max(run_dates(rows), default=date.max)
     history = new_history_table(spark, Layout.DAY).create_from(rows.where(~is_newest))
     history.insert(rows.where(is_newest))
     by_day = history.read().groupBy("transaction_date")

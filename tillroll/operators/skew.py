@@ -22,6 +22,7 @@ DEFAULT_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 LANES_PER_TASK = 8
+BYTES_PER_KEY = 8
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,16 @@ class HotKeys:
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """Estimate key sizes in one light job, the way Spark itself samples before a range partitioning.
 
-        Only ``columns`` are read, so pass a stored table where one can stand in for a derived frame.
+        Only ``columns`` are read, so pass a stored table where one can stand in for a derived frame. The job is
+        spared where all the keys together take less room than a single hot one would.
         """
-        spark = rows.sparkSession
+        spark, keys = rows.sparkSession, rows.select(*columns)
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if _estimated_bytes(keys) < hot_rows * BYTES_PER_KEY:
+            return cls(columns, {})
         hot_in_sample = min(hot_rows, SAMPLED_ROWS_PER_HOT_KEY)
         heaviest = (
-            rows.select(*columns)
-            .sample(fraction=hot_in_sample / hot_rows, seed=0)
+            keys.sample(fraction=hot_in_sample / hot_rows, seed=0)
             .groupBy(F.xxhash64(*columns))
             .count()
             .where(F.col("count") >= hot_in_sample)
@@ -119,3 +122,8 @@ def reduce_and_cluster(
         reduced = reduce(rows.where(hot.matches()))
         rows = rows.where(~hot.matches()).select(*reduced.columns).unionByName(reduced)
     return reduce(rows.repartition(key))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which Spark derives from the sizes of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

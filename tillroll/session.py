@@ -18,8 +18,11 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Cluster size, catalog and storage are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillroll").config(map=dict(settings or {}))
+    """Start or join a session. Cluster size, catalog and storage are left to ``spark-submit``.
+
+    Spark's web page stays off unless ``settings`` turn it on.
+    """
+    builder = SparkSession.builder.appName("tillroll").config(map={"spark.ui.enabled": "false", **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
