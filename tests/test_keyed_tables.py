@@ -26,9 +26,10 @@ def open_table(spark, tmp_path):
     return partial(UpsertTable, spark, str(tmp_path), COLUMNS, ["id"], buckets=2)
 
 
-def test_a_new_table_is_empty(open_table):
+def test_a_new_table_is_empty_and_reading_it_creates_nothing(open_table, tmp_path):
     table = open_table()
     assert (table.version(), rows_of(table.read())) == (0, [])
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_the_last_write_wins_and_every_version_stays_readable(open_table, rows):

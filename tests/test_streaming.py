@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import day, deliver, extra, item, messy_tables, moment, purchase, stop, write_lake
 from tillroll.plain_sql import statement
+from tillroll.sources.lake import Lake
 from tillroll.sources.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE
 from tillroll.streaming.alerts import LateSubsidiaryAlerts, ResendBursts, ReversalAlerts
 from tillroll.streaming.current_state import CurrentRecords, ItemState, StreamingGmv
@@ -101,6 +102,12 @@ def test_a_delayed_event_joins_two_bursts(spark, tmp_path):
     assert result_after(job, {PURCHASE: [purchase(1, "2023-01-20 10:30")]}) == [(1, moment(first), moment(last), 13)]
 
 
+def test_a_table_that_is_a_single_file_can_be_followed(spark, messy_lake, tmp_path):
+    job = ItemState(spark, str(tmp_path))
+    job.catch_up({PRODUCT_ITEM: Lake(spark, messy_lake).path(PRODUCT_ITEM)})
+    assert_matches_sql(job.result(), statement("streaming", "stream_item_state"), messy_lake)
+
+
 def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
     job = ItemState(spark, str(tmp_path))
     result_after(job, {PRODUCT_ITEM: [item(1, "2023-01-20", 10.0)]})

@@ -26,6 +26,7 @@ def declare_table(
     buckets: int = 0,
 ) -> None:
     """Create a Snappy Parquet table over ``location`` unless the name is taken. Files stay as they are."""
+    files.make_folder(spark, location)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     bucketing = f"CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
     spark.sql(

@@ -40,6 +40,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, located = _locate(spark, path)

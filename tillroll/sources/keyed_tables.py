@@ -28,6 +28,7 @@ from tillroll.sources.schemas import Table
 
 # Enough for a table whose size the calendar bounds, such as one of daily totals.
 FEW_BUCKETS = 2
+BOOKKEEPING_COLUMNS = "_version bigint, _deleted boolean, change string"
 
 
 class Change(NamedTuple):
@@ -70,6 +71,7 @@ class KeyedTable(ABC):
         stored = [int(folder.removeprefix("buckets-")) for folder in files.find(spark, location, "buckets-*")]
         self.buckets = stored[0] if stored else buckets or shuffle_width(spark)
         self._folder = files.absolute(spark, f"{location}/buckets-{self.buckets}")
+        self._stored_schema = StructType([*self.schema, *StructType.fromDDL(BOOKKEEPING_COLUMNS)])
         self._registered: set[Change] = set()
 
     def version(self) -> int:
@@ -132,9 +134,10 @@ class KeyedTable(ABC):
     def _name(self) -> str:
         """Spark reads buckets only through the catalog, so the folder is declared there on first use."""
         name = f"keyed_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
-        schema = StructType([*self.schema, *StructType.fromDDL("_version bigint, _deleted boolean, change string")])
         comment = "The changes of a keyed table; only partitions that are marked complete count"
-        declare_table(self.spark, name, schema, self._folder, comment, ["change"], self.bucket_by, self.buckets)
+        declare_table(
+            self.spark, name, self._stored_schema, self._folder, comment, ["change"], self.bucket_by, self.buckets
+        )
         return name
 
     def _changes(self) -> list[Change]:
@@ -154,6 +157,9 @@ class KeyedTable(ABC):
         return [change for change in self._changes() if change.version > version and not change.is_full]
 
     def _scan(self, changes: Sequence[Change]) -> DataFrame:
+        if not changes:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+            return self.spark.range(1).select(*nulls).limit(0)
         if written_elsewhere := set(changes) - self._registered:
             partitions = " ".join(f"PARTITION (change = '{change.partition}')" for change in written_elsewhere)
             self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.dates import day_of
 from tillroll.session import default_settings, shuffle_width, side_by_side
+from tillroll.sources import files
 from tillroll.sources.lake import Sources, per_source
 from tillroll.sources.schemas import Table
 
@@ -45,15 +46,8 @@ class StreamJob(ABC):
     def start(
         self, inboxes: Mapping[Table, str], every: str | None = None, files_per_batch: int = MAX_FILES_PER_BATCH
     ) -> list[StreamingQuery]:
-        """Follow each table's inbox folder at an interval such as '1 minute', or only until caught up."""
-        streams = {
-            table: self.spark.readStream.schema(table.schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "36500d")
-            .parquet(inboxes[table])
-            .select(*table.columns)
-            for table in self.tables
-        }
+        """Follow each table's inbox folder at an interval such as '1 hour', or only until caught up."""
+        streams = {table: _follow(self.spark, table, inboxes[table], files_per_batch) for table in self.tables}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.spark, _state_settings(self.spark, keeps_running=bool(every))):
             return [
@@ -105,6 +99,17 @@ def wait_for(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
+def _follow(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
+    """The rows of a table's files as they appear, however old a file is. Spark takes a lone file only as a glob."""
+    return (
+        spark.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
+        .parquet(f"{path}*" if files.is_file(spark, path) else path)
+        .select(*table.columns)
+    )
+
+
 def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """State grows with the number of ids, so it is kept on disk.
 
