@@ -42,13 +42,16 @@ def test_latest_takes_one_whole_row_and_ranks_nulls_lowest(spark):
 
 def test_hot_keys_are_found_and_null_can_be_one(skewed):
     hot = HotKeys.find(skewed, "key")
-    assert rows_of(skewed.where(hot.matches()).select("key").distinct()) == [(None,), (1,)]
+    assert rows_of(hot.hot_rows(skewed).select("key").distinct()) == [(None,), (1,)]
     assert not HotKeys.find(skewed, "position")
 
 
-def test_a_tiny_table_is_not_searched_for_hot_keys(spark):
-    unreadable_keys = spark.range(3).select(F.raise_error("searched").cast("bigint").alias("key"))
-    assert not HotKeys.find(unreadable_keys, "key")
+def test_every_one_of_many_hot_keys_is_spread(spark):
+    rows = spark.range(1500 * 13).select((F.col("id") % 1500).alias("key"), "id")
+    hot = HotKeys.find(rows, "key")
+    assert hot.ordinary_rows(rows).isEmpty()
+    joined = salted_join(rows, spark.range(1500).toDF("key"), ["key"], "inner", hot=hot, spread_by=["id"])
+    assert rows_of(joined) == rows_of(rows)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

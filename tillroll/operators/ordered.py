@@ -30,8 +30,8 @@ SLICE = "_slice"
 class KeyOrder:
     """Rows grouped by ``keys``, ascending by the ``order`` columns, nulls first. No two rows may tie.
 
-    If ``sliced``, the rows of a key are spread over many tasks. That is meant for a bounded number of big keys,
-    such as hot keys or calendar years.
+    If ``sliced``, the rows of a key are spread over many tasks, at the price of storing them once. That is meant for
+    big keys, such as hot keys or calendar years.
     """
 
     keys: Sequence[str]
@@ -68,9 +68,11 @@ class KeyOrder:
         if not self.sliced:
             whole_key = Window.partitionBy(*self.keys)
             return rows.withColumns({name: figure.over(whole_key) for name, figure in figures.items()})
-        keyed = rows.withColumn("_key", F.struct(*self.keys))
-        one_row_per_big_key = keyed.groupBy("_key").agg(*[figure.alias(name) for name, figure in figures.items()])
-        return keyed.join(F.broadcast(one_row_per_big_key), "_key").drop("_key")
+        keyed = (rows if SLICE in rows.columns else self._in_slices(rows)).withColumn("_key", F.struct(*self.keys))
+        by_slice = keyed.groupBy("_key", SLICE).agg(*[figure.alias(name) for name, figure in figures.items()])
+        all_slices = Window.partitionBy("_key")
+        totals = by_slice.withColumns({name: fold(name).over(all_slices) for name, (fold, _) in folds.items()})
+        return keyed.join(totals, ["_key", SLICE]).drop("_key")
 
     def _in_slices(self, rows: DataFrame) -> DataFrame:
         """Spark draws the borders of the ranges anew for every job, so the numbered rows are stored."""
@@ -95,8 +97,8 @@ def in_key_order(
     tasks = shuffle_width(rows.sparkSession)
     if not hot:
         return compute(rows.repartition(tasks, *order.keys), order)
-    ordinary = compute(rows.where(~hot.matches()).repartition(tasks, *order.keys), order)
-    return ordinary.unionByName(compute(rows.where(hot.matches()), replace(order, sliced=True)).drop(SLICE))
+    ordinary = compute(hot.ordinary_rows(rows).repartition(tasks, *order.keys), order)
+    return ordinary.unionByName(compute(hot.hot_rows(rows), replace(order, sliced=True)).drop(SLICE))
 
 
 def _accumulate(

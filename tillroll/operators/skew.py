@@ -6,71 +6,75 @@ are the same on either route.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_width
+from tillroll.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.tillroll.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# A key beyond the heaviest thousand holds under a thousandth of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 1_000
+# A key so light that a task's fair share of the rows holds this many like it cannot unbalance that task.
+KEYS_PER_FAIR_SHARE = 256
 SAMPLED_ROWS_PER_HOT_KEY = 100
 LANES_PER_TASK = 8
-BYTES_PER_KEY = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some columns: for the digest of each, the number of lanes to spread it over."""
+    """The hot values of some columns, as a stored table of their digests and the lanes to spread each over.
+
+    A key is hot if it has ``HOT_ROWS_SETTING`` rows and is heavy enough to unbalance a task. The second condition
+    bounds the table by ``KEYS_PER_FAIR_SHARE`` rows a task whatever the data, so it can be broadcast.
+    """
 
     columns: tuple[str, ...]
-    lanes: Mapping[int, int]
+    lanes: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Estimate key sizes in one light job, the way Spark itself samples before a range partitioning.
+        """Estimate key sizes in a light job, the way Spark itself samples before a range partitioning.
 
-        Only ``columns`` are read, so pass a stored table where one can stand in for a derived frame. The job is
-        spared where all the keys together take less room than a single hot one would.
+        Only ``columns`` are read, so pass a stored table where one can stand in for a derived frame.
         """
-        spark, keys = rows.sparkSession, rows.select(*columns)
+        spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if _estimated_bytes(keys) < hot_rows * BYTES_PER_KEY:
-            return cls(columns, {})
         hot_in_sample = min(hot_rows, SAMPLED_ROWS_PER_HOT_KEY)
-        heaviest = (
-            keys.sample(fraction=hot_in_sample / hot_rows, seed=0)
-            .groupBy(F.xxhash64(*columns))
-            .count()
-            .where(F.col("count") >= hot_in_sample)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
+        sample = rows.select(*columns).sample(fraction=hot_in_sample / hot_rows, seed=0)
+        size = F.col("count")
+        large = sample.groupBy(F.xxhash64(*columns).alias("_digest")).count().where(size >= hot_in_sample)
+        if large.isEmpty():
+            return cls(columns)
         tasks = shuffle_width(spark)
-        lanes = {digest: LANES_PER_TASK * min(math.ceil(size / hot_in_sample), tasks) for digest, size in heaviest}
-        return cls(columns, lanes)
+        hot = large.where(size * tasks * KEYS_PER_FAIR_SHARE >= sample.agg(F.count("*")).scalar())
+        lanes = LANES_PER_TASK * F.least(F.ceil(size / hot_in_sample), F.lit(tasks))
+        return cls(columns, materialize(hot.select("_digest", lanes.cast("int").alias("_lanes")), "hot-keys"))
 
     def __bool__(self) -> bool:
-        return bool(self.lanes)
+        return self.lanes is not None
 
     def found_in(self, *columns: str) -> HotKeys:
         """The same keys, held by columns of other names."""
         return replace(self, columns=columns)
 
-    def matches(self) -> Column:
-        """True for rows of a hot key; null keys can be hot too."""
-        digests = ", ".join(f"{digest}L" for digest in self.lanes)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({digests})")
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys; null keys can be hot too."""
+        return self._joined(rows, "left_semi")
+
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_anti")
 
-    def lane_count(self) -> Column:
-        entries = ", ".join(f"{digest}L, {lanes}" for digest, lanes in self.lanes.items())
-        return F.when(self.matches(), F.expr(f"map({entries})")[F.xxhash64(*self.columns)]).otherwise(1)
+    def with_lane_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``_lanes``, which is 1 for an ordinary key."""
+        return self._joined(rows, "left").withColumn("_lanes", F.coalesce("_lanes", F.lit(1)))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        digested = rows.withColumn("_digest", F.xxhash64(*self.columns))
+        return digested.join(F.broadcast(self.lanes), "_digest", how).drop("_digest")
 
 
 def salted_join(
@@ -91,21 +95,22 @@ def salted_join(
         raise ValueError(f"a salted {how} join would repeat unmatched rows")
     if not hot:
         return many.join(few, list(on), how)
-    dealt = many.withColumn("_lane", F.pmod(F.hash(*spread_by), hot.lane_count()))
-    repeated = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), hot.lane_count() - 1)))
-    return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
+    lanes = F.col("_lanes")
+    dealt = hot.with_lane_count(many).withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    repeated = hot.with_lane_count(few).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop("_lanes").join(repeated.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
 
 
 def with_listed_key(rows: DataFrame, listed: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows whose key is ``listed``, a frame of distinct keys.
 
     Exact copies hash alike, so no salt can part them. Rows of hot keys are not shuffled at all instead: they are
-    checked against a broadcast of the listed hot keys, of which there are at most ``MAX_HOT_KEYS``.
+    checked against a broadcast of the listed hot keys, which are no more than the hot keys themselves.
     """
     if not hot:
         return rows.join(listed, listed.columns, "left_semi")
-    ordinary = rows.where(~hot.matches()).join(listed, listed.columns, "left_semi")
-    return ordinary.unionByName(rows.join(F.broadcast(listed.where(hot.matches())), listed.columns, "left_semi"))
+    ordinary = hot.ordinary_rows(rows).join(listed, listed.columns, "left_semi")
+    return ordinary.unionByName(rows.join(F.broadcast(hot.hot_rows(listed)), listed.columns, "left_semi"))
 
 
 def reduce_and_cluster(
@@ -119,11 +124,6 @@ def reduce_and_cluster(
     if hot is None:
         hot = HotKeys.find(rows, key)
     if hot:
-        reduced = reduce(rows.where(hot.matches()))
-        rows = rows.where(~hot.matches()).select(*reduced.columns).unionByName(reduced)
+        reduced = reduce(hot.hot_rows(rows))
+        rows = hot.ordinary_rows(rows).select(*reduced.columns).unionByName(reduced)
     return reduce(rows.repartition(key))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which Spark derives from the sizes of the files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -16,45 +16,45 @@ def new_folder_name() -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located) and file_system.getFileStatus(located).isFile()
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The full address of ``path``. A catalog would look for a relative one inside its warehouse."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, relative to it. A missing folder has none."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = (match.getPath().toString() for match in file_system.globStatus(glob) or [])
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.mkdirs(located)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.create(located, False).close()
 
 
 def move_if_present(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. The target must not exist."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
     if not file_system.exists(old):
         return
     file_system.mkdirs(new.getParent())
@@ -62,7 +62,8 @@ def move_if_present(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in it."""
     context = spark.sparkContext
     located = context._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(context._jsc.hadoopConfiguration()), located

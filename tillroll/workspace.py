@@ -1,6 +1,6 @@
 """Working folders in the storage that the cluster shares through ``spark.checkpoint.dir``.
 
-Results are read from these folders lazily, so nothing here is ever removed; expire old ones with the
+Results are read from these folders lazily, so they outlive the call that made them; expire old ones with the
 storage's own retention rules.
 """
 
@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,6 +34,7 @@ class Workspace:
     """A new folder, and catalog names to go with it, that no other run uses."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
         self._token = uuid.uuid4().hex[:16]
         self.root = f"{shared_folder(spark)}/tillroll/{purpose}-{self._token}"
 
@@ -41,6 +44,11 @@ class Workspace:
     def table_name(self, name: str) -> str:
         return f"{name}_{self._token}"
 
+    def discard(self) -> None:
+        """Remove this workspace's own folder, once nothing will read from it again."""
+        file_system, folder = locate(self._spark, self.root)
+        file_system.delete(folder, True)
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from there.
