@@ -54,14 +54,15 @@ class Words:
         trimmed = pc.ascii_trim_whitespace(_contiguous(texts))
         split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
         encoded = split.flatten().dictionary_encode()
-        self.vocabulary: np.ndarray = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        self.vocabulary: pa.Array = encoded.dictionary.cast(pa.binary())
         self.codes: np.ndarray = encoded.indices.to_numpy()
         self.counts: np.ndarray = pc.list_value_length(split).fill_null(0).to_numpy().astype(np.int64)
         self.bounds = bounds_of(self.counts)
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64)[self.codes]
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
     def window_counts(self, length: int) -> np.ndarray:
         return np.maximum(self.counts - length + 1, 0)
@@ -80,7 +81,7 @@ class Words:
 
     def joined(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """Ranges of the words as texts, with one space between words."""
-        spelled = pa.array(self.vocabulary, pa.binary()).take(self.codes[ranges(starts, sizes)])
+        spelled = self.vocabulary.take(self.codes[ranges(starts, sizes)])
         texts = pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), spelled)
         return pc.binary_join(texts, b" ").view(pa.string())
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +18,16 @@ from tillroll.llm.expressions import or_empty
 
 ID_TYPE = "<u4"
 SLICE_BYTES = 4 << 20
-WORDS_PER_CALL = 10_000
-REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 4096
+REMEMBERED_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class Tokenization:
     """A ``tokenizers`` file, which only the submitting process has to see, and the id that closes every document.
 
-    Set ``word_by_word`` if the tokenizer drops white space and never looks across it. Each distinct word is then
-    encoded once a task, which is several times faster and gives the same ids.
+    Set ``word_by_word`` if the tokenizer drops white space and never looks across it. A worker then remembers the ids
+    of the words that it has met, which is several times faster and gives the same ids.
     """
 
     file: str
@@ -41,13 +40,16 @@ def cut_into_pieces(docs: DataFrame, tokenization: Tokenization, window: int) ->
 
     ``ids`` are little-endian unsigned 32-bit numbers. A null or blank text is a piece with the closing id alone.
     """
-    definition = Path(tokenization.file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(tokenization.file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker keeps a broadcast value, and with it the words that the encoder remembers, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        _WordEncoder(tokenizer) if tokenization.word_by_word else _TextEncoder(tokenizer)
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = _WordEncoder(tokenizer) if tokenization.word_by_word else _TextEncoder(tokenizer)
+        encoder = shared.value
         for batch in batches:
             slice_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
             for start, end in pairwise([*np.flatnonzero(differs_from_previous(slice_numbers)), len(batch)]):
@@ -73,26 +75,28 @@ class _TextEncoder:
 class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts as a ragged array."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
         words = Words(texts)
-        unknown = [word for word in words.vocabulary if word not in self._known]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        by_code = pa.array([self._known[word] for word in words.vocabulary], pa.large_binary())
-        ids, word_bounds = from_binary(by_code.take(words.codes), ID_TYPE)
+        codes_of_known = pc.index_in(self._words, words.vocabulary)
+        known, known_ids = codes_of_known.drop_null().to_numpy(), self._ids.filter(codes_of_known.is_valid())
+        unknown = np.delete(np.arange(len(words.vocabulary)), known)
+        new_words = words.vocabulary.take(unknown)
+        new_ids = [self._ids_of(new_words[at : at + WORDS_PER_CALL]) for at in range(0, len(unknown), WORDS_PER_CALL)]
+        # Frequent words come early, so a memory that is full stays as it is.
+        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        places = np.argsort(np.concatenate([known, unknown]))
+        ids, word_bounds = from_binary(pa.concat_arrays([known_ids, *new_ids]).take(places[words.codes]), ID_TYPE)
         return ids, word_bounds[words.bounds]
 
-    def _learn(self, words: Sequence[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        ids = to_binary(np.array(encoding.ids, ID_TYPE), bounds)
-        self._known.update(zip(words, ids.to_numpy(zero_copy_only=False)))
+        return to_binary(np.array(encoding.ids, ID_TYPE), bounds)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, window: int) -> pa.RecordBatch:
