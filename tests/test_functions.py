@@ -6,13 +6,14 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.made_up import day, moment
 from tillroll.functions.columns import differs, names_that_hold, percent
 from tillroll.functions.dates import each_day, epoch_seconds, seconds_between
-from tillroll.functions.money import to_cents, total, total_or_null
+from tillroll.functions.money import to_cents, total, total_or_null, unrounded_cents
 from tillroll.functions.text import value_meant
 
 
@@ -33,6 +34,13 @@ def test_what_is_no_amount_has_no_cents(spark):
     assert mapped(spark, [None, float("nan"), float("inf")], "float", to_cents("x")) == [None, None, None]
 
 
+def test_a_huge_amount_is_carried_or_fails_but_never_vanishes(spark):
+    assert mapped(spark, [2.0**56], "float", to_cents("x")) == [2**56 * 100]
+    for in_cents, amount in ((to_cents, 1e17), (unrounded_cents, -1e19)):
+        with pytest.raises(Exception, match="too large"):
+            mapped(spark, [amount], "float", in_cents("x"))
+
+
 def test_totals_are_exact_and_differ_only_without_values(spark):
     rows = spark.createDataFrame([("dimes", 0.1)] * 3 + [("unknown", None)], "name string, amount double")
     cents = to_cents("amount")

@@ -2,11 +2,14 @@
 
 Amounts are stored as floating-point numbers, whose sums depend on the order of the rows. They are turned
 into 64-bit cents before any arithmetic, which makes totals exact and repeatable without the cost of wide
-decimals, and turned back only for output.
+decimals, and turned back only for output. Sums over the history, which other jobs may have filled with
+fractions of cents, keep those fractions and are rounded once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +17,14 @@ from tillroll.functions.columns import ColumnOrName, as_column, or_zero
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """Whole cents, halves away from zero. NaN and infinities are no amounts and give null."""
+    """Whole cents, halves away from zero. NaN and infinities are no amounts and give null; too large a one fails."""
     scaled = as_column(amount).cast("double") * 100
-    return (scaled + F.signum(scaled) * 0.5).try_cast("bigint")
+    return _unless_too_large((scaled + F.signum(scaled) * 0.5).try_cast("bigint"), amount)
+
+
+def unrounded_cents(amount: ColumnOrName) -> Column:
+    """Like ``to_cents``, but as an exact decimal with four places."""
+    return _unless_too_large(as_column(amount).try_cast("decimal(24,6)") * 100, amount)
 
 
 def to_amount(cents: ColumnOrName) -> Column:
@@ -25,10 +33,15 @@ def to_amount(cents: ColumnOrName) -> Column:
 
 def total_or_null(cents: ColumnOrName) -> Column:
     """Aggregate: the amount that the cents add up to, null if all are null."""
-    return to_amount(F.sum(cents))
+    return to_amount(F.round(F.sum(cents)))
 
 
 def total(cents: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the amount that the cents of the chosen rows add up to, zero if there are none."""
     chosen = as_column(cents) if where is None else F.when(where, as_column(cents))
-    return to_amount(or_zero(F.sum(chosen)))
+    return or_zero(total_or_null(chosen))
+
+
+def _unless_too_large(cents: Column, amount: ColumnOrName) -> Column:
+    complaint = F.concat(F.lit("an amount is too large to be counted in cents: "), as_column(amount).cast("string"))
+    return F.coalesce(cents, F.when(F.abs(amount) < math.inf, F.raise_error(complaint)))
