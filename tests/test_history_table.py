@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of, stored_files
 from tests.made_up import MadeUpStop, day, frame, listing, stop
 from tillroll.sources import files, history_table
-from tillroll.sources.history_table import Layout, LayoutError
+from tillroll.sources.history_table import Layout, LayoutError, SnapshotConflictError
+from tillroll.sources.lake import read_table
 from tillroll.sources.schemas import HISTORY
+from tillroll.sources.swaps import SUPERSEDED_FOLDER, UnfinishedSwapError
 
 OLD, NEW = "2023-01-30", "2023-01-31"
 OLD_ROWS = [listing(OLD, 1, 10.0), listing(OLD, 1, 10.0), listing(OLD, 2, None, "2023-01-21")]
@@ -43,7 +46,7 @@ def test_a_replaced_snapshot_shows_no_old_row_but_is_kept_aside(spark, new_histo
     history = new_history(layout).create_from(frame(spark, HISTORY, OLD_ROWS + NEW_ROWS))
     history.publish(frame(spark, HISTORY, remaining), day(NEW))
     assert_holds(history, OLD_ROWS + remaining)
-    kept = stored_files(Path(history.location, history_table.SUPERSEDED_FOLDER))
+    kept = stored_files(Path(history.location, SUPERSEDED_FOLDER))
     assert sum(pq.read_metadata(path).num_rows for path in kept) == len(NEW_ROWS)
 
 
@@ -69,6 +72,31 @@ def test_a_stop_while_moving_folders_is_made_good_by_the_retry(spark, new_histor
     assert_holds(history, OLD_ROWS + NEW_ROWS)
 
 
+@pytest.mark.parametrize("moves_before_stop", [0, 1, 2])
+def test_readers_refuse_a_half_replaced_snapshot_until_it_is_finished(
+    spark, new_history, monkeypatch, moves_before_stop
+):
+    history = new_history().create_from(frame(spark, HISTORY, OLD_ROWS + NEW_ROWS[:1]))
+    moves = iter([files.move_if_present] * moves_before_stop + [stop])
+    with monkeypatch.context() as stopping, pytest.raises(MadeUpStop):
+        stopping.setattr(files, "move_if_present", lambda *arguments: next(moves)(*arguments))
+        history.publish(frame(spark, HISTORY, NEW_ROWS), day(NEW))
+    for read in (history.read, lambda: read_table(spark, HISTORY, history.location)):
+        with pytest.raises(UnfinishedSwapError, match=NEW):
+            read()
+    assert_holds(history.declare(), OLD_ROWS + NEW_ROWS)
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_a_retry_with_other_rows_replaces_the_first_attempt_or_raises(spark, new_history, layout):
+    first, retry = [listing(NEW, 1, 10.0), listing(NEW, 9, 5.0)], [listing(NEW, 1, 12.0), listing(NEW, 2, 7.0)]
+    history = new_history(layout)
+    history.publish(frame(spark, HISTORY, first), day(NEW))
+    with pytest.raises(SnapshotConflictError) if layout is Layout.DAY else nullcontext():
+        history.publish(frame(spark, HISTORY, retry), day(NEW))
+    assert_holds(history, first if layout is Layout.DAY else retry)
+
+
 def test_files_of_another_writer_are_registered_and_registering_again_changes_nothing(spark, new_history):
     history = new_history(Layout.DAY)
     frame(spark, HISTORY, OLD_ROWS).write.partitionBy("transaction_date").parquet(history.location)

@@ -12,6 +12,7 @@ from tillroll.plans.states import one_event_per_moment
 from tillroll.plans.validation import valid_events
 from tillroll.sources.history_table import HistoryTable
 from tillroll.sources.schemas import HISTORY, STORED_AT, Table
+from tillroll.workspace import cached
 
 
 class RepeatedKeyError(RuntimeError):
@@ -23,7 +24,8 @@ def compact_history(history: DataFrame, copy: HistoryTable, *, changes_only: boo
 
     With ``changes_only``, the copy also leaves out rows that merely repeat the purchase's row before.
     """
-    copy.create_from(changed_rows(history) if changes_only else without_repeats(history))
+    with cached(changed_rows(history) if changes_only else without_repeats(history)) as rows:
+        copy.create_from(rows)
     require_unique_key(copy)
 
 

@@ -39,4 +39,4 @@ def reprocess(events: Events, history: HistoryTable, snapshot_date: date) -> Non
     """Replace one stored snapshot by its rebuild from the events known at the end of its day."""
     if history.layout is Layout.DAY:
         raise LayoutError(f"{history.name} mixes all snapshots in its files; compact it into another layout first")
-    history.declare().publish(rebuild_snapshot(events, snapshot_date), snapshot_date)
+    history.publish(rebuild_snapshot(events, snapshot_date), snapshot_date)

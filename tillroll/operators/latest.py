@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,13 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str
     winner = F.max(F.struct(*[name for name in precedence if name not in keys])).alias("winner")
     extras = [aggregate.alias(name) for name, aggregate in also.items()]
     return rows.groupBy(*keys).agg(winner, *extras).select(*keys, "winner.*", *also)
+
+
+def top_row_by_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The rows of ``latest_by_key``, found by ranking. That is faster where keys have many rows, but not for streams.
+
+    Spark applies the limit of one row within each task too, so a hot key again collapses before the shuffle.
+    """
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, precedence))
+    ranked = rows.select(*keys, *precedence, F.row_number().over(greatest_first).alias("_place"))
+    return ranked.where(F.col("_place") == 1).drop("_place")

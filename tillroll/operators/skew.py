@@ -113,6 +113,22 @@ def with_listed_key(rows: DataFrame, listed: DataFrame, hot: HotKeys) -> DataFra
     return ordinary.unionByName(rows.join(F.broadcast(hot.hot_rows(listed)), listed.columns, "left_semi"))
 
 
+def spread_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, with every flood of exact copies dealt evenly over the tasks.
+
+    Copies hash alike, so no salt can part them. They are counted instead, and each lane makes its share anew.
+    """
+    hot = HotKeys.find(rows, *rows.columns)
+    if not hot:
+        return rows
+    lanes = F.col("_lanes")
+    floods = hot.with_lane_count(hot.hot_rows(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    dealt = floods.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    share = F.call_function("div", F.col("_copies") + F.col("_lane"), lanes).cast("int")
+    spread = dealt.repartition(LANES_PER_TASK * shuffle_width(rows.sparkSession), *rows.columns, "_lane")
+    return hot.ordinary_rows(rows).unionByName(spread.select(F.inline(F.array_repeat(F.struct(*rows.columns), share))))
+
+
 def reduce_and_cluster(
     rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -31,10 +31,14 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def escaped(path: str) -> str:
+    """A glob that matches only ``path``."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, relative to it. A missing folder has none."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
+    file_system, glob = locate(spark, f"{escaped(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     matches = (match.getPath().toString() for match in file_system.globStatus(glob) or [])
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)

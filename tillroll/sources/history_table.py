@@ -10,17 +10,19 @@ from enum import Enum
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import shuffle_width
+from tillroll.operators.skew import spread_copies
+from tillroll.session import default_settings, shuffle_width
 from tillroll.sources import files
 from tillroll.sources.catalog import declare_table, storage_of
 from tillroll.sources.schemas import HISTORY
+from tillroll.sources.swaps import STAGING_FOLDER, Swap, open_swaps, require_no_open_swap
+from tillroll.workspace import materialize
 
 MAX_ROWS_PER_FILE = 10_000_000
 COMMENT = "Purchases that counted towards GMV, as known on each snapshot date"
 
-# Readers skip folders whose names begin with an underscore.
-STAGING_FOLDER = "_staging"
-SUPERSEDED_FOLDER = "_superseded"
+# A day's file costs more than its few bytes suggest, so small shuffle partitions are not merged into one task.
+MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 class Layout(Enum):
@@ -38,6 +40,10 @@ class LayoutError(ValueError):
     """The stored table is not laid out, or not located, as the job needs it."""
 
 
+class SnapshotConflictError(LayoutError):
+    """A table in the day layout holds rows of a snapshot that its new attempt does not have."""
+
+
 @dataclass(frozen=True)
 class HistoryTable:
     """One row per snapshot date and purchase. Expects one writer at a time, and never deletes a file."""
@@ -48,7 +54,7 @@ class HistoryTable:
     layout: Layout = Layout.SNAPSHOT_AND_DAY
 
     def declare(self) -> HistoryTable:
-        """Create the table if it is absent, over whatever its folder already holds."""
+        """Create the table if it is absent, over whatever its folder holds, and finish any stopped replacement."""
         if self.spark.catalog.tableExists(self.name):
             stored = storage_of(self.spark, self.name)
             if stored != (files.absolute(self.spark, self.location), self.layout.value):
@@ -57,9 +63,14 @@ class HistoryTable:
             self._check_folder()
             declare_table(self.spark, self.name, HISTORY.schema, self.location, COMMENT, self.layout.value)
             self.register_all()
+        for swap in open_swaps(self.spark, self.location):
+            swap.move_folders()
+            self.register_snapshots(date.fromisoformat(swap.partition.split("=")[1]))
         return self
 
     def read(self) -> DataFrame:
+        """The table's rows. Raises while a snapshot is half replaced."""
+        require_no_open_swap(self.spark, self.location)
         return self.spark.table(self.name).select(*HISTORY.columns)
 
     def snapshots(self, *snapshot_dates: date) -> DataFrame:
@@ -71,12 +82,12 @@ class HistoryTable:
         Without the ``shuffle``, every task writes the rows that it reads. That suits a copy of stored files which
         each hold few of the table's partitions.
         """
-        self._writer(rows, shuffle).partitionBy(*self.layout.value).parquet(self.location)
+        self._writer(self._in_ranges(rows) if shuffle else rows).partitionBy(*self.layout.value).parquet(self.location)
         return self.declare()
 
     def insert(self, rows: DataFrame) -> None:
         """Append ``rows`` through the catalog, which registers their partitions."""
-        self._writer(rows).insertInto(self.name)
+        self._writer(self._in_ranges(rows)).insertInto(self.name)
 
     def publish(self, rows: DataFrame, *snapshot_dates: date) -> None:
         """Store and register the snapshots of the given dates. Doing so again leaves one copy of each."""
@@ -88,20 +99,24 @@ class HistoryTable:
 
         Each attempt writes into a hidden folder of its own and is moved into place only when complete, so one
         that stops shows no rows and harms none. A snapshot that is replaced is kept, for audit and for going
-        back, under ``_superseded``. In the day layout only the purchases not yet listed are appended.
+        back, under ``_superseded``; readers refuse the table until the replacement has been registered.
+
+        The day layout can only complete a snapshot. It raises, and writes nothing, if rows of an earlier attempt would
+        have to go.
         """
-        rows = rows.where(F.col("snapshot_date").isin(*snapshot_dates))
+        rows = rows.where(F.col("snapshot_date").isin(*snapshot_dates)).select(*HISTORY.columns)
+        self.declare()
         if self.layout is Layout.DAY:
-            self.register_all()
-            self.insert(rows.join(self.snapshots(*snapshot_dates), ["snapshot_date", "purchase_id"], "left_anti"))
+            self._complete(materialize(rows, "snapshots"), snapshot_dates)
             return
         attempt = files.new_folder_name()
-        staged, superseded = (f"{self.location}/{area}/{attempt}" for area in (STAGING_FOLDER, SUPERSEDED_FOLDER))
-        self._writer(rows).partitionBy(*self.layout.value).parquet(staged)
+        # Unlike ranges, rebalancing does not compute the rows twice. It too splits a busy day among many tasks.
+        balanced = rows.hint("rebalance", "snapshot_date", "transaction_date")
+        with default_settings(self.spark, MANY_WRITERS if self.layout is Layout.SNAPSHOT_AND_DAY else {}):
+            writer = self._writer(balanced).partitionBy(*self.layout.value)
+            writer.parquet(f"{self.location}/{STAGING_FOLDER}/{attempt}")
         for snapshot_date in snapshot_dates:
-            folder = f"snapshot_date={snapshot_date}"
-            files.move_if_present(self.spark, f"{self.location}/{folder}", f"{superseded}/{folder}")
-            files.move_if_present(self.spark, f"{staged}/{folder}", f"{self.location}/{folder}")
+            Swap(self.spark, self.location, attempt, f"snapshot_date={snapshot_date}").begin()
 
     def register_snapshots(self, *snapshot_dates: date) -> None:
         """Make the catalog agree with the folders of the given snapshots, without listing all the others."""
@@ -109,7 +124,8 @@ class HistoryTable:
             return
         stored, registered = set(), set()
         below = "".join(f"/{column}=*" for column in self.layout.value[1:])
-        for folder in (f"snapshot_date={snapshot_date}" for snapshot_date in snapshot_dates):
+        folders = [f"snapshot_date={snapshot_date}" for snapshot_date in snapshot_dates]
+        for folder in folders:
             stored.update(files.find(self.spark, self.location, folder + below))
             listing = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clauses([folder])}")
             registered.update(partition for (partition,) in listing.collect())
@@ -118,6 +134,9 @@ class HistoryTable:
         if registered - stored:
             self.spark.sql(f"ALTER TABLE {self.name} DROP {_partition_clauses(registered - stored, ', ')}")
         self.spark.catalog.refreshTable(self.name)
+        for swap in open_swaps(self.spark, self.location):
+            if swap.partition in folders:
+                swap.close()
 
     def register_all(self) -> None:
         """Add every partition found in the table's folder to the catalog."""
@@ -135,20 +154,36 @@ class HistoryTable:
         if branch and columns != self.layout.value:
             raise LayoutError(f"{self.location} is partitioned by {columns}, not by {self.layout.value}")
 
-    def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
-        """A writer of sorted files. The ``shuffle`` gives its tasks equal shares of consecutive rows.
+    def _complete(self, rows: DataFrame, snapshot_dates: Iterable[date]) -> None:
+        self.register_all()
+        stored = self.snapshots(*snapshot_dates)
+        for stray in stored.subtract(rows).take(1):
+            raise SnapshotConflictError(
+                f"{self.name} holds purchase {stray.purchase_id} of snapshot {stray.snapshot_date} differently from "
+                "this run, and cannot replace it; compact the table into another layout first"
+            )
+        self.insert(rows.join(stored.distinct(), ["snapshot_date", "purchase_id"], "left_anti"))
+
+    @property
+    def _file_order(self) -> list[str]:
+        return list(dict.fromkeys([*self.layout.value, "transaction_date", "snapshot_date", "purchase_id"]))
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give the tasks equal shares of consecutive rows.
 
         A quiet day becomes one file, while a day with a third of all purchases is split among a third of the
-        tasks. Even exact copies of one row are split, by the input partition that they come from. Day folders keep
-        the full number of tasks, since there the files cost more than the bytes.
+        tasks. Even exact copies of one row are split. Day folders keep the full number of tasks, since there the
+        files cost more than the bytes.
         """
+        tasks = [] if self.layout is Layout.SNAPSHOT else [shuffle_width(self.spark)]
+        spread = spread_copies(rows.select(*HISTORY.columns)).withColumn("origin", F.spark_partition_id())
+        return spread.repartitionByRange(*tasks, *self._file_order, "origin")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of sorted files of a bounded size."""
         partitions = self.layout.value
         table_columns = [*(name for name in HISTORY.columns if name not in partitions), *partitions]
-        order = list(dict.fromkeys([*partitions, "transaction_date", "snapshot_date", "purchase_id"]))
-        if shuffle:
-            tasks = [] if self.layout is Layout.SNAPSHOT else [shuffle_width(self.spark)]
-            rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*tasks, *order, "origin")
-        arranged = rows.select(*table_columns).sortWithinPartitions(*order)
+        arranged = rows.select(*table_columns).sortWithinPartitions(*self._file_order)
         return arranged.write.options(compression="snappy", maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 

@@ -13,21 +13,22 @@ from tillroll.functions.dates import ONE_DAY, midnight
 from tillroll.operators.stacking import stack
 from tillroll.session import side_by_side
 from tillroll.sources import files
+from tillroll.sources.drift import require_columns, require_columns_in_all_files
 from tillroll.sources.schemas import ALL_TABLES, EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
+from tillroll.sources.swaps import require_no_open_swap
 
 Sources = Mapping[Table, DataFrame]
 
 
-class MissingColumnsError(ValueError):
-    """Stored files lack declared columns, which Parquet would silently read as null."""
-
-
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read a Parquet file or folder, partitioned or not, as ``table``."""
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
-    missing = [name for name in table.columns if name not in stored]
-    if missing:
-        raise MissingColumnsError(f"{table.name} at {path} lacks {', '.join(missing)}")
+    """Read a Parquet file or folder, partitioned or not, as ``table``.
+
+    Raises if any file lacks a declared column, or if a partition is half replaced.
+    """
+    if not files.is_file(spark, path):
+        require_no_open_swap(spark, path)
+        require_columns_in_all_files(spark, table, path)
+    require_columns(spark, table, path)
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 

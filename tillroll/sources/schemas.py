@@ -31,6 +31,10 @@ DOMESTIC = "nacional"
 INTERNATIONAL = "internacional"
 SUBSIDIARIES = (DOMESTIC, INTERNATIONAL)
 
+# How a run of the daily job can end.
+SUCCESS = "SUCCESS"
+FAILURE = "FAILURE"
+
 STORED_AT = "transaction_datetime"
 
 
@@ -166,7 +170,28 @@ HISTORY = Table(
     clock="snapshot_date",
 )
 
+RUN_LOG = Table(
+    name="snapshot_run_log",
+    schema=_schema(
+        ("run_id", LongType(), "A run of the daily job; every retry has its own"),
+        ("lake_id", LongType(), "The lake that it ran on"),
+        ("snapshot_date", DateType(), "The snapshot that it was to write"),
+        ("status", StringType(), "Success or failure"),
+        ("rows_received", LongType(), "Events read"),
+        ("rows_discarded", LongType(), "Invalid events"),
+        ("rows_deduplicated", LongType(), "Valid events dropped as superseded"),
+        ("rows_written", LongType(), "Rows of the snapshot"),
+        ("gmv", DoubleType(), "GMV of the snapshot"),
+        ("started_at", TimestampNTZType(), "Start of the run"),
+        ("finished_at", TimestampNTZType(), "End of the run; null if none was recorded"),
+        ("duration_seconds", DoubleType(), "Time from start to end"),
+        ("error_message", StringType(), "Why the run failed"),
+    ),
+    key="run_id",
+    clock="finished_at",
+)
+
 # Parents come before the tables that refer to them.
 EVENT_TABLES = (PRODUCT_ITEM, PURCHASE, EXTRA_INFO, COSTS)
 GMV_SOURCES = (PURCHASE, PRODUCT_ITEM, EXTRA_INFO)
-ALL_TABLES = (*EVENT_TABLES, HISTORY)
+ALL_TABLES = (*EVENT_TABLES, HISTORY, RUN_LOG)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.functions.dates import day_of
 from tillroll.session import default_settings, shuffle_width, side_by_side
 from tillroll.sources import files
+from tillroll.sources.drift import failing_on_telltales, with_telltales
 from tillroll.sources.lake import Sources, per_source
 from tillroll.sources.schemas import Table
 
@@ -100,14 +101,13 @@ def wait_for(queries: list[StreamingQuery]) -> None:
 
 
 def _follow(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
-    """The rows of a table's files as they appear, however old a file is. Spark takes a lone file only as a glob."""
-    return (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
-        .parquet(f"{path}*" if files.is_file(spark, path) else path)
-        .select(*table.columns)
-    )
+    """The rows of a table's files as they appear, however old. A file that lacks a column fails its batch."""
+    if files.is_file(spark, path):
+        # Spark follows a lone file only as a glob; this one matches no other name.
+        folder, _, name = files.absolute(spark, path).rpartition("/")
+        path = f"{folder}/{{{files.escaped(name)}}}"
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return failing_on_telltales(reader.schema(with_telltales(table)).parquet(path), table)
 
 
 def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
