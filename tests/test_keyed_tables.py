@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import plan_of, rows_of
 from tests.made_up import MadeUpStop, extra, frame, stop
 from tillroll.sources import files
-from tillroll.sources.keyed_tables import CounterTable, NewestEventTable, UpsertTable
+from tillroll.sources.keyed_tables import CounterTable, KeySet, NewestEventTable, UpsertTable
 from tillroll.sources.schemas import EXTRA_INFO
 
 COLUMNS = "id bigint, value bigint"
@@ -66,7 +66,8 @@ def test_replacing_a_scope_writes_only_the_differences(spark, tmp_path, rows):
     columns = "id bigint, part bigint, value bigint"
     table = UpsertTable(spark, str(tmp_path), columns, ["id", "part"], bucket_by=["id"], buckets=2)
     table.upsert(spark.createDataFrame([(1, 1, 0), (1, 2, 0), (1, 3, 0), (2, 1, 0)], columns))
-    table.replace_matching(rows((1, 0)).select("id"), spark.createDataFrame([(1, 1, 0), (1, 2, 5), (1, 4, 0)], columns))
+    scope = KeySet.of(rows((1, 0)).select("id"))
+    table.replace_matching(scope, spark.createDataFrame([(1, 1, 0), (1, 2, 5), (1, 4, 0)], columns))
     assert rows_of(table.read()) == [(1, 1, 0), (1, 2, 5), (1, 4, 0), (2, 1, 0)]
     assert rows_of(table.keys_changed_after(1)) == [(1, 2), (1, 3), (1, 4)]
 

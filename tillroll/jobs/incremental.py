@@ -11,7 +11,7 @@ from tillroll.operators.stacking import stack
 from tillroll.plans.states import counts_as_gmv
 from tillroll.plans.validation import valid_events
 from tillroll.session import side_by_side
-from tillroll.sources.keyed_tables import FEW_BUCKETS, CounterTable, KeyedTable, NewestEventTable, UpsertTable
+from tillroll.sources.keyed_tables import FEW_BUCKETS, CounterTable, KeyedTable, KeySet, NewestEventTable, UpsertTable
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
 
@@ -29,7 +29,7 @@ class LiveGmv:
     A batch is merged into the three ``states``. The ``holdings``, which count GMV purchases per item and group,
     follow the purchase and subsidiary states; the ``totals`` follow the holdings and the item states. Repricing
     an item thus touches one row per group, however many purchases share it, and since every join is on a bucket
-    column, only what changed is shuffled.
+    column, only what changed is shuffled, and only the stored pages around the changed keys are read.
 
     Each table catches up with all changes since its own version. A repeated batch changes no state, hence no
     total, and a stop at any point is made good by the next batch.
@@ -132,7 +132,8 @@ def subsidiary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _changed_pairs(own: KeyedTable, other: KeyedTable, key: str, since: int) -> DataFrame:
     """For the ``key`` values changed in either table: the rows of ``own``, then and now, beside the ``other``'s."""
-    changed = stack(table.keys_changed_after(since).select(key) for table in (own, other)) if since else None
+    touched = stack(table.keys_changed_after(since).select(key) for table in (own, other))
+    changed = KeySet.of(touched) if since else None
     others = other.then_and_now(since, changed).select(key, F.struct("then", "now").alias("other"))
     return own.then_and_now(since, changed).join(others, key, "left")
 

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
+from tillroll.sources.editions import Edition
+
+# Small pages let a lookup in a sorted file skip nearly all of it.
+ROWS_PER_SORTED_PAGE = 256
 
 
 class NameTakenError(ValueError):
@@ -24,15 +28,18 @@ def declare_table(
     partition_by: Sequence[str] = (),
     bucket_by: Sequence[str] = (),
     buckets: int = 0,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Create a Snappy Parquet table over ``location`` unless the name is taken. Files stay as they are."""
     files.make_folder(spark, location)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    bucketing = f"CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
+    sorting = f"SORTED BY ({', '.join(sort_by)})" if sort_by else ""
+    paging = f", 'parquet.page.row.count.limit' '{ROWS_PER_SORTED_PAGE}'" if sort_by else ""
+    bucketing = f"CLUSTERED BY ({', '.join(bucket_by)}) {sorting} INTO {buckets} BUCKETS" if bucket_by else ""
     spark.sql(
         f"""
         CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
-        USING parquet OPTIONS (compression 'snappy')
+        USING parquet OPTIONS (compression 'snappy'{paging})
         {partitioning} {bucketing}
         LOCATION :location
         COMMENT :comment
@@ -51,17 +58,18 @@ def publish_table(rows: DataFrame, name: str, folder: str, comment: str, schema:
     """Make ``rows`` the content of an unpartitioned table, creating it if absent, and return the table.
 
     They are written as a new edition inside ``folder``, and the table is then pointed at that. Readers see
-    the old rows or the new ones, never a mix, and earlier editions stay where they are.
+    the old rows or the new ones, never a mix. A session with another catalog can attach the folder.
     """
     spark = rows.sparkSession
     schema = schema or rows.schema
     folder, is_declared = files.absolute(spark, folder), spark.catalog.tableExists(name)
     if is_declared and not storage_of(spark, name)[0].startswith(f"{folder}/"):
         raise NameTakenError(f"{name} exists, and was not published in {folder}")
-    edition = f"{folder}/{files.new_folder_name()}"
-    rows.select(*schema.names).write.parquet(edition, compression="snappy")
+    edition, short_name = Edition.begin(spark, folder), name.rpartition(".")[2]
+    edition.write(short_name, rows.select(*schema.names))
+    edition.publish()
     if is_declared:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION :edition", args={"edition": edition})
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": edition.path(short_name)})
     else:
-        declare_table(spark, name, schema, edition, comment)
+        declare_table(spark, name, schema, edition.path(short_name), comment)
     return spark.table(name)

@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE. A change is therefore appended as a partition of its own, at a cost that depends only on
 the batch, and a key's changes are combined by one aggregate when they are read. The three kinds of table differ in
-that aggregate.
+that aggregate. Files are bucketed and sorted by key, so a lookup reads only the pages that can hold its keys.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from tillroll.sources.schemas import Table
 
 # Enough for a table whose size the calendar bounds, such as one of daily totals.
 FEW_BUCKETS = 2
+KEY_RANGES = 32
 BOOKKEEPING_COLUMNS = "_version bigint, _deleted boolean, change string"
 
 
@@ -39,6 +40,22 @@ class Change(NamedTuple):
     partition: str
 
 
+class KeySet(NamedTuple):
+    """Distinct keys to look up, and a condition on their first column that all of them meet, for the scans."""
+
+    keys: DataFrame
+    ranges: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> KeySet:
+        """The keys are cut into ``KEY_RANGES`` ranges, so the fewer there are, the fewer stored rows are read."""
+        keys, lead = rows.distinct(), F.col(rows.columns[0])
+        ends = keys.repartitionByRange(KEY_RANGES, lead).groupBy(F.spark_partition_id()).agg(F.min(lead), F.max(lead))
+        # Spark skips buckets for an equality, but not for a range of one value.
+        ranges = [lead == low if low == high else lead.between(low, high) for _, low, high in ends.collect()]
+        return cls(keys, any_of(ranges))
+
+
 class KeyedTable(ABC):
     """A table with one current row per non-null key, changed by one writer at a time.
 
@@ -86,24 +103,24 @@ class KeyedTable(ABC):
         """The rows of the changes that make up the table, as written: a plain scan, for when that will do."""
         return self._scan(self._changes_behind()).select(*self.schema.names)
 
-    def lookup(self, wanted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def lookup(self, wanted: KeySet, hot: HotKeys | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
 
         Unless these are the bucket columns, stored rows may have to be shuffled; name the ``hot`` values then.
         """
-        stored = self._scan(self._changes_behind())
-        matches = salted_join(stored, wanted.distinct(), wanted.columns, "left_semi", hot=hot, spread_by=self.keys)
+        stored = self._scan(self._changes_behind()).where(wanted.ranges)
+        matches = salted_join(stored, wanted.keys, wanted.keys.columns, "left_semi", hot=hot, spread_by=self.keys)
         return self._combine(matches)
 
     def keys_changed_after(self, version: int) -> DataFrame:
         """The keys written by later versions, once for each version that wrote them."""
         return self._scan(self._changes_after(version)).select(*self.keys)
 
-    def then_and_now(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
+    def then_and_now(self, version: int, wanted: KeySet | None = None) -> DataFrame:
         """All keys, or the ``wanted`` ones, with their values ``then``, at ``version``, and ``now``; null if absent."""
         stored = self._scan(self._changes_behind(version) + self._changes_after(version))
         if wanted is not None:
-            stored = stored.join(wanted.distinct(), wanted.columns, "left_semi")
+            stored = stored.where(wanted.ranges).join(wanted.keys, wanted.keys.columns, "left_semi")
         then, now = self._values_from(F.col("_version") <= version), self._values_from(F.lit(True))
         return stored.groupBy(*self.keys).agg(then.alias("then"), now.alias("now"))
 
@@ -135,9 +152,8 @@ class KeyedTable(ABC):
         """Spark reads buckets only through the catalog, so the folder is declared there on first use."""
         name = f"keyed_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
         comment = "The changes of a keyed table; only partitions that are marked complete count"
-        declare_table(
-            self.spark, name, self._stored_schema, self._folder, comment, ["change"], self.bucket_by, self.buckets
-        )
+        layout = {"partition_by": ["change"], "bucket_by": self.bucket_by, "buckets": self.buckets}
+        declare_table(self.spark, name, self._stored_schema, self._folder, comment, **layout, sort_by=self.keys)
         return name
 
     def _changes(self) -> list[Change]:
@@ -181,7 +197,7 @@ class UpsertTable(KeyedTable):
         """
         return self._change(rows, version, delete_where)
 
-    def replace_matching(self, scope: DataFrame, rows: DataFrame, hot: HotKeys | None = None) -> None:
+    def replace_matching(self, scope: KeySet, rows: DataFrame, hot: HotKeys | None = None) -> None:
         """Make ``rows`` the only rows that match ``scope`` (see ``lookup``), writing just the differences."""
         whole_row = F.struct(*self.schema.names)
         old = self.lookup(scope, hot).select(*self.keys, whole_row.alias("old"))

@@ -17,7 +17,7 @@ from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
 from tillroll.plans.states import is_approved, is_paid, is_reversed
 from tillroll.plans.validation import is_valid, valid_events
-from tillroll.sources.keyed_tables import NewestEventTable, UpsertTable
+from tillroll.sources.keyed_tables import KeySet, NewestEventTable, UpsertTable
 from tillroll.sources.lake import Sources
 from tillroll.sources.schemas import APPROVED, EXTRA_INFO, PURCHASE, STORED_AT
 from tillroll.streaming.job import StreamJob, for_each_batch
@@ -91,6 +91,9 @@ class ReversalAlerts(StreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.events = NewestEventTable(spark, f"{location}/events", PURCHASE, keys=["purchase_id", STORED_AT])
+        self.ever_reversed = UpsertTable(
+            spark, f"{location}/ever_reversed", "purchase_id bigint, reversed boolean", ["purchase_id"]
+        )
         columns = """
             purchase_id bigint, reversed_at timestamp_ntz, new_status string, producer_id bigint,
             last_approved_at timestamp_ntz
@@ -104,11 +107,13 @@ class ReversalAlerts(StreamJob):
         return self.reversals.read()
 
     def _store(self, batch: DataFrame) -> None:
-        touched = self.events.upsert(batch).select("purchase_id").distinct()
-        stored = self.events.uncombined()
-        ever_reversed = stored.where(is_reversed()).select("purchase_id").distinct()
-        hot = HotKeys.find(stored, "purchase_id")
-        with cached(touched.join(ever_reversed, "purchase_id", "left_semi")) as suspects:
+        arrived = self.events.upsert(batch)
+        reversed_now = arrived.where(is_reversed()).select("purchase_id", F.lit(True).alias("reversed"))
+        self.ever_reversed.upsert(reversed_now.distinct())
+        touched = KeySet.of(arrived.select("purchase_id"))
+        with cached(self.ever_reversed.lookup(touched).select("purchase_id")) as suspect_ids:
+            suspects = KeySet.of(suspect_ids)
+            hot = HotKeys.find(self.events.uncombined().where(suspects.ranges), "purchase_id")
             self.reversals.replace_matching(suspects, _reversals_among(self.events.lookup(suspects, hot), hot), hot)
 
 
@@ -150,7 +155,7 @@ class ResendBursts(StreamJob):
         return self.bursts.read()
 
     def _store(self, updated_slots: DataFrame) -> None:
-        touched = self.slots.upsert(updated_slots).select("purchase_id").distinct()
+        touched = KeySet.of(self.slots.upsert(updated_slots).select("purchase_id"))
         by_slot = Window.partitionBy("purchase_id").orderBy("slot")
         pause = F.col("first_event_at") - F.lag("last_event_at").over(by_slot)
         bursts = (

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.money import to_amount, to_cents
 from tillroll.jobs.incremental import LiveGmv
-from tillroll.plans.history import newest_rows
+from tillroll.operators.latest import latest_by_key
 from tillroll.plans.states import current_state
 from tillroll.sources.keyed_tables import UpsertTable
 from tillroll.sources.lake import Events, Sources, per_source
@@ -55,7 +55,8 @@ class CurrentRecords(StreamJob):
         self.records = UpsertTable(spark, f"{location}/records", columns, ["purchase_id"])
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
-        newest = newest_rows(streams[HISTORY], first_snapshot_date=F.min("snapshot_date"))
+        first_listed = F.min("snapshot_date")
+        newest = latest_by_key(streams[HISTORY], [HISTORY.key], HISTORY.precedence(), first_snapshot_date=first_listed)
         return {"records": for_each_batch(newest, self.records.upsert)}
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.columns import percent
+from tillroll.functions.dates import month_of
 from tillroll.monitoring.ingestion import verdicts
 from tillroll.operators.stacking import stack
 from tillroll.plans.validation import rejected_events, valid_events
@@ -22,25 +23,17 @@ from tillroll.streaming.job import StreamJob, for_each_batch
 class EventLanding(StreamJob):
     """Appends each distinct valid purchase event once to ``landed``, and invalid ones to ``quarantine``.
 
-    A stream's ``dropDuplicates`` would send every copy of an event to the same task. Events are grouped instead,
-    which collapses copies before the shuffle, and each remembers the times of the batches that brought it. It
-    is new as long as there is only one such time.
+    Copies of an event share its lake date. So events land in folders by month, sorted by date, and a batch is
+    compared with the landed events of just the dates that it touches. The stream keeps no state, and needs no
+    watermark that would drop late rows.
     """
 
     tables = (PURCHASE,)
 
     def writers(self, streams: Sources) -> Mapping[str, DataStreamWriter]:
-        new_events = (
-            valid_events(streams[PURCHASE], PURCHASE)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*PURCHASE.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
         rejected = rejected_events(streams[PURCHASE], PURCHASE).writeStream.format("parquet")
         return {
-            "landed": new_events.writeStream.outputMode("update").foreachBatch(self._land),
+            "landed": valid_events(streams[PURCHASE], PURCHASE).writeStream.foreachBatch(self._land),
             "quarantine": rejected.options(path=f"{self.location}/quarantine", compression="snappy"),
         }
 
@@ -58,13 +51,22 @@ class EventLanding(StreamJob):
         )
 
     def _land(self, events: DataFrame, batch: int) -> None:
-        """A batch's folder appears whole or not at all. One that is run again only has to rebuild its state."""
-        folder, staged = f"{self.location}/landed/batch={batch}", f"{self.location}/staging/{files.new_folder_name()}"
-        if files.exists(self.spark, folder):
-            events.write.format("noop").mode("append").save()
-        else:
-            events.sortWithinPartitions(STORED_AT).write.parquet(staged, compression="snappy")
-            files.move_if_present(self.spark, staged, folder)
+        """A batch's folder appears whole or not at all, so one that is run again has nothing left to do."""
+        landed, staged = f"{self.location}/landed", f"{self.location}/staging/{files.new_folder_name()}"
+        if files.exists(self.spark, f"{landed}/batch={batch}"):
+            return
+        files.make_folder(self.spark, landed)
+        days = [day for (day,) in events.select("transaction_date").distinct().collect()]
+        stored = events.sparkSession.read.schema(f"{PURCHASE.schema.toDDL()}, month date").parquet(landed)
+        same_days = stored.where(
+            F.col("month").isin({day.replace(day=1) for day in days}) & F.col("transaction_date").isin(days)
+        )
+        event = F.struct(*PURCHASE.columns).alias("event")
+        new = events.select(event).distinct().join(same_days.select(event), "event", "left_anti").select("event.*")
+        by_month = new.withColumn("month", month_of("transaction_date")).hint("rebalance", "month")
+        in_order = by_month.sortWithinPartitions("month", "transaction_date", STORED_AT)
+        in_order.write.partitionBy("month").parquet(staged, compression="snappy")
+        files.move_if_present(self.spark, staged, f"{landed}/batch={batch}")
 
 
 class QualityWindows(StreamJob):
