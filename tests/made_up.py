@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.sources.lake import Events
-from tillroll.sources.schemas import ALL_TABLES, COSTS, EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE, Table
+from tillroll.sources.schemas import ALL_TABLES, COSTS, EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE, RUN_LOG, Table
 
 day = date.fromisoformat
 moment = datetime.fromisoformat
@@ -62,6 +62,20 @@ def listing(
     }
 
 
+def logged_run(run_id: int, started: str, status: str | None = "SUCCESS", minutes: int = 10, **fields: object) -> dict:
+    """A record of the run log, by default on lake 1 and for the day before its start."""
+    return {
+        "run_id": run_id,
+        "lake_id": 1,
+        "snapshot_date": moment(started).date() - timedelta(days=1),
+        "status": status,
+        "started_at": moment(started),
+        "finished_at": moment(started) + timedelta(minutes=minutes),
+        "duration_seconds": 60.0 * minutes,
+        **fields,
+    }
+
+
 def frame(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(table, rows), table.schema)
 
@@ -74,7 +88,7 @@ def events(
 
 
 def write_lake(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
-    """A lake with all five tables, empty unless given."""
+    """A lake with all tables, empty unless given."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
         pq.write_table(_arrow_table(table, tables.get(table, [])), folder / f"{table.name}.parquet")
@@ -148,9 +162,23 @@ def messy_tables(seed: int) -> dict[Table, list[dict]]:
         return {"purchase_id": mostly(some_id(130)), **amounts, **_stamps(at())}
 
     def a_listing() -> dict:
-        value, ordered = chance.choice([10.0, 10.0, 19.9, None]), chance.choice(days[3:10])
+        value, ordered = chance.choice([10.0, 10.004, 19.9, None]), chance.choice(days[3:10])
         return listing(chance.choice(runs), some_id(130), value, ordered, chance.choice(subsidiaries))
 
+    def a_run() -> dict:
+        started = f"2021-03-{chance.randint(5, 25):02d} {chance.choice(['02:15:00.5', '06:00:00', '06:00:00'])}"
+        status = chance.choice(["SUCCESS"] * 3 + ["FAILURE"] * 2 + ["success", None])
+        run = logged_run(chance.randint(1, 260), started, status, chance.choice([10, 120, 121, 3000]))
+        return run | {
+            "lake_id": some_id(16),
+            "snapshot_date": run["snapshot_date"] - timedelta(days=chance.choice([0, 0, 0, 3, -2])),
+            "finished_at": mostly(run["finished_at"]),
+            "rows_discarded": mostly(chance.choice([0, 1, 4, 5, 15, 16, 2**62])),
+            "rows_written": mostly(chance.choice([0, 89, 90, 100])),
+            "gmv": mostly(chance.choice([0.0, 100.0, 105.5, 111.0])),
+            "error_message": chance.choice([None, "", "timeout", "é"]),
+        }
+
     def sent_again(row: dict) -> dict:
         if chance.random() < 0.3:
             return row
@@ -165,7 +193,7 @@ def messy_tables(seed: int) -> dict[Table, list[dict]]:
         rows = [make() for _ in range(450)]
         rows += [sent_again(chance.choice(rows)) for _ in range(450)]
         tables[table] = chance.sample(rows, len(rows))
-    return tables
+    return {**tables, RUN_LOG: [a_run() for _ in range(400)]}
 
 
 def _stamps(at: str) -> dict:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from tests.comparing import rows_of
-from tests.made_up import day, events, extra, frame, item, listing, purchase
+from tests.made_up import day, events, extra, frame, item, listing, purchase, write_lake
+from tillroll.models.forecasts import settled_estimate
+from tillroll.monitoring.ingestion import arrival_lag
 from tillroll.plans.revenue import paid_sales
+from tillroll.quality.queries import correction_profile
 from tillroll.reports import audit_trail, finance, gmv, producers, purchases
 from tillroll.reports.linked_purchases import linked_groups
-from tillroll.sources.schemas import HISTORY, PRODUCT_ITEM, PURCHASE
+from tillroll.reports.queries import status_transitions
+from tillroll.sources.schemas import COSTS, HISTORY, PRODUCT_ITEM, PURCHASE
 
 JANUARY = (day("2023-01-01"), day("2023-01-31"))
 FIRST_RUN, SECOND_RUN = "2023-01-31", "2023-02-03"
@@ -121,3 +127,87 @@ def test_purchases_are_linked_by_items_not_by_equal_numbers(spark):
     links = [(1, 10), (2, 10), (2, 11), (3, 11), (10, 1), (11, None)]
     sent = frame(spark, PURCHASE, [purchase(number, EARLY, prod_item_id=named) for number, named in links])
     assert rows_of(linked_groups(sent)) == [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (10, 10, 1, 1), (11, 11, 1, 0)]
+
+
+def test_fractions_of_cents_in_the_history_are_rounded_once(spark):
+    rows = frame(spark, HISTORY, [listing(FIRST_RUN, number, 10.004) for number in range(100)])
+    assert rows_of(gmv.current(rows), "gmv") == [(1000.40,)]
+
+
+def test_periods_that_last_for_hundreds_of_runs(spark):
+    runs = [day("2022-01-01") + timedelta(days=2 * number) for number in range(200)]
+    rows = [listing(str(run), 1, 10.0) for run in runs]
+    rows += [listing(str(run), 2, 10.0 + (at >= 124)) for at, run in enumerate(runs[:-1]) if at != 61]
+    rows += [listing(str(runs[5]), 1, 9.0), listing(str(runs[150]), 1, 12.0)]
+    periods = audit_trail.unchanged_periods(frame(spark, HISTORY, rows))
+    assert rows_of(periods, "purchase_id", "version", "first_snapshot_date", "snapshot_count", "is_current") == [
+        (1, 1, runs[0], 150, False),
+        (1, 2, runs[150], 1, False),
+        (1, 3, runs[151], 49, True),
+        (2, 1, runs[0], 61, False),
+        (2, 2, runs[62], 62, False),
+        (2, 3, runs[124], 75, False),
+    ]
+
+
+def test_resends_corrections_and_reversions(spark, tmp_path):
+    values = {"01-20": 10.0, "01-21": 10.0, "01-22": -1.0, "01-25": 12.0, "02-01": 10.0, "02-02": 10.0}
+    lake = write_lake(tmp_path, {PRODUCT_ITEM: [item(1, f"2023-{sent}", value) for sent, value in values.items()]})
+    assert [(month.month, *figures) for _, month, *figures in rows_of(correction_profile(spark, lake))] == [
+        (1, "correction", 1, 1, 5),
+        (1, "first", 1, 1, 0),
+        (1, "resend", 1, 1, 1),
+        (2, "resend", 1, 1, 13),
+        (2, "reversion", 1, 1, 12),
+    ]
+
+
+def test_a_stay_is_timed_from_its_first_event(spark, tmp_path):
+    sent = [purchase(number, "2023-01-20 10:00", "INICIADA") for number in (1, 2, 3)]
+    sent += [purchase(3, "2023-01-20 10:05", "INICIADA"), purchase(1, "2023-01-20 11:01", "CANCELADA")]
+    sent += [purchase(number, f"2023-01-20 10:0{minute}") for number, minute in ((1, 1), (2, 2), (3, 9))]
+    assert rows_of(status_transitions(spark, write_lake(tmp_path, {PURCHASE: sent}))) == [
+        ("APROVADA", "CANCELADA", 1, 1, 3600.0, 3600.0),
+        ("INICIADA", "APROVADA", 3, 3, 240.0, 120.0),
+    ]
+
+
+def test_items_and_subsidiaries_come_early_late_or_never(spark):
+    items = [item(1, "2023-01-19", 1.0), item(2, "2023-01-19", 0.0), item(2, "2023-01-22", 1.0)]
+    extras = [extra(1, "2023-01-20", None), extra(1, "2023-01-23")]
+    assert rows_of(arrival_lag(events(spark, [purchase(1, EARLY), purchase(2, EARLY)], items, extras))) == [
+        ("item", -1, 1, 0.5),
+        ("item", 2, 1, 1.0),
+        ("subsidiary", None, 1, None),
+        ("subsidiary", 3, 1, 0.5),
+    ]
+
+
+def test_only_the_last_costs_of_counted_purchases_are_deducted(spark):
+    def cost(purchase_id, at, vat, instalments):
+        amounts = {"order_transaction_cost_vat_value": vat, "order_transaction_cost_installment_value": instalments}
+        return extra(purchase_id, at, **amounts)
+
+    sent = [purchase(1, EARLY), purchase(2, EARLY), purchase(3, EARLY, "CANCELADA")]
+    known = events(spark, sent, [item(n, EARLY, 100.0) for n in (1, 2, 3)], [extra(n, EARLY) for n in (1, 2, 3)])
+    costs = frame(spark, COSTS, [cost(1, EARLY, 9.0, None), cost(1, LATE, -2.0, 3.125), cost(3, EARLY, 50.0, 50.0)])
+    assert rows_of(finance.after_costs(known, costs)) == [(JANUARY[0], "nacional", 200.0, -2.0, 3.13, 198.87, 2, 1)]
+
+
+def test_one_of_two_buyers_returns_two_months_later(spark):
+    orders = [(1, "2022-11-30"), (2, "2022-11-01"), (1, "2023-01-01"), (1, "2023-01-02"), (None, "2022-10-01")]
+    sent = [purchase(at, LATE, buyer_id=buyer, order_date=day(ordered)) for at, (buyer, ordered) in enumerate(orders)]
+    known = events(spark, sent, [item(at, LATE, 10.0) for at in range(3)], [extra(at, LATE) for at in range(5)])
+    cohort = day("2022-11-01")
+    assert rows_of(finance.buyer_cohorts(known)) == [(cohort, 0, 2, 2, 20.0, 1.0), (cohort, 2, 1, 2, 10.0, 0.5)]
+
+
+def test_a_young_day_is_expected_to_grow_as_a_settled_one_did(spark):
+    arrivals = [("20", "20", 40.0), ("20", "21", 40.0), ("20", "22", 20.0), ("20", "23", 7.0), ("25", "25", 10.0)]
+    sent = [purchase(at, f"2023-01-{on}", order_date=day(f"2023-01-{own}")) for at, (own, on, _) in enumerate(arrivals)]
+    items = [item(at, "2023-01-01", value) for at, (_, _, value) in enumerate(arrivals)]
+    known = events(spark, sent, items, [extra(at, "2023-01-01") for at in range(5)])
+    assert rows_of(settled_estimate(known, day("2023-01-25"), settles_after=2)) == [
+        (day("2023-01-24"), 1, 0.0, 1.25, 0.0),
+        (day("2023-01-25"), 0, 10.0, 2.5, 25.0),
+    ]

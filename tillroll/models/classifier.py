@@ -16,8 +16,8 @@ from tillroll.workspace import materialize
 FOLDS = 5
 GROUPS = ("producer_id", "buyer_id")
 # The weights, in purchases, that the overall rate has in a group's own. How far a few purchases can be trusted
-# depends on what is predicted, so the regression is given a light and a heavy smoothing to mix.
-PRIOR_WEIGHTS = (2, 16)
+# depends on what is predicted, so the regression is given a wide range, and weighs it on the training rows alone.
+PRIOR_WEIGHTS = (1, 4, 16, 64)
 
 
 def predict_unlabelled(purchases: DataFrame, features: Sequence[str]) -> DataFrame:

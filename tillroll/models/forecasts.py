@@ -19,18 +19,19 @@ from tillroll.reports.gmv import daily_totals
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import SUBSIDIARIES
 
-TRAINING_PERIOD = timedelta(weeks=26)
 # Training days above this quantile, such as launches, are capped at it so that they do not lift the trend.
 PEAK_QUANTILE = 0.95
 
 
-def daily_forecast(history: DataFrame, first_day: date, last_day: date, band_deviations: float) -> DataFrame:
-    """Each subsidiary's GMV on the days of a period, beside what the weeks before it led one to expect.
+def daily_forecast(
+    history: DataFrame, first_day: date, last_day: date, band_deviations: float, training_weeks: int = 26
+) -> DataFrame:
+    """Each subsidiary's GMV on the days of a period, beside what the ``training_weeks`` before it suggested.
 
     The model is a straight trend plus an offset per weekday, fitted to the square root of GMV, on which the
     noise is about even. The band spans ``band_deviations`` residual standard deviations to either side.
     """
-    start = first_day - TRAINING_PERIOD
+    start = first_day - timedelta(weeks=training_weeks)
     calendar = (
         history.sparkSession.range(1, numPartitions=1)
         .select(each_day(F.lit(start), F.lit(last_day)).alias("order_date"))

@@ -43,12 +43,15 @@ def gmv_daily_forecast(
     first_day: date = date(2023, 1, 1),
     last_day: date = date(2023, 1, 31),
     band_deviations: float = 3.0,
+    training_weeks: int = 26,
 ) -> DataFrame:
     """Expected daily GMV per subsidiary, and the days that diverge from it.
 
-    Unlike a fixed threshold, the band allows for growth and for the day of the week.
+    Unlike a fixed threshold, the band allows for growth and for the day of the week. A straight trend holds only for
+    so long, so the model learns from the last ``training_weeks`` before the period.
     """
-    return forecasts.daily_forecast(Lake(spark, lake_dir).read(HISTORY), first_day, last_day, band_deviations)
+    history = Lake(spark, lake_dir).read(HISTORY)
+    return forecasts.daily_forecast(history, first_day, last_day, band_deviations, training_weeks)
 
 
 def gmv_settled_estimate(

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Mapping
 from datetime import date
 from importlib import import_module
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -28,12 +29,18 @@ def default_parameters(query: Query) -> dict[str, object]:
 
 
 def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
-    """Parameters given as text, converted to the types of their defaults."""
-    defaults = default_parameters(query)
+    """Parameters given as text, converted to their declared types."""
+    defaults, declared = default_parameters(query), get_type_hints(query)
     parameters = {}
     for name, text in texts.items():
         if name not in defaults:
             raise ValueError(f"{query.__name__} has no parameter {name}; it takes {sorted(defaults)}")
-        convert = date.fromisoformat if isinstance(defaults[name], date) else type(defaults[name])
-        parameters[name] = convert(text)
+        kind, *_ = get_args(declared[name]) or [declared[name]]
+        parameters[name] = {date: date.fromisoformat, bool: _parse_flag}.get(kind, kind)(text)
     return parameters
+
+
+def _parse_flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"{text} is neither true nor false")
+    return text.lower() == "true"

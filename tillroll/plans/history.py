@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import differs, record
-from tillroll.functions.money import to_cents, total_or_null
-from tillroll.operators.latest import latest_by_key
+from tillroll.functions.columns import differs, or_zero, record
+from tillroll.functions.dates import dates_between
+from tillroll.functions.money import to_cents, total_or_null, unrounded_cents
+from tillroll.operators.latest import latest_by_key, top_row_by_key
 from tillroll.operators.skew import reduce_and_cluster
 from tillroll.sources.schemas import HISTORY
 
 # The columns whose change alters what a purchase contributes to GMV.
 TRACKED_COLUMNS = ("order_date", "release_date", "purchase_value", "subsidiary")
+RUNS_PER_MASK = 62
 
 
-def newest_rows(history: DataFrame, through: str | None = None, **also: Column) -> DataFrame:
+def newest_rows(history: DataFrame, through: str | None = None) -> DataFrame:
     """Each purchase's row from the last snapshot that lists it, with the columns up to ``through``."""
-    return latest_by_key(history, ["purchase_id"], HISTORY.precedence(through), **also)
+    return top_row_by_key(history, ["purchase_id"], HISTORY.precedence(through))
 
 
 def without_repeats(history: DataFrame, through: str | None = None) -> DataFrame:
@@ -32,6 +37,37 @@ def purchase_tracks(history: DataFrame, through: str | None = "subsidiary") -> D
     return reduce_and_cluster(history, "purchase_id", lambda rows: without_repeats(rows, through))
 
 
+def listed_stretches(history: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Each purchase's states with stretches, ``first_run`` to ``last_run``, of the sorted ``runs`` that listed them.
+
+    Listings are first folded into a bit per run, by a hash aggregate that sorts nothing and collapses copies, so all
+    later steps see about one row per purchase. A long stretch comes in parts, one for every ``RUNS_PER_MASK`` runs.
+    """
+    origin = runs[0] if runs else date.min
+    numbers = [bisect_left(runs, day) for day in dates_between(origin, max(runs, default=origin))]
+    run = F.from_json(F.lit(json.dumps(numbers)), "array<int>")[F.datediff("snapshot_date", F.lit(origin))]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), run % RUNS_PER_MASK)
+    masks = history.groupBy("purchase_id", *HISTORY.payload, (run - run % RUNS_PER_MASK).alias("base"))
+    # Where a repeated run listed several states, the greatest holds.
+    by_state = Window.partitionBy("purchase_id", "base").orderBy(*map(F.desc_nulls_last, HISTORY.payload))
+    taken = or_zero(F.bit_or("listed").over(by_state.rowsBetween(Window.unboundedPreceding, -1)))
+    held = F.col("held")
+
+    def runs_without(neighbours: Column) -> Column:
+        edges = held.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.sequence(F.lit(0), F.lit(min(len(runs), RUNS_PER_MASK)))
+        return F.transform(F.filter(places, lambda place: F.getbit(edges, place) == 1), lambda at: F.col("base") + at)
+
+    ends = (runs_without(F.shiftleft(held, 1)), runs_without(F.shiftright(held, 1)))
+    return (
+        masks.agg(F.bit_or(bit).alias("listed"))
+        .repartition("purchase_id")
+        .withColumn("held", F.col("listed").bitwiseAND(F.bitwise_not(taken)))
+        .select("*", F.inline(F.zip_with(*ends, lambda first, last: record(first_run=first, last_run=last))))
+        .drop("base", "listed", "held")
+    )
+
+
 def known_on(history: DataFrame, day: date) -> DataFrame:
     """The snapshots up to and including ``day``."""
     return history.where(F.col("snapshot_date") <= day)
@@ -92,5 +128,5 @@ def partition_totals(history: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("purchase_id").alias("purchase_count"),
         F.count_if(F.col("purchase_value").isNull()).alias("null_value_count"),
-        total_or_null(to_cents("purchase_value")).alias("value_sum"),
+        total_or_null(unrounded_cents("purchase_value")).alias("value_sum"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
 from tillroll.operators.latest import latest_by_key
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.plans.states import hot_items, is_paid
 from tillroll.sources.schemas import PRODUCT_ITEM, PURCHASE, Table
 
@@ -20,17 +20,23 @@ ITEM_MATCH = ("prod_item_id", "prod_item_partition")
 
 def paid_sales(purchase_events: DataFrame, item_events: DataFrame) -> DataFrame:
     """One row per paid purchase with a matching item: its producer, product, release date and ``cents``."""
-    purchases = _newest_event(purchase_events, PURCHASE, "prod_item_partition").where(is_paid())
-    items = _newest_event(item_events, PRODUCT_ITEM, "purchase_value")
+    purchases = newest_events(purchase_events, PURCHASE, "prod_item_partition")
+    items = newest_events(item_events, PRODUCT_ITEM, "purchase_value")
+    return sales_of_states(purchases, items, hot_items(purchase_events))
+
+
+def sales_of_states(purchases: DataFrame, items: DataFrame, hot: HotKeys) -> DataFrame:
+    """``paid_sales`` from the ``newest_events`` of purchases and items."""
     return salted_join(
-        purchases.select("purchase_id", "producer_id", "release_date", *ITEM_MATCH),
+        purchases.where(is_paid()).select("purchase_id", "producer_id", "release_date", *ITEM_MATCH),
         items.select(*ITEM_MATCH, "product_id", to_cents("purchase_value").alias("cents")),
         ITEM_MATCH,
         "inner",
-        hot=hot_items(purchase_events),
+        hot=hot,
         spread_by=["purchase_id"],
     )
 
 
-def _newest_event(events: DataFrame, table: Table, through: str) -> DataFrame:
+def newest_events(events: DataFrame, table: Table, through: str | None = None) -> DataFrame:
+    """The newest event of every id, valid or not."""
     return latest_by_key(events.where(F.col(table.key).isNotNull()), [table.key], table.precedence(through))

@@ -138,7 +138,7 @@ rebuilt_snapshot AS (
 
 -- One history row per snapshot and purchase.
 history_row AS (
-    SELECT *, purchase_value::DECIMAL(18, 2) AS amount FROM gmv_purchase_snapshot
+    SELECT *, purchase_value::DECIMAL(18, 6) AS amount FROM gmv_purchase_snapshot
     QUALIFY row_number() OVER (PARTITION BY snapshot_date, purchase_id ORDER BY order_date DESC, release_date DESC,
         purchase_status DESC, purchase_value DESC NULLS LAST, subsidiary DESC, transaction_date DESC) = 1
 ),
@@ -180,4 +180,13 @@ paid_sale AS (
             item_quantity DESC NULLS LAST, purchase_value DESC NULLS LAST) = 1
     ) i USING (prod_item_id, prod_item_partition)
     WHERE p.release_date IS NOT NULL
+),
+
+-- One record per logged run.
+logged_run AS (
+    SELECT *, status IS DISTINCT FROM 'SUCCESS' AS failed FROM snapshot_run_log
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY finished_at DESC NULLS LAST, lake_id DESC,
+        snapshot_date DESC, status DESC NULLS LAST, rows_received DESC NULLS LAST, rows_discarded DESC NULLS LAST,
+        rows_deduplicated DESC NULLS LAST, rows_written DESC NULLS LAST, gmv DESC NULLS LAST, started_at DESC,
+        duration_seconds DESC NULLS LAST, error_message DESC NULLS LAST) = 1
 )

@@ -82,13 +82,13 @@ def replay_audit(history: DataFrame, events: Events, snapshot_date: date) -> Dat
     stored, rebuilt = F.col("stored"), F.col("rebuilt")
     finding = F.when(rebuilt.isNull(), "only_stored").when(stored.isNull(), "only_rebuilt").otherwise("differs")
     return (
-        stored_rows.select("purchase_id", tracked_state().alias("stored"))
+        stored_rows.select("purchase_id", "purchase_value", tracked_state().alias("stored"))
         .join(rebuilt_rows.select("purchase_id", tracked_state().alias("rebuilt")), "purchase_id", "full")
         .where(differs(stored, rebuilt))
         .select(
             "purchase_id",
             finding.alias("finding"),
-            to_amount(stored.cents).alias("stored_value"),
+            F.col("purchase_value").alias("stored_value"),
             to_amount(rebuilt.cents).alias("rebuilt_value"),
             stored.subsidiary.alias("stored_subsidiary"),
             rebuilt.subsidiary.alias("rebuilt_subsidiary"),

@@ -5,5 +5,5 @@ SELECT purchase_id,
        s.subsidiary AS stored_subsidiary, r.subsidiary AS rebuilt_subsidiary
 FROM (SELECT * FROM history_row WHERE snapshot_date = DATE '2023-01-31') s
 FULL JOIN (SELECT * FROM rebuilt_snapshot WHERE snapshot_date = DATE '2023-01-31') r USING (purchase_id)
-WHERE (s.order_date, s.release_date, s.amount, s.subsidiary)
+WHERE (s.order_date, s.release_date, round(s.amount, 2), s.subsidiary)
     IS DISTINCT FROM (r.order_date, r.release_date, r.purchase_value::DECIMAL(18, 2), r.subsidiary)

@@ -14,10 +14,10 @@ from tillroll.plans.history import (
     TRACKED_COLUMNS,
     known_on,
     last_run_date,
+    listed_stretches,
     newest_rows,
-    purchase_tracks,
+    run_dates,
     run_to_run,
-    with_adjacent_runs,
     without_repeats,
 )
 from tillroll.sources.schemas import HISTORY
@@ -36,19 +36,21 @@ def unchanged_periods(history: DataFrame, purchase_id: int | None = None) -> Dat
     A run that leaves the purchase out ends a period; a day without a run does not.
     """
     listings = history if purchase_id is None else history.where(F.col("purchase_id") == purchase_id)
-    by_run = Window.partitionBy("purchase_id").orderBy("snapshot_date")
+    runs = sorted(run_dates(history))
+    date_of_run = F.lit(runs).cast("array<date>")
+    by_run = Window.partitionBy("purchase_id").orderBy("first_run")
     state = F.struct(*HISTORY.payload)
-    was_absent = differs("previous_run", F.lag("snapshot_date").over(by_run))
+    was_absent = differs(F.col("first_run") - 1, F.lag("last_run").over(by_run))
     return (
-        with_adjacent_runs(purchase_tracks(listings), history)
+        listed_stretches(listings, runs)
         .withColumn("opens_period", was_absent | differs(state, F.lag(state).over(by_run)))
         .withColumn("version", F.count_if("opens_period").over(by_run))
         .groupBy("purchase_id", "version", *HISTORY.payload)
         .agg(
-            F.min("snapshot_date").alias("first_snapshot_date"),
-            F.max("snapshot_date").alias("last_snapshot_date"),
-            F.count("*").alias("snapshot_count"),
-            F.bool_or(F.col("next_run").isNull()).alias("is_current"),
+            date_of_run[F.min("first_run")].alias("first_snapshot_date"),
+            date_of_run[F.max("last_run")].alias("last_snapshot_date"),
+            F.sum(F.col("last_run") - F.col("first_run") + 1).alias("snapshot_count"),
+            (F.max("last_run") == len(runs) - 1).alias("is_current"),
         )
         .select(
             "purchase_id",

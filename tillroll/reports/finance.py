@@ -13,12 +13,13 @@ from tillroll.plans.states import assemble, current_state, exclusion_reason, gmv
 from tillroll.plans.timeline import gmv_movements
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import COSTS, STORED_AT
+from tillroll.workspace import materialize
 
 
 def known_each_day(events: Events) -> DataFrame:
     """Each subsidiary's total GMV as it stood at the end of every day on which an event was stored."""
     event_days = stack(rows.select(day_of(STORED_AT).alias("known_date")) for rows in events.sources.values())
-    known_dates = event_days.distinct()
+    known_dates = materialize(event_days.distinct(), "known-dates")
     by_day = Window.partitionBy("subsidiary").orderBy("day")
     balances = (
         gmv_movements(events, by="subsidiary")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import or_zero, record
 from tillroll.functions.dates import each_day, each_period, month_of
-from tillroll.functions.money import to_amount, to_cents, total_or_null
+from tillroll.functions.money import to_amount, total_or_null, unrounded_cents
 from tillroll.functions.text import value_meant
-from tillroll.plans.history import known_on, last_run_date, newest_rows, purchase_tracks, without_repeats
+from tillroll.plans.history import known_on, last_run_date, newest_rows, purchase_tracks
 from tillroll.sources.schemas import HISTORY, SUBSIDIARIES
 
 SAME_WEEKDAY_LAST_YEAR = 364
@@ -35,7 +35,7 @@ def current_net(history: DataFrame, reference_date: date | None = None) -> DataF
     if reference_date:
         history = known_on(history, reference_date)
     last_snapshot = history.where(F.col("snapshot_date") == last_run_date(history))
-    return _daily_report(without_repeats(last_snapshot, "subsidiary"))
+    return _daily_report(newest_rows(last_snapshot, "subsidiary"))
 
 
 def as_of(history: DataFrame, reference_date: date, first_day: date, last_day: date) -> DataFrame:
@@ -55,12 +55,16 @@ def as_of_strict(history: DataFrame, reference_date: date, first_day: date, last
 
 
 def daily_totals(history: DataFrame) -> DataFrame:
-    """Current GMV per order date and subsidiary in additive terms: ``cents``, ``purchases``, ``valued``."""
+    """Current GMV per order date and subsidiary in additive terms: ``cents``, ``purchases``, ``valued``.
+
+    ``cents`` are whole; totals over several days add up the ``unrounded`` ones.
+    """
+    value = unrounded_cents("purchase_value")
     return (
         newest_rows(history, "subsidiary")
-        .withColumn("cents", to_cents("purchase_value"))
         .groupBy("order_date", "subsidiary")
-        .agg(F.sum("cents").alias("cents"), F.count("*").alias("purchases"), F.count("cents").alias("valued"))
+        .agg(F.sum(value).alias("unrounded"), F.count("*").alias("purchases"), F.count(value).alias("valued"))
+        .withColumn("cents", F.round("unrounded").cast("bigint"))
     )
 
 
@@ -73,7 +77,7 @@ def by_documented_subsidiary(history: DataFrame) -> DataFrame:
         .withColumn("subsidiary", value_meant("spelling", SUBSIDIARIES))
         .groupBy("order_date", "subsidiary")
         .agg(
-            total_or_null("cents").alias("gmv"),
+            total_or_null("unrounded").alias("gmv"),
             F.sum("purchases").alias("purchase_count"),
             or_zero(F.sum(F.when(is_respelt, F.col("purchases")))).alias("respelt_count"),
         )
@@ -88,16 +92,16 @@ def period_rollup(history: DataFrame) -> DataFrame:
         .select("*", each_period("order_date", ["day", "month", "year", "all"]))
         .groupingSets([[*period, "subsidiary"], period], *period, "subsidiary")
         .agg(
-            total_or_null("cents").alias("gmv"),
+            total_or_null("unrounded").alias("gmv"),
             F.sum("purchases").alias("purchase_count"),
-            F.try_divide(total_or_null("cents"), F.sum("valued")).alias("average_value"),
+            F.try_divide(to_amount(F.sum("unrounded")), F.sum("valued")).alias("average_value"),
         )
     )
 
 
 def running_totals(history: DataFrame) -> DataFrame:
     """Current daily GMV beside the month to date, the trailing week and the same weekday a year before."""
-    cents = F.sum(or_zero("cents"))
+    cents = F.sum(or_zero("unrounded"))
     days = Window.partitionBy("subsidiary").orderBy(F.unix_date("order_date"))
     days_of_month = Window.partitionBy("subsidiary", month_of("order_date")).orderBy("order_date")
     year_ago = days.rangeBetween(-SAME_WEEKDAY_LAST_YEAR, -SAME_WEEKDAY_LAST_YEAR)
@@ -105,9 +109,9 @@ def running_totals(history: DataFrame) -> DataFrame:
         "order_date",
         "subsidiary",
         to_amount(or_zero("cents")).alias("gmv"),
-        to_amount(cents.over(days_of_month)).alias("month_to_date"),
-        to_amount(cents.over(days.rangeBetween(-6, 0))).alias("trailing_7_days"),
-        to_amount(cents.over(year_ago)).alias("year_ago_gmv"),
+        to_amount(F.round(cents.over(days_of_month))).alias("month_to_date"),
+        to_amount(F.round(cents.over(days.rangeBetween(-6, 0)))).alias("trailing_7_days"),
+        to_amount(F.round(cents.over(year_ago))).alias("year_ago_gmv"),
     )
 
 
@@ -121,7 +125,7 @@ def restatement(history: DataFrame, close_date: date) -> DataFrame:
 
     def figures(view: str) -> list[Column]:
         chosen = F.col("view") == view
-        cents = or_zero(F.sum(F.when(chosen, to_cents("purchase_value"))))
+        cents = or_zero(F.round(F.sum(F.when(chosen, unrounded_cents("purchase_value")))))
         return [cents.alias(f"{view}_cents"), F.count_if(chosen).alias(f"{view}_count")]
 
     difference = F.col("current_cents") - F.col("closed_cents")
@@ -156,7 +160,7 @@ def vintage_matrix(history: DataFrame, first_date: date, last_date: date) -> Dat
         .withColumn("until", F.least(F.date_sub(next_listing, 1), F.lit(last_date)))
         .where(F.col("since") <= F.col("until"))
         .groupBy("since", "until", month_of("order_date").alias("order_month"), "subsidiary")
-        .agg(F.sum(to_cents("purchase_value")).alias("cents"), F.count("*").alias("purchases"))
+        .agg(F.sum(unrounded_cents("purchase_value")).alias("cents"), F.count("*").alias("purchases"))
     )
     return (
         spans.withColumn("reference_date", each_day("since", "until"))
@@ -169,7 +173,7 @@ def _daily_report(one_row_per_purchase: DataFrame) -> DataFrame:
     return (
         one_row_per_purchase.groupBy(F.col("order_date").alias("transaction_date"), "subsidiary")
         .agg(
-            total_or_null(to_cents("purchase_value")).alias("gmv"),
+            total_or_null(unrounded_cents("purchase_value")).alias("gmv"),
             F.count("*").alias("purchase_count"),
             F.max("snapshot_date").alias("last_processed_at"),
         )

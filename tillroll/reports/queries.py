@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.revenue import paid_sales
 from tillroll.plans.states import current_state, rebuild_snapshot
-from tillroll.reports import audit_trail, finance, gmv, producers, purchases
+from tillroll.reports import audit_trail, finance, gmv, producers, purchases, sql_layer
+from tillroll.reports.event_trail import event_trail
 from tillroll.reports.linked_purchases import linked_groups
+from tillroll.session import shuffle_width
 from tillroll.sources.catalog import publish_table
 from tillroll.sources.lake import Lake
 from tillroll.sources.schemas import COSTS, HISTORY, PRODUCT_ITEM, PURCHASE
@@ -125,12 +127,43 @@ def purchase_state_at(spark: SparkSession, lake_dir: str, *, reference_date: dat
     return audit_trail.state_at(Lake(spark, lake_dir).read(HISTORY), reference_date)
 
 
-def purchase_history(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every purchase's history rows, collapsed into periods of unchanged state.
+def purchase_history(spark: SparkSession, lake_dir: str, *, purchase_id: int | None = None) -> DataFrame:
+    """The history rows of every purchase, or of one, collapsed into periods of unchanged state.
 
     An auditor sees each version of a purchase once, with the snapshots in which it held.
     """
-    return audit_trail.unchanged_periods(Lake(spark, lake_dir).read(HISTORY))
+    return audit_trail.unchanged_periods(Lake(spark, lake_dir).read(HISTORY), purchase_id)
+
+
+def purchase_event_trail(spark: SparkSession, lake_dir: str, *, purchase_id: int | None = None) -> DataFrame:
+    """Each event about every purchase, or about one, with what the job made of it and the next snapshot to list it.
+
+    It lets an auditor follow a figure back to what the sources sent. The command trail shows the history beside it.
+    """
+    lake = Lake(spark, lake_dir)
+    return event_trail(lake.events(), lake.read(HISTORY), purchase_id)
+
+
+def sql_reporting_layer(
+    spark: SparkSession,
+    lake_dir: str,
+    *,
+    reference_date: date = MONTH_END,
+    first_day: date = MONTH_START,
+    last_day: date = MONTH_END,
+    year: int = 2021,
+) -> DataFrame:
+    """Publish the tables for SQL readers, and return the four headline reports as a new session reads them.
+
+    That session knows nothing but the folder. Plain sums over these tables count no resend or snapshot twice.
+    """
+    folder = Workspace(spark, "reporting").root
+    sql_layer.publish(*Lake(spark, lake_dir).sources([PURCHASE, PRODUCT_ITEM, HISTORY]).values(), folder)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.shuffle.partitions", shuffle_width(spark))
+    sql_layer.attach(reader, folder)
+    sql_layer.choose(reader, dict(zip(sql_layer.VARIABLES, (reference_date, first_day, last_day, year))))
+    return reader.sql(sql_layer.ALL_REPORTS)
 
 
 def snapshot_changes(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT order_date AS transaction_date, subsidiary, sum(purchase_value::DECIMAL(18, 2))::DOUBLE AS gmv,
+SELECT order_date AS transaction_date, subsidiary, round(sum(purchase_value::DECIMAL(18, 6)), 2)::DOUBLE AS gmv,
        count(*) AS purchase_count
 FROM (
     SELECT DISTINCT ON (purchase_id) * FROM gmv_purchase_snapshot

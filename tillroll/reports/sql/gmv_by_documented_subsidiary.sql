@@ -1,4 +1,4 @@
-SELECT order_date, meant AS subsidiary, sum(amount)::DOUBLE AS gmv, count(*) AS purchase_count,
+SELECT order_date, meant AS subsidiary, round(sum(amount), 2)::DOUBLE AS gmv, count(*) AS purchase_count,
        count(*) FILTER (spelling <> meant) AS respelt_count
 FROM (
     SELECT order_date, amount, subsidiary AS spelling,

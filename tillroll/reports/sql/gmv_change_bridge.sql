@@ -1,6 +1,6 @@
 WITH sides AS (
     SELECT snapshot_date, older.subsidiary AS was, newer.subsidiary AS now,
-           coalesce(older.amount, 0) AS old_amount, coalesce(newer.amount, 0) AS new_amount,
+           coalesce(round(older.amount, 2), 0) AS old_amount, coalesce(round(newer.amount, 2), 0) AS new_amount,
            unnest(list_distinct([older.subsidiary, newer.subsidiary])) AS subsidiary
     FROM run_pair
 )

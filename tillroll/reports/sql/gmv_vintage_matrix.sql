@@ -1,5 +1,5 @@
 SELECT reference_date, date_trunc('month', order_date)::DATE AS order_month, subsidiary,
-       sum(amount)::DOUBLE AS gmv, count(*) AS purchase_count
+       round(sum(amount), 2)::DOUBLE AS gmv, count(*) AS purchase_count
 FROM (
     SELECT day::DATE AS reference_date, h.*
     FROM generate_series(DATE '2023-01-25', DATE '2023-02-10', INTERVAL 1 DAY) days(day)
