@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shlex
+import subprocess
+import sys
 import uuid
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.made_up import day, deliver, extra, item, purchase
 from tillroll.cli import main
+from tillroll.jobs.monitored import AlertError
 from tillroll.named_queries import named_queries
 from tillroll.sources.schemas import COSTS, EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE
 
@@ -53,10 +56,11 @@ def test_keeping_a_history(run, stored):
     run("query snapshot_fingerprints --output {tmp}/fingerprints")
     run("monitored-snapshot --table {db}.history --run-date 2023-01-23 --run-log {tmp}/log --output {tmp}/runs")
     run("backfill 2023-01-20 2023-01-22 --table {db}.history")
-    run("flow --table {db}.history --run-date 2023-01-24 --output {tmp}/report")
+    run("flow --table {db}.history --run-date 2023-01-24 --run-log {tmp}/log --fail-on-alert --output {tmp}/report")
     run("append-changes --table {db}.history --run-date 2023-01-25")
     run("verify-history --fingerprints {tmp}/fingerprints")
-    assert stored("runs", "status", "alerts") == [("SUCCESS", "")]
+    assert stored("runs", "status", "alerts", "alert") == [("SUCCESS", "", False)]
+    assert stored("log", "snapshot_date", "alerts") == [(day("2023-01-22"), ""), (day("2023-01-23"), "")]
     assert stored("report") == [(day("2023-01-20"), "nacional", 12.5, 1, day("2023-01-23"))]
 
     run("reprocess 2023-01-20 --table {db}.history")
@@ -102,3 +106,34 @@ def test_a_query_takes_typed_parameters(run, stored):
     assert stored("past", "purchase_value") == [(10.0,)]
     with pytest.raises(ValueError, match="no parameter month"):
         run("query top_producers --set month=1")
+
+
+def test_the_flow_takes_a_cut_off_logs_beside_the_history_and_can_fail_on_an_alert(run, stored):
+    run("flow --table {db}.history --run-date 2023-01-21 --cut-off --output {tmp}/report")
+    assert stored("report", "gmv") == [(10.0,)]
+    with pytest.raises(AlertError, match="gmv_swing"):
+        run("monitored-snapshot --table {db}.history --run-date 2023-01-23 --cut-off --fail-on-alert")
+    assert stored(f"lake/{HISTORY.name}.parquet/_runs/log", "gmv") == [(10.0,), (12.5,)]
+
+    run("trail 1 --output {tmp}/trail")
+    outcomes = [outcome for _, outcome in stored("trail/events", "step", "outcome")]
+    assert outcomes == ["superseded"] * 2 + ["in_force"] * 3
+    assert stored("trail/history", "version", "purchase_value") == [(1, 10.0), (2, 12.5)]
+    run("query purchase_history --set purchase_id=2 --output {tmp}/other")
+    assert stored("other") == []
+
+
+def test_another_process_reads_what_was_last_published(run, stored, tmp_path, pytestconfig):
+    for run_date in ("2023-01-21", "2023-01-23"):
+        run(f"snapshot --table {{db}}.history --run-date {run_date} --cut-off")
+        run("publish-reports --folder {tmp}/reports")
+    run("publish-rollup --database {db} --folder {tmp}/tables/rollup")
+    statement = """
+        SELECT (SELECT gmv FROM gmv_current) now, (SELECT gmv FROM gmv_as_of) earlier,
+               (SELECT total_revenue FROM top_producers) revenue, (SELECT max(gmv) FROM gmv_by_period) total
+    """
+    options = f"--published {tmp_path}/reports --published {tmp_path}/tables --output {tmp_path}/read".split()
+    options += "--set reference_date=2023-01-21 --set revenue_year=2023".split()
+    command = [sys.executable, "-m", "tillroll", "--conf", "spark.sql.shuffle.partitions=2", "sql", statement, *options]
+    subprocess.run(command, cwd=pytestconfig.rootpath, check=True, timeout=300)
+    assert stored("read") == [(12.5, 10.0, 12.5, 12.5)]

@@ -14,14 +14,15 @@ from tests.comparing import rows_of, stored_files
 from tests.made_up import MadeUpStop, day, events, extra, frame, item, listing, purchase, stop, write_lake
 from tillroll.jobs import compaction, daily, repair
 from tillroll.jobs.incremental import LiveGmv
-from tillroll.jobs.monitored import RunLog, WriteCheckError, run_monitored
+from tillroll.jobs.monitored import AlertError, MonitoredJob, RunLog, WriteCheckError
 from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
 from tillroll.plans.states import current_state
 from tillroll.reports import gmv
 from tillroll.sources.catalog import NameTakenError, publish_table
+from tillroll.sources.drift import MissingColumnsError
 from tillroll.sources.history_table import HistoryTable, Layout, LayoutError
-from tillroll.sources.lake import Lake, MissingColumnsError
+from tillroll.sources.lake import Lake
 from tillroll.sources.schemas import EVENT_TABLES, EXTRA_INFO, GMV_SOURCES, HISTORY, PRODUCT_ITEM, PURCHASE, STORED_AT
 
 # Purchases 1 to 3 count from the 20th. Item 1 is repriced on the 21st, and purchase 2 is refunded on the 22nd.
@@ -86,7 +87,7 @@ def test_a_failed_stage_is_named_and_stops_the_flow(lake, folders_without_status
 def test_every_run_is_logged_with_its_figures(lake, new_history, run_log):
     history = new_history()
     for _ in range(2):
-        (record,) = run_monitored(lake.event_folders(), history, run_log, RUN_DATE).collect()
+        (record,) = MonitoredJob(lake.event_folders(), history, run_log).run(RUN_DATE).record.drop("run_id").collect()
     assert record[:7] == (SNAPSHOT_DATE, "SUCCESS", 11, 1, 2, 2, 12.5)
     assert record.error_message is None
     assert timedelta(seconds=record.duration_seconds) == record.finished_at - record.started_at
@@ -95,16 +96,34 @@ def test_every_run_is_logged_with_its_figures(lake, new_history, run_log):
 
 def test_a_failed_run_is_logged_and_raised(folders_without_status, new_history, run_log):
     with pytest.raises(MissingColumnsError):
-        run_monitored(folders_without_status, new_history(), run_log, RUN_DATE)
+        MonitoredJob(folders_without_status, new_history(), run_log).run(RUN_DATE)
     (record,) = run_log.read().collect()
     assert record.status == "FAILURE" and "purchase_status" in record.error_message
 
 
-def test_a_run_fails_if_the_table_holds_other_rows_than_it_computed(spark, lake, new_history, run_log):
-    with_stray_row = new_history(Layout.DAY).create_from(frame(spark, HISTORY, [listing(str(SNAPSHOT_DATE), 9, 1.0)]))
-    with pytest.raises(WriteCheckError):
-        run_monitored(lake.event_folders(), with_stray_row, run_log, RUN_DATE)
-    assert rows_of(run_log.read(), "status", "rows_written") == [("FAILURE", 3)]
+@pytest.mark.parametrize(
+    "stored",
+    [[(1, 12.5, "nacional"), (3, None, "nacional"), (9, 1.0, "nacional")], [(1, 12.5, "nacional"), (3, None, "other")]],
+    ids=["stray row", "right totals under a wrong subsidiary"],
+)
+def test_a_run_fails_if_the_table_holds_other_rows(spark, lake, new_history, run_log, monkeypatch, stored):
+    rows = [listing(str(SNAPSHOT_DATE), number, value, subsidiary=name) for number, value, name in stored]
+    history = new_history().create_from(frame(spark, HISTORY, rows))
+    monkeypatch.setattr(HistoryTable, "publish", lambda *arguments: None)
+    with pytest.raises(WriteCheckError, match="nacional"):
+        MonitoredJob(lake.event_folders(), history, run_log).run(RUN_DATE)
+    assert rows_of(run_log.read(), "status", "rows_written") == [("FAILURE", len(stored))]
+
+
+def test_a_drop_is_logged_as_an_alert_and_can_fail_the_job(lake, new_history, run_log):
+    job = MonitoredJob(lake.event_folders(), new_history(), run_log, cut_off=True)
+    job.run(day("2023-01-22"))
+    figures = (day("2023-01-21"), 2, 3, 12.5, 22.5, False, True)
+    assert rows_of(replace(job, threshold=0.4).run(RUN_DATE).comparison) == [(None, *figures), ("nacional", *figures)]
+    with pytest.raises(AlertError, match="volume_drop,gmv_swing"):
+        replace(job, fail_on_alert=True).run_flow(RUN_DATE)
+    logged = [(status, alerts) for _, status, alerts in rows_of(run_log.read(), "started_at", "status", "alerts")]
+    assert logged == [("SUCCESS", "gmv_swing"), ("SUCCESS", "gmv_swing"), ("SUCCESS", "volume_drop,gmv_swing")]
 
 
 def test_only_changes_are_appended_and_only_once(lake, new_history):

@@ -9,33 +9,64 @@ from datetime import date
 from xxhash import xxh64_intdigest
 
 from tests.comparing import answer, rows_of
-from tests.made_up import day, frame, listing
-from tillroll.monitoring.runs import missing_partitions, run_alerts
+from tests.made_up import day, frame, listing, logged_run, moment
+from tillroll.functions.columns import names_that_hold
+from tillroll.monitoring.run_log import ALERTS, AlertLimits, delivery_calendar, failure_incidents, run_alerts
+from tillroll.monitoring.runs import missing_partitions
 from tillroll.quality.history_checks import altered_snapshots, fingerprints
 from tillroll.quality.queries import snapshot_fingerprints
-from tillroll.sources.schemas import HISTORY
+from tillroll.sources.schemas import HISTORY, RUN_LOG
 
 
 def test_a_run_is_judged_against_the_last_successful_one(spark):
     runs = [
-        ("SUCCESS", 60.0, 100, 10, 1000.0, ""),
-        ("FAILURE", 9000.0, None, None, None, "failed,too_slow"),
-        ("SUCCESS", 60.0, 80, 12, 1050.0, "volume_drop,reject_growth"),
-        ("SUCCESS", 60.0, 81, 12, 2000.0, "gmv_swing"),
+        ("SUCCESS", 1, 100, 10, 1000.0, None, ""),
+        ("FAILURE", 150, None, None, None, 0, "failed,over_time_limit"),
+        ("SUCCESS", 120, 80, 31, 1050.0, 0, "volume_drop,reject_growth"),
+        ("SUCCESS", 1, 72, 93, 2000.0, 2, "gmv_swing"),
+    ]
+    records = [
+        logged_run(number, f"2023-01-2{number}", status, minutes, rows_written=written, rows_discarded=bad, gmv=gmv)
+        for number, (status, minutes, written, bad, gmv, _, _) in enumerate(runs)
+    ]
+    judged = run_alerts(frame(spark, RUN_LOG, records * 2), AlertLimits())
+    named = judged.withColumn("alerts", names_that_hold({name: judged[name] for name in ALERTS}))
+    assert rows_of(named, "run_id", "baseline_run_id", "alerts") == [(at, *run[-2:]) for at, run in enumerate(runs)]
+
+
+def test_a_week_of_deliveries_and_its_incidents(spark):
+    records = [
+        logged_run(1, "2023-01-02 06:00", minutes=120),
+        logged_run(2, "2023-01-03 06:00", "FAILURE", minutes=120),
+        logged_run(2, "2023-01-03 06:00", minutes=130),
+        logged_run(3, "2023-01-05 06:00", "FAILURE", error_message="timeout"),
+        logged_run(4, "2023-01-06 06:00", None, error_message="timeout"),
+        logged_run(5, "2023-01-06 06:20", "FAILURE", error_message="disk"),
+        logged_run(6, "2023-01-06 06:40"),
+        logged_run(7, "2023-01-07 06:00", "FAILURE"),
+    ]
+    log = frame(spark, RUN_LOG, records)
+    calendar = rows_of(delivery_calendar(log, 6, 7200), "snapshot_date", "run_count", "outcome", "newest_available")
+    assert [(own.day, runs, outcome, newest.day) for own, runs, outcome, newest in calendar] == [
+        (1, 1, "on_time", 1),
+        (2, 1, "late", 1),
+        (3, 0, "missed", 2),
+        (4, 1, "undelivered", 2),
+        (5, 3, "on_time", 5),
+        (6, 1, "undelivered", 5),
+    ]
+    assert rows_of(failure_incidents(log)) == [
+        (1, 3, moment("2023-01-05 06:00"), 3, 2, 1, "timeout", 6, 86_400.0 + 50 * 60),
+        (1, 7, moment("2023-01-07 06:00"), 1, 1, 1, None, None, None),
     ]
-    columns = """
-        started_at int, status string, duration_seconds double,
-        rows_written bigint, rows_discarded bigint, gmv double, expected string
-    """
-    log = spark.createDataFrame([(position, *run) for position, run in enumerate(runs)], columns)
-    assert rows_of(run_alerts(log), "started_at", "alerts") == rows_of(log, "started_at", "expected")
 
 
-def test_a_day_is_missing_only_if_it_comes_back(spark):
-    listed = {"2023-01-25": ["01", "02", "03"], "2023-01-26": ["01"], "2023-01-28": ["01", "02"]}
+def test_a_day_is_missing_if_it_comes_back_or_the_newest_run_lost_it(spark):
+    listed = {"2023-01-25": ["01", "02", "03"], "2023-01-26": ["01", "04"], "2023-01-28": ["01", "02"]}
     rows = [listing(run, int(ordered), 5.0, f"2023-01-{ordered}") for run in listed for ordered in listed[run]]
     assert rows_of(missing_partitions(frame(spark, HISTORY, rows))) == [
-        (day("2023-01-26"), day("2023-01-02"), day("2023-01-25"), day("2023-01-28"), 1, 5.0)
+        (day("2023-01-26"), day("2023-01-02"), day("2023-01-25"), day("2023-01-28"), 1, 5.0),
+        (day("2023-01-28"), day("2023-01-04"), day("2023-01-26"), None, 1, 5.0),
     ]
 
 

@@ -9,22 +9,26 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs import compaction, daily, repair
 from tillroll.jobs.incremental import LiveGmv
-from tillroll.jobs.monitored import RunLog, run_monitored
+from tillroll.jobs.monitored import AlertError, MonitoredJob, RunLog
 from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
-from tillroll.monitoring.runs import run_alerts
+from tillroll.monitoring.run_log import ALERTS, AlertLimits, run_alerts
 from tillroll.named_queries import default_parameters, named_queries, parse_parameters
 from tillroll.plans.history import run_dates
 from tillroll.quality.history_checks import altered_snapshots
+from tillroll.reports import sql_layer
+from tillroll.reports.audit_trail import unchanged_periods
+from tillroll.reports.event_trail import event_trail
 from tillroll.reports.gmv import ROLLUP_COMMENT, period_rollup
 from tillroll.session import get_session
 from tillroll.sources.catalog import publish_table
 from tillroll.sources.history_table import HistoryTable, Layout
 from tillroll.sources.lake import EventFolders, Lake, read_table
-from tillroll.sources.schemas import ALL_TABLES, EVENT_TABLES, GMV_SOURCES, HISTORY, Table
+from tillroll.sources.schemas import ALL_TABLES, EVENT_TABLES, GMV_SOURCES, HISTORY, PRODUCT_ITEM, PURCHASE, Table
 from tillroll.streaming.alerts import LateSubsidiaryAlerts, ResendBursts, ReversalAlerts
 from tillroll.streaming.current_state import CurrentRecords, ItemState, StreamingGmv
 from tillroll.streaming.ingestion import EventLanding, QualityWindows
@@ -62,14 +66,17 @@ def snapshot(spark: SparkSession, options: Namespace) -> None:
 
 def monitored_snapshot(spark: SparkSession, options: Namespace) -> None:
     """Add yesterday's snapshot, check it, log the run, and list the logged runs with their alerts."""
-    run_log = RunLog(spark, f"{options.table}_runs", options.run_log)
-    run_monitored(_folders(spark, options), _history(spark, options), run_log, options.run_date)
-    _deliver(run_alerts(run_log.read()).orderBy("started_at", ascending=False), options)
+    job = _monitored_job(spark, options)
+    job.run(options.run_date)
+    _deliver(_judged_runs(job), options)
 
 
 def flow(spark: SparkSession, options: Namespace) -> None:
-    """Add yesterday's snapshot, register it, and report current GMV."""
-    _deliver(daily.run_flow(_folders(spark, options), _history(spark, options), options.run_date), options)
+    """Add yesterday's snapshot, check it, report current GMV, and log the run."""
+    job = _monitored_job(spark, options)
+    report = job.run_flow(options.run_date)
+    _judged_runs(job)
+    _deliver(report, options)
 
 
 def append_changes(spark: SparkSession, options: Namespace) -> None:
@@ -132,6 +139,22 @@ def publish_rollup(spark: SparkSession, options: Namespace) -> None:
     publish_table(rollup, f"{options.database}.gmv_by_period", options.folder, ROLLUP_COMMENT)
 
 
+def publish_reports(spark: SparkSession, options: Namespace) -> None:
+    """Publish the current states and the headline reports for the command sql."""
+    sql_layer.publish(*(_read(spark, options, table) for table in (PURCHASE, PRODUCT_ITEM, HISTORY)), options.folder)
+
+
+def trail(spark: SparkSession, options: Namespace) -> None:
+    """Show all events about one purchase, and then its periods in the history."""
+    events, history = _folders(spark, options).read(spark), _read(spark, options, HISTORY)
+    parts = {
+        "events": event_trail(events, history, options.purchase_id).orderBy("step"),
+        "history": unchanged_periods(history, options.purchase_id).orderBy("version"),
+    }
+    for name, rows in parts.items():
+        _deliver(rows, options, subfolder=name)
+
+
 def refresh_gmv(spark: SparkSession, options: Namespace) -> None:
     """Apply events to the incrementally kept GMV table. Events that were applied before change nothing."""
     events, live = _folders(spark, options).read(spark), LiveGmv(spark, options.folder)
@@ -157,8 +180,12 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL statement over the lake's tables, which it can use by name."""
-    Lake(spark, options.lake).create_views()
+    """Run a Spark SQL statement over a lake's tables and over what was published, all of which it can use by name."""
+    if options.lake:
+        Lake(spark, options.lake).create_views()
+    for folder in options.published:
+        sql_layer.attach(spark, folder)
+    sql_layer.choose(spark, dict(options.set))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -176,6 +203,12 @@ def _parser() -> ArgumentParser:
     history.add_argument("--layout", choices=[layout.name.lower() for layout in Layout], default="snapshot_and_day")
     run_date = shared("--run-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     output = shared("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    output.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    cut_off = shared("--cut-off", action="store_true", help="ignore events stored after the snapshot's day")
+    checks = shared("--run-log", metavar="PATH", help="folder of the run log; by default _runs/log in the history's")
+    checks.add_argument("--threshold", type=float, default=0.1, help="the change in volume or GMV that is an alert")
+    checks.add_argument("--fail-on-alert", action="store_true", help="end with a failure if the run raises an alert")
+    settings = shared("--set", action="append", default=[], type=_pair, metavar="PARAMETER=VALUE")
     folder = shared("--folder", required=True, help="where the job keeps what it writes")
     database = shared("--database", default="default")
     stream_job = shared("job", choices=STREAM_JOBS)
@@ -191,11 +224,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(snapshot, paths, history, run_date).add_argument(
-        "--cut-off", action="store_true", help="ignore events stored after the snapshot's day"
-    )
-    command(monitored_snapshot, paths, history, run_date, output).add_argument("--run-log", required=True)
-    command(flow, paths, history, run_date, output)
+    command(snapshot, paths, history, run_date, cut_off)
+    command(monitored_snapshot, paths, history, run_date, cut_off, checks, output)
+    command(flow, paths, history, run_date, cut_off, checks, output)
     command(append_changes, paths, history, run_date)
     command(backfill, paths, history, *(shared(end, type=date.fromisoformat) for end in ("first_date", "last_date")))
     command(reprocess, paths, history).add_argument("snapshot_date", type=date.fromisoformat)
@@ -208,13 +239,14 @@ def _parser() -> ArgumentParser:
     command(validate, paths, folder)
     command(load, paths, folder, database, output)
     command(publish_rollup, paths, folder, database)
+    command(publish_reports, paths, folder)
+    command(trail, paths, output).add_argument("purchase_id", type=int)
     command(refresh_gmv, paths, folder, output).add_argument("--stored-after", type=date.fromisoformat)
     command(stream, paths, folder, stream_job).add_argument("--every", metavar="'1 hour'")
     command(stream_result, paths, folder, stream_job, output)
-    command(query, lake, output, shared("name", choices=named_queries(), metavar="name")).add_argument(
-        "--set", action="append", default=[], type=_pair, metavar="PARAMETER=VALUE"
-    )
-    command(sql, lake, output).add_argument("statement")
+    command(query, lake, settings, output, shared("name", choices=named_queries(), metavar="name"))
+    published = shared("--published", action="append", default=[], metavar="FOLDER", help="where a job has published")
+    command(sql, shared("--lake"), published, settings, output).add_argument("statement")
     return parser
 
 
@@ -254,8 +286,27 @@ def _history(spark: SparkSession, options: Namespace) -> HistoryTable:
     return HistoryTable(spark, options.table, _path(spark, options, HISTORY), Layout[options.layout.upper()])
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
+def _monitored_job(spark: SparkSession, options: Namespace) -> MonitoredJob:
+    history = _history(spark, options)
+    run_log = RunLog(spark, f"{options.table}_runs", options.run_log or f"{history.location}/_runs/log")
+    settings = {name: getattr(options, name) for name in ("cut_off", "threshold", "fail_on_alert")}
+    return MonitoredJob(_folders(spark, options), history, run_log, **settings)
+
+
+def _judged_runs(job: MonitoredJob) -> DataFrame:
+    """The job's logged runs with their alerts, newest first. If the job is to, it fails on an alert of the newest."""
+    limits = AlertLimits(max_volume_drop=job.threshold, max_gmv_swing=job.threshold)
+    runs = run_alerts(job.log.read().withColumn("lake_id", F.lit(0)), limits).orderBy(F.desc("started_at"))
+    newest = runs.first()
+    if raised := ",".join(name for name in ALERTS if newest[name]):
+        if job.fail_on_alert:
+            raise AlertError(f"snapshot {newest.snapshot_date} raised {raised}")
+        log.warning("snapshot %s raised %s", newest.snapshot_date, raised)
+    return runs.drop("lake_id")
+
+
+def _deliver(result: DataFrame, options: Namespace, subfolder: str = "") -> None:
     if options.output:
-        result.write.parquet(options.output, compression="snappy")
+        result.write.parquet(f"{options.output}/{subfolder}", compression="snappy")
     else:
-        result.show(truncate=False)
+        result.show(options.rows, truncate=False)

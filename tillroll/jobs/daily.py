@@ -45,20 +45,23 @@ def run_snapshot(folders: EventFolders, history: HistoryTable, run_date: date, *
     snapshot_date = snapshot_date_of(run_date)
     build = rebuild_snapshot if cut_off else build_snapshot
     snapshot = build(folders.read(history.spark), snapshot_date)
-    history.declare().publish(snapshot, snapshot_date)
+    history.publish(snapshot, snapshot_date)
 
 
-def run_flow(folders: EventFolders, history: HistoryTable, run_date: date) -> DataFrame:
+def run_flow(folders: EventFolders, history: HistoryTable, run_date: date, *, cut_off: bool = False) -> DataFrame:
     """Write the snapshot, register its partitions, and return current GMV as read through the catalog."""
     snapshot_date = snapshot_date_of(run_date)
-    with _stage("snapshot"):
-        snapshot = build_snapshot(folders.read(history.spark), snapshot_date)
-        history.declare().write_snapshots(snapshot, snapshot_date)
-    with _stage("partition registration"):
+    with stage("snapshot"):
+        build = rebuild_snapshot if cut_off else build_snapshot
+        history.write_snapshots(build(folders.read(history.spark), snapshot_date), snapshot_date)
+    with stage("partition registration"):
         history.register_snapshots(snapshot_date)
-    with _stage("report"):
-        report = materialize(gmv.current(history.read()), "gmv-report")
-    return report.orderBy("transaction_date", "subsidiary")
+    return report_stage(history)
+
+
+def report_stage(history: HistoryTable) -> DataFrame:
+    with stage("report"):
+        return materialize(gmv.current(history.read()), "gmv-report").orderBy("transaction_date", "subsidiary")
 
 
 def append_changes(
@@ -85,7 +88,8 @@ def append_changes(
 
 
 @contextmanager
-def _stage(name: str) -> Iterator[None]:
+def stage(name: str) -> Iterator[None]:
+    """Name the part of the daily flow in which a failure occurs."""
     try:
         yield
     except Exception as error:

@@ -1,29 +1,35 @@
-"""The daily snapshot with a check of what was written, and a log with one record per run."""
+"""The daily snapshot with checks of what was written, and a log with one record per run."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.money import to_cents, total
-from tillroll.jobs.daily import snapshot_date_of
-from tillroll.plans.states import build_snapshot
-from tillroll.quality.event_checks import source_metrics
+from tillroll.functions.columns import names_that_hold, or_zero
+from tillroll.functions.money import to_amount, unrounded_cents
+from tillroll.jobs.daily import report_stage, snapshot_date_of, stage
+from tillroll.operators.stacking import stack
+from tillroll.plans.history import newest_rows
+from tillroll.plans.states import as_snapshot, counts_as_gmv, hot_items, link_states
+from tillroll.plans.validation import is_valid
 from tillroll.sources.catalog import declare_table
 from tillroll.sources.history_table import HistoryTable
-from tillroll.sources.lake import EventFolders, Events
-from tillroll.workspace import materialize
+from tillroll.sources.lake import EventFolders
+from tillroll.sources.schemas import FAILURE, SUCCESS, Table
+from tillroll.workspace import cached, materialize
 
 RUN_LOG_COLUMNS = """
     run_id string, snapshot_date date, status string,
     rows_received bigint, rows_discarded bigint, rows_deduplicated bigint, rows_written bigint, gmv double,
-    started_at timestamp, finished_at timestamp, duration_seconds double, error_message string
+    started_at timestamp, finished_at timestamp, duration_seconds double, error_message string, alerts string
 """
 
 
@@ -31,6 +37,17 @@ class WriteCheckError(RuntimeError):
     """The table does not hold what the run computed."""
 
 
+class AlertError(RuntimeError):
+    """The snapshot was written and logged, but differs too much from the one before it."""
+
+
+class RunOutcome(NamedTuple):
+    """A run's log record, and its snapshot beside the previous one per subsidiary; a null one stands for all."""
+
+    record: DataFrame
+    comparison: DataFrame
+
+
 @dataclass(frozen=True)
 class RunLog:
     """An append-only catalog table of runs. A failed run has nulls for the figures that it did not reach."""
@@ -48,44 +65,133 @@ class RunLog:
         values = [F.lit(record.get(field.name)).cast(field.dataType) for field in schema]
         self.spark.range(1, numPartitions=1).select(*values).write.insertInto(self.name)
 
+    @contextmanager
+    def recording(self, snapshot_date: date) -> Iterator[dict[str, object]]:
+        """A record for the block to fill in, which is appended however the block ends."""
+        started_at = datetime.now(timezone.utc)
+        record = {"run_id": uuid.uuid4().hex, "snapshot_date": snapshot_date, "status": FAILURE}
+        try:
+            yield record
+            record["status"] = SUCCESS
+        except Exception as error:
+            record["error_message"] = f"{type(error).__name__}: {error}"
+            raise
+        finally:
+            finished_at = max(datetime.now(timezone.utc), started_at)
+            duration = (finished_at - started_at).total_seconds()
+            self.append({**record, "started_at": started_at, "finished_at": finished_at, "duration_seconds": duration})
+
+
+@dataclass(frozen=True)
+class MonitoredJob:
+    """Writes a snapshot, reads it back, and fails unless every subsidiary has the count and GMV that were computed.
+
+    It raises an alert if a subsidiary, or all together, lost over ``threshold`` of the previous snapshot's purchases or
+    moved by that share of its GMV. With ``fail_on_alert``, the job then fails after it has logged the run. ``archive``
+    holds earlier history that is kept outside the table.
+    """
+
+    folders: EventFolders
+    history: HistoryTable
+    log: RunLog
+    cut_off: bool = False
+    threshold: float = 0.1
+    fail_on_alert: bool = False
+    archive: DataFrame | None = None
+
+    def run(self, run_date: date) -> RunOutcome:
+        """Run the daily snapshot. A failure is logged too, and then raised."""
+        with self._logged(run_date) as record:
+            comparison = self._write_and_check(record)
+        return RunOutcome(self.log.read().where(F.col("run_id") == record["run_id"]), comparison)
+
+    def run_flow(self, run_date: date) -> DataFrame:
+        """Run the daily snapshot and return current GMV, both under one log record."""
+        with self._logged(run_date) as record:
+            with stage("snapshot"):
+                self._write_and_check(record)
+            return report_stage(self.history)
+
+    @contextmanager
+    def _logged(self, run_date: date) -> Iterator[dict[str, object]]:
+        with self.log.recording(snapshot_date_of(run_date)) as record:
+            yield record
+        if self.fail_on_alert and record["alerts"]:
+            raise AlertError(f"snapshot {record['snapshot_date']} raised {record['alerts']}")
+
+    def _write_and_check(self, record: dict[str, object]) -> DataFrame:
+        """Each source is shuffled once, into tallies from which both the snapshot and the counts of events follow."""
+        snapshot_date, events = record["snapshot_date"], self.folders.read(self.history.spark)
+        if self.cut_off:
+            events = events.known_on(snapshot_date)
+        with ExitStack() as kept:
+            tallies = [kept.enter_context(cached(_tally(rows, table))) for table, rows in events.sources.items()]
+            record.update(_input_figures(tallies).asDict())
+            states = (tally.where(F.col("valid") > 0).select(tally.columns[0], "state.*") for tally in tallies)
+            counted = link_states(*states, hot_items(events.purchases)).where(counts_as_gmv())
+            snapshot = kept.enter_context(cached(as_snapshot(counted, snapshot_date)))
+            self.history.publish(snapshot, snapshot_date)
+            comparison = materialize(self._compare(snapshot, snapshot_date), "run-checks")
+
+        overall = F.col("subsidiary").isNull()
+        figures = comparison.agg(
+            F.max(F.when(overall, F.col("purchase_count"))).alias("rows_written"),
+            F.max(F.when(overall, F.col("gmv"))).alias("gmv"),
+            names_that_hold({alert: F.bool_or(alert) for alert in ("volume_drop", "gmv_swing")}).alias("alerts"),
+            F.min(F.when(~F.col("as_computed"), F.col("subsidiary"))).alias("mismatch"),
+        ).first()
+        record.update(figures.asDict())
+        if figures.mismatch is not None:
+            raise WriteCheckError(f"snapshot {snapshot_date} is not stored as computed for {figures.mismatch!r}")
+        return comparison.drop("as_computed")
+
+    def _compare(self, computed: DataFrame, snapshot_date: date) -> DataFrame:
+        stored = self.history.read()
+        earlier = stored if self.archive is None else stored.unionByName(self.archive)
+        previous_date = earlier.where(F.col("snapshot_date") < snapshot_date).agg(F.max("snapshot_date")).first()[0]
+        sides = {
+            "computed": computed,
+            "stored": self.history.snapshots(snapshot_date),
+            "previous": newest_rows(earlier.where(F.col("snapshot_date") == previous_date), "subsidiary"),
+        }
+        sums = stack(
+            rows.groupBy("subsidiary").agg(
+                F.count("*").alias(f"{side}_count"), F.sum(unrounded_cents("purchase_value")).alias(f"{side}_cents")
+            )
+            for side, rows in sides.items()
+        )
+        with_totals = sums.withColumn("subsidiary", F.explode(F.array("subsidiary", F.lit(None))))
+        never_empty = stack([with_totals, self.history.spark.range(1, numPartitions=1).select()])
+        count = {side: or_zero(F.sum(f"{side}_count")) for side in sides}
+        cents = {side: or_zero(F.round(F.sum(f"{side}_cents"))) for side in sides}
+        return never_empty.groupBy("subsidiary").agg(
+            F.lit(previous_date).cast("date").alias("previous_date"),
+            count["stored"].alias("purchase_count"),
+            count["previous"].alias("previous_count"),
+            to_amount(cents["stored"]).alias("gmv"),
+            to_amount(cents["previous"]).alias("previous_gmv"),
+            (count["previous"] - count["stored"] > count["previous"] * self.threshold).alias("volume_drop"),
+            (F.abs(cents["stored"] - cents["previous"]) > F.abs(cents["previous"]) * self.threshold).alias("gmv_swing"),
+            ((count["stored"] == count["computed"]) & (cents["stored"] == cents["computed"])).alias("as_computed"),
+        )
+
+
+def _tally(events: DataFrame, table: Table) -> DataFrame:
+    """Per id, null included: the events ``received``, the ``valid`` ones, and the newest of those as ``state``."""
+    state = F.max(F.when(is_valid(table), F.struct(*table.precedence(table.payload[-1]))))
+    return events.groupBy(table.key).agg(
+        state.alias("state"), F.count("*").alias("received"), F.count_if(is_valid(table)).alias("valid")
+    )
+
 
-def run_monitored(folders: EventFolders, history: HistoryTable, log: RunLog, run_date: date) -> DataFrame:
-    """Run the daily snapshot and return its log record. A failure is logged too, and then raised."""
-    snapshot_date = snapshot_date_of(run_date)
-    started_at = datetime.now(timezone.utc)
-    record = {"run_id": uuid.uuid4().hex, "snapshot_date": snapshot_date, "status": "FAILURE"}
-    try:
-        events = folders.read(history.spark)
-        record.update(_input_figures(events).asDict())
-        snapshot = materialize(build_snapshot(events, snapshot_date), "snapshot")
-        computed = _output_figures(snapshot)
-        history.declare().publish(snapshot, snapshot_date)
-        stored = _output_figures(history.snapshots(snapshot_date))
-        record.update(stored.asDict())
-        if stored != computed:
-            raise WriteCheckError(f"snapshot {snapshot_date}: computed {computed}, but the table holds {stored}")
-        record["status"] = "SUCCESS"
-    except Exception as error:
-        record["error_message"] = f"{type(error).__name__}: {error}"
-        raise
-    finally:
-        finished_at = max(datetime.now(timezone.utc), started_at)
-        duration = (finished_at - started_at).total_seconds()
-        log.append({**record, "started_at": started_at, "finished_at": finished_at, "duration_seconds": duration})
-    return log.read().where(F.col("run_id") == record["run_id"]).drop("run_id")
-
-
-def _input_figures(events: Events) -> Row:
+def _input_figures(tallies: list[DataFrame]) -> Row:
+    received, valid = or_zero(F.sum("received")), or_zero(F.sum("valid"))
     return (
-        source_metrics(events.sources)
+        stack(tally.select("received", "valid") for tally in tallies)
         .agg(
-            F.sum("rows_received").alias("rows_received"),
-            F.sum("rows_discarded").alias("rows_discarded"),
-            F.sum("events_deduplicated").alias("rows_deduplicated"),
+            received.alias("rows_received"),
+            (received - valid).alias("rows_discarded"),
+            (valid - F.count_if(F.col("valid") > 0)).alias("rows_deduplicated"),
         )
         .first()
     )
-
-
-def _output_figures(snapshot: DataFrame) -> Row:
-    return snapshot.agg(F.count("*").alias("rows_written"), total(to_cents("purchase_value")).alias("gmv")).first()

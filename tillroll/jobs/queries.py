@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import midnight
-from tillroll.functions.money import to_cents, total_or_null
+from tillroll.functions.money import total_or_null, unrounded_cents
 from tillroll.jobs import compaction, daily, incremental, repair
-from tillroll.jobs.monitored import RunLog, run_monitored
+from tillroll.jobs.monitored import MonitoredJob, RunLog
 from tillroll.jobs.quarantine import split_sources
 from tillroll.jobs.relational_load import load_tables
 from tillroll.plans.history import partition_totals, run_dates
@@ -61,9 +61,26 @@ def monitored_snapshot_run(spark: SparkSession, lake_dir: str, *, run_date: date
 
     The record accounts for the events read and the rows written, so that a bad run shows before anyone reads its GMV.
     """
-    work = Workspace(spark, "run-log")
-    log = RunLog(spark, work.table_name("snapshot_runs"), work.path("snapshot_runs"))
-    return run_monitored(Lake(spark, lake_dir).event_folders(), new_history_table(spark), log, run_date)
+    job = MonitoredJob(Lake(spark, lake_dir).event_folders(), new_history_table(spark), _new_run_log(spark))
+    return job.run(run_date).record.drop("run_id", "alerts")
+
+
+def snapshot_post_write_checks(
+    spark: SparkSession,
+    lake_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    cut_off: bool = True,
+    threshold: float = 0.1,
+    fail_on_alert: bool = False,
+) -> DataFrame:
+    """Write a snapshot and hold it against the previous one, per subsidiary and, under a null one, for all together.
+
+    A source that is late or broken shows as a drop in volume or a swing in GMV on the morning that it happens.
+    """
+    lake, history, log = Lake(spark, lake_dir), new_history_table(spark), _new_run_log(spark)
+    job = MonitoredJob(lake.event_folders(), history, log, cut_off, threshold, fail_on_alert, lake.read(HISTORY))
+    return job.run(run_date).comparison
 
 
 def change_only_snapshot_append(spark: SparkSession, lake_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -115,7 +132,7 @@ def history_table_registration(spark: SparkSession, lake_dir: str) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("snapshot_date").alias("snapshot_count"),
         F.max("snapshot_date").alias("last_snapshot_date"),
-        total_or_null(to_cents("purchase_value")).alias("value_sum"),
+        total_or_null(unrounded_cents("purchase_value")).alias("value_sum"),
     )
 
 
@@ -198,3 +215,8 @@ def gmv_incremental_refresh(spark: SparkSession, lake_dir: str, *, built_on: dat
     starting_version = live.apply(events.known_on(built_on))
     live.apply(events.stored_after(built_on))
     return incremental.compare_reports(live.report(starting_version), live.report())
+
+
+def _new_run_log(spark: SparkSession) -> RunLog:
+    work = Workspace(spark, "run-log")
+    return RunLog(spark, work.table_name("snapshot_runs"), work.path("snapshot_runs"))

@@ -5,4 +5,4 @@ LEFT JOIN (
     QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY purchase_id)
 ) h ON h.purchase_id = f.purchase_id
 WHERE (f.order_date, f.release_date, f.purchase_value::DECIMAL(18, 2), f.subsidiary)
-    IS DISTINCT FROM (h.order_date, h.release_date, h.amount, h.subsidiary)
+    IS DISTINCT FROM (h.order_date, h.release_date, round(h.amount, 2), h.subsidiary)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.monitoring import business, ingestion, runs
+from tillroll.monitoring import business, ingestion, run_log, runs
 from tillroll.sources.lake import Lake
-from tillroll.sources.schemas import GMV_SOURCES, HISTORY
+from tillroll.sources.schemas import GMV_SOURCES, HISTORY, RUN_LOG
 
 
 def business_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def run_variation(spark: SparkSession, lake_dir: str, *, threshold: float = 0.1)
 
 
 def snapshot_missing_partitions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Order days that a snapshot lacks although the runs around it have them.
+    """Order days that a snapshot lacks although the runs around it have them, or that the newest run has lost.
 
     It shows which snapshots need reprocessing, and how much GMV they are short of.
     """
@@ -57,3 +57,43 @@ def source_arrival_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
     It tells how long to wait before a day's GMV can be taken as complete.
     """
     return ingestion.arrival_lag(Lake(spark, lake_dir).events())
+
+
+def run_log_alerts(
+    spark: SparkSession,
+    lake_dir: str,
+    *,
+    time_limit_seconds: float = 7200.0,
+    max_volume_drop: float = 0.1,
+    max_gmv_swing: float = 0.1,
+    max_reject_ratio: float = 3.0,
+    min_rejects: int = 5,
+) -> DataFrame:
+    """Every logged run, judged against the last successful run on its lake.
+
+    It is flagged if it failed, took too long, wrote far fewer rows, rejected far more, or moved GMV too much.
+    """
+    limits = run_log.AlertLimits(time_limit_seconds, max_volume_drop, max_gmv_swing, max_reject_ratio, min_rejects)
+    return run_log.run_alerts(Lake(spark, lake_dir).read(RUN_LOG), limits).select(
+        *("run_id", "lake_id", "snapshot_date", "started_at", "baseline_run_id", "volume_change", "gmv_change"),
+        *run_log.ALERTS,
+        *("alert", "error_message"),
+    )
+
+
+def run_delivery_calendar(
+    spark: SparkSession, lake_dir: str, *, scheduled_hour: int = 6, time_limit_seconds: float = 7200.0
+) -> DataFrame:
+    """Per lake and date: whether the snapshot came on time, late or never, and the newest one at its deadline.
+
+    A day on which the job never started leaves no trace in the log, but has a row here.
+    """
+    return run_log.delivery_calendar(Lake(spark, lake_dir).read(RUN_LOG), scheduled_hour, time_limit_seconds)
+
+
+def run_failure_incidents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Failed runs and their retries as incidents, with the main error and the time until the next success.
+
+    The lost dates are the snapshots that no run ever made up, and that a backfill has to write.
+    """
+    return run_log.failure_incidents(Lake(spark, lake_dir).read(RUN_LOG))

@@ -1,14 +1,12 @@
-"""Each daily run beside the one before it, by the snapshot that it stored or by its log record."""
+"""Each daily run beside the one before it, by the snapshot that it stored."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_true, names_that_hold, or_zero
-from tillroll.functions.money import to_amount, to_cents, total_or_null
+from tillroll.functions.columns import is_true, or_zero
+from tillroll.functions.money import to_amount, total_or_null, unrounded_cents
 from tillroll.plans.history import with_adjacent_runs, without_repeats
 
 
@@ -17,7 +15,8 @@ def variation(history: DataFrame, threshold: float) -> DataFrame:
     one_row_per_run = (
         without_repeats(history, "purchase_value")
         .groupBy("snapshot_date")
-        .agg(F.count("*").alias("purchase_count"), or_zero(F.sum(to_cents("purchase_value"))).alias("cents"))
+        .agg(F.count("*").alias("purchase_count"), F.sum(unrounded_cents("purchase_value")).alias("cents"))
+        .withColumn("cents", or_zero(F.round("cents")).cast("bigint"))
     )
     by_date = Window.orderBy("snapshot_date")
     previous_date = F.lag("snapshot_date").over(by_date)
@@ -44,7 +43,7 @@ def subsidiary_shares(history: DataFrame) -> DataFrame:
     shares = (
         without_repeats(history, "subsidiary")
         .groupBy("snapshot_date", "subsidiary")
-        .agg(F.count("*").alias("purchase_count"), total_or_null(to_cents("purchase_value")).alias("gmv"))
+        .agg(F.count("*").alias("purchase_count"), total_or_null(unrounded_cents("purchase_value")).alias("gmv"))
         .withColumn("listed", F.sum("purchase_count").over(Window.partitionBy("snapshot_date")))
         .withColumn("share", F.col("purchase_count") / F.col("listed"))
     )
@@ -57,22 +56,26 @@ def subsidiary_shares(history: DataFrame) -> DataFrame:
 
 
 def missing_partitions(history: DataFrame) -> DataFrame:
-    """Order days that a snapshot lacks although an earlier and a later one have them.
+    """Order days that a snapshot lacks although an earlier and a later one have them, or that the newest has lost.
 
     Reversals can empty a quiet day for a while, but many such days in one snapshot mean that its run stopped
-    halfway. The expected figures are those of the last snapshot that had the day.
+    halfway. The expected figures are those of the last snapshot that had the day. ``back_on`` is null for a day
+    that the newest snapshot lacks and the one before it had.
     """
+    value = total_or_null(unrounded_cents("purchase_value"))
     by_run = Window.partitionBy("transaction_date").orderBy("snapshot_date")
     all_runs = history.select("snapshot_date").distinct().agg(F.collect_list("snapshot_date")).scalar()
     partitions = (
         without_repeats(history)
         .groupBy("snapshot_date", "transaction_date")
-        .agg(F.count("*").alias("expected_purchases"), total_or_null(to_cents("purchase_value")).alias("expected_gmv"))
+        .agg(F.count("*").alias("expected_purchases"), value.alias("expected_gmv"))
         .withColumn("back_on", F.lead("snapshot_date").over(by_run))
         .withColumnRenamed("snapshot_date", "last_seen_on")
         .withColumn("all_runs", all_runs)
     )
-    skipped_runs = F.filter("all_runs", lambda run: (run > F.col("last_seen_on")) & (run < F.col("back_on")))
+    later_runs = F.filter("all_runs", lambda run: run > F.col("last_seen_on"))
+    is_just_lost = F.col("back_on").isNull() & (F.size(later_runs) == 1)
+    skipped_runs = F.when(is_just_lost, later_runs).otherwise(F.filter(later_runs, lambda run: run < F.col("back_on")))
     return partitions.select(
         F.explode(skipped_runs).alias("snapshot_date"),
         "transaction_date",
@@ -81,21 +84,3 @@ def missing_partitions(history: DataFrame) -> DataFrame:
         "expected_purchases",
         "expected_gmv",
     )
-
-
-def run_alerts(run_log: DataFrame, threshold: float = 0.1, time_limit: timedelta = timedelta(hours=2)) -> DataFrame:
-    """The run log with each run's ``alerts``, judged against the last successful run before it."""
-    succeeded = F.col("status") == "SUCCESS"
-    earlier_runs = Window.orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
-
-    def usual(figure: str) -> Column:
-        return F.last(F.when(succeeded, F.col(figure)), ignorenulls=True).over(earlier_runs)
-
-    conditions = {
-        "failed": ~succeeded,
-        "too_slow": F.col("duration_seconds") > time_limit.total_seconds(),
-        "volume_drop": F.col("rows_written") < (1 - threshold) * usual("rows_written"),
-        "reject_growth": F.col("rows_discarded") > (1 + threshold) * usual("rows_discarded"),
-        "gmv_swing": F.abs(F.col("gmv") - usual("gmv")) > threshold * usual("gmv"),
-    }
-    return run_log.withColumn("alerts", names_that_hold(conditions))

@@ -1,5 +1,5 @@
 WITH totals AS (
-    SELECT snapshot_date, count(*) AS purchases, coalesce(sum(amount), 0) AS worth FROM history_row GROUP BY ALL
+    SELECT snapshot_date, count(*) AS purchases, coalesce(round(sum(amount), 2), 0) AS worth FROM history_row GROUP BY ALL
 )
 SELECT r.snapshot_date, t.purchases AS purchase_count, t.worth::DOUBLE AS gmv, r.previous_date,
        r.snapshot_date - r.previous_date - 1 AS missed_days,

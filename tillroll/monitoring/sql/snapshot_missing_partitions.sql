@@ -1,5 +1,5 @@
 WITH stored AS (
-    SELECT snapshot_date AS stored_on, transaction_date, count(*) AS purchases, sum(amount)::DOUBLE AS gmv
+    SELECT snapshot_date AS stored_on, transaction_date, count(*) AS purchases, round(sum(amount), 2)::DOUBLE AS gmv
     FROM history_row GROUP BY ALL
 )
 SELECT snapshot_date, transaction_date,
@@ -10,3 +10,4 @@ SELECT snapshot_date, transaction_date,
 FROM history_run, stored
 GROUP BY snapshot_date, transaction_date
 HAVING last_seen_on IS NOT NULL AND back_on > snapshot_date
+    OR back_on IS NULL AND last_seen_on = (SELECT max(previous_date) FROM history_run)

@@ -1,5 +1,5 @@
 WITH shares AS (
-    SELECT snapshot_date, subsidiary, count(*) AS purchase_count, sum(amount)::DOUBLE AS gmv,
+    SELECT snapshot_date, subsidiary, count(*) AS purchase_count, round(sum(amount), 2)::DOUBLE AS gmv,
            count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date) AS share
     FROM history_row
     GROUP BY snapshot_date, subsidiary
