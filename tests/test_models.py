@@ -127,7 +127,8 @@ def test_subsidiaries_are_predicted_as_well_as_by_the_producers_majority(spark,
 
 
 def test_the_forecast_is_about_as_good_as_last_months_mean(spark, lake):
-    sql = "SELECT order_date, subsidiary, coalesce(round(sum(amount), 2), 0)::DOUBLE, count(*) FROM newest_row GROUP BY ALL"
+    gmv = "coalesce(round(sum(amount), 2), 0)::DOUBLE"
+    sql = f"SELECT order_date, subsidiary, {gmv}, count(*) FROM newest_row GROUP BY ALL"
     totals = answer(sql, lake)
     actual = defaultdict(float, {row[:2]: row[2] for row in totals})
     rows = queries.gmv_daily_forecast(spark, lake).collect()

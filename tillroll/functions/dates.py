@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -18,6 +19,11 @@ def dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """The dates as one literal, however many there are."""
+    return F.from_json(F.lit(json.dumps([day.isoformat() for day in days])), "array<string>").cast("array<date>")
+
+
 def midnight(day: date) -> Column:
     """The moment at which ``day`` begins."""
     return F.lit(day).cast("timestamp_ntz")

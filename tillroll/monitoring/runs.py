@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_true, or_zero
+from tillroll.functions.columns import is_true
 from tillroll.functions.money import to_amount, total_or_null, unrounded_cents
-from tillroll.plans.history import with_adjacent_runs, without_repeats
+from tillroll.plans.history import totals_per_run, with_adjacent_runs, without_repeats
 
 
 def variation(history: DataFrame, threshold: float) -> DataFrame:
     """Volume and GMV of every run, flagged where they fall or swing by more than ``threshold``."""
-    one_row_per_run = (
-        without_repeats(history, "purchase_value")
-        .groupBy("snapshot_date")
-        .agg(F.count("*").alias("purchase_count"), F.sum(unrounded_cents("purchase_value")).alias("cents"))
-        .withColumn("cents", or_zero(F.round("cents")).cast("bigint"))
-    )
+    one_row_per_run = totals_per_run(history).fillna(0, ["cents"])
     by_date = Window.orderBy("snapshot_date")
     previous_date = F.lag("snapshot_date").over(by_date)
 
@@ -41,9 +36,8 @@ def variation(history: DataFrame, threshold: float) -> DataFrame:
 def subsidiary_shares(history: DataFrame) -> DataFrame:
     """How each snapshot's purchases are spread over the subsidiaries, and how they were in the run before."""
     shares = (
-        without_repeats(history, "subsidiary")
-        .groupBy("snapshot_date", "subsidiary")
-        .agg(F.count("*").alias("purchase_count"), total_or_null(unrounded_cents("purchase_value")).alias("gmv"))
+        totals_per_run(history, "subsidiary")
+        .withColumn("gmv", to_amount("cents"))
         .withColumn("listed", F.sum("purchase_count").over(Window.partitionBy("snapshot_date")))
         .withColumn("share", F.col("purchase_count") / F.col("listed"))
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import differs, or_zero, record
-from tillroll.functions.dates import dates_between
+from tillroll.functions.dates import date_array, dates_between
 from tillroll.functions.money import to_cents, total_or_null, unrounded_cents
 from tillroll.operators.latest import latest_by_key, top_row_by_key
 from tillroll.operators.skew import reduce_and_cluster
@@ -68,6 +68,23 @@ def listed_stretches(history: DataFrame, runs: Sequence[date]) -> DataFrame:
     )
 
 
+def totals_per_run(history: DataFrame, *columns: str, in_cents: Callable[[str], Column] = unrounded_cents) -> DataFrame:
+    """Per ``snapshot_date`` and ``columns``: the ``purchase_count`` and the whole ``cents``, without repeats.
+
+    Stretches are added up first, and only their sums are repeated for each run.
+    """
+    runs = sorted(run_dates(history))
+    first, last = F.col("first_run"), F.col("last_run")
+    return (
+        listed_stretches(history, runs)
+        .groupBy(first, last, *columns)
+        .agg(F.count("*").alias("purchases"), F.sum(in_cents("purchase_value")).alias("cents"))
+        .withColumn("snapshot_date", F.explode(F.slice(date_array(runs), first + 1, last - first + 1)))
+        .groupBy("snapshot_date", *columns)
+        .agg(F.sum("purchases").alias("purchase_count"), F.round(F.sum("cents")).cast("bigint").alias("cents"))
+    )
+
+
 def known_on(history: DataFrame, day: date) -> DataFrame:
     """The snapshots up to and including ``day``."""
     return history.where(F.col("snapshot_date") <= day)
@@ -98,23 +115,26 @@ def with_adjacent_runs(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def run_to_run(history: DataFrame) -> DataFrame:
-    """Each purchase's ``old`` and ``new`` tracked columns, for every run but the first and the run before it.
+    """A purchase's ``old`` and ``new`` tracked columns wherever a run and the one before it differ in them.
 
-    A side is null where that run did not list the purchase. One window replaces a join of the history with
-    itself: a row looks back for its old side, and ahead to see whether the next run dropped it.
+    A side is null where that run did not list the purchase. Changes lie only at the ends of stretches: a stretch
+    looks back for its old side, and ahead to see whether the next run dropped the purchase.
     """
-    by_run = Window.partitionBy("purchase_id").orderBy("snapshot_date")
-    tracks = purchase_tracks(history).select("purchase_id", "snapshot_date", F.struct(*TRACKED_COLUMNS).alias("row"))
-    placed = with_adjacent_runs(tracks, history).withColumns(
+    runs = sorted(run_dates(history))
+    by_run = Window.partitionBy("purchase_id").orderBy("first_run")
+    row, first, last, run = F.struct(*TRACKED_COLUMNS), F.col("first_run"), F.col("last_run"), F.col("run")
+    placed = listed_stretches(history, runs).withColumns(
         {
-            "before": F.when(F.lag("snapshot_date").over(by_run) == F.col("previous_run"), F.lag("row").over(by_run)),
-            "dropped": F.col("next_run").isNotNull() & differs("next_run", F.lead("snapshot_date").over(by_run)),
+            "before": F.when(F.lag(last).over(by_run) == first - 1, F.lag(row).over(by_run)),
+            "dropped_by": F.when(differs(F.lead(first).over(by_run), last + 1), last + 1),
         }
     )
-    listed = record(snapshot_date="snapshot_date", previous_date="previous_run", old="before", new="row")
-    dropped = record(snapshot_date="next_run", previous_date="snapshot_date", old="row", new=F.lit(None))
-    pairs = F.when(F.col("dropped"), F.array(listed, dropped)).otherwise(F.array(listed))
-    return placed.select("purchase_id", F.inline(pairs)).where(F.col("previous_date").isNotNull())
+    ends = F.array(record(run=first, old="before", new=row), record(run="dropped_by", old=row, new=F.lit(None)))
+    return (
+        placed.select("purchase_id", F.inline(ends))
+        .where(run.between(1, len(runs) - 1) & differs("old", "new"))
+        .withColumns({"snapshot_date": F.get(date_array(runs), run), "previous_date": F.get(date_array(runs), run - 1)})
+    )
 
 
 def tracked_state() -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import differs, names_that_hold, record
-from tillroll.functions.dates import month_of
+from tillroll.functions.dates import date_array, month_of
 from tillroll.functions.money import to_cents, total
+from tillroll.operators.stacking import stack
 from tillroll.plans.history import (
     TRACKED_COLUMNS,
     known_on,
@@ -18,6 +19,8 @@ from tillroll.plans.history import (
     newest_rows,
     run_dates,
     run_to_run,
+    totals_per_run,
+    with_adjacent_runs,
     without_repeats,
 )
 from tillroll.sources.schemas import HISTORY
@@ -37,7 +40,7 @@ def unchanged_periods(history: DataFrame, purchase_id: int | None = None) -> Dat
     """
     listings = history if purchase_id is None else history.where(F.col("purchase_id") == purchase_id)
     runs = sorted(run_dates(history))
-    date_of_run = F.lit(runs).cast("array<date>")
+    date_of_run = date_array(runs)
     by_run = Window.partitionBy("purchase_id").orderBy("first_run")
     state = F.struct(*HISTORY.payload)
     was_absent = differs(F.col("first_run") - 1, F.lag("last_run").over(by_run))
@@ -68,18 +71,14 @@ def changes_between_runs(history: DataFrame) -> DataFrame:
     """The purchases that each run added, removed or changed."""
     old, new = F.col("old"), F.col("new")
     changed_columns = names_that_hold({name: differs(old[name], new[name]) for name in TRACKED_COLUMNS})
-    return (
-        run_to_run(history)
-        .where(differs(old, new))
-        .select(
-            "snapshot_date",
-            "purchase_id",
-            "previous_date",
-            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
-            F.when(old.isNotNull() & new.isNotNull(), changed_columns).alias("changed_columns"),
-            old.purchase_value.alias("old_value"),
-            new.purchase_value.alias("new_value"),
-        )
+    return run_to_run(history).select(
+        "snapshot_date",
+        "purchase_id",
+        "previous_date",
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
+        F.when(old.isNotNull() & new.isNotNull(), changed_columns).alias("changed_columns"),
+        old.purchase_value.alias("old_value"),
+        new.purchase_value.alias("new_value"),
     )
 
 
@@ -92,22 +91,30 @@ def change_bridge(history: DataFrame) -> DataFrame:
     def entry(side: str, other: str) -> Column:
         return record(side=F.lit(side), row=side, other_subsidiary=f"{other}.subsidiary")
 
-    entries = (
+    is_new, cents = F.col("side") == "new", to_cents("row.purchase_value")
+    stayed = F.col("other_subsidiary") == F.col("row.subsidiary")
+    line = (
+        F.when(F.col("other_subsidiary").isNull(), F.when(is_new, "added").otherwise("removed"))
+        .when(stayed, "repriced")
+        .otherwise(F.when(is_new, "moved_in").otherwise("moved_out"))
+    )
+    changes = (
         run_to_run(history)
         .select("snapshot_date", F.inline(F.array(entry("old", "new"), entry("new", "old"))))
         .where(F.col("row").isNotNull())
-        .withColumns({"subsidiary": F.col("row.subsidiary"), "cents": to_cents("row.purchase_value")})
+        .withColumns({"line": line, "cents": F.when(stayed & ~is_new, -cents).otherwise(cents)})
+        .select("snapshot_date", "row.subsidiary", "line", "cents")
     )
-    is_new, cents = F.col("side") == "new", F.col("cents")
-    alone, stayed = F.col("other_subsidiary").isNull(), F.col("other_subsidiary") == F.col("subsidiary")
-    return entries.groupBy("snapshot_date", "subsidiary").agg(
-        total(cents, ~is_new).alias("opening"),
-        total(cents, is_new & alone).alias("added"),
-        total(cents, ~is_new & alone).alias("removed"),
-        total(cents, is_new & ~stayed).alias("moved_in"),
-        total(cents, ~is_new & ~stayed).alias("moved_out"),
-        total(F.when(is_new, cents).otherwise(-cents), stayed).alias("repriced"),
-        total(cents, is_new).alias("closing"),
+    closing = record(line=F.lit("closing"), snapshot_date=F.when(F.isnotnull("previous_run"), F.col("snapshot_date")))
+    opening = record(line=F.lit("opening"), snapshot_date="next_run")
+    balances = with_adjacent_runs(totals_per_run(history, "subsidiary", in_cents=to_cents), history).select(
+        "subsidiary", "cents", F.inline(F.array(closing, opening))
+    )
+    lines = ("opening", "added", "removed", "moved_in", "moved_out", "repriced", "closing")
+    return (
+        stack([changes, balances.dropna(subset=["snapshot_date"])])
+        .groupBy("snapshot_date", "subsidiary")
+        .agg(*(total("cents", F.col("line") == name).alias(name) for name in lines))
     )
 
 

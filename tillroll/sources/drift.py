@@ -14,7 +14,6 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tillroll.functions.columns import any_of, names_that_hold
 from tillroll.operators.stacking import stack
-from tillroll.sources import files
 from tillroll.sources.schemas import Table
 
 PARTITIONS = ("snapshot_date", "transaction_date")
@@ -44,14 +43,14 @@ def require_columns_in_all_files(spark: SparkSession, table: Table, path: str) -
     """Raise, naming the file, unless every file with rows below ``path`` has the table's columns.
 
     The statistics in a sound file's footer rule the telltales out. Only timestamps, whose statistics Spark does not
-    use, and the dates that may be partitions have to be read.
+    use, have to be read.
     """
     rows = spark.read.schema(with_telltales(table)).parquet(path)
     # A condition on a timestamp or a partition column would keep all others joined to it from reaching the footers.
     apart = [field for field in table.schema if field.dataType == TimestampNTZType() or field.name in PARTITIONS]
-    groups = (apart, [field for field in table.schema if field not in apart])
-    suspects = (rows.where(any_of(map(_is_absent, group))).select(_complaint(table)) for group in groups)
-    for (complaint,) in stack(suspects).take(1):
+    groups = (*([field] for field in apart), [field for field in table.schema if field not in apart])
+    complaints = stack(rows.where(any_of(map(_is_absent, group))).select(_complaint(table)) for group in groups)
+    if complaint := complaints.agg(F.min("complaint")).first()[0]:
         raise MissingColumnsError(unquote(complaint))
 
 
