@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences. Part of ``tillroll.llm``, whose rules for odd rows hold here too.
 
 Every stage takes all that the one before it kept, and all but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.llm.line_quality import drop_low_quality
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.queries import RECIPE, packing_layout, read_table
+from tillroll.session import get_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences")
+    options = parser.parse_args()
+    run(get_session(), options.tables).write.parquet(options.output)

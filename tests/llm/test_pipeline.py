@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -10,6 +13,7 @@ import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.corpora import edited, odd_documents, prose, write_documents
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.frames import store
 from tillroll.session import side_by_side
 
@@ -53,3 +57,16 @@ def test_an_empty_corpus_gives_empty_results(spark, no_documents_dir):
         queries.shard_assignment,
     ]
     assert not any(side_by_side(spark, lambda report: report(spark, no_documents_dir).collect(), reports))
+
+
+def test_the_script_runs_on_workers_that_cannot_import_the_library(spark, tmp_path):
+    folder = write_documents(tmp_path, [(1, prose(1, 100)), (2, prose(1, 100) + " Thanks."), (3, prose(1, 100))])
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, corpus_pipeline.__file__, folder, f"{folder}/layout"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+    assert set(rows_of(spark.read.parquet(f"{folder}/layout"), "doc_id", "sequence_id")) == {(1, 0)}
+
+
+def test_a_report_from_the_command_line(spark, tmp_path):
+    main(["exact_copy_groups", write_documents(tmp_path, [(1, "a"), (2, "a ")]), f"{tmp_path}/report"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "doc_id", "keep_id") == [(1, 2), (2, 2)]

@@ -135,3 +135,17 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     pieces = cut_into_pieces(docs, tokenization, WINDOW)
     digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digested, WINDOW)
+
+
+REPORTS = (
+    url_verdicts,
+    document_quality,
+    document_licenses,
+    personal_data_spans,
+    exact_copy_groups,
+    near_copy_groups,
+    passages_removed,
+    source_mix,
+    shard_assignment,
+    packed_pieces,
+)

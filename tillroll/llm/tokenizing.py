@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +45,17 @@ def cut_into_pieces(docs: DataFrame, tokenization: Tokenization, window: int) ->
     tokenizer = Tokenizer.from_file(tokenization.file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A worker keeps a broadcast value, and with it the words that the encoder remembers, from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast(
-        _WordEncoder(tokenizer) if tokenization.word_by_word else _TextEncoder(tokenizer)
-    )
+    # A worker keeps a broadcast value, and with it the words that it has encoded, from task to task.
+    nothing = pa.array([], pa.binary())
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, SimpleNamespace(words=nothing, ids=nothing)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        own_tokenizer, memory = shared.value
+        encode = partial(_encode_words, memory=memory) if tokenization.word_by_word else _encode_texts
         for batch in batches:
             slice_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
             for start, end in pairwise([*np.flatnonzero(differs_from_previous(slice_numbers)), len(batch)]):
-                ids, bounds = encoder.encode(batch["text"][start:end])
+                ids, bounds = encode(batch["text"][start:end], own_tokenizer)
                 closed = np.insert(ids, bounds[1:], tokenization.end_id)
                 yield _pieces(batch["doc_id"][start:end], closed, np.diff(bounds) + 1, window)
 
@@ -61,42 +63,37 @@ def cut_into_pieces(docs: DataFrame, tokenization: Tokenization, window: int) ->
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-class _TextEncoder:
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts as a ragged array."""
-        decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
-        ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in decoded]
-        return np.concatenate(ids), bounds_of([len(own) for own in ids])
-
-
-class _WordEncoder:
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._words = self._ids = pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts as a ragged array."""
-        words = Words(texts)
-        codes_of_known = pc.index_in(self._words, words.vocabulary)
-        known, known_ids = codes_of_known.drop_null().to_numpy(), self._ids.filter(codes_of_known.is_valid())
-        unknown = np.delete(np.arange(len(words.vocabulary)), known)
-        new_words = words.vocabulary.take(unknown)
-        new_ids = [self._ids_of(new_words[at : at + WORDS_PER_CALL]) for at in range(0, len(unknown), WORDS_PER_CALL)]
-        # Frequent words come early, so a memory that is full stays as it is.
-        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
-        places = np.argsort(np.concatenate([known, unknown]))
-        ids, word_bounds = from_binary(pa.concat_arrays([known_ids, *new_ids]).take(places[words.codes]), ID_TYPE)
-        return ids, word_bounds[words.bounds]
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return to_binary(np.array(encoding.ids, ID_TYPE), bounds)
+def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts as a ragged array."""
+    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in _decoded(texts)]
+    return np.concatenate(ids), bounds_of([len(own) for own in ids])
+
+
+def _encode_words(texts: pa.Array, tokenizer: Tokenizer, memory: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
+    """The same, from the ``ids`` that the ``memory`` has for its ``words``. Other words are encoded and added to it."""
+    words = Words(texts)
+    codes_of_known = pc.index_in(memory.words, words.vocabulary)
+    known, known_ids = codes_of_known.drop_null().to_numpy(), memory.ids.filter(codes_of_known.is_valid())
+    unknown = np.delete(np.arange(len(words.vocabulary)), known)
+    new_words = words.vocabulary.take(unknown)
+    calls = range(0, len(unknown), WORDS_PER_CALL)
+    new_ids = [_ids_of_each(new_words[start : start + WORDS_PER_CALL], tokenizer) for start in calls]
+    # Frequent words come early, so a memory that is full stays as it is.
+    if memory.words.nbytes + memory.ids.nbytes < REMEMBERED_BYTES:
+        memory.words, memory.ids = pa.concat_arrays([memory.words, new_words]), pa.concat_arrays([memory.ids, *new_ids])
+    places = np.argsort(np.concatenate([known, unknown]))
+    ids, word_bounds = from_binary(pa.concat_arrays([known_ids, *new_ids]).take(places[words.codes]), ID_TYPE)
+    return ids, word_bounds[words.bounds]
+
+
+def _ids_of_each(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    encoding = tokenizer.encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
+    return to_binary(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    """Spark lets strings hold bytes that are not UTF-8; these become replacement characters."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, window: int) -> pa.RecordBatch:
