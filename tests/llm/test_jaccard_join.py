@@ -79,7 +79,8 @@ def test_a_flood_of_copies_and_a_passage_that_all_share(spark):
     passage, text = prose(1, 25), prose(2, 80)
     texts = [text] * 100 + [edited(text, seed, 1) for seed in range(100)] + [prose(seed, 9) for seed in range(100)]
     documents = [(number, f"{passage} {own}") for number, own in enumerate(texts)]
-    found = JaccardJoin(block_shingles=20_000).groups(corpus(spark, documents))
+    documents += [documents[150]] * 100
+    found = JaccardJoin(block_shingles=20_000, chunk_bytes=20_000).groups(corpus(spark, documents))
     assert rows_of(found, *COLUMNS) == in_order(plain_join(documents, 5, 80))
 
 

@@ -35,6 +35,7 @@ def test_the_report_equals_a_plain_removal(spark, documents_dir):
 def test_texts_of_two_words_repeat_in_every_way(spark, window, first_length):
     chance = random.Random(window)
     documents = [(number, " ".join(chance.choices("ab", k=chance.randrange(60)))) for number in range(80)]
+    documents += documents[40:42] * 30
     docs = corpus(spark, documents)
     result = remove_repeated_passages(docs, window=window, first_length=first_length, chunk_bytes=500)
     remains = [(*counts, " ".join(words(text))) for *counts, text in rows_of(result)]

@@ -53,10 +53,12 @@ def seniority(doc_id: Column) -> Column:
 def take_rows(docs: DataFrame, wanted: DataFrame, *content: str) -> DataFrame:
     """The rows of ``docs``, each as often as the ``copies`` of its ``identity(*content)`` in ``wanted`` add up to."""
     copies = wanted.groupBy("identity").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    found = docs.select(identity(*content), F.struct("*").alias("document")).join(copies, "identity")
+    # Taking one row of each identity comes first, since that lets every task fold a repeated row before the shuffle.
     namesakes = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("document").cast("string")))
+    found = docs.select(identity(*content), F.struct("*").alias("document"))
     single = found.withColumn("place", F.row_number().over(namesakes)).where("place = 1")
-    return single.select(F.inline(F.array_repeat("document", "copies")))
+    repeated = single.join(copies, "identity").select("document", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("document.*")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str) -> DataFrame:

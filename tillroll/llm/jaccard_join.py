@@ -72,7 +72,7 @@ class JaccardJoin:
         doc_id = F.col("identity.doc_id")
         itself = record(rank=seniority(doc_id), identity="identity", row="row")
         classes = described.dropna(subset=["fingerprint"]).groupBy("fingerprint")
-        classes = classes.agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
+        classes = classes.agg(F.min(itself).alias("first"), F.sum("repeats").alias("copies"))
         classes = store(classes.withColumn("set_id", F.col("first.row")), "equal-sets")
 
         linkable = described.dropna(subset=["shingles"]).withColumnRenamed("row", "set_id")
@@ -81,12 +81,12 @@ class JaccardJoin:
 
         placed = look_up(described, _with_groups(classes, matches), ["fingerprint"], "left", spread_by="row")
         leader = F.coalesce("leader", itself)
-        return placed.select(
+        return placed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
             doc_id.alias("doc_id"),
             F.col("size").alias("n_shingles"),
             leader["identity"]["doc_id"].alias("component_id"),
             or_zero("n_links").alias("n_links"),
-            (leader["row"] == F.col("row")).alias("kept"),
+            ((leader["row"] == F.col("row")) & (F.col("repeat") == 1)).alias("kept"),
             "identity",
         )
 

@@ -29,7 +29,10 @@ class ShingleSets(Tally):
 
     shingle_words: int
     min_percent: int
-    schema = f"{IDENTITY_COLUMN}, size long, fingerprint binary, shingles binary, prefix array<long>, postings long"
+    schema = (
+        f"{IDENTITY_COLUMN}, repeats long, size long, fingerprint binary, "
+        "shingles binary, prefix array<long>, postings long"
+    )
 
     def words(self, chunk: pa.Table) -> Words:
         return Words(pc.ascii_lower(chunk["text"]))
@@ -59,6 +62,7 @@ class ShingleSets(Tally):
         return pa.table(
             {
                 "identity": chunk["identity"].cast(IDENTITY_TYPE),
+                "repeats": chunk["repeats"],
                 "size": sizes,
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "shingles": pa.array(shingles, pa.binary()),

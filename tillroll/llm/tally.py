@@ -106,11 +106,20 @@ class Tally(ABC):
 
 
 def apply_tally(tally: Tally, rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Run ``tally`` over ``rows``, which have a ``text``. A task holds about ``chunk_bytes``, or one longer text."""
-    size = rows.agg(or_zero(F.sum(or_zero(F.octet_length("text")) + ROW_BYTES))).first()[0]
+    """Run ``tally`` over ``rows``, which have a ``text``. A task holds about ``chunk_bytes``, or one longer text.
+
+    A chunk's row stands for ``repeats`` identical ones. Those hash alike, so they are folded if they would fill one.
+    """
+    digest, row_bytes = F.xxhash64(*rows.columns), or_zero(F.octet_length("text")) + ROW_BYTES
+    alike = rows.groupBy(digest).agg(F.sum(row_bytes).alias("all"), F.max(row_bytes).alias("one"))
+    size, surplus = alike.agg(or_zero(F.sum("all")), or_zero(F.max(F.col("all") - F.col("one")))).first()
+    if surplus > chunk_bytes:
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats"))
+    else:
+        rows = rows.withColumn("repeats", F.lit(1).cast("bigint"))
     chunks = max(size // chunk_bytes + 1, shuffle_width(rows.sparkSession))
     buckets = chunks // CHUNKS_PER_BUCKET + 1
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks))).repartition("chunk")
+    chunked = rows.withColumn("chunk", F.pmod(digest, F.lit(chunks))).repartition("chunk")
     questions = chunked.groupBy("chunk").applyInArrow(
         lambda chunk: tally.ask(chunk, buckets), "bucket long, asker long, keys binary, totals binary"
     )
