@@ -10,7 +10,6 @@ which no hash could part.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -26,6 +25,8 @@ from tillroll.llm.frames import identity, look_up, row_number, seniority, store,
 from tillroll.session import shuffle_width
 
 TABLE_BYTES = 16 << 20
+LEAST_TABLE_BYTES = 256 << 10
+BUCKETS_PER_TABLE = 4
 RECORD_BYTES = 256
 
 # Of equal texts, the one that comes first in this order stays.
@@ -42,7 +43,8 @@ def find_exact_copies(
 
     Every row gets its group's ``group_size``, the ``text_sha256`` of the compared content and ``keep_id``, the id of
     the one row that is ``kept``: the longest original text, then the smallest id. Null and blank texts form one group.
-    Of a row that is repeated, at most one occurrence is kept. A table holds about ``table_bytes``, or two longer texts.
+    Of a row that is repeated, at most one occurrence is kept. A table holds up to about ``table_bytes``, or two longer
+    texts. It is smaller where that would be over twice a task's fair share, so that no group holds up the rest.
     """
     text = or_empty("text")
     records = docs.select(
@@ -55,7 +57,9 @@ def find_exact_copies(
         F.lit(1).cast("bigint").alias("group_size"),
         (F.regexp_replace(text, f"{ignored}+", "") if ignored else text).cast("binary").alias("content"),
     )
-    return _deduplicate(records, table_bytes, depth=0).select(
+    size = _size_of(records)
+    table_bytes = min(table_bytes, max(2 * size // shuffle_width(docs.sparkSession), LEAST_TABLE_BYTES))
+    return _deduplicate(records, size, table_bytes, depth=0).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -87,23 +91,27 @@ def first_equals(contents: Sequence[bytes], hash_of: Callable[[bytes], int] = xx
     return firsts
 
 
-def _deduplicate(records: DataFrame, table_bytes: int, depth: int) -> DataFrame:
+def _size_of(records: DataFrame) -> int:
+    return records.agg(or_zero(F.sum("bytes"))).first()[0]
+
+
+def _deduplicate(records: DataFrame, size: int, table_bytes: int, depth: int) -> DataFrame:
     """The ``VERDICT`` for every record: one pass, and recursively another for the survivors of oversized buckets."""
-    outcomes = _one_pass(records, table_bytes, depth)
+    outcomes = _one_pass(records, size, table_bytes, depth)
     is_settled = F.col("text_sha256").isNotNull()
     settled, unsettled = outcomes.where(is_settled).select(*RECORD, *VERDICT), outcomes.where(~is_settled)
-    if unsettled.isEmpty():
-        return settled
     survivors = unsettled.where(F.col("row") == F.col("keep_row")).select(*RECORD, "group_size", "content")
-    verdicts = _deduplicate(survivors, table_bytes, depth + 1).select(F.col("row").alias("survivor"), *VERDICT)
+    if not (remaining := _size_of(survivors)):
+        return settled
+    verdicts = _deduplicate(survivors, remaining, table_bytes, depth + 1)
+    verdicts = verdicts.select(F.col("row").alias("survivor"), *VERDICT)
     # A survivor stands for no more records than one lane holds, so this join has no hot key.
     resolved = unsettled.select(*RECORD, F.col("keep_row").alias("survivor")).join(verdicts, "survivor")
     return settled.unionByName(resolved.drop("survivor"))
 
 
-def _one_pass(records: DataFrame, table_bytes: int, depth: int) -> DataFrame:
-    size = records.agg(or_zero(F.sum("bytes"))).first()[0]
-    fan_out = max(math.ceil(2 * size / table_bytes), shuffle_width(records.sparkSession))
+def _one_pass(records: DataFrame, size: int, table_bytes: int, depth: int) -> DataFrame:
+    fan_out = BUCKETS_PER_TABLE * size // table_bytes + 1
     bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(depth), "content"), F.lit(fan_out)))
     with stored_for_now(bucketed.sortWithinPartitions("bucket"), "spill") as spilled:
         lanes = F.least(F.ceil(F.sum("bytes") / table_bytes), F.ceil(F.count("*") / 2))
