@@ -75,9 +75,10 @@ class JaccardJoin:
         classes = classes.agg(F.min(itself).alias("first"), F.sum("repeats").alias("copies"))
         classes = store(classes.withColumn("set_id", F.col("first.row")), "equal-sets")
 
-        linkable = described.dropna(subset=["shingles"]).withColumnRenamed("row", "set_id")
-        sets = linkable.drop("identity", "fingerprint").join(classes.select("set_id", "copies"), "set_id")
-        matches = store(self._matches(store(sets, "linkable-sets"), described.count()), "matches")
+        linkable = described.dropna(subset=["postings"]).withColumnRenamed("row", "set_id")
+        prefixes = linkable.select("set_id", "size", "prefix", "postings")
+        sets = store(prefixes.join(classes.select("set_id", "copies"), "set_id"), "prefixes")
+        matches = store(self._matches(sets, linkable.select("set_id", "shingles"), described.count()), "matches")
 
         placed = look_up(described, _with_groups(classes, matches), ["fingerprint"], "left", spread_by="row")
         leader = F.coalesce("leader", itself)
@@ -94,13 +95,13 @@ class JaccardJoin:
         """The rows that ``groups`` keeps, unchanged."""
         return take_rows(docs, self.groups(docs).select("identity", F.col("kept").cast("int").alias("copies")))
 
-    def _matches(self, sets: DataFrame, documents: int) -> DataFrame:
+    def _matches(self, sets: DataFrame, shingles: DataFrame, documents: int) -> DataFrame:
         """For a set and a tile in which it has links: how many documents those reach, and a set it is connected to."""
         heavy_from = cheapest_boundary(sets, documents) if self.heavy_from is None else self.heavy_from
         sets = sets.withColumn("is_heavy", F.col("size") >= heavy_from)
         signed = store(self._anchored_signatures(sets, heavy_from), "signatures")
         tiles = self._tiles(signed).join(signed.drop("size"), ["set_id", "by_subset"])
-        loaded = tiles.join(sets.select("set_id", "size", "copies", "is_heavy", "shingles"), "set_id")
+        loaded = tiles.join(sets.select("set_id", "size", "copies", "is_heavy"), "set_id").join(shingles, "set_id")
         tile, min_percent = (*GROUP, "low_block", "high_block"), self.min_percent
 
         def match(members: pa.Table) -> pa.Table:
