@@ -38,6 +38,9 @@ from tillroll.session import shuffle_width
 SIGNATURE_COST = 300.0
 # What a set weighs in a block besides its shingles, so that a block also holds a bounded number of sets.
 SET_WEIGHT = 1024
+TILES_PER_TASK = 2
+# Smaller blocks than this many sets would cost more to ship than to compare.
+LEAST_BLOCK = 96
 GROUP = ("by_subset", "anchor")
 
 
@@ -140,10 +143,21 @@ class JaccardJoin:
         )
 
     def _tiles(self, signed: DataFrame) -> DataFrame:
-        """The tiles that each set visits. An anchor's sets are hashed into blocks, and every two blocks form a tile."""
+        """The tiles that each set visits. An anchor's sets are hashed into blocks, and every two blocks form a tile.
+
+        There are enough blocks for each to fit in memory, and for an anchor to get its share of all tasks.
+        """
         visits = signed.select("set_id", "size", "by_subset", F.explode(F.array_distinct("anchors")).alias("anchor"))
-        blocks = F.ceil(F.sum(F.least(F.col("size") + SET_WEIGHT, F.lit(self.block_shingles))) / self.block_shingles)
-        sized = look_up(visits, visits.groupBy(*GROUP).agg(blocks.alias("blocks")), GROUP, spread_by="set_id")
+        anchors = visits.groupBy(*GROUP).agg(
+            F.count("*").alias("sets"),
+            F.sum(F.least(F.col("size") + SET_WEIGHT, F.lit(self.block_shingles))).alias("weight"),
+            (F.count("*").cast("double") * F.sum("size")).alias("work"),
+        )
+        anchors = store(anchors, "anchors")
+        share = F.col("work") / F.lit(anchors.agg(F.sum("work")).first()[0])
+        for_balance = F.sqrt(2 * TILES_PER_TASK * shuffle_width(signed.sparkSession) * share)
+        blocks = F.greatest(F.col("weight") / self.block_shingles, F.least(for_balance, F.col("sets") / LEAST_BLOCK))
+        sized = look_up(visits, anchors.select(*GROUP, F.ceil(blocks).alias("blocks")), GROUP, spread_by="set_id")
         paired = sized.select(
             "set_id",
             *GROUP,
@@ -221,8 +235,9 @@ def _match_tile(members: pa.Table, min_percent: int) -> pa.Table:
         entries = ranges(list_starts[own[probe] : own[probe + 1]], listed_before[own[probe] : own[probe + 1]])
         lower, here, higher = np.bincount(counters[entries], minlength=3 * len(sizes)).reshape(-1, 3).T
         is_candidate = (lower == 0) & (here > 0) & (here + higher >= (1 if by_subset else PREFIX_OVERLAP))
-        is_candidate &= (100 * sizes >= min_percent * sizes[probe]) & ((blocks != blocks[probe]) | (low == high))
-        candidates = np.flatnonzero(is_candidate)
+        is_candidate &= (blocks != blocks[probe]) | (low == high)
+        needed = -(-min_percent * (sizes + sizes[probe]) // (100 + min_percent))
+        candidates = np.flatnonzero(is_candidate & (np.minimum(lengths, lengths[probe]) >= needed))
         if not len(candidates):
             continue
         probed = shingles[bounds[probe] : bounds[probe + 1]]
@@ -230,7 +245,7 @@ def _match_tile(members: pa.Table, min_percent: int) -> pa.Table:
         hits = in_probe[shingles[ranges(bounds[candidates], lengths[candidates])]]
         in_probe[probed] = False
         common = np.add.reduceat(hits, bounds_of(lengths[candidates])[:-1], dtype=np.int64)
-        linked = candidates[100 * common >= min_percent * (sizes[probe] + sizes[candidates] - common)]
+        linked = candidates[common >= needed[candidates]]
         links[probe] += copies[linked].sum()
         links[linked] += copies[probe]
         roots[np.isin(roots, roots[linked])] = roots[probe]
