@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -42,20 +43,23 @@ def cut_into_pieces(docs: DataFrame, tokenization: Tokenization, window: int) ->
 
     ``ids`` are little-endian unsigned 32-bit numbers. A null or blank text is a piece with the closing id alone.
     """
-    tokenizer = Tokenizer.from_file(tokenization.file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A worker keeps a broadcast value, and with it the words that it has encoded, from task to task.
-    nothing = pa.array([], pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, SimpleNamespace(words=nothing, ids=nothing)))
+    # A worker keeps a broadcast value from task to task, and with it the tokenizer and the words that it has encoded.
+    definition, nothing = Path(tokenization.file).read_text(encoding="utf-8"), pa.array([], pa.binary())
+    shared = docs.sparkSession.sparkContext.broadcast(
+        SimpleNamespace(definition=definition, tokenizer=None, words=nothing, ids=nothing)
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_tokenizer, memory = shared.value
+        memory = shared.value
+        if memory.tokenizer is None:
+            memory.tokenizer = Tokenizer.from_str(memory.definition)
+            memory.tokenizer.no_truncation()
+            memory.tokenizer.no_padding()
         encode = partial(_encode_words, memory=memory) if tokenization.word_by_word else _encode_texts
         for batch in batches:
             slice_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
             for start, end in pairwise([*np.flatnonzero(differs_from_previous(slice_numbers)), len(batch)]):
-                ids, bounds = encode(batch["text"][start:end], own_tokenizer)
+                ids, bounds = encode(batch["text"][start:end], memory.tokenizer)
                 closed = np.insert(ids, bounds[1:], tokenization.end_id)
                 yield _pieces(batch["doc_id"][start:end], closed, np.diff(bounds) + 1, window)
 
