@@ -95,6 +95,12 @@ def test_trust_spreads_one_step_an_iteration(spark, iterations):
     assert discovered == [[], one_step + bridges, one_step + bridges + two_steps][iterations]
 
 
+def test_no_context_makes_personal_data_of_a_look_alike(spark):
+    values = ["4111111111111112", "1.2.3.999", "AB-1234", *(f"user{number}@example.org" for number in range(20))]
+    found = spans_by_id(corpus(spark, enumerate(f"contact {value}" for value in values)))
+    assert [found[doc_id] for doc_id in range(3)] == [[], [], [("identifier", 8, 15)]]
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     documents = [(1, "😀 a@b.org, then 10.0.0.1."), (1, "+4111 1111 1117 rings"), (2, "nothing"), (None, None)]
     docs = corpus(spark, documents + documents[:1])

@@ -62,11 +62,13 @@ SEED_KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
+# What has the form of a card number or an address is a seed if it passes the check, and else a mere look-alike.
+LOOK_ALIKES = r"^(?:[0-9](?:[\x20-]?[0-9]){11,18}|[0-9]++(?:\.[0-9]++){3})\z"
 CANDIDATE = Kind(
     "identifier",
     r"(?<![\p{L}0-9._@/-])(?=[A-Za-z._/-]*+[0-9@])[A-Za-z0-9]++"
     r"(?:[._@/-][A-Za-z0-9]++|(?<=[0-9])\x20[0-9]++(?![A-Za-z]))*+",
-    lambda value: (F.length(value) >= 6) & value.rlike("[0-9@]"),
+    lambda value: (F.length(value) >= 6) & value.rlike("[0-9@]") & ~value.rlike(LOOK_ALIKES),
 )
 KINDS = (*SEED_KINDS, CANDIDATE)
 
