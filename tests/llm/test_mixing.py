@@ -1,4 +1,4 @@
-"""Targets equal those of resharing round by round, and documents are drawn in proportion to their quality."""
+"""Targets equal those of resharing step by step, and documents are drawn in proportion to their quality."""
 
 from __future__ import annotations
 
