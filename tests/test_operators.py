@@ -6,6 +6,7 @@ import random
 import statistics
 from collections import defaultdict
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillroll.operators.latest import latest_by_key
 from tillroll.operators.median import exact_median
 from tillroll.operators.ordered import KeyOrder, in_key_order
 from tillroll.operators.skew import HotKeys, reduce_and_cluster, salted_join, with_listed_key
+from tillroll.workspace import shared_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -125,3 +127,13 @@ def test_components_of_a_chain_a_star_and_stray_edges(spark):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(chain), set(range(500, 560)), {700, 701}]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_a_hub_gathers_its_spokes_in_two_passes(spark):
+    def passes():
+        return len(list(Path(shared_folder(spark)).glob("tillroll/leaders-*")))
+
+    before = passes()
+    components = connected_components(spark.range(5000).selectExpr("0L AS a", "id AS b"))
+    assert passes() - before == 2
+    assert rows_of(components.groupBy("component").count(), "count") == [(5000,)]

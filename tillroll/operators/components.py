@@ -3,6 +3,9 @@
 In every pass each node follows whichever of itself and its neighbours has the smallest hash, and the graph
 is rewritten between the leaders. A new hash per pass shrinks it by a constant factor whatever its shape,
 so even a long chain takes a logarithmic number of passes.
+
+In every other pass, beginning with the first, a node must follow a neighbour. That gathers all the spokes of a
+hub at once, where the hashes alone would take about half of them a pass.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = edges.select(F.inline(F.array(record(node="a", other="b"), record(node="b", other="a"))))
         hubs = HotKeys.find(ends, "node")
-        leaders = _choose_leaders(ends, seed=len(passes))
+        leaders = _choose_leaders(ends, seed=len(passes), may_stay=len(passes) % 2 == 1)
         passes.append((leaders, hubs))
         edges = _simplified(_relabel(_relabel(edges, "a", leaders, hubs), "b", leaders, hubs))
 
@@ -41,9 +44,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.toDF("a", "b").distinct(), "edges")
 
 
-def _choose_leaders(ends: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(ends: DataFrame, seed: int, may_stay: bool) -> DataFrame:
     itself, neighbour = (record(draw=F.xxhash64(F.lit(seed), end), leader=end) for end in ("node", "other"))
-    leaders = ends.groupBy("node").agg(F.min(F.least(itself, neighbour))["leader"].alias("leader"))
+    choice = F.least(itself, neighbour) if may_stay else neighbour
+    leaders = ends.groupBy("node").agg(F.min(choice)["leader"].alias("leader"))
     return materialize(leaders, "leaders")
 
 
