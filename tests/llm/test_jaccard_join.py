@@ -84,6 +84,28 @@ def test_a_flood_of_copies_and_a_passage_that_all_share(spark):
     assert rows_of(found, *COLUMNS) == in_order(plain_join(documents, 5, 80))
 
 
+@pytest.mark.parametrize(
+    "join",
+    [JaccardJoin(2, 80), JaccardJoin(2, 80, heavy_from=19, block_shingles=1500), JaccardJoin(1, 90, 0, 2500)],
+    ids=["one pass", "a set a block", "few links"],
+)
+def test_groups_are_the_same_without_counting_links(spark, join):
+    expected = in_order(row[:3] for row in plain_join(families(), join.shingle_words, join.min_percent))
+    found = join.groups(corpus(spark, families()), count_links=False)
+    assert "n_links" not in found.columns
+    assert rows_of(found, *COLUMNS[:3]) == expected
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_stragglers_with_a_single_link_into_a_large_family_are_dropped_too(spark):
+    family = [edited(prose(2, 100), seed, 1) for seed in range(120)]
+    stragglers = [f"{text} {prose(1000 + seed, 22 + seed % 6)}" for seed, text in enumerate(family[:30])]
+    documents = list(enumerate(family + stragglers))
+    leaders = sorted({(leader,) for _, _, leader, _ in plain_join(documents, 5, 80)})
+    assert 1 < len(leaders) < len(stragglers)
+    assert rows_of(JaccardJoin(block_shingles=5000).drop_near_copies(corpus(spark, documents)), "doc_id") == leaders
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(3, 100)
     near_copies = [(7, text), (3, text + " end"), (3, text + " end"), (None, text)]

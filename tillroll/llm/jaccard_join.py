@@ -12,12 +12,18 @@ heavy is the one with the lowest estimated cost for the corpus at hand.
 No pairs are shuffled. Each list is anchored at its lowest-numbered set, a set travels once to each of its anchors, and
 there the lists are scanned and the candidates verified. Only link counts and a spanning forest come back. An anchor
 with too many sets for one task, such as a large family of near copies, is cut into tiles.
+
+Counting the links of a family takes the square of its size, but finding its members does not. Where only groups are
+wanted, a first pass over three tiles a set connects the bulk of each family. A second one compares whatever stayed
+outside with everything, so the only comparisons left out are those that could not change a group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -31,17 +37,13 @@ from tillroll.llm.expressions import or_empty
 from tillroll.llm.frames import identity, look_up, row_number, seniority, store, take_rows
 from tillroll.llm.shingle_sets import PREFIX_OVERLAP, ShingleSets
 from tillroll.llm.tally import CHUNK_BYTES, apply_tally
+from tillroll.llm.tiles import TILE, all_tiles, beyond_ring, into_blocks, outsider_tiles, ring_tiles
 from tillroll.operators.components import connected_components
+from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.session import shuffle_width
 
 # What it costs to shuffle one signature, in entries of an inverted list scanned in memory.
 SIGNATURE_COST = 300.0
-# What a set weighs in a block besides its shingles, so that a block also holds a bounded number of sets.
-SET_WEIGHT = 1024
-TILES_PER_TASK = 2
-# Smaller blocks than this many sets would cost more to ship than to compare.
-LEAST_BLOCK = 96
-GROUP = ("by_subset", "anchor")
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,12 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 50 < self.min_percent <= 100:
             raise ValueError("a shingle has at least one word, and a similarity is over 50 and up to 100 percent")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
+    def groups(self, docs: DataFrame, *, count_links: bool = True) -> DataFrame:
         """Each row's ``n_shingles``, its ``n_links`` to other rows, and the group that links connect it to.
 
         A group is named by ``component_id``, its smallest id, and exactly one row with that id is ``kept``. A null or
-        blank text links to nothing. Otherwise a repeated row links to its repetition like any copy.
+        blank text links to nothing. Otherwise a repeated row links to its repetition like any copy. Without
+        ``count_links`` there is no ``n_links``; the groups are the same, and large families cost far less.
         """
         texts = docs.select(identity(), or_empty("text").alias("text"))
         described = apply_tally(ShingleSets(self.shingle_words, self.min_percent), texts, self.chunk_bytes)
@@ -81,38 +84,43 @@ class JaccardJoin:
         linkable = described.dropna(subset=["postings"]).withColumnRenamed("row", "set_id")
         prefixes = linkable.select("set_id", "size", "prefix", "postings")
         sets = store(prefixes.join(classes.select("set_id", "copies"), "set_id"), "prefixes")
-        matches = store(self._matches(sets, linkable.select("set_id", "shingles"), described.count()), "matches")
+        linked = self._linked_sets(sets, linkable.select("set_id", "shingles"), described.count(), count_links)
 
-        placed = look_up(described, _with_groups(classes, matches), ["fingerprint"], "left", spread_by="row")
+        placed = look_up(described, _with_groups(classes, linked), ["fingerprint"], "left", spread_by="row")
         leader = F.coalesce("leader", itself)
         return placed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
             doc_id.alias("doc_id"),
             F.col("size").alias("n_shingles"),
             leader["identity"]["doc_id"].alias("component_id"),
-            or_zero("n_links").alias("n_links"),
+            *([or_zero("n_links").alias("n_links")] if count_links else []),
             ((leader["row"] == F.col("row")) & (F.col("repeat") == 1)).alias("kept"),
             "identity",
         )
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The rows that ``groups`` keeps, unchanged."""
-        return take_rows(docs, self.groups(docs).select("identity", F.col("kept").cast("int").alias("copies")))
+        groups = self.groups(docs, count_links=False)
+        return take_rows(docs, groups.select("identity", F.col("kept").cast("int").alias("copies")))
 
-    def _matches(self, sets: DataFrame, shingles: DataFrame, documents: int) -> DataFrame:
-        """For a set and a tile in which it has links: how many documents those reach, and a set it is connected to."""
+    def _linked_sets(self, sets: DataFrame, shingles: DataFrame, documents: int, count_links: bool) -> DataFrame:
+        """Each set that links to another, with its ``component`` and, if counted, the documents its ``links`` reach."""
         heavy_from = cheapest_boundary(sets, documents) if self.heavy_from is None else self.heavy_from
         sets = sets.withColumn("is_heavy", F.col("size") >= heavy_from)
         signed = store(self._anchored_signatures(sets, heavy_from), "signatures")
-        tiles = self._tiles(signed).join(signed.drop("size"), ["set_id", "by_subset"])
-        loaded = tiles.join(sets.select("set_id", "size", "copies", "is_heavy"), "set_id").join(shingles, "set_id")
-        tile, min_percent = (*GROUP, "low_block", "high_block"), self.min_percent
-
-        def match(members: pa.Table) -> pa.Table:
-            return _match_tile(members, min_percent)
-
-        # Tiles cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
-        spread = loaded.repartition(shuffle_width(sets.sparkSession), *tile)
-        return spread.groupBy(*tile).applyInArrow(match, "set_id long, links long, connected_to long")
+        visits = signed.select("set_id", "size", "by_subset", F.explode(F.array_distinct("anchors")).alias("anchor"))
+        dealt = into_blocks(visits, self.block_shingles)
+        matcher = _Matcher(sets, signed, shingles, self.min_percent, count_links)
+        if count_links:
+            matches = matcher.matches(all_tiles(dealt))
+            links = matches.groupBy(F.col("node").alias("set_id")).agg(F.sum("links").alias("links"))
+            return _components(matches).join(links, "set_id")
+
+        components, unfinished = _components(matcher.matches(ring_tiles(dealt))), beyond_ring(dealt)
+        if not unfinished.isEmpty():
+            components = store(components, "components")
+            bridges = matcher.matches(outsider_tiles(unfinished, components, self.block_shingles))
+            components = _merged(components, _components(bridges))
+        return components.withColumn("links", F.lit(None).cast("bigint"))
 
     def _anchored_signatures(self, sets: DataFrame, heavy_from: int) -> DataFrame:
         """Per set and kind of signature: its ``signatures`` that a set of a fitting size shares, and their ``anchors``.
@@ -142,30 +150,31 @@ class JaccardJoin:
             own["signature"].alias("signatures"), own["anchor"].alias("anchors")
         )
 
-    def _tiles(self, signed: DataFrame) -> DataFrame:
-        """The tiles that each set visits. An anchor's sets are hashed into blocks, and every two blocks form a tile.
 
-        There are enough blocks for each to fit in memory, and for an anchor to get its share of all tasks.
-        """
-        visits = signed.select("set_id", "size", "by_subset", F.explode(F.array_distinct("anchors")).alias("anchor"))
-        anchors = visits.groupBy(*GROUP).agg(
-            F.count("*").alias("sets"),
-            F.sum(F.least(F.col("size") + SET_WEIGHT, F.lit(self.block_shingles))).alias("weight"),
-            (F.count("*").cast("double") * F.sum("size")).alias("work"),
-        )
-        anchors = store(anchors, "anchors")
-        share = F.col("work") / F.lit(anchors.agg(F.sum("work")).first()[0])
-        for_balance = F.sqrt(2 * TILES_PER_TASK * shuffle_width(signed.sparkSession) * share)
-        blocks = F.greatest(F.col("weight") / self.block_shingles, F.least(for_balance, F.col("sets") / LEAST_BLOCK))
-        sized = look_up(visits, anchors.select(*GROUP, F.ceil(blocks).alias("blocks")), GROUP, spread_by="set_id")
-        paired = sized.select(
-            "set_id",
-            *GROUP,
-            F.pmod(F.xxhash64("set_id"), "blocks").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-        )
-        corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-        return paired.withColumns(corners).drop("other")
+@dataclass(frozen=True)
+class _Matcher:
+    """Brings what is known about each set to the tiles that it visits, and compares the sets there."""
+
+    sets: DataFrame
+    signed: DataFrame
+    shingles: DataFrame
+    min_percent: int
+    count_links: bool
+
+    def matches(self, tiles: DataFrame) -> DataFrame:
+        """For a ``node`` and a tile in which it has ``links``: the documents they reach, and a node it is joined to."""
+        join = partial(salted_join, how="inner", hot=HotKeys.find(tiles, "set_id"), spread_by=TILE)
+        loaded = join(tiles, self.signed.drop("size"), ["set_id", "by_subset"])
+        loaded = join(loaded, self.sets.select("set_id", "size", "copies", "is_heavy"), ["set_id"])
+        loaded = join(loaded, self.shingles, ["set_id"])
+        min_percent, count_links = self.min_percent, self.count_links
+
+        def match(members: pa.Table) -> pa.Table:
+            return _match_tile(members, min_percent, count_links)
+
+        # Tiles cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
+        spread = loaded.repartition(shuffle_width(tiles.sparkSession), *TILE)
+        return store(spread.groupBy(*TILE).applyInArrow(match, "node long, links long, connected_to long"), "matches")
 
 
 def cheapest_boundary(sets: DataFrame, documents: int) -> int:
@@ -192,12 +201,22 @@ def _subsets(prefix: Column) -> Column:
     return F.flatten(F.transform(prefix, with_earlier_ones))
 
 
-def _with_groups(classes: DataFrame, matches: DataFrame) -> DataFrame:
+def _components(matches: DataFrame) -> DataFrame:
+    forest = matches.select(F.col("node").alias("a"), F.col("connected_to").alias("b"))
+    return connected_components(forest).select(F.col("node").alias("set_id"), "component")
+
+
+def _merged(components: DataFrame, unions: DataFrame) -> DataFrame:
+    """``components`` after ``unions``, whose members are whole components, by name, and sets that were in none."""
+    unions = store(unions, "unions")
+    renamed = look_up(components, unions.toDF("component", "union"), ["component"], "left", spread_by="set_id")
+    newcomers = unions.join(components, "set_id", "left_anti")
+    return renamed.select("set_id", F.coalesce("union", "component").alias("component")).unionByName(newcomers)
+
+
+def _with_groups(classes: DataFrame, linked: DataFrame) -> DataFrame:
     """Each class of equal sets, by ``fingerprint``, with the ``n_links`` of its members and the group's ``leader``."""
-    forest = matches.select(F.col("set_id").alias("a"), F.col("connected_to").alias("b"))
-    links = matches.groupBy("set_id").agg(F.sum("links").alias("links"))
-    members = connected_components(forest).withColumnRenamed("node", "set_id").join(links, "set_id")
-    members = store(members.join(classes.select("set_id", "first"), "set_id"), "linked-sets")
+    members = store(linked.join(classes.select("set_id", "first"), "set_id"), "linked-sets")
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     led = look_up(members.drop("first"), leaders, ["component"], spread_by="set_id")
     return classes.join(led, "set_id", "left").select(
@@ -207,14 +226,14 @@ def _with_groups(classes: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _match_tile(members: pa.Table, min_percent: int) -> pa.Table:
+def _match_tile(members: pa.Table, min_percent: int, count_links: bool) -> pa.Table:
     """Let each set scan its lists for smaller sets of the other block, and verify those that it meets often enough.
 
     Two sets may meet at several anchors. Only the lowest of these counts them.
     """
     members = members.sort_by([("size", "ascending"), ("set_id", "ascending")])
-    by_subset, anchor, low, high = (members[name][0].as_py() for name in (*GROUP, "low_block", "high_block"))
-    set_ids, sizes, copies, blocks = (members[name].to_numpy() for name in ("set_id", "size", "copies", "block"))
+    by_subset, anchor, low, high = (members[name][0].as_py() for name in TILE)
+    nodes, sizes, copies, blocks = (members[name].to_numpy() for name in ("node", "size", "copies", "block"))
 
     signatures, anchors = (members[name].combine_chunks().flatten().to_numpy() for name in ("signatures", "anchors"))
     signature_counts = members["signatures"].combine_chunks().value_lengths().to_numpy()
@@ -230,6 +249,11 @@ def _match_tile(members: pa.Table, min_percent: int) -> pa.Table:
     vocabulary, shingles = np.unique(hashes, return_inverse=True)
     lengths, in_probe = np.diff(bounds), np.zeros(len(vocabulary), bool)
 
+    def similar(candidates: np.ndarray) -> np.ndarray:
+        hits = in_probe[shingles[ranges(bounds[candidates], lengths[candidates])]]
+        common = np.add.reduceat(hits, bounds_of(lengths[candidates])[:-1], dtype=np.int64)
+        return candidates[common >= needed[candidates]]
+
     links, roots = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
     for probe in np.flatnonzero(members["is_heavy"].to_numpy() | by_subset):
         entries = ranges(list_starts[own[probe] : own[probe + 1]], listed_before[own[probe] : own[probe + 1]])
@@ -242,11 +266,19 @@ def _match_tile(members: pa.Table, min_percent: int) -> pa.Table:
             continue
         probed = shingles[bounds[probe] : bounds[probe + 1]]
         in_probe[probed] = True
-        hits = in_probe[shingles[ranges(bounds[candidates], lengths[candidates])]]
+        linked = similar(candidates) if count_links else _enough_to_connect(candidates, roots, similar)
         in_probe[probed] = False
-        common = np.add.reduceat(hits, bounds_of(lengths[candidates])[:-1], dtype=np.int64)
-        linked = candidates[common >= needed[candidates]]
         links[probe] += copies[linked].sum()
         links[linked] += copies[probe]
         roots[np.isin(roots, roots[linked])] = roots[probe]
-    return pa.table({"set_id": set_ids, "links": links, "connected_to": set_ids[roots]}).filter(links > 0)
+    return pa.table({"node": nodes, "links": links, "connected_to": nodes[roots]}).filter(links > 0)
+
+
+def _enough_to_connect(
+    candidates: np.ndarray, roots: np.ndarray, similar: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """A similar candidate of every root that has one. One of each is tried, and the others only if that fails."""
+    _, firsts = np.unique(roots[candidates], return_index=True)
+    found, others = similar(candidates[firsts]), np.delete(candidates, firsts)
+    others = others[~np.isin(roots[others], roots[found])]
+    return np.concatenate([found, similar(others)]) if len(others) else found
