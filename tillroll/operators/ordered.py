@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.operators.sizing import tasks_for
 from tillroll.operators.skew import HotKeys
 from tillroll.operators.stacking import stack
 from tillroll.session import shuffle_width
@@ -25,6 +26,9 @@ Fold = tuple[Aggregate, ColumnOrName]
 
 SLICE = "_slice"
 
+# The groupings and sorts around a window run in its task, and each holds the task's rows once more.
+COPIES_IN_MEMORY = 4
+
 
 @dataclass(frozen=True)
 class KeyOrder:
@@ -94,7 +98,7 @@ def in_key_order(
     if hot is None:
         hot = HotKeys.find(rows, *order.keys)
     # Windows cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
-    tasks = shuffle_width(rows.sparkSession)
+    tasks = max(shuffle_width(rows.sparkSession), tasks_for(rows.sparkSession, COPIES_IN_MEMORY * hot.row_count))
     if not hot:
         return compute(rows.repartition(tasks, *order.keys), order)
     ordinary = compute(hot.ordinary_rows(rows).repartition(tasks, *order.keys), order)

@@ -30,10 +30,13 @@ class HotKeys:
 
     A key is hot if it has ``HOT_ROWS_SETTING`` rows and is heavy enough to unbalance a task. The second condition
     bounds the table by ``KEYS_PER_FAIR_SHARE`` rows a task whatever the data, so it can be broadcast.
+
+    ``row_count`` estimates the rows of all keys together, hot or not.
     """
 
     columns: tuple[str, ...]
     lanes: DataFrame | None = None
+    row_count: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -46,13 +49,16 @@ class HotKeys:
         hot_in_sample = min(hot_rows, SAMPLED_ROWS_PER_HOT_KEY)
         sample = rows.select(*columns).sample(fraction=hot_in_sample / hot_rows, seed=0)
         size = F.col("count")
-        large = sample.groupBy(F.xxhash64(*columns).alias("_digest")).count().where(size >= hot_in_sample)
-        if large.isEmpty():
-            return cls(columns)
+        sizes = sample.groupBy(F.xxhash64(*columns).alias("_digest")).count()
+        sampled, largest = (figure or 0 for figure in sizes.agg(F.sum(size), F.max(size)).first())
+        row_count = sampled * hot_rows // hot_in_sample
+        if largest < hot_in_sample:
+            return cls(columns, row_count=row_count)
         tasks = shuffle_width(spark)
-        hot = large.where(size * tasks * KEYS_PER_FAIR_SHARE >= sample.agg(F.count("*")).scalar())
+        hot = sizes.where((size >= hot_in_sample) & (size * tasks * KEYS_PER_FAIR_SHARE >= sampled))
         lanes = LANES_PER_TASK * F.least(F.ceil(size / hot_in_sample), F.lit(tasks))
-        return cls(columns, materialize(hot.select("_digest", lanes.cast("int").alias("_lanes")), "hot-keys"))
+        stored = materialize(hot.select("_digest", lanes.cast("int").alias("_lanes")), "hot-keys")
+        return cls(columns, stored, row_count)
 
     def __bool__(self) -> bool:
         return self.lanes is not None
