@@ -28,11 +28,15 @@ FLOOD = 3_000_000
 
 @dataclass
 class TaskRows:
-    """Rows per task: ``read`` from storage, received in a shuffle, and ``written`` to storage."""
+    """Rows per task: ``read`` from storage, received in a shuffle, and ``written`` to storage.
+
+    ``held`` are the rows that came into each task that took memory to sort or group them.
+    """
 
     read: list[int] = field(default_factory=list)
     shuffled: list[int] = field(default_factory=list)
     written: list[int] = field(default_factory=list)
+    held: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -50,6 +54,8 @@ def measured(spark: SparkSession) -> Iterator[TaskRows]:
                 tasks.read.append(task["Input Metrics"]["Records Read"])
                 tasks.shuffled.append(task["Shuffle Read Metrics"]["Total Records Read"])
                 tasks.written.append(task["Output Metrics"]["Records Written"])
+                if task["Peak Execution Memory"]:
+                    tasks.held.append(tasks.read[-1] + tasks.shuffled[-1])
 
 
 def with_a_flood(spark, lake, table, row, folder):

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.made_up import frame, purchase
+from tests.made_up import day, extra, frame, item, listing, purchase
 from tests.test_costs import measured
+from tillroll.plans.states import build_snapshot
 from tillroll.quality import event_checks
+from tillroll.reports import gmv
 from tillroll.session import default_settings
-from tillroll.sources.lake import read_table
-from tillroll.sources.schemas import PURCHASE
+from tillroll.sources.history_table import Layout
+from tillroll.sources.lake import Events, read_table
+from tillroll.sources.schemas import EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE
 
 IDS = 40_000
 TASK_ROWS = 5_000
@@ -19,10 +22,24 @@ TASK_ROWS = 5_000
 
 @pytest.fixture(autouse=True)
 def small_tasks(spark):
-    with default_settings(spark, {"spark.tillroll.taskRows": str(TASK_ROWS)}):
+    """Files and shuffles of a few kilobytes are cut like large ones."""
+    settings = {
+        "spark.tillroll.taskRows": str(TASK_ROWS),
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with default_settings(spark, settings):
         yield
 
 
+@pytest.fixture
+def two_shuffle_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def for_every_id(spark, tmp_path):
     """Stores a table in which each of ``IDS`` ids has the given rows, as one file of small row groups."""
@@ -31,12 +48,17 @@ def for_every_id(spark, tmp_path):
         ids = {name: F.col("id") for name in ("purchase_id", "prod_item_id") if name in table.columns}
         repeated = spark.range(IDS).crossJoin(frame(spark, table, rows)).withColumns(ids).select(*table.columns)
         folder = str(tmp_path / table.name)
-        repeated.coalesce(1).write.option("parquet.block.size", 8192).parquet(folder)
+        repeated.coalesce(1).write.option("parquet.block.row.count.limit", 500).parquet(folder)
         return read_table(spark, table, folder)
 
     return store
 
 
+@pytest.fixture
+def listings(for_every_id):
+    return for_every_id(HISTORY, [listing(f"2023-02-0{run}", 1, float(run)) for run in range(1, 5)])
+
+
 def test_corrections_are_told_apart_in_tasks_of_a_bounded_size(spark, for_every_id):
     statuses = {"2023-01-20": "APROVADA", "2023-01-21": "CANCELADA", "2023-01-23": "APROVADA"}
     sent = for_every_id(PURCHASE, [purchase(1, at, status) for at, status in statuses.items()])
@@ -44,3 +66,32 @@ def test_corrections_are_told_apart_in_tasks_of_a_bounded_size(spark, for_every_
         profile = rows_of(event_checks.correction_profile({PURCHASE: sent}), "kind", "id_count", "max_age_days")
     assert profile == [("correction", IDS, 1), ("first", IDS, 0), ("reversion", IDS, 3)]
     assert max(tasks.shuffled) < TASK_ROWS
+
+
+def test_a_history_is_copied_in_tasks_of_a_bounded_size(spark, listings, new_history):
+    with measured(spark) as tasks:
+        copy = new_history(Layout.SNAPSHOT).create_from(listings, shuffle=False)
+    assert copy.read().count() == 4 * IDS and listings.exceptAll(copy.read()).isEmpty()
+    assert max(tasks.written) < 2 * TASK_ROWS
+
+
+def test_current_gmv_is_found_in_tasks_of_a_bounded_size_and_the_session_stays_as_it_was(spark, listings):
+    settings = spark.conf.getAll
+    with measured(spark) as tasks:
+        report = rows_of(gmv.current(listings))
+    assert report == [(day("2023-01-20"), "nacional", 4.0 * IDS, IDS, day("2023-02-04"))]
+    assert max(tasks.held) < 2 * TASK_ROWS
+    assert spark.conf.getAll == settings
+
+
+def test_a_snapshot_is_built_in_tasks_of_a_bounded_size(spark, for_every_id, two_shuffle_partitions):
+    started = [purchase(1, f"2023-01-20 0{hour}:00", "INICIADA") for hour in range(3)]
+    events = Events(
+        for_every_id(PURCHASE, [*started, purchase(1, "2023-01-21")]),
+        for_every_id(PRODUCT_ITEM, [item(1, "2023-01-20", 2.0)]),
+        for_every_id(EXTRA_INFO, [extra(1, "2023-01-20")]),
+    )
+    with measured(spark) as tasks:
+        values = rows_of(build_snapshot(events, day("2023-01-31")).groupBy("purchase_value").count())
+    assert values == [(2.0, IDS)]
+    assert max(tasks.shuffled) < 2 * TASK_ROWS

@@ -4,12 +4,53 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators.stacking import stack
+from tillroll.session import default_settings, shuffle_width
+from tillroll.workspace import materialize
 
 TASK_ROWS_SETTING = "spark.tillroll.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 
+# Spark merges shuffle partitions by their compressed size, which for a row of a few ids and dates is about this.
+SHUFFLED_BYTES_PER_ROW = 16
+
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """The number of tasks that leaves each ``TASK_ROWS_SETTING`` of the rows to sort or group."""
-    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return math.ceil(row_count / _task_rows(spark))
+
+
+def task_settings(*inputs: DataFrame) -> dict[str, str]:
+    """The settings that give the scans and shuffles of ``inputs`` enough tasks; none if the session's are enough.
+
+    Spark cuts files by their bytes, and well-compressed ones then hand a task tens of millions of rows. The inputs
+    are counted, so they should be cheap to read.
+    """
+    spark = inputs[0].sparkSession
+    tasks = tasks_for(spark, stack(rows.select() for rows in inputs).count())
+    cores, width = spark.sparkContext.defaultParallelism, shuffle_width(spark)
+    if tasks <= min(cores, width):
+        return {}
+    return {
+        "spark.sql.files.minPartitionNum": str(max(tasks, cores)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, width)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLED_BYTES_PER_ROW * _task_rows(spark)),
+    }
+
+
+def in_bounded_tasks(result: DataFrame, *inputs: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``result``, which sorts or groups ``inputs``, computed under their ``task_settings``.
+
+    Settings hold only while a job runs, so a result that needs any is computed at once and stored.
+    """
+    settings = task_settings(*inputs)
+    if not settings:
+        return result
+    with default_settings(result.sparkSession, settings):
+        return materialize(result, purpose)
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -14,6 +14,7 @@ from tillroll.functions.columns import differs, or_zero, record
 from tillroll.functions.dates import date_array, dates_between
 from tillroll.functions.money import to_cents, total_or_null, unrounded_cents
 from tillroll.operators.latest import latest_by_key, top_row_by_key
+from tillroll.operators.sizing import in_bounded_tasks
 from tillroll.operators.skew import reduce_and_cluster
 from tillroll.sources.schemas import HISTORY
 
@@ -24,7 +25,8 @@ RUNS_PER_MASK = 62
 
 def newest_rows(history: DataFrame, through: str | None = None) -> DataFrame:
     """Each purchase's row from the last snapshot that lists it, with the columns up to ``through``."""
-    return top_row_by_key(history, ["purchase_id"], HISTORY.precedence(through))
+    newest = top_row_by_key(history, ["purchase_id"], HISTORY.precedence(through))
+    return in_bounded_tasks(newest, history, purpose="newest-rows")
 
 
 def without_repeats(history: DataFrame, through: str | None = None) -> DataFrame:

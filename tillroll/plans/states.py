@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import midnight
 from tillroll.functions.money import to_amount, to_cents
 from tillroll.operators.latest import latest_by_key
+from tillroll.operators.sizing import in_bounded_tasks
 from tillroll.operators.skew import HotKeys, salted_join
 from tillroll.plans.validation import valid_events
 from tillroll.sources.lake import Events
@@ -121,7 +122,8 @@ def as_snapshot(purchases: DataFrame, snapshot_date: date | Column) -> DataFrame
 
 def build_snapshot(events: Events, snapshot_date: date) -> DataFrame:
     """The snapshot that all the given events make, including those stored after its date."""
-    return as_snapshot(gmv_purchases(events), snapshot_date)
+    snapshot = as_snapshot(gmv_purchases(events), snapshot_date)
+    return in_bounded_tasks(snapshot, *events.sources.values(), purpose="snapshot")
 
 
 def rebuild_snapshot(events: Events, snapshot_date: date) -> DataFrame:

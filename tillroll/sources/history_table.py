@@ -10,6 +10,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import task_settings
 from tillroll.operators.skew import spread_copies
 from tillroll.session import default_settings, shuffle_width
 from tillroll.sources import files
@@ -79,10 +80,12 @@ class HistoryTable:
     def create_from(self, rows: DataFrame, *, shuffle: bool = True) -> HistoryTable:
         """Write ``rows`` into the table's folder, which must not exist yet, and declare the table over it.
 
-        Without the ``shuffle``, every task writes the rows that it reads. That suits a copy of stored files which
-        each hold few of the table's partitions.
+        Without the ``shuffle``, every task sorts and writes the rows that it reads, so a large input is read in more
+        tasks. That suits a copy of stored files which each hold few of the table's partitions.
         """
-        self._writer(self._in_ranges(rows) if shuffle else rows).partitionBy(*self.layout.value).parquet(self.location)
+        with default_settings(self.spark, {} if shuffle else task_settings(rows)):
+            writer = self._writer(self._in_ranges(rows) if shuffle else rows)
+            writer.partitionBy(*self.layout.value).parquet(self.location)
         return self.declare()
 
     def insert(self, rows: DataFrame) -> None:
