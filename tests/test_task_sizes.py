@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.made_up import day, extra, frame, item, listing, purchase
 from tests.test_costs import measured
+from tillroll.plans.history import partition_totals
 from tillroll.plans.states import build_snapshot
 from tillroll.quality import event_checks
 from tillroll.reports import gmv
@@ -95,3 +96,15 @@ def test_a_snapshot_is_built_in_tasks_of_a_bounded_size(spark, for_every_id, two
         values = rows_of(build_snapshot(events, day("2023-01-31")).groupBy("purchase_value").count())
     assert values == [(2.0, IDS)]
     assert max(tasks.shuffled) < 2 * TASK_ROWS
+
+
+def test_purchases_are_counted_per_partition_in_tasks_of_a_bounded_size(spark, for_every_id):
+    history = for_every_id(HISTORY, [listing(f"2023-02-0{run}", 1, 1.5) for run in (1, 2, 2, 3)])
+    with measured(spark) as tasks:
+        totals = rows_of(partition_totals(history), "snapshot_date", "row_count", "purchase_count", "value_sum")
+    assert totals == [
+        (day("2023-02-01"), IDS, IDS, 1.5 * IDS),
+        (day("2023-02-02"), 2 * IDS, IDS, 3.0 * IDS),
+        (day("2023-02-03"), IDS, IDS, 1.5 * IDS),
+    ]
+    assert max(tasks.held) < 2 * TASK_ROWS

@@ -115,7 +115,7 @@ def snapshot_reprocess_replace(
     lake = Lake(spark, lake_dir)
     history = new_history_table(spark).create_from(lake.read(HISTORY), shuffle=False)
     repair.reprocess(lake.events(), history, snapshot_date)
-    return partition_totals(history.read()).drop("null_value_count")
+    return partition_totals(history.read(), without=["null_value_count"])
 
 
 def history_table_registration(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def history_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     copy = new_history_table(spark, Layout.DAY)
     compaction.compact_history(Lake(spark, lake_dir).read(HISTORY), copy)
-    return partition_totals(copy.read()).drop("purchase_count")
+    return partition_totals(copy.read(), without=["purchase_count"])
 
 
 def history_change_only_copy(spark: SparkSession, lake_dir: str) -> DataFrame:

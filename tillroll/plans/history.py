@@ -144,11 +144,15 @@ def tracked_state() -> Column:
     return F.struct("order_date", "release_date", to_cents("purchase_value").alias("cents"), "subsidiary")
 
 
-def partition_totals(history: DataFrame) -> DataFrame:
-    """Control totals of the stored rows, repeats included, per snapshot and order day."""
-    return history.groupBy("snapshot_date", "transaction_date").agg(
+def partition_totals(history: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Control totals of the stored rows, repeats included, per snapshot and order day.
+
+    The totals named in ``without`` are not computed; ``purchase_count`` alone needs a shuffle of every purchase.
+    """
+    totals = history.groupBy("snapshot_date", "transaction_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("purchase_id").alias("purchase_count"),
         F.count_if(F.col("purchase_value").isNull()).alias("null_value_count"),
         total_or_null(unrounded_cents("purchase_value")).alias("value_sum"),
     )
+    return in_bounded_tasks(totals.drop(*without), history, purpose="partition-totals")
