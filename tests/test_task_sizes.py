@@ -108,3 +108,16 @@ def test_purchases_are_counted_per_partition_in_tasks_of_a_bounded_size(spark, f
         (day("2023-02-03"), IDS, IDS, 1.5 * IDS),
     ]
     assert max(tasks.held) < 2 * TASK_ROWS
+
+
+def test_conflicts_are_found_in_tasks_of_a_bounded_size(spark, for_every_id):
+    tie = [purchase(1, "2023-01-20", status) for status in ("APROVADA", "APROVADA", "CANCELADA")]
+    sources = {
+        PURCHASE: for_every_id(PURCHASE, [*tie, purchase(1, "2023-01-21")]),
+        EXTRA_INFO: for_every_id(EXTRA_INFO, [extra(1, "2023-01-20"), extra(1, "2023-01-20", None)]),
+    }
+    with measured(spark) as tasks:
+        conflicts = event_checks.conflicting_events(sources)
+        counted = rows_of(conflicts.groupBy("source_table", "event_count", "variant_count", "is_newest").count())
+    assert counted == [("purchase", 3, 2, False, IDS), ("purchase_extra_info", 2, 2, True, IDS)]
+    assert max(tasks.shuffled) < TASK_ROWS
