@@ -47,6 +47,29 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[
     return np.frombuffer(content[bounds[0] : bounds[-1]], dtype), (bounds - bounds[0]) // np.dtype(dtype).itemsize
 
 
+def to_narrow_binary(values: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Like ``to_binary``, in the narrowest integer type that holds all values, and that type's bytes for every row."""
+    kind = np.min_scalar_type(min(int(values.min(initial=0)), -1 - int(values.max(initial=0))))
+    return to_binary(values.astype(kind), bounds), np.full(len(bounds) - 1, kind.itemsize, np.int8)
+
+
+def from_narrow_binary(column: pa.ChunkedArray, widths: pa.ChunkedArray) -> np.ndarray:
+    """The values of ``to_narrow_binary`` as 64-bit integers again. The rows may be of different widths."""
+    row_widths = widths.to_numpy()
+    sizes = pc.binary_length(column).to_numpy() // row_widths
+    values = np.empty(sizes.sum(), np.int64)
+    for width in np.unique(row_widths):
+        has_width = row_widths == width
+        values[np.repeat(has_width, sizes)], _ = from_binary(column.filter(has_width), f"i{width}")
+    return values
+
+
+def release_free_memory() -> None:
+    """Give the system back what Arrow's and numpy's allocators have kept of this process's earlier work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Words:
     """The words of some texts, split at ASCII white space, as a ragged array of ``codes`` into a ``vocabulary``."""
 

@@ -19,12 +19,21 @@ LAST_ID = 2**63 - 1
 # Once a step is stored, a lost executor cannot make Spark go back to the shuffles before it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# An executor buffers each batch for Python several times outside its heap, and keeps that memory afterwards.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(256 << 10)}
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, free the disk that their shuffles took, and go on from there."""
     return _write(rows, Workspace(rows.sparkSession, purpose))
 
 
+def store_in_small_batches(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``store``, for rows that Python makes from large groups. A group is sent in parts, and arrives whole."""
+    with default_settings(rows.sparkSession, SMALL_BATCHES):
+        return store(rows, purpose)
+
+
 @contextmanager
 def stored_for_now(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``store``, but the files are removed when the block ends."""

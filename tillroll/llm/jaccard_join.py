@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import or_zero, record
 from tillroll.llm.arrays import bounds_of, from_binary, ranges
 from tillroll.llm.expressions import or_empty
-from tillroll.llm.frames import identity, look_up, row_number, seniority, store, take_rows
+from tillroll.llm.frames import identity, look_up, row_number, seniority, store, store_in_small_batches, take_rows
 from tillroll.llm.shingle_sets import PREFIX_OVERLAP, ShingleSets
 from tillroll.llm.tally import CHUNK_BYTES, apply_tally
 from tillroll.llm.tiles import TILE, all_tiles, beyond_ring, into_blocks, outsider_tiles, ring_tiles
@@ -73,7 +73,7 @@ class JaccardJoin:
         """
         texts = docs.select(identity(), or_empty("text").alias("text"))
         described = apply_tally(ShingleSets(self.shingle_words, self.min_percent), texts, self.chunk_bytes)
-        described = store(described.select(row_number(), "*"), "shingle-sets")
+        described = store_in_small_batches(described.select(row_number(), "*"), "shingle-sets")
 
         doc_id = F.col("identity.doc_id")
         itself = record(rank=seniority(doc_id), identity="identity", row="row")
@@ -174,7 +174,8 @@ class _Matcher:
 
         # Tiles cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
         spread = loaded.repartition(shuffle_width(tiles.sparkSession), *TILE)
-        return store(spread.groupBy(*TILE).applyInArrow(match, "node long, links long, connected_to long"), "matches")
+        matched = spread.groupBy(*TILE).applyInArrow(match, "node long, links long, connected_to long")
+        return store_in_small_batches(matched, "matches")
 
 
 def cheapest_boundary(sets: DataFrame, documents: int) -> int:

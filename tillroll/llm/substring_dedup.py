@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import record
 from tillroll.llm.arrays import Words, bounds_of, differs_from_previous
 from tillroll.llm.expressions import NON_WHITESPACE, WHITESPACE, fields_of, let, or_empty
-from tillroll.llm.frames import LAST_ID, identity, store
+from tillroll.llm.frames import LAST_ID, identity, store_in_small_batches
 from tillroll.llm.tally import CHUNK_BYTES, IDENTITY_COLUMN, IDENTITY_TYPE, Entries, Tally, apply_tally, counted
 
 PASSAGES = f"{IDENTITY_COLUMN}, start long, end long, text string"
@@ -37,7 +37,8 @@ def remove_repeated_passages(
     """
     levels = dict(repeated_passages(docs, first_length=first_length, below=window, chunk_bytes=chunk_bytes))
     candidates = levels[max(levels)] if levels else _whole_texts(docs)
-    spans = store(apply_tally(_SeenEarlier(window), candidates, chunk_bytes).drop("text"), "repeated-spans")
+    seen_earlier = apply_tally(_SeenEarlier(window), candidates, chunk_bytes)
+    spans = store_in_small_batches(seen_earlier.drop("text"), "repeated-spans")
     cuts = spans.groupBy("identity").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
     marked = docs.select(identity(), "doc_id", "text").join(cuts, "identity", "left")
     return marked.select("doc_id", fields_of(_after_cuts(F.col("text"), F.col("cuts"))))
@@ -56,7 +57,8 @@ def repeated_passages(
         raise ValueError("a window has at least one word")
     passages, length = _whole_texts(docs), first_length
     while (below is None or length < below) and not passages.isEmpty():
-        passages = store(apply_tally(_Repeated(length, below or 2 * length), passages, chunk_bytes), "passages")
+        repeated = apply_tally(_Repeated(length, below or 2 * length), passages, chunk_bytes)
+        passages = store_in_small_batches(repeated, "passages")
         yield length, passages
         length *= 2
 

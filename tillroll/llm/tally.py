@@ -6,6 +6,9 @@ in one packed row per bucket of keys. A bucket replies with bare totals in the o
 a window that a third of all documents share costs one entry a chunk.
 
 Both visits to the chunks belong to one query, in which Spark shuffles the texts once.
+
+Most totals are small, so they travel in the narrowest type that holds them. Spark reuses its Python workers from job to
+job, so each first gives back the memory that earlier work, such as tokenizing, has left it with.
 """
 
 from __future__ import annotations
@@ -19,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import or_zero
-from tillroll.llm.arrays import Words, differs_from_previous, from_binary, to_binary
+from tillroll.llm.arrays import (
+    Words,
+    differs_from_previous,
+    from_binary,
+    from_narrow_binary,
+    release_free_memory,
+    to_binary,
+    to_narrow_binary,
+)
 from tillroll.session import shuffle_width
 
 CHUNK_BYTES = 4 << 20
@@ -65,35 +76,42 @@ class Tally(ABC):
 
     def ask(self, chunk: pa.Table, buckets: int) -> pa.Table:
         """A row for each bucket, with the chunk's distinct keys in it and their totals within the chunk."""
+        release_free_memory()
         entries = self.entries(chunk, self.words(chunk))
         order, firsts = self._arrange(entries, buckets)
         distinct = order[firsts]
         bucket_of = (entries.routes[distinct] % np.uint64(buckets)).astype(np.int64)
         starts = np.flatnonzero(differs_from_previous(bucket_of))
         bounds = np.append(starts, len(distinct))
+        totals, widths = to_narrow_binary(self.combine.reduceat(entries.values[order], firsts), bounds)
         return pa.table(
             {
                 "bucket": bucket_of[starts],
                 "asker": np.full(len(starts), chunk["chunk"][0].as_py()),
                 "keys": to_binary(entries.hashes[distinct].astype(self.key_type), bounds),
-                "totals": to_binary(self.combine.reduceat(entries.values[order], firsts), bounds),
+                "totals": totals,
+                "width": widths,
             }
         )
 
     def answer(self, questions: pa.Table) -> pa.Table:
         """All rows that a bucket received, with the totals of the corpus in place of those of the chunks."""
+        release_free_memory()
         keys, bounds = from_binary(questions["keys"], self.key_type)
-        partial, _ = from_binary(questions["totals"], np.int64)
+        partial = from_narrow_binary(questions["totals"], questions["width"])
         order = np.argsort(keys)
         firsts = np.flatnonzero(differs_from_previous(keys[order]))
-        totals = _hand_out(self.combine.reduceat(partial[order], firsts), order, firsts)
-        return questions.select(["bucket", "asker"]).append_column("totals", to_binary(totals, bounds))
+        combined = self.combine.reduceat(partial[order], firsts)
+        totals, widths = to_narrow_binary(_hand_out(combined, order, firsts), bounds)
+        return pa.table({"bucket": questions["bucket"], "asker": questions["asker"], "totals": totals, "width": widths})
 
     def revisit(self, chunk: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
         """Derive the chunk's questions again, to see which entries each of the answers belongs to."""
+        release_free_memory()
         words = self.words(chunk)
         entries = self.entries(chunk, words)
-        totals, _ = from_binary(answers.sort_by("bucket")["totals"], np.int64)
+        answers = answers.sort_by("bucket")
+        totals = from_narrow_binary(answers["totals"], answers["width"])
         return self.conclude(chunk, words, entries, _hand_out(totals, *self._arrange(entries, buckets)))
 
     def _arrange(self, entries: Entries, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +127,7 @@ def apply_tally(tally: Tally, rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -
     """Run ``tally`` over ``rows``, which have a ``text``. A task holds about ``chunk_bytes``, or one longer text.
 
     A chunk's row stands for ``repeats`` identical ones. Those hash alike, so they are folded if they would fill one.
+    The result is best computed by ``frames.store_in_small_batches``.
     """
     digest, row_bytes = F.xxhash64(*rows.columns), or_zero(F.octet_length("text")) + ROW_BYTES
     alike = rows.groupBy(digest).agg(F.sum(row_bytes).alias("all"), F.max(row_bytes).alias("one"))
@@ -121,10 +140,10 @@ def apply_tally(tally: Tally, rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -
     buckets = chunks // CHUNKS_PER_BUCKET + 1
     chunked = rows.withColumn("chunk", F.pmod(digest, F.lit(chunks))).repartition("chunk")
     questions = chunked.groupBy("chunk").applyInArrow(
-        lambda chunk: tally.ask(chunk, buckets), "bucket long, asker long, keys binary, totals binary"
+        lambda chunk: tally.ask(chunk, buckets), "bucket long, asker long, keys binary, totals binary, width byte"
     )
     answers = questions.groupBy("bucket").applyInArrow(
-        lambda asked: tally.answer(asked), "bucket long, asker long, totals binary"
+        lambda asked: tally.answer(asked), "bucket long, asker long, totals binary, width byte"
     )
     reunited = chunked.toDF(*chunked.columns).groupBy("chunk").cogroup(answers.groupBy("asker"))
     return reunited.applyInArrow(lambda chunk, answered: tally.revisit(chunk, answered, buckets), tally.schema)
