@@ -12,15 +12,17 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.made_up import deliver, events, frame, item, listing, purchase
+from tests.comparing import rows_of
+from tests.made_up import day, deliver, events, extra, frame, item, listing, purchase
 from tillroll.jobs.compaction import compact_event_log
 from tillroll.jobs.incremental import LiveGmv
 from tillroll.jobs.queries import monitored_snapshot_run
 from tillroll.plans.states import is_reversed
 from tillroll.sources.history_table import Layout
 from tillroll.sources.lake import Lake, read_table
-from tillroll.sources.schemas import HISTORY, PURCHASE
+from tillroll.sources.schemas import GMV_SOURCES, HISTORY, PURCHASE
 from tillroll.streaming.alerts import ResendBursts, ReversalAlerts
+from tillroll.streaming.current_state import StreamingGmv
 from tillroll.streaming.ingestion import EventLanding
 
 FLOOD = 3_000_000
@@ -100,6 +102,38 @@ def test_two_new_events_read_a_small_part_of_live_gmv(spark, large_lake, tmp_pat
     assert sum(second.read) < sum(first.written) / 20
 
 
+def test_live_gmv_finds_the_changed_keys_once_and_then_releases_them(spark, tmp_path):
+    ids, live, at = range(1, 2001), LiveGmv(spark, str(tmp_path)), "2023-01-20"
+    live.apply(events(spark, [purchase(1, at), purchase(2, at, prod_item_id=None), purchase(None, at)]))
+    sent = [*ids, 1, None]
+    batch = events(spark, items=[item(key, at, 2.0) for key in sent], extras=[extra(key, at) for key in sent])
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with measured(spark) as tasks:
+        live.apply(batch)
+    assert rows_of(live.report()) == [(day(at), "nacional", 2.0, 2)]
+    # Each of the new states is read once for its key and once for its values.
+    assert sum(tasks.read) < 2.1 * 2 * len(ids)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+    live.apply(events(spark))
+    assert rows_of(live.report()) == [(day(at), "nacional", 2.0, 2)]
+
+
+def test_the_sources_of_a_gmv_batch_do_not_each_go_back_to_its_files(spark, sample_lake, tmp_path, monkeypatch):
+    lake, job, reads = Lake(spark, sample_lake), StreamingGmv(spark, str(tmp_path)), []
+
+    def count_sources(batch):
+        with measured(spark) as tasks:
+            counts = [rows.count() for rows in batch.sources.values()]
+        reads.append((counts, sum(tasks.read)))
+
+    monkeypatch.setattr(job.gmv, "apply", count_sources)
+    job.catch_up(lake.event_folders().by_table)
+    ((counts, read),) = reads
+    assert counts == [lake.read(table).count() for table in GMV_SOURCES]
+    assert read < sum(counts) / 100
+
+
 @pytest.mark.parametrize("job_type", [ReversalAlerts, ResendBursts, EventLanding])
 def test_one_new_event_reads_a_small_part_of_what_a_stream_has_stored(spark, large_lake, tmp_path, job_type):
     stored, inbox, job = Lake(spark, large_lake).read(PURCHASE), tmp_path / "inbox", job_type(spark, str(tmp_path))

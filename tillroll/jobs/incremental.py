@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,34 +59,35 @@ class LiveGmv:
             self.states[table].upsert(valid_events(events.sources[table], table), version=version)
 
         side_by_side(self.spark, merge, GMV_SOURCES)
-        self.holdings.add(self._holding_movements(since=self.holdings.version()), version=version)
-        self.totals.upsert(self._changed_totals(), delete_where=F.col("purchases") == 0, version=version)
+        purchases, items, extras = self.states[PURCHASE], self.states[PRODUCT_ITEM], self.states[EXTRA_INFO]
+        with _changed_pairs(purchases, extras, "purchase_id", since=self.holdings.version()) as pairs:
+            self.holdings.add(self._holding_movements(pairs), version=version)
+        with _changed_pairs(self.holdings, items, "prod_item_id", since=self.totals.version()) as pairs:
+            self.totals.upsert(self._changed_totals(pairs), delete_where=F.col("purchases") == 0, version=version)
         return version
 
-    def _changed_totals(self) -> DataFrame:
+    def _changed_totals(self, pairs: DataFrame) -> DataFrame:
         """The new figures of the groups that have moved since the totals were last written."""
-        movements = self._total_movements(since=self.totals.version()).withColumn("moved", F.lit(True))
+        movements = self._total_movements(pairs).withColumn("moved", F.lit(True))
         sums = [F.sum(name).alias(name) for name in self.totals.values]
         groups = stack([self.totals.read(), movements]).groupBy(*GROUP).agg(*sums, F.bool_or("moved").alias("moved"))
         return groups.where("moved")
 
-    def _holding_movements(self, since: int) -> DataFrame:
+    def _holding_movements(self, pairs: DataFrame) -> DataFrame:
         """A changed purchase leaves the holding that it was in, if any, and enters the one that it is in now."""
-        purchases, extras = self.states[PURCHASE], self.states[EXTRA_INFO]
         sides = [
             record(purchases=F.lit(sign), state=side, subsidiary=f"other.{side}.subsidiary")
             for side, sign in (("then", -1), ("now", 1))
         ]
         states = (
-            _changed_pairs(purchases, extras, "purchase_id", since)
-            .select(F.inline(F.array(*sides)))
+            pairs.select(F.inline(F.array(*sides)))
             .select("purchases", "subsidiary", "state.*")
             .where(counts_as_gmv())
             .withColumns({"names_item": F.isnotnull("prod_item_id"), "prod_item_id": or_zero("prod_item_id")})
         )
         return _net_movements(states, HOLDING, purchases=F.col("purchases"))
 
-    def _total_movements(self, since: int) -> DataFrame:
+    def _total_movements(self, pairs: DataFrame) -> DataFrame:
         """What the changed and the repriced holdings contribute now, less what they contributed then."""
 
         def contribution(side: str) -> dict[str, Column]:
@@ -92,7 +96,6 @@ class LiveGmv:
             return {"cents": held * or_zero(cents), "purchases": held, "valued": held * F.isnotnull(cents).cast("int")}
 
         then, now = contribution("then"), contribution("now")
-        pairs = _changed_pairs(self.holdings, self.states[PRODUCT_ITEM], "prod_item_id", since)
         return _net_movements(pairs, GROUP, **{name: now[name] - then[name] for name in now})
 
 
@@ -130,12 +133,16 @@ def subsidiary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _changed_pairs(own: KeyedTable, other: KeyedTable, key: str, since: int) -> DataFrame:
-    """For the ``key`` values changed in either table: the rows of ``own``, then and now, beside the ``other``'s."""
+@contextmanager
+def _changed_pairs(own: KeyedTable, other: KeyedTable, key: str, since: int) -> Iterator[DataFrame]:
+    """For the ``key`` values changed in either table: the rows of ``own``, then and now, beside the ``other``'s.
+
+    The changed values are found once, and kept until the block ends.
+    """
     touched = stack(table.keys_changed_after(since).select(key) for table in (own, other))
-    changed = KeySet.of(touched) if since else None
-    others = other.then_and_now(since, changed).select(key, F.struct("then", "now").alias("other"))
-    return own.then_and_now(since, changed).join(others, key, "left")
+    with KeySet.kept(touched) if since else nullcontext() as changed:
+        others = other.then_and_now(since, changed).select(key, F.struct("then", "now").alias("other"))
+        yield own.then_and_now(since, changed).join(others, key, "left")
 
 
 def _net_movements(rows: DataFrame, keys: list[str], **figures: Column) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from tillroll.session import shuffle_width
 from tillroll.sources import files
 from tillroll.sources.catalog import declare_table
 from tillroll.sources.schemas import Table
+from tillroll.workspace import cached
 
 # Enough for a table whose size the calendar bounds, such as one of daily totals.
 FEW_BUCKETS = 2
@@ -55,6 +57,13 @@ class KeySet(NamedTuple):
         ranges = [lead == low if low == high else lead.between(low, high) for _, low, high in ends.collect()]
         return cls(keys, any_of(ranges))
 
+    @classmethod
+    @contextmanager
+    def kept(cls, rows: DataFrame) -> Iterator[KeySet]:
+        """Like ``of``, but ``rows`` are read once: the ranges and all lookups in the block use the cached keys."""
+        with cached(rows.distinct()):
+            yield cls.of(rows)
+
 
 class KeyedTable(ABC):
     """A table with one current row per non-null key, changed by one writer at a time.

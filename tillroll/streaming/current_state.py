@@ -84,5 +84,7 @@ class StreamingGmv(StreamJob):
 
     def _store(self, batch: DataFrame) -> None:
         with cached(batch):
+            # The sources are merged side by side, and each would read the files itself if it found the cache empty.
+            batch.count()
             parts = (batch.where(F.col("source_table") == table.name).select(*table.columns) for table in self.tables)
             self.gmv.apply(Events(*parts))
