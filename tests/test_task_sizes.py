@@ -12,6 +12,7 @@ from tillroll.plans.history import partition_totals
 from tillroll.plans.states import build_snapshot
 from tillroll.quality import event_checks
 from tillroll.reports import gmv
+from tillroll.reports.event_trail import event_trail
 from tillroll.session import default_settings
 from tillroll.sources.history_table import Layout
 from tillroll.sources.lake import Events, read_table
@@ -121,3 +122,20 @@ def test_conflicts_are_found_in_tasks_of_a_bounded_size(spark, for_every_id):
         counted = rows_of(conflicts.groupBy("source_table", "event_count", "variant_count", "is_newest").count())
     assert counted == [("purchase", 3, 2, False, IDS), ("purchase_extra_info", 2, 2, True, IDS)]
     assert max(tasks.shuffled) < TASK_ROWS
+
+
+def test_the_event_trail_is_made_in_tasks_of_a_bounded_size(spark, for_every_id, listings, two_shuffle_partitions):
+    events = Events(
+        for_every_id(PURCHASE, [*[purchase(1, "2023-01-20", "INICIADA")] * 2, purchase(1, "2023-02-03")]),
+        for_every_id(PRODUCT_ITEM, [item(1, "2023-01-21", 2.0)]),
+        for_every_id(EXTRA_INFO, [extra(1, "2023-02-05")]),
+    )
+    with measured(spark) as tasks:
+        steps = rows_of(event_trail(events, listings).groupBy("step", "copies", "outcome", "next_listed_on").count())
+    assert steps == [
+        (1, 2, "superseded", day("2023-02-01"), IDS),
+        (2, 1, "in_force", day("2023-02-01"), IDS),
+        (3, 1, "in_force", day("2023-02-03"), IDS),
+        (4, 1, "in_force", None, IDS),
+    ]
+    assert max(tasks.shuffled) < 3 * TASK_ROWS

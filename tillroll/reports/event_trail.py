Hold fewer rows in each task of purchase_event_trail

Symptom: purchase_event_trail spilled to disk on large lakes, because the tasks that prepare its rows grew with the input.
Evidence: Collecting snapshot dates sorted whole splits of the history, and on 0.08 GB one task received 1,344,848 rows. Events met their states in joins on whole rows; the plan had 5 sort-merge joins and 19 sorts.
Fix: Deal the history into tasks sized by its rows before collecting dates, mark states in the grouping that counts copies instead of joining them, and size the event steps by their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1213 -> 1158 s, shuffle 6.92 -> 4.23 GB, spill 0.26 -> 0.00 GB, read 3.54 -> 3.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 352 -> 168 MB; at 6 GB of input CPU 5230 -> 4479 s, shuffle 43.39 -> 28.10 GB, spill 3.98 -> 0.00 GB, read 22.55 -> 20.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 2181 -> 738 MB; with hot keys, at 1 GB of input CPU 1406 -> 1343 s, shuffle 7.29 -> 4.49 GB, spill 0.17 -> 0.00 GB, read 5.81 -> 5.72 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 352 -> 201 MB.

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_true, or_zero
 from tillroll.functions.dates import day_of
 from tillroll.operators.ordered import KeyOrder, in_key_order
+from tillroll.operators.sizing import task_settings
 from tillroll.operators.stacking import stack
 from tillroll.plans.states import current_state, hot_items, join_items
 from tillroll.plans.validation import is_valid
+from tillroll.session import default_settings
 from tillroll.sources.lake import Events
 from tillroll.sources.schemas import EXTRA_INFO, GMV_SOURCES, PRODUCT_ITEM, PURCHASE, STORED_AT, Table
 from tillroll.workspace import materialize
@@ -26,21 +28,22 @@ def event_trail(events: Events, history: DataFrame, purchase_id: int | None = No
     purchase_events, item_events = events.purchases.where(is_wanted), events.items
     if purchase_id is not None:
         item_events = item_events.join(purchase_events.select("prod_item_id").distinct(), "prod_item_id", "left_semi")
-    purchases = _judged(purchase_events, PURCHASE)
-    named_items = purchases.groupBy("purchase_id", f"{PURCHASE.name}.prod_item_id").agg(
-        F.bool_or("is_state").alias("is_named_now")
-    )
-    items = join_items(named_items, _judged(item_events, PRODUCT_ITEM), hot_items(purchase_events), "inner")
+    purchases = _with_states(purchase_events, PURCHASE)
+    named_items = purchases.groupBy("purchase_id", "prod_item_id").agg(_holds_state().alias("is_named_now"))
+    judged_items = _judged(_with_states(item_events, PRODUCT_ITEM), PRODUCT_ITEM)
+    items = join_items(named_items, judged_items, hot_items(purchase_events), "inner")
     # A purchase's snapshot dates form a row without a time, which sorts first and so reaches all of its events.
-    listings = history.where(is_wanted).groupBy("purchase_id").agg(F.collect_set("snapshot_date").alias("dates"))
+    listings = _snapshot_dates(history.where(is_wanted))
     rows = stack(
         [
-            purchases,
-            _judged(events.extras.where(is_wanted), EXTRA_INFO),
+            _judged(purchases, PURCHASE),
+            _judged(_with_states(events.extras.where(is_wanted), EXTRA_INFO), EXTRA_INFO),
             items.withColumn("is_state", F.col("is_state") & F.col("is_named_now")).drop("prod_item_id"),
             listings,
         ]
     )
+    with default_settings(rows.sparkSession, task_settings(*events.sources.values()) if purchase_id is None else {}):
+        stored = materialize(rows, "trail")
 
     def number(part: DataFrame, order: KeyOrder) -> DataFrame:
         return order.before(part, earlier=(F.sum, F.isnotnull(STORED_AT).cast("int")), listed_on=(F.max, "dates"))
@@ -48,7 +51,7 @@ def event_trail(events: Events, history: DataFrame, purchase_id: int | None = No
     in_time = KeyOrder(["purchase_id"], [STORED_AT, "source_table", *(table.name for table in GMV_SOURCES)])
     outcome = F.when(~F.col("is_valid"), "rejected").when(F.col("is_state"), "in_force").otherwise("superseded")
     return (
-        in_key_order(materialize(rows, "trail"), in_time, number)
+        in_key_order(stored, in_time, number)
         .where(F.isnotnull(STORED_AT))
         .select(
             "purchase_id",
@@ -66,14 +69,42 @@ def event_trail(events: Events, history: DataFrame, purchase_id: int | None = No
     )
 
 
-def _judged(events: DataFrame, table: Table) -> DataFrame:
-    """Each distinct event as a struct named after its table, with its ``copies``, ``is_valid`` and ``is_state``."""
-    event = F.struct(*table.columns).alias(table.name)
-    states = current_state(events, table).select(event, F.lit(True).alias("is_state"))
+def _with_states(events: DataFrame, table: Table) -> DataFrame:
+    """The events, and each id's state once more, marked ``is_state``.
+
+    A state equals the event that it came from, so grouping brings the two together without a join.
+    """
+    return stack([events, current_state(events, table).withColumn("is_state", F.lit(True))])
+
+
+def _holds_state() -> Column:
+    """Aggregate over rows ``_with_states``: whether one of them is a state."""
+    return is_true(F.bool_or("is_state"))
+
+
+def _judged(events_with_states: DataFrame, table: Table) -> DataFrame:
+    """Each distinct event with its ``copies``, ``is_valid`` and ``is_state``.
+
+    The columns that tell a purchase's events of one moment apart form a struct named after the table.
+    """
+    event = F.struct(*(name for name in table.columns if name not in ("purchase_id", STORED_AT))).alias(table.name)
     return (
-        events.groupBy(*table.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(event, table.key, STORED_AT, "copies", is_valid(table).alias("is_valid"))
-        .join(states, table.name, "left")
-        .withColumns({"is_state": is_true(F.col("is_state")), "source_table": F.lit(table.name)})
+        events_with_states.groupBy(*table.columns)
+        .agg(F.count_if(F.isnull("is_state")).alias("copies"), _holds_state().alias("is_state"))
+        .select(event, table.key, STORED_AT, "copies", is_valid(table).alias("is_valid"), "is_state")
+        .withColumn("source_table", F.lit(table.name))
     )
+
+
+def _snapshot_dates(history: DataFrame) -> DataFrame:
+    """The ``dates`` of the snapshots that list each purchase.
+
+    Collecting sets sorts all rows of a task, and a purchase's rows lie in the files of different snapshots. The rows
+    are therefore dealt into tasks of a bounded size first, instead of being sorted by the scan as well.
+    """
+
+    def collect(part: DataFrame, order: KeyOrder) -> DataFrame:
+        return part.groupBy(*order.keys).agg(F.collect_set("snapshot_date").alias("dates"))
+
+    by_snapshot = KeyOrder(["purchase_id"], ["snapshot_date"])
+    return in_key_order(history.select("purchase_id", "snapshot_date"), by_snapshot, collect)
