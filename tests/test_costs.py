@@ -13,10 +13,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.made_up import day, deliver, events, extra, frame, item, listing, purchase
+from tests.made_up import day, deliver, events, extra, frame, item, listing, purchase, write_lake
 from tillroll.jobs.compaction import compact_event_log
 from tillroll.jobs.incremental import LiveGmv
-from tillroll.jobs.queries import monitored_snapshot_run
+from tillroll.jobs.queries import history_compaction, monitored_snapshot_run
 from tillroll.plans.states import is_reversed
 from tillroll.sources.history_table import Layout
 from tillroll.sources.lake import Lake, read_table
@@ -91,6 +91,16 @@ def test_a_monitored_run_writes_its_snapshot_once(spark, sample_lake):
     assert sum(tasks.shuffled) < record.rows_received
 
 
+def test_a_compacted_history_is_read_back_only_for_its_key_and_its_totals(spark, tmp_path):
+    run, ids = "2023-01-31", range(1, 1001)
+    retried = [listing(run, 1, 1.0), listing(run, 2, None), listing(run, 3, None, ordered="2023-01-21")]
+    rows = [*(listing(run, key, 1.0) for key in ids), *retried]
+    with measured(spark) as tasks:
+        totals = rows_of(history_compaction(spark, write_lake(tmp_path, {HISTORY: rows})))
+    assert totals == [(day(run), day("2023-01-20"), 999, 0, 999.0), (day(run), day("2023-01-21"), 1, 1, None)]
+    assert sum(tasks.read) < len(rows) + 2.1 * len(ids)
+
+
 def test_two_new_events_read_a_small_part_of_live_gmv(spark, large_lake, tmp_path):
     stored, live = Lake(spark, large_lake).events(), LiveGmv(spark, str(tmp_path))
     with measured(spark) as first:

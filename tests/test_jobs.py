@@ -161,6 +161,12 @@ def test_compacting_again_changes_nothing_and_the_original_stays(spark, messy_la
     assert stored_files(messy_lake) == original_files
 
 
+@pytest.mark.parametrize(("purchase_ids", "kept"), [([], 0), ([1, 1, 2, None, None], 3)])
+def test_compaction_tells_how_many_rows_its_copy_has(spark, new_history, purchase_ids, kept):
+    rows, copy = [listing("2023-01-21", purchase_id, None) for purchase_id in purchase_ids], new_history(Layout.DAY)
+    assert compaction.compact_history(frame(spark, HISTORY, rows), copy) == copy.read().count() == kept
+
+
 def test_a_repeated_key_is_noticed(spark, new_history):
     history = new_history().create_from(frame(spark, HISTORY, [listing("2023-01-21", 1, 1.0)] * 2))
     with pytest.raises(compaction.RepeatedKeyError):

@@ -19,14 +19,15 @@ class RepeatedKeyError(RuntimeError):
     """A table lists a purchase more than once in a snapshot."""
 
 
-def compact_history(history: DataFrame, copy: HistoryTable, *, changes_only: bool = False) -> None:
+def compact_history(history: DataFrame, copy: HistoryTable, *, changes_only: bool = False) -> int:
     """Write the history, without what repeated runs added, into a new table, and check that table's key.
 
     With ``changes_only``, the copy also leaves out rows that merely repeat the purchase's row before.
+    Returns the number of rows that the check found in the copy.
     """
     with cached(changed_rows(history) if changes_only else without_repeats(history)) as rows:
         copy.create_from(rows)
-    require_unique_key(copy)
+    return require_unique_key(copy)
 
 
 def changed_rows(history: DataFrame) -> DataFrame:
@@ -41,11 +42,13 @@ def changed_rows(history: DataFrame) -> DataFrame:
     return tracks.withColumn("changed", differs(state, previous)).where("changed").select(*HISTORY.columns)
 
 
-def require_unique_key(history: HistoryTable) -> None:
-    """Raise ``RepeatedKeyError`` unless every snapshot lists each purchase once."""
-    repeated = history.read().groupBy("snapshot_date", "purchase_id").count().where(F.col("count") > 1).count()
+def require_unique_key(history: HistoryTable) -> int:
+    """Raise ``RepeatedKeyError`` unless every snapshot lists each purchase once, and return the number of rows."""
+    keys = history.read().groupBy("snapshot_date", "purchase_id").count()
+    key_count, repeated = keys.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
     if repeated:
         raise RepeatedKeyError(f"{history.name} repeats {repeated} pairs of snapshot date and purchase")
+    return key_count
 
 
 def compact_event_log(events: DataFrame, table: Table, folder: str) -> DataFrame:

@@ -142,8 +142,8 @@ def history_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
     The copy has a unique key, so a plain sum over one of its snapshots is right, and it has far fewer files.
     """
     copy = new_history_table(spark, Layout.DAY)
-    compaction.compact_history(Lake(spark, lake_dir).read(HISTORY), copy)
-    return partition_totals(copy.read(), without=["purchase_count"])
+    row_count = compaction.compact_history(Lake(spark, lake_dir).read(HISTORY), copy)
+    return partition_totals(copy.read(), without=["purchase_count"], row_count=row_count)
 
 
 def history_change_only_copy(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -22,14 +22,16 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return math.ceil(row_count / _task_rows(spark))
 
 
-def task_settings(*inputs: DataFrame) -> dict[str, str]:
+def task_settings(*inputs: DataFrame, row_count: int | None = None) -> dict[str, str]:
     """The settings that give the scans and shuffles of ``inputs`` enough tasks; none if the session's are enough.
 
     Spark cuts files by their bytes, and well-compressed ones then hand a task tens of millions of rows. The inputs
-    are counted, so they should be cheap to read.
+    are counted unless their ``row_count`` is given, so they should be cheap to read.
     """
     spark = inputs[0].sparkSession
-    tasks = tasks_for(spark, stack(rows.select() for rows in inputs).count())
+    if row_count is None:
+        row_count = stack(rows.select() for rows in inputs).count()
+    tasks = tasks_for(spark, row_count)
     cores, width = spark.sparkContext.defaultParallelism, shuffle_width(spark)
     if tasks <= min(cores, width):
         return {}
@@ -40,12 +42,12 @@ def task_settings(*inputs: DataFrame) -> dict[str, str]:
     }
 
 
-def in_bounded_tasks(result: DataFrame, *inputs: DataFrame, purpose: str) -> DataFrame:
+def in_bounded_tasks(result: DataFrame, *inputs: DataFrame, purpose: str, row_count: int | None = None) -> DataFrame:
     """The rows of ``result``, which sorts or groups ``inputs``, computed under their ``task_settings``.
 
     Settings hold only while a job runs, so a result that needs any is computed at once and stored.
     """
-    settings = task_settings(*inputs)
+    settings = task_settings(*inputs, row_count=row_count)
     if not settings:
         return result
     with default_settings(result.sparkSession, settings):

@@ -144,10 +144,11 @@ def tracked_state() -> Column:
     return F.struct("order_date", "release_date", to_cents("purchase_value").alias("cents"), "subsidiary")
 
 
-def partition_totals(history: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+def partition_totals(history: DataFrame, without: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
     """Control totals of the stored rows, repeats included, per snapshot and order day.
 
     The totals named in ``without`` are not computed; ``purchase_count`` alone needs a shuffle of every purchase.
+    Pass the ``row_count`` of the whole history if it is known, or a scan of its own will count it to size the tasks.
     """
     totals = history.groupBy("snapshot_date", "transaction_date").agg(
         F.count("*").alias("row_count"),
@@ -155,4 +156,4 @@ def partition_totals(history: DataFrame, without: Sequence[str] = ()) -> DataFra
         F.count_if(F.col("purchase_value").isNull()).alias("null_value_count"),
         total_or_null(unrounded_cents("purchase_value")).alias("value_sum"),
     )
-    return in_bounded_tasks(totals.drop(*without), history, purpose="partition-totals")
+    return in_bounded_tasks(totals.drop(*without), history, purpose="partition-totals", row_count=row_count)
